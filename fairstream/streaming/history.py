@@ -1,0 +1,43 @@
+"""Relating a micro-batch to what earlier micro-batches left in a table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fairstream.operators.joins import fits_broadcast
+from fairstream.sources.batch_table import BatchTable
+from fairstream.sources.storage import materialize
+
+
+def join_earlier(
+    rows: DataFrame, table: BatchTable, batch_no: int, on: Sequence[str], how: str
+) -> DataFrame:
+    """Left- or anti-join a micro-batch's rows to the table as it was before that batch.
+
+    ``on`` is unique on both sides. A batch that is small enough is broadcast to pick its matches
+    out of the table, so the table is scanned but not shuffled.
+    """
+    earlier = table.read(before=batch_no)
+    if table.starts_before(batch_no):
+        rows = materialize(rows, "micro-batch")
+        if fits_broadcast(rows):
+            earlier = earlier.join(F.broadcast(rows.select(*on)), list(on), "left_semi")
+    return rows.join(earlier, list(on), how)
+
+
+def require_later_batches(rows: DataFrame, table: BatchTable, batch_no: int) -> None:
+    """Fail if ``rows`` hold a feed's ``batch_time`` that is not after those already in ``table``.
+
+    Results that depend on the order of batches would otherwise be silently wrong. One micro-batch
+    may hold any number of whole batches, in any order.
+    """
+    if not table.starts_before(batch_no):
+        return
+    closed = table.read(before=batch_no).groupBy("feed").agg(F.max("batch_time").alias("closed"))
+    opening = rows.groupBy("feed").agg(F.min("batch_time").alias("opening"))
+    if late := opening.join(closed, "feed").where("opening <= closed").first():
+        raise ValueError(
+            f"batches must arrive whole and in order, but feed {late.feed!r} delivered rows of "
+            f"{late.opening} after its batch of {late.closed} was processed"
+        )
