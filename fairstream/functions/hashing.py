@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import json
 import random
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+
 from fairstream.arguments import require_int
 
 COUNT_MIN = "count_min"
@@ -38,9 +41,11 @@ class Coefficients(NamedTuple):
 
 
 class RowHash(NamedTuple):
-    """How one row of one sketch places an item. The fields are numbers or SQL column names.
+    """How one row of one sketch places items: by ``((a * item + b) mod prime) mod width``.
 
-    A Count-Min row is a row whose sign pair is (0, 0), which makes every sign +1.
+    The pair (a, b) gives the cell. The sign is +1 if the sign pair gives an even value and else
+    -1, so a Count-Min row is simply a row whose sign pair is (0, 0). For the SQL forms, the fields
+    may be column names.
     """
 
     prime: int | str
@@ -50,24 +55,29 @@ class RowHash(NamedTuple):
     sign_b: int | str
     width: int | str
 
-    def cell_sql(self, residue: str) -> str:
-        """SQL for the cell of an item whose non-negative remainder by the prime is ``residue``."""
-        return self._hash_sql(self.a, self.b, residue)
+    def cells(self, items: np.ndarray) -> np.ndarray:
+        """The cells of 64-bit items."""
+        return self._hash(self.a, self.b, items)
+
+    def signs(self, items: np.ndarray) -> np.ndarray | int:
+        """The signs of 64-bit items."""
+        if self.sign_a == self.sign_b == 0:
+            return 1
+        return 1 - 2 * (self._hash(self.sign_a, self.sign_b, items) & 1)
 
-    def sign_sql(self, residue: str) -> str:
-        """SQL for that item's sign: +1 if the sign hash is even, else -1."""
-        return f"(1 - 2 * ({self._hash_sql(self.sign_a, self.sign_b, residue)} & 1))"
+    def cell_sql(self, item: str) -> str:
+        """SQL for the cell of the named column."""
+        return self._hash_sql(self.a, self.b, item)
 
-    def folds_into(self, narrow: RowHash) -> bool:
-        """Whether adding this row's cells modulo the other's width gives the other row.
+    def sign_sql(self, item: str) -> str:
+        """SQL for the sign of the named column."""
+        return f"(1 - 2 * ({self._hash_sql(self.sign_a, self.sign_b, item)} & 1))"
 
-        The sign is taken after reducing by the width, so only even widths agree on it.
-        """
-        same_pairs = self._replace(width=narrow.width) == narrow
-        divides = self.width % narrow.width == 0 and narrow.width % 2 == 0
-        return self == narrow or (same_pairs and divides)
+    def _hash(self, a: int, b: int, items: np.ndarray) -> np.ndarray:
+        return _modulo(_modulo(a * _modulo(items, self.prime) + b, self.prime), self.width)
 
-    def _hash_sql(self, a: int | str, b: int | str, residue: str) -> str:
+    def _hash_sql(self, a: int | str, b: int | str, item: str) -> str:
+        residue = f"pmod(bigint({item}), {self.prime})"
         return f"(int(({a} * {residue} + {b}) % {self.prime}) % {self.width})"
 
 
@@ -119,3 +129,26 @@ class SketchSpec:
             COUNT_SKETCH: [(row.cs_a, row.cs_b, row.sign_a, row.sign_b) for row in self.rows],
         }
         return [RowHash(self.prime, *row, self.width) for row in pairs[kind]]
+
+
+def labelled_hashes(specs: Sequence[SketchSpec], kinds: Sequence[str]) -> list[tuple[dict, RowHash]]:
+    """Every row of every sketch, labelled with its ``spec_no``, ``sketch`` and ``row_no``."""
+    return [
+        ({"spec_no": spec_no, "sketch": kind, "row_no": row_no}, row)
+        for spec_no, spec in enumerate(specs)
+        for kind in kinds
+        for row_no, row in enumerate(spec.hashes(kind))
+    ]
+
+
+def structs_sql(records: Iterable[Mapping[str, int | str]]) -> str:
+    """SQL for a literal array with one struct per record."""
+    fields = (", ".join(f"{value!r} AS {name}" for name, value in r.items()) for r in records)
+    return f"array({', '.join(f'struct({struct})' for struct in fields)})"
+
+
+def _modulo(values: np.ndarray, divisor: int) -> np.ndarray:
+    """The non-negative remainder. NumPy vectorises floor division, but not the % operator."""
+    multiples = values // divisor
+    multiples *= divisor
+    return np.subtract(values, multiples, out=multiples)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from fairstream.functions.geometry import NearestCenter, coords_of, squared_lengths
 
-# Distances are spelled out term by term while the generated method stays small enough for the JVM
-# to compile. A term costs more code when its centre comes from a column than from a literal.
-MAX_LITERAL_TERMS = 100
-MAX_COLUMN_TERMS = 40
+# Up to this many terms, distances are spelled out in generated code. Longer methods take the JVM
+# seconds to optimise, or are too large for it to optimise at all.
+MAX_UNROLLED_TERMS = 32
 
 
 def as_centers(centers: ArrayLike) -> np.ndarray:
@@ -31,7 +30,7 @@ def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
     centres are compared in generated code, and many by a matrix product on Arrow batches.
     """
     centers = as_centers(centers)
-    if centers.size <= MAX_LITERAL_TERMS:
+    if centers.size <= MAX_UNROLLED_TERMS:
         return _unrolled(points, [[f"{value!r}D" for value in row] for row in centers.tolist()])
 
     nearest, dim = NearestCenter(centers), centers.shape[1]
@@ -47,7 +46,7 @@ def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
 
 def assign_to_own_centers(points: DataFrame, k: int, dim: int) -> DataFrame:
     """Like ``assign_nearest``, where each row brings its ``k`` centres in a ``centers`` column."""
-    if k * dim <= MAX_COLUMN_TERMS:
+    if k * dim <= MAX_UNROLLED_TERMS:
         return _unrolled(
             points, [[f"get(get(centers, {i}), {axis})" for axis in range(dim)] for i in range(k)]
         )

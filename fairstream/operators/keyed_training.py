@@ -19,6 +19,7 @@ from fairstream.functions.vectors import N_GROUPS, group_position
 from fairstream.operators.assignment import as_centers, assign_to_own_centers
 from fairstream.operators.audit import group_costs
 from fairstream.operators.joins import lookup_join
+from fairstream.operators.points import two_group_points
 from fairstream.sources.storage import checkpoint, materialize
 
 # The intended number of coordinates in a bucket, and the most that one key may bring into it.
@@ -26,16 +27,18 @@ VALUES_PER_BUCKET = 1_000_000
 BUCKETS_PER_TASK = 32
 
 
-def train_fair_by_key(points: DataFrame, key: str, start: np.ndarray, steps: int) -> DataFrame:
-    """Run ``steps`` fair steps from ``start`` on each non-null key's valid points alone.
+def train_fair_by_key(rows: DataFrame, key: str, start: np.ndarray, steps: int) -> DataFrame:
+    """Run ``steps`` fair steps from ``start`` on each non-null key's valid A and B points alone.
 
     Returns ``key``, its final ``centers`` and their fair objective ``phi``.
     """
     start, steps = as_centers(start), require_int("steps", steps, 0)
-    points = points.where(F.col(key).isNotNull()).select(key, "features", "grp")
     k, dim = start.shape
+    rows = rows.where(F.col(key).isNotNull())
+    points = two_group_points(rows, dim).select(key, "features", "grp")
 
-    sizes = checkpoint(points.groupBy(key).count())
+    # Row counts bound the point counts, and take no more than the key column to read.
+    sizes = checkpoint(rows.groupBy(key).count())
     is_large = F.col("count") * dim > VALUES_PER_BUCKET
     values = (F.col("count") + k * N_GROUPS) * dim
     n_large, small_values = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, values))).first()
@@ -101,7 +104,8 @@ def _train_large_keys(
 
     def step_model(model: pa.Table, sums: pa.Table) -> pa.Table:
         totals = np.zeros((k, N_GROUPS, dim + 2))
-        totals[sums["cluster_no"].to_numpy(), sums["group"].to_numpy()] = sums["sums"].to_pylist()
+        for cell in sums.to_pylist():
+            totals[cell["cluster_no"], cell["group"]] = cell["sums"]
         centers = fair_centers(Moments(np.array(model["centers"][0].as_py()), totals))
         return pa.table({key: model[key], "centers": [centers.tolist()]})
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import BOTH, COUNT_MIN, PREFIXES, SketchSpec
+from fairstream.operators.estimation import estimate_by_join, look_up
 from fairstream.operators.frequencies import FEED, heavy_hitters_by_feed
-from fairstream.operators.joins import lookup_join
+from fairstream.operators.joins import fits_broadcast, lookup_join
 from fairstream.operators.ranking import number_rows, place_of_score, score_histogram
-from fairstream.operators.sketches import build_many, build_sketches, estimate_counted, look_up
+from fairstream.operators.sketches import build_many, build_sketches
 from fairstream.sources.sketch_tables import Experiment
 from fairstream.sources.storage import checkpoint, frame_of
 
@@ -26,15 +27,15 @@ def mean_errors() -> list[Column]:
     ]
 
 
-def heavy_hitter_errors(heavy: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec]) -> DataFrame:
-    """Per feed and ``spec_no``, the number of heavy hitters and both sketches' errors on them."""
-    estimated = estimate_counted(heavy, cells, specs)
-    return estimated.groupBy("feed", "spec_no").agg(F.count("*").alias("n_heavy"), *mean_errors())
+def heavy_hitter_errors(heavy: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
+    """Per feed, the number of heavy hitters and both sketches' errors on them."""
+    estimated = estimate_by_join(heavy, cells, [spec])
+    return estimated.groupBy("feed").agg(F.count("*").alias("n_heavy"), *mean_errors())
 
 
 def heavy_hitter_listing(heavy: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
     """Heavy hitters numbered in item order, with their true and their Count-Min frequency."""
-    estimated = estimate_counted(heavy, cells, [spec], kinds=[COUNT_MIN])
+    estimated = estimate_by_join(heavy, cells, [spec], kinds=[COUNT_MIN])
     listed = number_rows(estimated, FEED, "item", "list_no")
     return listed.select("feed", "item", F.col("list_no").cast("int"), "freq", "cm_estimate")
 
@@ -45,9 +46,8 @@ def run_experiments(counts: DataFrame, experiments: Mapping[str, Experiment]) ->
         schema = "config_name string, feed string, n_heavy bigint, cm_error double, cs_error double"
         return frame_of(counts.sparkSession, [], schema)
     specs, top_ks = zip(*experiments.values())
-    heavy = heavy_hitters_by_feed(counts, max(top_ks))
     return (
-        estimate_counted(heavy, build_many(counts, specs), specs)
+        _estimate_heavy_hitters(counts, specs, max(top_ks))
         .where(F.col("place") <= _of_spec(top_ks))
         .groupBy(_of_spec(experiments).alias("config_name"), "feed")
         .agg(F.count("*").alias("n_heavy"), *mean_errors())
@@ -132,8 +132,16 @@ def collision_floor(counts: DataFrame, prime: int, k: int) -> DataFrame:
     )
 
 
+def _estimate_heavy_hitters(counts: DataFrame, specs: Sequence[SketchSpec], k: int) -> DataFrame:
+    """All items go into the sketches, but while heavy hitters are few only their cells travel."""
+    heavy = checkpoint(heavy_hitters_by_feed(counts, k))
+    probes = heavy.select("item").toArrow()[0].to_numpy() if fits_broadcast(heavy) else None
+    return estimate_by_join(heavy, build_many(counts, specs, cells_of=probes), specs)
+
+
 def _errors_by_kind(counts: DataFrame, specs: Sequence[SketchSpec], k: int) -> DataFrame:
-    errors = heavy_hitter_errors(heavy_hitters_by_feed(counts, k), build_many(counts, specs), specs)
+    estimated = _estimate_heavy_hitters(counts, specs, k)
+    errors = estimated.groupBy("feed", "spec_no").agg(*mean_errors())
     named = errors.withColumnsRenamed({f"{p}_error": kind for kind, p in PREFIXES.items()})
     return named.unpivot(["feed", "spec_no"], list(BOTH), "sketch", "error")
 

@@ -1,15 +1,19 @@
-"""Questions answered by sums, differences and products of sketches."""
+"""Questions answered by differences and products of sketches."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SketchSpec
+from fairstream.operators.estimation import estimate_by_join
 from fairstream.operators.frequencies import FEED
-from fairstream.operators.joins import lookup_join
 from fairstream.operators.ranking import top_k
-from fairstream.operators.sketches import build_sketches, estimate_counted
+from fairstream.operators.sketches import CELL, build_sketches
 from fairstream.sources.storage import checkpoint, materialize
 
+PAIR = ("feed_1", "feed_2")
+
 
 def largest_changes(items: DataFrame, is_after: Column, spec: SketchSpec, k: int) -> DataFrame:
     """Each feed's top ``k`` items by absolute change in frequency between two periods.
@@ -24,7 +28,7 @@ def largest_changes(items: DataFrame, is_after: Column, spec: SketchSpec, k: int
     changes = materialize(changes.where(F.col("freq") != 0), "changes")
     largest = top_k(changes.withColumn("size", F.abs("freq")), FEED, "size", k)
     difference = build_sketches(changes, spec, kinds=[COUNT_SKETCH])
-    return estimate_counted(largest, difference, [spec], kinds=[COUNT_SKETCH]).selectExpr(
+    return estimate_by_join(largest, difference, [spec], kinds=[COUNT_SKETCH]).selectExpr(
         *periods.columns, "freq AS freq_change", "cs_estimate AS change_estimate"
     )
 
@@ -32,81 +36,31 @@ def largest_changes(items: DataFrame, is_after: Column, spec: SketchSpec, k: int
 def join_sizes(counts: DataFrame, spec: SketchSpec) -> DataFrame:
     """For every two feeds, and each feed with itself, the inner product of their frequencies.
 
-    That is the size of their join on ``item``. It is given exactly and as both sketches estimate
-    it. ``counts`` should be saved. An item meets only its own rows, at most one per feed.
+    That is the size of their join on ``item``, given exactly and as both sketches estimate it.
+    Occurrences are never paired: an item or cell has at most one row per feed. ``counts`` should
+    be a saved table. With an even depth, ``cs_size`` is the upper of the two middle rows.
     """
-    feeds = counts.select("feed").distinct()
-    exact = counts.selectExpr(
-        "feed", "'exact' AS sketch", "0 AS row_no", "item AS cell_no", "freq AS counter"
-    )
+    cells = checkpoint(build_sketches(counts, spec))
     # One empty cell in every row makes feeds that share no cell meet, with a product of 0.
-    anchors = feeds.selectExpr(
-        "feed",
-        f"explode(array('{COUNT_MIN}', '{COUNT_SKETCH}')) AS sketch",
-        f"explode(sequence(0, {spec.depth - 1})) AS row_no",
-        "-1 AS cell_no",
-        "0 AS counter",
-    )
-    entries = exact.unionByName(build_sketches(counts, spec)).unionByName(anchors)
-    left, right = (
-        entries.withColumnsRenamed({"feed": f"feed_{side}", "counter": f"counter_{side}"})
-        for side in (1, 2)
-    )
-    products = (
-        left.join(right, ["sketch", "row_no", "cell_no"])
-        .where("feed_1 <= feed_2")
-        .groupBy("feed_1", "feed_2", "sketch", "row_no")
-        .agg(F.sum(F.col("counter_1") * F.col("counter_2")).alias("product"))
-    )
+    anchors = cells.selectExpr("feed", "sketch", "row_no", "-1 AS cell_no", "0 AS counter")
+    by_row = _inner_products(cells.unionByName(anchors.distinct()), CELL, "counter")
 
-    def of(kind: str) -> Column:
+    def products(kind: str) -> Column:
         return F.when(F.col("sketch") == kind, F.col("product"))
 
-    return products.groupBy("feed_1", "feed_2").agg(
-        F.coalesce(F.max(of("exact")), F.lit(0)).alias("exact_size"),
-        F.min(of(COUNT_MIN)).alias("cm_size"),
-        F.sort_array(F.collect_list(of(COUNT_SKETCH)))[spec.depth // 2].alias("cs_size"),
+    estimates = by_row.groupBy(*PAIR).agg(
+        F.min(products(COUNT_MIN)).alias("cm_size"),
+        F.sort_array(F.collect_list(products(COUNT_SKETCH)))[spec.depth // 2].alias("cs_size"),
     )
+    sizes = estimates.join(_inner_products(counts, ["item"], "freq"), list(PAIR), "left")
+    return sizes.selectExpr(*PAIR, "coalesce(product, 0) AS exact_size", "cm_size", "cs_size")
 
 
-def estimate_in_range(lookups: DataFrame, batch_cells: DataFrame, spec: SketchSpec) -> DataFrame:
-    """Answer lookups from Count-Min sketches kept per ``feed`` and ``batch_time``.
-
-    Adds the ``estimate`` of ``item`` in the sum of the sketches with ``from_time <= batch_time <
-    to_time``; a null bound is no bound. Every cell keeps its running totals over time, so a range
-    costs two binary searches per sketch row however many batches it spans. ``lookup_id`` must be
-    unique.
-    """
-    cell = ["feed", "row_no", "cell_no"]
-    so_far = F.sum("counter").over(Window.partitionBy(*cell).orderBy("batch_time"))
-    histories = materialize(
-        batch_cells.where(F.col("sketch") == COUNT_MIN)
-        .select(*cell, F.struct("batch_time", so_far.alias("total")).alias("entry"))
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list("entry")).alias("history"))
-        .select(*cell, "history.batch_time", "history.total"),
-        "cell-histories",
-    )
-    longest = histories.agg(F.max(F.size("total"))).first()[0] or 1
-
-    def total_before(time: str) -> Column:
-        strides = F.lit([1 << bit for bit in reversed(range(longest.bit_length()))])
-        n_earlier = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda n, stride: F.when(
-                F.get("batch_time", n + stride - 1) < F.col(time), n + stride
-            ).otherwise(n),
-        )
-        return F.coalesce(F.get("total", n_earlier - 1), F.lit(0))
-
-    cells = ", ".join(row.cell_sql(f"pmod(item, {spec.prime})") for row in spec.hashes(COUNT_MIN))
-    probes = lookups.selectExpr("*", f"posexplode(array({cells})) AS (row_no, cell_no)")
-    upper = F.when(F.col("to_time").isNull(), F.array_max("total")).otherwise(total_before("to_time"))
-    in_range = F.greatest(upper - total_before("from_time"), F.lit(0))
-    return (
-        lookup_join(probes, histories, cell, "left", 16 * longest)
-        .select("lookup_id", F.when(F.col("item").isNotNull(), in_range).alias("counter"))
-        .groupBy("lookup_id")
-        .agg(F.min("counter").alias("estimate"))
+def _inner_products(entries: DataFrame, on: Sequence[str], value: str) -> DataFrame:
+    """Multiply the feeds' sparse vectors. The last column of ``on`` is summed over."""
+    left, right = (
+        entries.select(*on, F.col("feed").alias(feed), F.col(value).alias(f"{feed}_value"))
+        for feed in PAIR
     )
+    pairs = left.join(right, list(on)).where("feed_1 <= feed_2")
+    return pairs.groupBy(*PAIR, *on[:-1]).agg(F.expr("sum(feed_1_value * feed_2_value) AS product"))

@@ -1,4 +1,4 @@
-"""Count-Min sketches and Count Sketches as sparse tables of cells.
+"""Building and merging Count-Min sketches and Count Sketches, as sparse tables of cells.
 
 ``cells`` have the grouping columns, ``sketch`` (the kind), ``row_no``, ``cell_no`` and ``counter``;
 a missing cell is 0. Both kinds are linear: an item's count can be added at once, and sketches with
@@ -6,25 +6,25 @@ the same spec merge by adding their cells.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstream.functions.hashing import BOTH, COUNT_MIN, PREFIXES, RowHash, SketchSpec
+from fairstream.functions.batches import gather, number_groups
+from fairstream.functions.hashing import BOTH, PREFIXES, SketchSpec, labelled_hashes, structs_sql
 from fairstream.operators.frequencies import FEED
-from fairstream.operators.joins import lookup_join
-from fairstream.sources.storage import checkpoint
 
 CELL = ("sketch", "row_no", "cell_no")
 
 # With a prime up to this, items are first added up by remainder, which is all the hashes see.
 MAX_RESIDUES = 1 << 16
 
-# The hash of a sketch row whose parameters are columns.
-ROW_HASH = RowHash(*RowHash._fields)
-RESIDUE = "pmod(item, prime)"
+# A task sketches this many items at a time, in arrays of at most this many cells per sketch row.
+ITEMS_PER_CHUNK = 500_000
+MAX_DENSE_CELLS = 4_000_000
 
 
 def build_sketches(
@@ -32,7 +32,7 @@ def build_sketches(
 ) -> DataFrame:
     """One sketch per group and kind. A row of ``items`` counts ``freq`` times, or else once.
 
-    What is shuffled is bounded by the size of the sketches, not by the number of items.
+    Tasks sketch their own items, so what is shuffled is bounded by the size of the sketches.
     """
     return build_many(items, [spec], by, kinds).drop("spec_no")
 
@@ -42,20 +42,44 @@ def build_many(
     specs: Sequence[SketchSpec],
     by: Sequence[str] = FEED,
     kinds: Sequence[str] = BOTH,
+    cells_of: np.ndarray | None = None,
 ) -> DataFrame:
-    """``build_sketches`` for several specs, told apart by their position ``spec_no``.
+    """``build_sketches`` for several specs in one pass, told apart by their position ``spec_no``.
 
-    A row that several specs share is hashed once, and a narrow row is folded from a wide one.
+    If ``cells_of`` lists the only items that will be estimated, all other cells are left out.
     """
-    rows = _sketch_rows(specs, kinds)
-    uses = defaultdict(lambda: defaultdict(list))
-    for label, row in rows:
-        widest = max((wide for _, wide in rows if wide.folds_into(row)), key=lambda r: r.width)
-        uses[row.prime][widest].append(label | {"width": row.width})
-
-    weight = F.col("freq") if "freq" in items.columns else F.lit(1)
-    weighted = items.select(*by, F.col("item").cast("bigint"), weight.alias("freq"))
-    return reduce(DataFrame.union, (_fill(weighted, by, *entry) for entry in uses.items()))
+    labels = defaultdict(list)
+    for label, row in labelled_hashes(specs, kinds):
+        labels[row].append(label)
+    rows = list(labels)
+
+    def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gather(batches, ITEMS_PER_CHUNK):
+            groups, examples = number_groups(chunk, by)
+            values, freq = chunk["item"].to_numpy(), chunk["freq"].to_numpy()
+            for hash_no, row in enumerate(rows):
+                slots, counters = _add_by_slot(
+                    groups * row.width + row.cells(values),
+                    freq * row.signs(values),
+                    len(examples) * row.width,
+                )
+                if cells_of is not None:
+                    wanted = np.isin(slots % row.width, row.cells(cells_of))
+                    slots, counters = slots[wanted], counters[wanted]
+                owners, cell_no = np.divmod(slots, row.width)
+                keys = {name: chunk[name].take(examples[owners]) for name in by}
+                cells = {"hash_no": np.full_like(slots, hash_no), "cell_no": cell_no}
+                yield pa.record_batch(keys | cells | {"counter": counters})
+
+    weighted = _weighted(items, by, {spec.prime for spec in specs})
+    schema = weighted.selectExpr(*by, "0L AS hash_no", "0L AS cell_no", "0L AS counter").schema
+    labels_of_hash = f"array({', '.join(map(structs_sql, labels.values()))})[int(hash_no)]"
+    return (
+        weighted.mapInArrow(sketch_task, schema)
+        .groupBy(*by, "hash_no", "cell_no")
+        .agg(F.sum("counter").alias("counter"))
+        .selectExpr(*by, f"inline({labels_of_hash})", "int(cell_no) AS cell_no", "counter")
+    )
 
 
 def merge_sketches(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -68,8 +92,11 @@ def full_grid(
 ) -> DataFrame:
     """One row per group, ``row_no`` and ``cell_no``, with ``cm_counter`` and/or ``cs_counter``."""
     groups = cells.select(*by).distinct() if by else cells.sparkSession.range(0, 1, 1, 1).select()
-    grid = groups.withColumn("row_no", F.explode(F.sequence(F.lit(0), F.lit(spec.depth - 1))))
-    grid = grid.withColumn("cell_no", F.explode(F.sequence(F.lit(0), F.lit(spec.width - 1))))
+    grid = groups.selectExpr(
+        "*",
+        f"explode(sequence(0, {spec.depth - 1})) AS row_no",
+        f"explode(sequence(0, {spec.width - 1})) AS cell_no",
+    )
     counters = (
         F.expr(f"sum(if(sketch = '{kind}', counter, 0L)) AS {PREFIXES[kind]}_counter")
         for kind in kinds
@@ -78,115 +105,24 @@ def full_grid(
     return padded.groupBy(*by, "row_no", "cell_no").agg(*counters)
 
 
-def estimate_counted(
-    items: DataFrame,
-    cells: DataFrame,
-    specs: Sequence[SketchSpec],
-    by: Sequence[str] = FEED,
-    kinds: Sequence[str] = BOTH,
-) -> DataFrame:
-    """Estimates for distinct rows of ``items`` that went into the sketches, once per ``spec_no``.
-
-    Adds ``cm_estimate`` and/or ``cs_estimate``. Each item is joined to its own cells, which suits
-    a selection such as the heavy hitters; ``look_up`` suits large tables.
-    """
-    if "spec_no" not in cells.columns:
-        cells = cells.withColumn("spec_no", F.lit(0))
-    rows = _structs_sql(label | row._asdict() for label, row in _sketch_rows(specs, kinds))
-    probes = items.selectExpr("*", f"inline({rows})").selectExpr(
-        *items.columns,
-        "spec_no",
-        "sketch",
-        "row_no",
-        f"{ROW_HASH.cell_sql(RESIDUE)} AS cell_no",
-        f"{ROW_HASH.sign_sql(RESIDUE)} AS sign",
-    )
-    estimates = []
-    for kind in kinds:
-        votes = F.when(F.col("sketch") == kind, F.col("sign") * F.col("counter"))
-        verdict = F.min(votes) if kind == COUNT_MIN else F.median(votes)
-        estimates.append(verdict.alias(f"{PREFIXES[kind]}_estimate"))
-    probed = probes.join(cells, [*by, "spec_no", *CELL])
-    return probed.groupBy(*items.columns, "spec_no").agg(*estimates)
-
-
-def look_up(
-    items: DataFrame,
-    cells: DataFrame,
-    spec: SketchSpec,
-    by: Sequence[str] = FEED,
-    kinds: Sequence[str] = BOTH,
-) -> DataFrame:
-    """Add ``cm_estimate`` and/or ``cs_estimate`` for the ``item`` of every row.
-
-    Each group's sketches are laid out as one array and joined to its rows, so the rows are neither
-    multiplied nor regrouped. A null item gets null, and a group without a sketch gets 0.
-    """
-    size = spec.depth * spec.width
-    kind_no = F.array_position(F.lit(list(kinds)), F.col("sketch")) - 1
-    slot = (kind_no * size + F.col("row_no") * spec.width + F.col("cell_no")).cast("int")
-    gap = "cell.slot - coalesce(get(cells, i - 1).slot, -1) - 1"
-    spread = f"transform(cells, (cell, i) -> concat(array_repeat(0L, {gap}), array(cell.counter)))"
-    arrays = (
-        cells.where(F.col("sketch").isin(*kinds))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(slot.alias("slot"), "counter"))).alias("cells"))
-        .selectExpr(*by, f"flatten({spread}) AS _counters")
-    )
-
-    estimates, residue = [], f"pmod(bigint(item), {spec.prime})"
-    for position, kind in enumerate(kinds):
-        votes = [
-            f"{row.sign_sql(residue)} * coalesce(get(_counters, "
-            f"{position * size + row_no * spec.width} + {row.cell_sql(residue)}), 0L)"
-            for row_no, row in enumerate(spec.hashes(kind))
-        ]
-        verdict = _smallest_sql(votes) if kind == COUNT_MIN else _median_sql(votes)
-        estimates.append(f"if(item IS NULL, NULL, {verdict}) AS {PREFIXES[kind]}_estimate")
-    joined = lookup_join(items, checkpoint(arrays), by, "left", 8 * size * len(kinds))
-    return joined.selectExpr(*items.columns, *estimates)
-
-
-def _sketch_rows(specs: Sequence[SketchSpec], kinds: Sequence[str]) -> list[tuple[dict, RowHash]]:
-    return [
-        ({"spec_no": spec_no, "sketch": kind, "row_no": row_no}, row)
-        for spec_no, spec in enumerate(specs)
-        for kind in kinds
-        for row_no, row in enumerate(spec.hashes(kind))
-    ]
-
-
-def _fill(
-    items: DataFrame, by: Sequence[str], prime: int, uses: Mapping[RowHash, list[dict]]
-) -> DataFrame:
-    """Hash items into the rows of one prime, then copy or fold each into the rows that use it."""
-    items = items.withColumn("item", F.pmod("item", F.lit(prime)))
-    if prime <= MAX_RESIDUES:
-        items = items.groupBy(*by, "item").agg(F.sum("freq").alias("freq"))
-    hashes = _structs_sql({"hash_no": number} | row._asdict() for number, row in enumerate(uses))
-    hashed = (
-        items.selectExpr("*", f"inline({hashes})")
-        .groupBy(*by, "hash_no", F.expr(ROW_HASH.cell_sql("item")).alias("cell_no"))
-        .agg(F.expr(f"sum({ROW_HASH.sign_sql('item')} * freq) AS counter"))
-    )
-    labels = ", ".join(map(_structs_sql, uses.values()))
-    cells = hashed.selectExpr("*", f"inline(array({labels})[hash_no])").selectExpr(
-        *by, "spec_no", "sketch", "row_no", "cell_no % width AS cell_no", "counter"
-    )
-    folded = any(use["width"] != row.width for row in uses for use in uses[row])
-    return merge_sketches(cells, [*by, "spec_no"]) if folded else cells
-
-
-def _structs_sql(records: Iterable[Mapping[str, int | str]]) -> str:
-    fields = (", ".join(f"{value!r} AS {name}" for name, value in r.items()) for r in records)
-    return f"array({', '.join(f'struct({struct})' for struct in fields)})"
-
-
-def _smallest_sql(values: Sequence[str]) -> str:
-    return f"array_min(array({', '.join(values)}))"
-
-
-def _median_sql(values: Sequence[str]) -> str:
-    ordered = f"sort_array(array({', '.join(values)}))"
-    middle = sorted({(len(values) - 1) // 2, len(values) // 2})
-    return f"({' + '.join(f'double({ordered}[{i}])' for i in middle)}) / {len(middle)}"
+def _weighted(items: DataFrame, by: Sequence[str], primes: set[int]) -> DataFrame:
+    freq = (F.col("freq") if "freq" in items.columns else F.lit(1)).cast("bigint")
+    item = F.col("item").cast("bigint")
+    if len(primes) == 1 and max(primes) <= MAX_RESIDUES:
+        residue = F.pmod(item, F.lit(max(primes))).alias("item")
+        return items.groupBy(*by, residue).agg(F.sum(freq).alias("freq"))
+    return items.select(*by, item, freq.alias("freq"))
+
+
+def _add_by_slot(slots: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct slots, all of which are below ``size``, and the exact sum of each."""
+    if size <= MAX_DENSE_CELLS:
+        totals = np.zeros(size, dtype=np.int64)
+        np.add.at(totals, slots, values)
+        touched = np.zeros(size, dtype=bool)
+        touched[slots] = True
+        return np.flatnonzero(touched), totals[touched]
+    touched, positions = np.unique(slots, return_inverse=True)
+    totals = np.zeros(len(touched), dtype=np.int64)
+    np.add.at(totals, positions, values)
+    return touched, totals

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, PREFIXES, SMALL_PRIME
+from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SMALL_PRIME
 from fairstream.jobs.sketches import merge_saved_sketches
 from fairstream.operators import sketch_accuracy, sketch_algebra
+from fairstream.operators.estimation import ESTIMATES, estimate_in_range, look_up
 from fairstream.operators.frequencies import count_items, heavy_hitters_by_feed, occurrences
 from fairstream.operators.ranking import top_k
-from fairstream.operators.sketches import build_sketches, full_grid, look_up
+from fairstream.operators.sketches import build_sketches, full_grid
 from fairstream.plans.inputs import feed_counts, recorded_items
 from fairstream.sources.filesystem import scratch_folder
 from fairstream.sources.sketch_tables import (
@@ -70,7 +71,7 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     items, folder = recorded_items(spark, data_dir), scratch_folder(spark, "batch-sketches")
     save_sketches(build_sketches(items, spec, ["feed", "batch_time"], [COUNT_MIN]), spec, folder)
     lookups = read_table(spark, data_dir, "item_lookups")
-    return sketch_algebra.estimate_in_range(lookups, *load_sketches(spark, [folder]))
+    return estimate_in_range(lookups, *load_sketches(spark, [folder]))
 
 
 def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,4 +125,4 @@ def _answer_lookups(spark: SparkSession, data_dir: str, kind: str, depth: int) -
     cells = build_sketches(recorded_items(spark, data_dir), spec, kinds=[kind])
     lookups = read_table(spark, data_dir, "item_lookups").select("lookup_id", "feed", "item")
     answered = look_up(lookups, cells, spec, kinds=[kind])
-    return answered.withColumnRenamed(f"{PREFIXES[kind]}_estimate", "estimate")
+    return answered.withColumnRenamed(ESTIMATES[kind], "estimate")

@@ -109,7 +109,7 @@ def fair_kmeans_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fair model per site, each after three steps on the site's own points."""
     start = read_centers(spark, data_dir, "start_4")
     return (
-        train_fair_by_key(group_points(spark, data_dir), "site_id", start, 3)
+        train_fair_by_key(read_table(spark, data_dir, "labelled_points"), "site_id", start, 3)
         .selectExpr("site_id", "posexplode(centers) AS (cluster_no, center)", "phi")
         .selectExpr("site_id", "cluster_no", "posexplode(center) AS (dim, coord)", "phi")
     )

@@ -2,20 +2,17 @@
 
 from typing import NamedTuple
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
+from fairstream.functions.formatting import format_coordinates
 from fairstream.functions.parsing import BAD_NUMBER, BLANK, DECIMAL, RAGGED, with_points
 from fairstream.functions.randomness import random_bits
 from fairstream.functions.vectors import GROUP_A, GROUP_B, in_group
 from fairstream.sources.storage import publish, save_table
 from fairstream.sources.text_files import read_lines
 
-COORDINATE_FORMAT = "%.4f"
-
 
 class LoadedPoints(NamedTuple):
     """The accepted points and the rejected lines, which together make up the input."""
@@ -49,12 +46,18 @@ def accepted() -> Column:
 def load_points(
     spark: SparkSession, path: str, folder: str, dim: int | None = None
 ) -> LoadedPoints:
-    """Save point files as the tables ``points`` and ``quarantine`` under ``folder``."""
+    """Parse point files once into the partitions ``points`` and ``quarantine`` of ``folder``."""
     parsed, _ = read_point_lines(spark, path, dim)
-    points = parsed.where(accepted()).select("file_name", "features", "grp")
-    rejected = parsed.where(~accepted()).select("file_name", "line", "reason")
+    rows = parsed.withColumns(
+        {
+            "line": F.when(~accepted(), F.col("line")),
+            "content": F.when(accepted(), "points").otherwise("quarantine"),
+        }
+    )
+    saved = save_table(rows, folder, partition_by=["content"])
     return LoadedPoints(
-        save_table(points, f"{folder}/points"), save_table(rejected, f"{folder}/quarantine")
+        saved.where("content = 'points'").select("file_name", "features", "grp"),
+        saved.where("content = 'quarantine'").select("file_name", "line", "reason"),
     )
 
 
@@ -84,14 +87,5 @@ def write_points(points: DataFrame, folder: str, seed: int, id_column: str = "po
         .repartition("position")
         .sortWithinPartitions("position")
     )
-    coordinates = F.arrow_udf(_format_coordinates, "string")("features")
-    line = F.concat(coordinates, F.lit(","), F.coalesce("grp", F.lit("")))
+    line = F.concat(format_coordinates("features"), F.lit(","), F.coalesce("grp", F.lit("")))
     return publish(shuffled.select(line.alias("line")), folder, "text")
-
-
-def _format_coordinates(features: pa.Array) -> pa.Array:
-    """Format each double's exact binary value; Spark's formatters start from its shortest digits."""
-    values = features.values.to_numpy().tolist()
-    joined = (COORDINATE_FORMAT + " ") * len(values) % tuple(values)
-    numbers = pc.split_pattern(pa.array([joined]), " ").values
-    return pc.binary_join(pa.ListArray.from_arrays(features.offsets, numbers), ",")

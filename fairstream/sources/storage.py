@@ -1,7 +1,7 @@
 """Saving results, cutting lineage, and moving small model tables in and out of Spark."""
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -19,7 +19,9 @@ from fairstream.sources.filesystem import (
 EDITION = "edition-"
 
 
-def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> str:
+def publish(
+    rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> str:
     """Write ``rows`` as the new content of ``folder`` and return the path of the files.
 
     Each call adds a numbered edition, which replaces the earlier ones for ``current_edition`` at
@@ -29,7 +31,7 @@ def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> str:
     editions = complete_subfolders(rows.sparkSession, folder, EDITION)
     number = int(editions[-1].split("-")[1]) + 1 if editions else 1
     path = f"{folder}/{EDITION}{number:09d}-{uuid.uuid4().hex[:8]}"
-    marked_writer(rows).format(file_format).save(path)
+    marked_writer(rows).format(file_format).partitionBy(*partition_by).save(path)
     return path
 
 
@@ -39,9 +41,10 @@ def current_edition(spark: SparkSession, path: str) -> str:
     return f"{path}/{editions[-1]}" if editions else path
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
+def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish ``rows`` as a Parquet table and return the saved table."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(publish(rows, folder))
+    path = publish(rows, folder, partition_by=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def load_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     path = current_edition(spark, path)
     text = spark.read.text(path)
     if "file_name" in text.columns:
-        text = spark.read.schema("value string, file_name string").text(path)
+        if ("file_name", "string") not in text.dtypes:
+            text = spark.read.schema("value string, file_name string").text(path)
         file_name = F.col("file_name")
     else:
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

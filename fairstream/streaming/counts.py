@@ -15,6 +15,7 @@ from fairstream.streaming.history import join_earlier, require_later_batches
 from fairstream.streaming.job import StreamJob
 
 ITEM = ("feed", "item")
+MESSAGE = (*ITEM, "msg_id")
 COUNTS = "feed string, item bigint, freq bigint"
 
 
@@ -115,23 +116,23 @@ class MessageCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = self._table("messages", "feed string, item bigint, msg_id bigint")
+        self._messages = self._table(
+            "messages", "feed string, item bigint, msg_id bigint, deliveries bigint", sum_by(*MESSAGE)
+        )
         self._counts = self._table(
             "counts", "feed string, item bigint, n_messages bigint, n_repeats bigint", sum_by(*ITEM)
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return occurrences(stream).select(*ITEM, "msg_id")
+        return occurrences(stream).select(*MESSAGE)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        unseen = join_earlier(batch.distinct(), self._messages, batch_no, batch.columns, "left_anti")
-        messages = self._messages.add(batch_no, unseen).select(*ITEM, F.lit(True).alias("message"))
-        deliveries = batch.select(*ITEM, F.lit(False).alias("message"))
-        n_messages, n_deliveries = F.count_if("message"), F.count_if(~F.col("message"))
-        counts = (
-            messages.union(deliveries)
-            .groupBy(*ITEM)
-            .agg(n_messages.alias("n_messages"), (n_deliveries - n_messages).alias("n_repeats"))
+        delivered = batch.groupBy(*MESSAGE).agg(F.count("*").alias("deliveries"))
+        arrived = self._messages.add(batch_no, delivered).withColumnRenamed("deliveries", "arrived")
+        messages = join_earlier(arrived, self._messages, batch_no, MESSAGE, "left")
+        n_new = F.count_if(F.col("deliveries").isNull())
+        counts = messages.groupBy(*ITEM).agg(
+            n_new.alias("n_messages"), (F.sum("arrived") - n_new).alias("n_repeats")
         )
         self._counts.add(batch_no, counts)
 

@@ -167,8 +167,8 @@ class HeavyHitters(ThresholdJob):
     def summary(self) -> DataFrame:
         """Each feed's occurrences, items and heavy hitters, and both mean relative errors."""
         counts, cells = self._read(self._counts), self._read(self._cells)
-        errors = heavy_hitter_errors(heavy_hitters_by_feed(counts, self.k), cells, [self.spec])
-        return feed_totals(counts).join(errors, "feed").drop("max_item", "spec_no")
+        errors = heavy_hitter_errors(heavy_hitters_by_feed(counts, self.k), cells, self.spec)
+        return feed_totals(counts).join(errors, "feed").drop("max_item")
 
     def listing(self) -> DataFrame:
         """The heavy hitters numbered in item order, with true and Count-Min frequency."""
