@@ -41,14 +41,19 @@ class StreamJob(ABC):
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Add one micro-batch to every table of the job."""
 
+    def has_enough(self) -> bool:
+        """Whether the tables hold all that the job needs, so that further input is ignored."""
+        return False
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start a query that polls every ``interval``, or else ends with the present input."""
+        self.finished = self.has_enough()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.absorb)
+            .foreachBatch(self._on_batch)
             .trigger(**trigger)
             .start()
         )
@@ -57,8 +62,6 @@ class StreamJob(ABC):
         self, stream: DataFrame, interval: str | None = None, timeout: float | None = None
     ) -> Self:
         """Run until the input ends, the job has all it needs, or ``timeout`` seconds pass."""
-        if self.finished:
-            return self
         deadline = float("inf") if timeout is None else time.monotonic() + timeout
         query = self.start(stream, interval)
         try:
@@ -69,6 +72,11 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+        if not self.finished:
+            self.absorb(batch, batch_no)
+            self.finished = self.has_enough()
+
     def _table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
         table = BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, self._settings)
         self._tables.append(table)

@@ -56,14 +56,17 @@ class ThresholdJob(StreamJob):
         return occurrences(stream).select("feed", "batch_time", "item")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        if not self.finished and self._ledger.starts_before(batch_no):
-            self.finished = self._all_reached(self._ledger.read(before=batch_no))
-        if self.finished:
-            return
         require_later_batches(batch, self._ledger, batch_no)
         admitted = self._ledger.add(batch_no, self._admit(batch, batch_no))
         self.keep(batch, admitted, batch_no)
-        self.finished = self._all_reached(self._ledger.read())
+
+    def has_enough(self) -> bool:
+        if self._ledger.next_batch == 0:
+            return False
+        # A feed's first batch is the one whose running total equals its size.
+        tally = "count_if(running_total = n)", "count_if(running_total >= threshold)"
+        seen, reached = self._read(self._ledger).selectExpr(*tally).first()
+        return 0 < reached == (self._n_feeds or seen)
 
     @abstractmethod
     def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
@@ -96,13 +99,6 @@ class ThresholdJob(StreamJob):
             .where("running_total - n < threshold")
         )
 
-    def _all_reached(self, ledger: DataFrame) -> bool:
-        # A feed's first batch is the one whose running total equals its size.
-        seen, reached = ledger.selectExpr(
-            "count_if(running_total = n)", "count_if(running_total >= threshold)"
-        ).first()
-        return 0 < reached == (self._n_feeds or seen)
-
 
 def admitted_rows(batch: DataFrame, admitted: DataFrame) -> DataFrame:
     """The rows of a micro-batch that belong to admitted batches."""

@@ -2,9 +2,11 @@
 
 import math
 import os
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -26,6 +28,13 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return frame_of(spark, (dict(zip(names, row)) for row in rows), schema)
 
 
+def points_frame(spark, points, labels=None) -> DataFrame:
+    """Points numbered from 0; all are labelled A by default."""
+    labels = ["A"] * len(points) if labels is None else list(labels)
+    rows = zip(range(len(points)), np.asarray(points, dtype=float).tolist(), labels)
+    return frame(spark, rows, "point_id bigint, features array<double>, grp string")
+
+
 def write_parquet(path: Path, rows, schema: str) -> None:
     """Write tuples as one Parquet file."""
     struct = StructType.fromDDL(schema)
@@ -47,18 +56,33 @@ def assert_rows(result: DataFrame, expected) -> None:
         assert _same(got, wanted), f"{got} != {wanted}"
 
 
+def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB database with a view of each standard table in ``folder``."""
+    database = duckdb.connect()
+    for name in SCHEMAS:
+        path = Path(folder, f"{name}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return database
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """The result has the columns and rows that DuckDB computes from the tables in ``folder``."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+    with open_tables(folder) as database:
         expected = database.sql(sql)
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())
 
 
+def assert_frequent(reported, truth: Counter, share: float) -> None:
+    """Rows of value, total and estimate hold all values above ``share`` and none below half."""
+    n = truth.total()
+    assert {row[0] for row in reported} >= {x for x, freq in truth.items() if freq / n >= share}
+    for value, total, estimate in reported:
+        assert total == n
+        assert truth[value] >= share / 2 * n
+        assert abs(estimate - truth[value]) <= share / 2 * n
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan by which ``result`` was run."""
     result.collect()
