@@ -145,15 +145,15 @@ def _state(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _consume(job: ThresholdJob, options: argparse.Namespace) -> None:
-    source, interval, files = options.source, options.interval, options.files_per_batch
-    address = urlparse(source)
+    source, interval, address = options.source, options.interval, urlparse(options.source)
+    limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
     if address.scheme == "tcp":
         stream = stream_item_socket(job.spark, address.hostname, address.port)
         interval = interval or "0 seconds"
     elif options.format == "parquet":
-        stream = stream_parquet(job.spark, source, SCHEMAS["stream_lines"], files)
+        stream = stream_parquet(job.spark, source, SCHEMAS["stream_lines"], **limit)
     else:
-        stream = stream_item_files(job.spark, source, source, files)
+        stream = stream_item_files(job.spark, source, source, **limit)
     job.run(stream, interval, options.timeout)
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 # Point-to-centre scores are computed in tiles of about this many, which fit the CPU cache.
-TILE_SIZE = 1 << 17
+TILE_SIZE = 1 << 18
 
 
 def coords_of(features: pa.Array, dim: int) -> np.ndarray:
@@ -34,35 +34,43 @@ def squared_distances(coords: np.ndarray, centers: np.ndarray) -> np.ndarray:
 class NearestCenter:
     """Finds each point's nearest centre; the lowest cluster number wins a tie.
 
-    One matrix product ranks the centres. Points for which a second centre comes within the
-    product's floating-point error of the best are settled by their directly computed distances.
+    A single-precision matrix product ranks the centres. Points for which a second centre comes
+    within that product's error of the best are settled by directly computed distances, so the
+    result is always that of the direct computation.
     """
 
     def __init__(self, centers: np.ndarray):
         self._by_axis = np.ascontiguousarray(centers.T)
         self._numbers = np.sort(np.unique(centers, axis=0, return_index=True)[1])
         self._distinct = centers[self._numbers]
-        self._origin = np.median(self._distinct, axis=0)
-        shifted = self._distinct - self._origin
-        self._slopes = -2.0 * shifted
-        self._intercepts = squared_lengths(shifted.T)[:, None]
-        self._error = 8 * (centers.shape[1] + 2) * np.finfo(float).eps
+        self._origin = np.median(self._distinct, axis=0)[:, None]
+        shifted = self._distinct.T - self._origin
+        lengths = squared_lengths(shifted)
+        # Times a point with a 1 appended, this gives its squared distances less its own length.
+        self._ranking = np.column_stack([-2.0 * shifted.T, lengths]).astype(np.float32)
+        self._shortest = float(lengths.min())
+        self._precision = (len(shifted) + 3) * float(np.finfo(np.float32).eps)
 
     def __call__(self, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's cluster number, and its offset from that cluster's centre."""
         clusters = np.empty(coords.shape[1], dtype=np.intp)
         step = max(16, TILE_SIZE // len(self._distinct))
-        for start in range(0, len(clusters), step):
-            tile = slice(start, start + step)
-            clusters[tile] = self._numbers[self._closest(coords[:, tile])]
-        return clusters, coords - self._by_axis.take(clusters, axis=1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            for start in range(0, len(clusters), step):
+                tile = slice(start, start + step)
+                clusters[tile] = self._numbers.take(self._closest(coords[:, tile]))
+        offsets = self._by_axis.take(clusters, axis=1)
+        return clusters, np.subtract(coords, offsets, out=offsets)
 
     def _closest(self, coords: np.ndarray) -> np.ndarray:
-        shifted = coords - self._origin[:, None]
-        scores = self._slopes @ shifted
-        scores += self._intercepts
-        magnitude = np.einsum("ij,ij->j", shifted, shifted) + self._intercepts.max()
-        contenders = (scores <= scores.min(axis=0) + self._error * magnitude).view(np.uint8)
+        extended = np.ones((len(coords) + 1, coords.shape[1]), dtype=np.float32)
+        shifted = np.subtract(coords, self._origin, out=extended[:-1])
+        scores = self._ranking @ extended
+        # A centre in contention for a point x is no longer than 2|x| plus the shortest centre,
+        # which bounds the terms of its score. The constant covers underflow.
+        terms = 16 * (np.einsum("ij,ij->j", shifted, shifted) + self._shortest)
+        error = self._precision * terms + 1e-30
+        contenders = (scores <= scores.min(axis=0) + error).view(np.uint8)
         positions = np.arange(len(scores), dtype=np.min_scalar_type(len(scores)))
         closest = (contenders * positions[:, None]).max(axis=0)
         unsure = np.flatnonzero(contenders.sum(axis=0, dtype=positions.dtype) != 1)

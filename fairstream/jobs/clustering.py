@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
@@ -159,12 +159,11 @@ def _load(
     require_int("k", k)
     require_int("steps", steps, 0)
     parsed, dim = read_point_lines(spark, path, dim, partitions)
-    tally = Observation()
-    points = parsed.observe(tally, F.count("reason").alias("skipped")).where(accepted())
+    points = parsed.withColumn("features", F.when(accepted(), F.col("features")))
     with PointBlocks.pack(points, dim).cached() as blocks:
         lines = [
             f"Input = {path}, L = {partitions or 'as read'}, K = {k}, M = {steps}, seed = {seed}",
-            f"Dimension = {dim}, skipped lines = {tally.get['skipped']}",
+            f"Dimension = {dim}, skipped lines = {blocks.n_skipped}",
         ]
         yield _Input(blocks, seed_centers(blocks, k, seed), lines)
 

@@ -27,7 +27,7 @@ def train_fair_resumably(blocks: PointBlocks, start: np.ndarray, steps: int, fol
     Called again on the same folder, it goes on after the last step that was saved completely.
     Returns the saved history, in which ``step_no`` 0 is the start.
     """
-    spark, centers = blocks.frame.sparkSession, as_centers(start)
+    spark, centers = blocks.spark, as_centers(start)
     schema = f"step_no int, {CENTERS}, phi double"
     history = BatchTable(spark, folder, schema, settings=json.dumps({"start": centers.tolist()}))
     remaining = range(history.next_batch, require_int("steps", steps, 0) + 1)
@@ -46,7 +46,7 @@ def best_of_restarts(
     blocks: PointBlocks, starts: Mapping[str, np.ndarray], steps: int, folder: str
 ) -> DataFrame:
     """Train a fair model from each named start, save the best one's centres and list all costs."""
-    spark = blocks.frame.sparkSession
+    spark = blocks.spark
     models = train_all(blocks, {name: Recipe(FAIR, start, steps) for name, start in starts.items()})
     runs = [{"set_name": name, **scores} for name, scores in score_all(blocks, models).items()]
     if runs:
@@ -65,7 +65,7 @@ def train_fair_on_summary(
 
     The number of passes over the points does not depend on ``steps``.
     """
-    spark = blocks.frame.sparkSession
+    spark = blocks.spark
     summary = summarize(blocks, size, seed)
     publish(summary.to_frame(spark).coalesce(1), folder)
     centers = summary.train(FAIR, start, steps)

@@ -1,4 +1,4 @@
-"""Distinct counts and frequent values in space that does not grow with the number of values."""
+"""Distinct counts, frequent values and percentiles from small, mergeable summaries."""
 
 from collections.abc import Sequence
 
@@ -17,6 +17,9 @@ from fairstream.functions.summaries import (
 # merge a summary from each of hundreds of thousands of others.
 MERGE_LANES = 256
 
+# A KLL sketch of this size misses a percentile's rank by under 0.02% in 99 of 100 cases.
+KLL_SIZE = 16_384
+
 
 def summarize_distinct(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, the row count ``n`` and a ``summary`` of the different values."""
@@ -56,5 +59,20 @@ def frequent_values(summaries: DataFrame, by: Sequence[str], value: str, share:
     return listed.where(F.col("estimate") / F.col("n") >= share)
 
 
+def percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+    """Per group and ``pct``, the row count ``n`` and that approximate percentile of ``value``."""
+    lanes = _in_lanes(rows, by).agg(
+        F.count("*").alias("n"), F.kll_sketch_agg_double(value, KLL_SIZE).alias("part")
+    )
+    merged = F.expr(f"kll_merge_agg_double(part, {KLL_SIZE})")
+    ranks = F.lit([percent / 100 for percent in percents])
+    groups = lanes.groupBy(*by).agg(
+        F.sum("n").alias("n"),
+        F.kll_sketch_get_quantile_double(merged, ranks).alias(value),
+        F.lit(list(percents)).alias("pct"),
+    )
+    return groups.select(*by, "n", F.inline(F.arrays_zip("pct", value))).select(*by, "pct", "n", value)
+
+
 def _in_lanes(rows: DataFrame, by: Sequence[str]) -> GroupedData:
     return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy(*by, "_lane")

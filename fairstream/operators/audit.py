@@ -3,7 +3,7 @@
 ``assigned`` is the output of ``assign_nearest``. Every report aggregates before it shuffles.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -20,9 +20,6 @@ from fairstream.sources.storage import checkpoint, frame_of
 
 SUFFIXES = {"a": GROUP_A, "b": GROUP_B}
 
-# A percentile's rank is off by at most one in this many points.
-QUANTILE_ACCURACY = 4_000
-
 
 def objectives(blocks: PointBlocks, center_sets: Mapping[str, np.ndarray]) -> DataFrame:
     """The standard objective ``delta`` and the fair one ``phi`` of many centre sets, in one pass."""
@@ -31,7 +28,7 @@ def objectives(blocks: PointBlocks, center_sets: Mapping[str, np.ndarray]) -> Da
         for name, m in measure_all(blocks, center_sets).items()
     )
     schema = "set_name string, k int, n bigint, delta double, cost_a double, cost_b double, phi double"
-    return frame_of(blocks.frame.sparkSession, records, schema)
+    return frame_of(blocks.spark, records, schema)
 
 
 def group_sizes() -> list[Column]:
@@ -146,18 +143,6 @@ def farthest_points(assigned: DataFrame, limit: int, id_column: str = "point_id"
     return ranked.where(F.col("place") <= require_int("limit", limit))
 
 
-def cost_quantiles(assigned: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Approximate percentiles of each group's cost, from a mergeable summary of bounded size."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = assigned.groupBy("grp").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("dist2", fractions, QUANTILE_ACCURACY).alias("cost"),
-        F.lit(list(percents)).alias("pct"),
-    )
-    pairs = summaries.select("grp", "n", F.inline(F.arrays_zip("pct", "cost")))
-    return pairs.select("grp", "pct", "n", "cost")
-
-
 def sampled_costs(
     points: DataFrame,
     centers: np.ndarray,

@@ -86,7 +86,8 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
         return trial.price_sums(coords, groups, weights) / n
 
     def on_all_points(trial: PricedCenters) -> np.ndarray:
-        return blocks.total(trial.price_sums, 1 + len(centers) + len(centers) ** 2) / n
+        size = 1 + len(centers) + len(centers) ** 2
+        return blocks.total(lambda block: trial.price_sums(block.coords, block.groups), size) / n
 
     for _ in range(CENTER_STEPS):
         model = _settle_prices(model, on_summary)

@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.functions.geometry import coords_of
@@ -23,12 +24,21 @@ MAX_FETCHED_VALUES = 2_000_000
 # Parts, such as days, are handled one after another, so their number is limited.
 MAX_PARTS = 100_000
 
-Block = tuple[np.ndarray, np.ndarray]
+# Blocks reach Python twice as fast in Arrow batches that fit the CPU cache.
+SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
+class Block(NamedTuple):
+    """Some points as arrays: ``coords`` has one row per axis, and ``ids`` may be empty."""
+
+    coords: np.ndarray
+    groups: np.ndarray
+    ids: np.ndarray
 
 
 @dataclass(frozen=True)
 class PointBlocks:
-    """A DataFrame in which each row holds the coordinates and groups of many points, as bytes.
+    """A DataFrame in which each row holds one ``Block`` as bytes.
 
     Centres change with every training step. Distance expressions would be planned and compiled
     anew each time, whereas a pass over blocks is a few matrix operations per block, for any number
@@ -37,41 +47,56 @@ class PointBlocks:
 
     frame: DataFrame
     dim: int
+    part: str | None = None
+    # Known once the blocks are cached.
     max_blocks: int | None = None
+    n_skipped: int | None = None
 
     @classmethod
-    def pack(cls, points: DataFrame, dim: int, part: str | None = None) -> PointBlocks:
-        """Pack valid points. A block never mixes values of the column ``part``, and keeps it."""
+    def pack(
+        cls, points: DataFrame, dim: int, part: str | None = None, id_column: str | None = None
+    ) -> PointBlocks:
+        """Pack valid points; rows with null ``features`` are skipped and counted.
+
+        A block never mixes values of the column ``part``, and keeps its value. With ``id_column``,
+        random draws give each copy of a repeated point a chance of its own.
+        """
         keys = [part] if part else []
-        rows = points.select("features", group_position().alias("group"), *keys)
+        ids = [F.xxhash64(id_column).alias("id")] if id_column else []
+        rows = points.select("features", group_position().alias("group"), *ids, *keys)
         if part:
             rows = rows.sortWithinPartitions(part)
 
-        def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ends = pc.run_end_encode(batch[part]).run_ends.to_pylist() if part else [len(batch)]
                 for start, end in zip([0, *ends], ends):
                     run = batch[start:end]
-                    coords = coords_of(run["features"], dim).tobytes()
-                    block = {"coords": [coords], "groups": [run["group"].to_numpy().tobytes()]}
-                    yield pa.record_batch(block | {key: run[key][:1] for key in keys})
+                    yield pa.record_batch(_packed(run, dim) | {key: run[key][:1] for key in keys})
 
-        key_fields = (f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys)
-        schema = ", ".join(["coords binary", "groups binary", *key_fields])
-        return cls(rows.mapInArrow(pack_batches, schema), dim)
+        fields = [f"{name} binary" for name in Block._fields] + ["skipped bigint"]
+        fields += [f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys]
+        return cls(rows.mapInArrow(pack_task, ", ".join(fields)), dim, part)
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the blocks belong to."""
+        return self.frame.sparkSession
 
     @contextmanager
     def cached(self) -> Iterator[PointBlocks]:
         """Keep the blocks on the executors for a while; lost ones are rebuilt from the source."""
-        self.frame.persist()
-        try:
-            yield replace(self, max_blocks=self.frame.count())
-        finally:
-            self.frame.unpersist()
+        with _preferring(self.spark, *SMALL_BATCHES):
+            self.frame.persist()
+            try:
+                n_blocks, n_skipped = self.frame.selectExpr("count(*)", "sum(skipped)").first()
+                yield replace(self, max_blocks=n_blocks, n_skipped=n_skipped or 0)
+            finally:
+                self.frame.unpersist()
 
     def parts(self) -> list:
         """The values of the ``part`` column, in ascending order."""
-        values = self.frame.drop("coords", "groups").distinct()
+        values = self.frame.select(self.part).distinct()
         return sorted(row[0] for row in collect_bounded(values, MAX_PARTS, "parts"))
 
     def where(self, condition: Column) -> PointBlocks:
@@ -79,30 +104,58 @@ class PointBlocks:
         return replace(self, frame=self.frame.where(condition))
 
     def per_task(self, reduce: Callable[[Iterator[Block]], dict], schema: str) -> DataFrame:
-        """Reduce each task's ``(coords, groups)`` blocks to a few rows, given as columns."""
+        """Reduce the blocks of each task that has any to a few rows, given as columns."""
         dim = self.dim
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (
-                (
-                    np.frombuffer(coords.as_buffer()).reshape(dim, -1),
-                    np.frombuffer(groups.as_buffer(), np.int8),
-                )
-                for batch in batches
-                for coords, groups in zip(batch["coords"], batch["groups"])
-            )
+        def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = _unpacked(batches, dim)
             if first := next(blocks, None):
                 yield pa.record_batch(reduce(chain([first], blocks)))
 
-        return self.frame.select("coords", "groups").mapInArrow(run, schema)
+        return self.frame.select(*Block._fields).mapInArrow(reduce_task, schema)
 
-    def total(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
-        """The sum over all blocks of ``measure(coords, groups)``, a vector of ``size`` numbers."""
+    def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
+        """The sum over all blocks of ``measure``, which gives a vector of ``size`` numbers."""
         partials = self.per_task(
-            lambda blocks: {"sums": [sum(measure(*block) for block in blocks).astype(float)]},
+            lambda blocks: {"sums": [sum(map(measure, blocks), np.zeros(size))]},
             "sums array<double>",
         )
         if self.max_blocks is not None and self.max_blocks * size <= MAX_FETCHED_VALUES:
             return sum((np.array(row.sums) for row in partials.collect()), np.zeros(size))
         merged = partials.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).toArrow()
         return np.bincount(merged[0].to_numpy(), merged[1].to_numpy(), size).astype(float)
+
+
+def _packed(rows: pa.RecordBatch, dim: int) -> dict[str, list]:
+    skipped = rows["features"].null_count
+    if skipped:
+        rows = rows.filter(rows["features"].is_valid())
+    ids = rows["id"].to_numpy() if "id" in rows.schema.names else np.empty(0)
+    block = Block(coords_of(rows["features"], dim), rows["group"].to_numpy(), ids)
+    columns = {name: [values.tobytes()] for name, values in block._asdict().items()}
+    return columns | {"skipped": [skipped]}
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[Block]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            coords, groups, ids = (value.as_buffer() for value in row)
+            if groups.size:
+                yield Block(
+                    np.frombuffer(coords).reshape(dim, -1),
+                    np.frombuffer(groups, np.int8),
+                    np.frombuffer(ids, np.uint64),
+                )
+
+
+@contextmanager
+def _preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, unless the session has a value of its own for it."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -1,4 +1,4 @@
-"""Standard against fair k-means: step by step, by number of clusters, and on unseen points."""
+"""What fairness gains and costs: step by step, by number of clusters, and on unseen points."""
 
 from collections.abc import Mapping
 
@@ -6,8 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fairstream.functions.vectors import GROUP_B, in_group
+from fairstream.operators.assignment import assign_nearest
+from fairstream.operators.audit import group_sizes
+from fairstream.operators.balancing import assign_balanced, fit_balanced
 from fairstream.operators.blocks import PointBlocks
-from fairstream.operators.training import METHODS, Recipe, score_all, train_all, train_both
+from fairstream.operators.training import (
+    METHODS,
+    SETTLED,
+    STANDARD,
+    Recipe,
+    score_all,
+    train,
+    train_all,
+    train_both,
+)
 from fairstream.sources.storage import frame_of
 
 COSTS = "cost_a double, cost_b double, phi double"
@@ -25,7 +38,7 @@ def cost_trace(blocks: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
         for step_no, moments in enumerate(model.trace)
     )
     schema = f"method string, step_no int, delta double, {COSTS}"
-    return frame_of(blocks.frame.sparkSession, records, schema)
+    return frame_of(blocks.spark, records, schema)
 
 
 def price_of_fairness(blocks: PointBlocks, starts: Mapping[str, np.ndarray], steps: int) -> DataFrame:
@@ -39,17 +52,32 @@ def price_of_fairness(blocks: PointBlocks, starts: Mapping[str, np.ndarray], ste
     for (name, method), scores in score_all(blocks, train_all(blocks, recipes)).items():
         records[name] |= {f"{method}_delta": scores["delta"], f"{method}_phi": scores["phi"]}
     columns = ", ".join(f"{method}_delta double, {method}_phi double" for method in METHODS)
-    table = frame_of(blocks.frame.sparkSession, records.values(), f"set_name string, k int, {columns}")
+    table = frame_of(blocks.spark, records.values(), f"set_name string, k int, {columns}")
     return table.withColumn("price", F.try_divide("fair_delta", "standard_delta"))
 
 
-def holdout_costs(train: PointBlocks, test: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
-    """Train both methods on ``train`` alone, and score them on ``train`` and on ``test``."""
-    models = train_both(train, start, steps)
+def price_of_balance(points: DataFrame, blocks: PointBlocks, k: int, steps: int, seed: int) -> DataFrame:
+    """Size, share of B and mean cost of each cluster, with and without the balance constraint.
+
+    ``blocks`` are the packed ``points``. Standard k-means starts from the balanced centres, so
+    clusters with one number correspond and show what dropping the constraint does to them.
+    """
+    priced = fit_balanced(blocks, k, seed)
+    free = train(blocks, Recipe(STANDARD, priced.centers, steps, SETTLED))
+    balanced = assign_balanced(points, priced, seed).withColumn("method", F.lit("balanced"))
+    standard = assign_nearest(points, free.centers).withColumn("method", F.lit(STANDARD))
+    share_b = F.avg(in_group(GROUP_B).cast("int")).alias("share_b")
+    clusters = balanced.unionByName(standard).groupBy("method", "cluster_no")
+    return clusters.agg(*group_sizes(), share_b, F.avg("dist2").alias("cost"))
+
+
+def holdout_costs(seen: PointBlocks, unseen: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
+    """Train both methods on ``seen`` alone; score them on it (train) and on ``unseen`` (test)."""
+    models = train_both(seen, start, steps)
     records = (
         {"method": method, "subset": subset, **scores}
-        for subset, blocks in {"train": train, "test": test}.items()
+        for subset, blocks in {"train": seen, "test": unseen}.items()
         for method, scores in score_all(blocks, models).items()
     )
     schema = f"method string, subset string, n_a bigint, n_b bigint, {COSTS}"
-    return frame_of(train.frame.sparkSession, records, schema)
+    return frame_of(seen.spark, records, schema)

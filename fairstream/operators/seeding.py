@@ -1,7 +1,7 @@
 """Choosing starting centres, after Bahmani et al., "Scalable K-Means++" (2012).
 
-All randomness comes from hashing coordinates with the seed, so the choice depends neither on the
-partitioning nor on the order of the points.
+All randomness comes from hashing the points' ids, or else their coordinates, with the seed. The
+choice therefore depends neither on the partitioning nor on the order of the points.
 """
 
 from collections.abc import Iterator
@@ -51,7 +51,7 @@ def sample_spread(blocks: PointBlocks, size: int, seed: int, at_least: int = 1)
         drawn = _draw(blocks, chosen, lanes, keys.integers(2**64, dtype=np.uint64))
         if not drawn:
             break
-        chosen, passes = np.vstack([chosen, drawn]), passes + 1
+        chosen, passes = np.vstack([chosen, np.unique(drawn, axis=0)]), passes + 1
     return chosen[:size]
 
 
@@ -84,8 +84,8 @@ def _draw(blocks: PointBlocks, chosen: np.ndarray, lanes: int, key: np.uint64) -
 
     def race(task_blocks: Iterator[Block]) -> dict:
         best, winners = np.full(lanes, np.inf), np.zeros((lanes, dim))
-        for coords, _ in task_blocks:
-            bits = _hash_points(coords, key)
+        for coords, _, ids in task_blocks:
+            bits = _hash_columns(ids[None] if len(ids) else coords.view(np.uint64), key)
             lane = (bits % np.uint64(lanes)).astype(np.intp)
             wait = -np.log(((bits >> np.uint64(12)) + 0.5) / 2.0**52)
             if nearest:
@@ -105,11 +105,10 @@ def _draw(blocks: PointBlocks, chosen: np.ndarray, lanes: int, key: np.uint64) -
     return [row.point for row in sorted(winners.collect())]
 
 
-def _hash_points(coords: np.ndarray, key: np.uint64) -> np.ndarray:
-    bits = np.full(coords.shape[1], key)
-    # Adding 0.0 turns -0.0 into 0.0, so that equal points have equal bits.
-    for axis in (coords + 0.0).view(np.uint64):
-        bits += axis
+def _hash_columns(words: np.ndarray, key: np.uint64) -> np.ndarray:
+    bits = np.full(words.shape[1], key)
+    for row in words:
+        bits += row
         for multiplier in MIX:
             bits ^= bits >> np.uint64(31)
             bits *= multiplier

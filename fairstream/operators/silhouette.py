@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from fairstream.functions.geometry import NearestCenter, squared_distances
 from fairstream.functions.moments import Moments, lloyd_centers, ratio
 from fairstream.functions.vectors import GROUP_A, GROUP_B, N_GROUPS, A, B
-from fairstream.operators.blocks import PointBlocks
+from fairstream.operators.blocks import Block, PointBlocks
 from fairstream.operators.training import measure
 from fairstream.sources.storage import frame_of
 
@@ -29,11 +29,11 @@ def silhouette_by_group(blocks: PointBlocks, centers: np.ndarray) -> DataFrame:
     without_self = ratio(sizes, sizes - 1)
     nearest = NearestCenter(moments.centers)
 
-    def score_sums(coords: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        clusters, _ = nearest(coords)
+    def score_sums(block: Block) -> np.ndarray:
+        clusters, _ = nearest(block.coords)
         keep = scored[clusters]
-        clusters, groups = clusters[keep], groups[keep]
-        distances = squared_distances(coords[:, keep], means) + variances[:, None]
+        clusters, groups = clusters[keep], block.groups[keep]
+        distances = squared_distances(block.coords[:, keep], means) + variances[:, None]
         own = clusters, np.arange(len(clusters))
         within = distances[own] * without_self[clusters]
         distances[own] = np.inf
@@ -49,4 +49,4 @@ def silhouette_by_group(blocks: PointBlocks, centers: np.ndarray) -> DataFrame:
         if counts[i, at]
     )
     schema = "cluster_no int, grp string, n bigint, silhouette double"
-    return frame_of(blocks.frame.sparkSession, records, schema)
+    return frame_of(blocks.spark, records, schema)

@@ -10,7 +10,7 @@ from fairstream.functions.geometry import NearestCenter
 from fairstream.functions.moments import Moments, fair_centers, lloyd_centers, sum_by_cluster
 from fairstream.functions.vectors import N_GROUPS
 from fairstream.operators.assignment import as_centers
-from fairstream.operators.blocks import PointBlocks
+from fairstream.operators.blocks import Block, PointBlocks
 
 STANDARD = "standard"
 FAIR = "fair"
@@ -60,11 +60,11 @@ def measure_all(
         return {}
     searches = [(NearestCenter(centers), len(centers)) for centers in sets]
 
-    def block_sums(coords: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    def block_sums(block: Block) -> np.ndarray:
         sums = []
         for nearest, k in searches:
-            clusters, offsets = nearest(coords)
-            sums.append(sum_by_cluster(offsets, clusters, groups, k))
+            clusters, offsets = nearest(block.coords)
+            sums.append(sum_by_cluster(offsets, clusters, block.groups, k))
         return np.concatenate(sums).ravel()
 
     ends = np.cumsum([len(centers) for centers in sets])

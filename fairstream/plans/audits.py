@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fairstream.functions.vectors import GROUP_A, GROUP_B
 from fairstream.operators import audit
+from fairstream.operators.approximate import percentiles
 from fairstream.operators.assignment import assign_nearest
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.silhouette import silhouette_by_group
@@ -72,7 +73,8 @@ def worst_served_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's median and tail costs, which equal means can hide."""
-    return audit.cost_quantiles(_assigned(spark, data_dir, FINE_LAYOUT), percents=[50, 90, 99])
+    costs = _assigned(spark, data_dir, FINE_LAYOUT).withColumnRenamed("dist2", "cost")
+    return percentiles(costs, ["grp"], "cost", [50, 90, 99])
 
 
 def group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ Job = TypeVar("Job", bound=StreamJob)
 THRESHOLD_PERCENT = 60
 TOP_K = 10
 
+# Where order does not matter, a backlog is worked off in micro-batches of this size per core. A
+# table's files are in no particular order, so the other jobs take it in one piece and sort it out.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed item table after ingesting the stream; malformed lines go to a quarantine."""
@@ -99,8 +103,12 @@ def stream_distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and sketch each feed up to the threshold, and score the sketches on its top ten."""
-    settings = _thresholds(spark, data_dir), _spec(spark, data_dir), TOP_K
-    return _run(spark, data_dir, threshold.HeavyHitters, *settings).summary()
+    return _heavy_hitters(spark, data_dir).summary()
+
+
+def stream_heavy_hitter_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's top ten at its threshold, in item order, with true and Count-Min frequency."""
+    return _heavy_hitters(spark, data_dir).listing()
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +141,14 @@ def stream_fair_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run(
     spark: SparkSession, data_dir: str, job: type[Job], *settings: object, table: str = "stream_lines"
 ) -> Job:
-    folder = scratch_folder(spark, job.__name__)
-    return job(spark, folder, *settings).run(stream_table(spark, data_dir, table))
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+    stream = stream_table(spark, data_dir, table, **({} if job.needs_order else limit))
+    return job(spark, scratch_folder(spark, job.__name__), *settings).run(stream)
+
+
+def _heavy_hitters(spark: SparkSession, data_dir: str) -> threshold.HeavyHitters:
+    settings = _thresholds(spark, data_dir), _spec(spark, data_dir), TOP_K
+    return _run(spark, data_dir, threshold.HeavyHitters, *settings)
 
 
 def _spec(spark: SparkSession, data_dir: str) -> SketchSpec:

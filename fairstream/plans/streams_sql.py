@@ -118,6 +118,13 @@ SELECT feed, sum(freq)::BIGINT AS n_processed, count(*) AS n_distinct,
 FROM estimated GROUP BY feed
 """
 
+STREAM_HEAVY_HITTER_LIST = f"""
+WITH {_ADMITTED}, {estimates(_SHAPE, "admitted")}
+SELECT feed, item, (row_number() OVER (PARTITION BY feed ORDER BY item))::INT AS list_no,
+    freq, cm_estimate
+FROM estimated WHERE place <= 10
+"""
+
 STREAM_WORD_COUNT = f"""
 WITH {WORDS}
 SELECT word, count(*) AS freq, count(DISTINCT line_id) AS n_docs FROM words GROUP BY word

@@ -45,7 +45,7 @@ from fairstream.sources.tables import EMBEDDING_DIM, MAP_DIM, MEASUREMENT_DIM, r
 def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight well-spread starting centres, and the mean cost of all points under them."""
     records = []
-    with _blocks(all_points(spark, data_dir)) as blocks:
+    with _blocks(all_points(spark, data_dir), id_column="point_id") as blocks:
         centers = seed_centers(blocks, 8, SEED)
         if len(centers):
             moments = measure(blocks, centers)
@@ -130,6 +130,13 @@ def balanced_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_balanced(points, model, SEED).select("point_id", "grp", "cluster_no", "dist2")
 
 
+def price_of_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group mix and cost of eight balanced clusters, beside those of unconstrained ones."""
+    points = group_points(spark, data_dir)
+    with _blocks(points) as blocks:
+        return comparison.price_of_balance(points, blocks, k=8, steps=5, seed=SEED)
+
+
 def training_cost_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both groups' costs after each of eight standard and eight fair steps."""
     with _blocks(group_points(spark, data_dir)) as blocks:
@@ -166,9 +173,9 @@ def synthetic_fair_vs_standard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(
-    points: DataFrame, dim: int = MEASUREMENT_DIM, part: str | None = None
+    points: DataFrame, dim: int = MEASUREMENT_DIM, **columns: str
 ) -> AbstractContextManager[PointBlocks]:
-    return PointBlocks.pack(points, dim, part).cached()
+    return PointBlocks.pack(points, dim, **columns).cached()
 
 
 def _trained(points: DataFrame, recipe: Recipe, columns: str) -> DataFrame:

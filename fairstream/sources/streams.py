@@ -2,32 +2,29 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fairstream.arguments import require_int
 from fairstream.sources.filesystem import is_file, require_path
 from fairstream.sources.tables import SCHEMAS, table_path
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
     """One of the standard tables as a stream of its present and future files."""
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], **options)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Parquet files as a stream, oldest first. By default a backlog forms one micro-batch."""
-    return _file_reader(spark, files_per_batch).schema(schema).parquet(_as_pattern(spark, path))
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
+    """Parquet files as a stream, oldest first.
+
+    A backlog forms one micro-batch, unless ``options`` limit ``maxFilesPerTrigger`` or
+    ``maxBytesPerTrigger``.
+    """
+    return spark.readStream.options(**options).schema(schema).parquet(_as_pattern(spark, path))
 
 
-def stream_item_files(
-    spark: SparkSession, path: str, feed: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_item_files(spark: SparkSession, path: str, feed: str, **options: object) -> DataFrame:
     """Text files with one item per line, in the layout of ``stream_lines``."""
-    return _as_feed(_file_reader(spark, files_per_batch).text(_as_pattern(spark, path)), feed)
+    return _as_feed(spark.readStream.options(**options).text(_as_pattern(spark, path)), feed)
 
 
 def stream_item_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -39,13 +36,6 @@ def stream_item_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return _as_feed(reader.load(), f"{host}:{port}")
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    if files_per_batch is None:
-        return spark.readStream
-    limit = require_int("files_per_batch", files_per_batch)
-    return spark.readStream.option("maxFilesPerTrigger", limit)
-
-
 def _as_pattern(spark: SparkSession, path: str) -> str:
     """A pattern that matches just ``path``: file streams take a single file only in this form."""
     parent, separator, name = require_path(spark, path).rstrip("/").rpartition("/")

@@ -78,6 +78,8 @@ class DistinctItems(StreamJob):
 class DistinctGrowth(StreamJob):
     """How many different and how many new items each batch brings. Batches must come in order."""
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._items = self._table("items", "feed string, item bigint, batch_time timestamp_ntz")

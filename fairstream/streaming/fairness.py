@@ -41,6 +41,8 @@ class FairRefresh(StreamJob):
     points of a date that is not after the last one applied are logged and not applied again.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, start: np.ndarray):
         self._start = as_centers(start)
         super().__init__(spark, folder, start=self._start.tolist())

@@ -26,6 +26,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Whether the result depends on the sender's batches or deliveries coming whole and in order.
+    needs_order = False
+
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
         self.folder = folder

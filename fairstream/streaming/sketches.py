@@ -12,6 +12,7 @@ from fairstream.operators.approximate import distinct_estimates, frequent_values
 from fairstream.operators.frequencies import FEED, occurrences
 from fairstream.operators.sketches import CELL, build_sketches, full_grid
 from fairstream.sources.batch_table import sum_by
+from fairstream.sources.sketch_tables import save_sketches
 from fairstream.streaming.job import AggregateJob, StreamJob
 
 CELLS = "feed string, sketch string, row_no int, cell_no int, counter bigint"
@@ -37,6 +38,10 @@ class FeedSketches(StreamJob):
         """The touched cells, in the form that the sketch operators take."""
         return self._read(self._cells)
 
+    def publish(self, folder: str) -> str:
+        """Save the current sketches where ``load_sketches`` and merging can pick them up."""
+        return save_sketches(self.cells(), self.spec, folder)
+
     def grid(self) -> DataFrame:
         """All cells, untouched ones included, with one counter column per kind."""
         return full_grid(self.cells(), self.spec, kinds=self.kinds)

@@ -36,10 +36,12 @@ class ThresholdJob(StreamJob):
     """Admits each feed's batches in time order until ``threshold`` occurrences are in.
 
     The batch that reaches the threshold counts in full and later ones not at all. ``threshold``
-    is one number for all feeds, or a table of ``feed`` and ``threshold``. The job finishes when
-    every feed of that table, or else every feed seen so far, has reached it.
+    is one number for all feeds, or a table with the ``threshold`` of each ``feed`` to be read. The
+    job finishes when every feed of that table, or else every feed seen so far, has reached it.
     """
 
+    needs_order = True
+
     def __init__(
         self, spark: SparkSession, folder: str, threshold: int | DataFrame, **settings: object
     ):
@@ -56,7 +58,6 @@ class ThresholdJob(StreamJob):
         return occurrences(stream).select("feed", "batch_time", "item")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        require_later_batches(batch, self._ledger, batch_no)
         admitted = self._ledger.add(batch_no, self._admit(batch, batch_no))
         self.keep(batch, admitted, batch_no)
 
@@ -87,6 +88,9 @@ class ThresholdJob(StreamJob):
 
     def _admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
         sizes = batch.groupBy("feed", "batch_time").agg(F.count("*").alias("n"))
+        if self._ledger.starts_before(batch_no):
+            sizes = checkpoint(sizes)
+            require_later_batches(sizes, self._ledger, batch_no)
         if isinstance(self._threshold, DataFrame):
             sizes = sizes.join(self._threshold, "feed")
         else:
@@ -131,10 +135,8 @@ class AdmittedItems(ThresholdJob):
 class DistinctSummary(ThresholdJob):
     """Keeps each feed's set of admitted items, with their frequencies."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, threshold: int | DataFrame, **settings: object
-    ):
-        super().__init__(spark, folder, threshold, **settings)
+    def __init__(self, spark: SparkSession, folder: str, threshold: int | DataFrame):
+        super().__init__(spark, folder, threshold)
         self._counts = self._table("counts", COUNTS, sum_by(*ITEM))
 
     def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:

@@ -25,6 +25,8 @@ class RunningTopItems(StreamJob):
     batch, which avoids ranking every item at every time.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, k: int):
         self.k = require_int("k", k)
         super().__init__(spark, folder, k=k)

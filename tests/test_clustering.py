@@ -68,11 +68,12 @@ def test_models_trained_together_equal_models_trained_alone(spark):
     assert models["settles"].centers == pytest.approx(expected)
 
 
-def test_seeds_depend_on_the_seed_but_not_on_the_partitioning(spark):
+@pytest.mark.parametrize("id_column", [None, "point_id"])
+def test_seeds_depend_on_the_seed_but_not_on_the_partitioning(spark, id_column):
     table = points_frame(spark, *blobs(3000))
     first, second, other = (
-        seed_centers(PointBlocks.pack(table.repartition(partitions), 2), 4, seed)
-        for partitions, seed in [(1, 3), (7, 3), (7, 4)]
+        seed_centers(PointBlocks.pack(table.repartition(n), 2, id_column=id_column), 4, seed)
+        for n, seed in [(1, 3), (7, 3), (7, 4)]
     )
     assert (first == second).all()
     assert (first != other).any()
@@ -85,10 +86,18 @@ def test_seeding_finds_a_tiny_remote_cluster(spark):
     assert brute_force.distances(points, centers).min(axis=1).mean() < 3
 
 
+def test_seeding_puts_a_center_on_a_heap_of_copies(spark):
+    points = np.vstack([blobs(6000, dim=8)[0], np.full((3000, 8), 2.0)])
+    blocks = PointBlocks.pack(points_frame(spark, points), 8, id_column="point_id")
+    assert brute_force.distances(points[-1:], seed_centers(blocks, 5, seed=0)).min() < 0.1
+
+
+@pytest.mark.parametrize("id_column", [None, "point_id"])
 @pytest.mark.parametrize("k", [1, 3, 4, 9])
-def test_seeds_are_distinct_and_no_more_than_the_distinct_points(spark, k):
+def test_seeds_are_distinct_and_no_more_than_the_distinct_points(spark, k, id_column):
     points = [[0.0, 0.0], [-0.0, 0.0], [1, 0], [0, 1]] + [[1, 1]] * 500
-    centers = seed_centers(PointBlocks.pack(points_frame(spark, points), 2), k, seed=1)
+    blocks = PointBlocks.pack(points_frame(spark, points), 2, id_column=id_column)
+    centers = seed_centers(blocks, k, seed=1)
     assert len(centers) == len(np.unique(centers, axis=0)) == min(k, 4)
     assert ((centers >= 0) & (centers <= 1)).all()
 
@@ -185,6 +194,14 @@ def test_balance_costs_little_on_the_sample_points(spark):
     assert result.dist2.mean() < 1.25 * training.kmeans_standard(spark, folder).first().delta
 
 
+def test_the_price_of_balance_compares_the_same_points(spark):
+    table = training.price_of_balance(spark, data_dir("sf0.01")).toPandas()
+    methods = table.assign(total=table.cost * (table.n_a + table.n_b)).groupby("method")
+    assert methods.n_a.sum().nunique() == methods.n_b.sum().nunique() == 1
+    assert methods.share_b.std()["balanced"] < methods.share_b.std()["standard"] / 10
+    assert 1 < methods.total.sum()["balanced"] / methods.total.sum()["standard"] < 1.25
+
+
 @pytest.mark.parametrize(
     ("points", "labels"), [([[0, 0], [9, 9], [9, 9]], "AAA"), ([[1, 1]] * 3, "AAB")]
 )

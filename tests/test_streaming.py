@@ -50,7 +50,7 @@ class Inbox:
     def __init__(self, spark, folder: Path, table: str = "stream_lines"):
         self.folder, self.schema, self.count = folder / "inbox", SCHEMAS[table], 0
         self.folder.mkdir()
-        self.stream = stream_parquet(spark, str(self.folder), self.schema, files_per_batch=1)
+        self.stream = stream_parquet(spark, str(self.folder), self.schema, maxFilesPerTrigger=1)
 
     def deliver(self, rows) -> None:
         self.count += 1
