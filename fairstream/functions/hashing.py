@@ -131,7 +131,9 @@ class SketchSpec:
         return [RowHash(self.prime, *row, self.width) for row in pairs[kind]]
 
 
-def labelled_hashes(specs: Sequence[SketchSpec], kinds: Sequence[str]) -> list[tuple[dict, RowHash]]:
+def labelled_hashes(
+    specs: Sequence[SketchSpec], kinds: Sequence[str]
+) -> list[tuple[dict, RowHash]]:
     """Every row of every sketch, labelled with its ``spec_no``, ``sketch`` and ``row_no``."""
     return [
         ({"spec_no": spec_no, "sketch": kind, "row_no": row_no}, row)

@@ -10,16 +10,23 @@ GROUP_B = "B"
 A, B, OTHER = range(3)
 N_GROUPS = 3
 
-# Up to this length, array elements are addressed one by one, which stays in generated code.
+# Up to this length, testing array elements one by one is faster than the array functions.
 MAX_UNROLLED_DIM = 32
 
 
 def is_point(features: str, dim: int) -> Column:
-    """Whether the named array column holds exactly ``dim`` finite numbers. Never null."""
+    """Whether the named array column holds exactly ``dim`` finite numbers. Never null.
+
+    Spark orders NaN above infinity, so one comparison rules out both.
+    """
     if dim <= MAX_UNROLLED_DIM:
         finite = " AND ".join(f"abs(get({features}, {i})) < double('inf')" for i in range(dim))
     else:
-        finite = f"forall({features}, x -> abs(x) < double('inf'))"
+        # array_contains is null, not false, for an array with a null element.
+        finite = (
+            f"array_max({features}) < double('inf') "
+            f"AND NOT array_contains({features}, double('-inf'))"
+        )
     return F.expr(f"coalesce(size({features}) = {dim} AND {finite}, false)")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fairstream.arguments import require_int
 from fairstream.functions.moments import Moments
 from fairstream.functions.vectors import A, B
+from fairstream.operators.audit import COSTS, SIZES
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.seeding import seed_centers
 from fairstream.operators.training import (
@@ -33,7 +34,7 @@ from fairstream.sources.synthetic import generate_point_files, ring_centers
 log = logging.getLogger(__name__)
 
 CENTER_COLUMNS = "cluster_no int, start_center array<double>, center array<double>"
-SIZE_COLUMNS = "n bigint, n_a bigint, n_b bigint"
+SIZE_COLUMNS = f"n bigint, {SIZES}"
 
 
 class Report(NamedTuple):
@@ -120,7 +121,7 @@ def compare_on_point_files(
 def compare_on_ring(
     spark: SparkSession, folder: str, n: int, k: int, steps: int, seed: int = 0
 ) -> Report:
-    """Write a ring data set to ``folder``, and train both methods on its files from its true centres.
+    """Write a ring data set to ``folder`` and train both methods on it, from its true centres.
 
     The table has one row per method with both groups' costs; the text adds the centres.
     """
@@ -133,7 +134,7 @@ def compare_on_ring(
         records.append({"method": method, **moments.scores()})
         heading = "Method {method}: cost of A = {cost_a:.6f}, cost of B = {cost_b:.6f}"
         lines += [heading.format(**records[-1]), *_describe_clusters(moments)]
-    schema = "method string, n_a bigint, n_b bigint, cost_a double, cost_b double, phi double"
+    schema = f"method string, {SIZES}, {COSTS}"
     return _report(frame_of(spark, records, schema), lines)
 
 

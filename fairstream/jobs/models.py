@@ -21,7 +21,9 @@ from fairstream.sources.storage import frame_of, publish
 BEST_WITHIN = 1.000001
 
 
-def train_fair_resumably(blocks: PointBlocks, start: np.ndarray, steps: int, folder: str) -> DataFrame:
+def train_fair_resumably(
+    blocks: PointBlocks, start: np.ndarray, steps: int, folder: str
+) -> DataFrame:
     """Train up to step ``steps``, saving the centres and their ``phi`` after every step.
 
     Called again on the same folder, it goes on after the last step that was saved completely.

@@ -37,7 +37,9 @@ def distinct_estimates(summaries: DataFrame, each: str, overall: str) -> DataFra
     return summaries.withColumns(estimates).drop("summary")
 
 
-def summarize_frequencies(rows: DataFrame, by: Sequence[str], value: str, share: float) -> DataFrame:
+def summarize_frequencies(
+    rows: DataFrame, by: Sequence[str], value: str, share: float
+) -> DataFrame:
     """Per group with rows, their count ``n`` and the ``estimates`` of a frequency summary."""
     lanes = _in_lanes(rows, by).agg(
         F.count("*").alias("n"), frequency_summary(value, share).alias("part")
@@ -59,7 +61,9 @@ def frequent_values(summaries: DataFrame, by: Sequence[str], value: str, share:
     return listed.where(F.col("estimate") / F.col("n") >= share)
 
 
-def percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
+def percentiles(
+    rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]
+) -> DataFrame:
     """Per group and ``pct``, the row count ``n`` and that approximate percentile of ``value``."""
     lanes = _in_lanes(rows, by).agg(
         F.count("*").alias("n"), F.kll_sketch_agg_double(value, KLL_SIZE).alias("part")
@@ -71,7 +75,8 @@ def percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequen
         F.kll_sketch_get_quantile_double(merged, ranks).alias(value),
         F.lit(list(percents)).alias("pct"),
     )
-    return groups.select(*by, "n", F.inline(F.arrays_zip("pct", value))).select(*by, "pct", "n", value)
+    listed = groups.select(*by, "n", F.inline(F.arrays_zip("pct", value)))
+    return listed.select(*by, "pct", "n", value)
 
 
 def _in_lanes(rows: DataFrame, by: Sequence[str]) -> GroupedData:

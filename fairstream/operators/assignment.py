@@ -1,19 +1,24 @@
 """Labelling points with their nearest centre, without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairstream.arguments import require_int
+from fairstream.functions.batches import gather, number_groups
 from fairstream.functions.geometry import NearestCenter, coords_of, squared_lengths
 
 # Up to this many terms, distances are spelled out in generated code. Longer methods take the JVM
 # seconds to optimise, or are too large for it to optimise at all.
 MAX_UNROLLED_TERMS = 32
 
+# A task looks for the farthest points among this many at a time.
+POINTS_PER_CHUNK = 50_000
+
 
 def as_centers(centers: ArrayLike) -> np.ndarray:
     """``centers`` as a matrix with one row per cluster, checked to be non-empty and finite."""
@@ -26,49 +31,70 @@ def as_centers(centers: ArrayLike) -> np.ndarray:
 def assign_nearest(points: DataFrame, centers: ArrayLike) -> DataFrame:
     """Add ``cluster_no`` and the squared distance ``dist2``; the lowest number wins a tie.
 
-    ``points``, a table or a stream, must hold valid points of the centres' dimension. A few
-    centres are compared in generated code, and many by a matrix product on Arrow batches.
+    ``points``, a table or a stream, must hold valid points of the centres' dimension or null
+    ``features``, which give nulls. A few centres are compared in generated code, and many by a
+    matrix product on Arrow batches.
     """
     centers = as_centers(centers)
-    if centers.size <= MAX_UNROLLED_TERMS:
-        return _unrolled(points, [[f"{value!r}D" for value in row] for row in centers.tolist()])
+    assign = _by_expressions if centers.size <= MAX_UNROLLED_TERMS else _by_matrix_product
+    return assign(points, centers)
+
+
+def farthest_points(
+    points: DataFrame, centers: ArrayLike, limit: int, id_column: str = "point_id"
+) -> DataFrame:
+    """The ``limit`` costliest valid points of each cluster and label; the lowest id wins a tie.
+
+    Tasks pass on only the costliest points of each chunk, so the rest are never sorted.
+    """
+    centers, limit = as_centers(centers), require_int("limit", limit)
+    nearest, (k, dim) = NearestCenter(centers), centers.shape
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gather(batches, POINTS_PER_CHUNK):
+            clusters, offsets = nearest(coords_of(chunk["features"], dim))
+            costs, cells = squared_lengths(offsets), number_groups(chunk, ["grp"])[0] * k + clusters
+            order = np.lexsort((np.asarray(chunk[id_column]), -costs, cells))
+            rank = np.arange(len(order)) - np.searchsorted(cells[order], cells[order])
+            found = {"cluster_no": clusters.astype(np.int32), "dist2": costs}
+            rows = pa.record_batch(found | {name: chunk[name] for name in ("grp", id_column)})
+            yield rows.take(order[rank < limit])
+
+    schema = points.selectExpr("0 AS cluster_no", "0D AS dist2", "grp", id_column).schema
+    candidates = points.select("features", "grp", id_column).mapInArrow(shortlist, schema)
+    costliest_first = Window.partitionBy("cluster_no", "grp").orderBy(F.desc("dist2"), id_column)
+    place = F.row_number().over(costliest_first).alias("place")
+    ranked = candidates.select("cluster_no", "grp", place, id_column, "dist2")
+    return ranked.where(F.col("place") <= limit)
+
+
+def _by_expressions(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    # coalesce marks the coordinates as never null, which spares a null check in every term.
+    axes = (f"coalesce(features[{axis}], 0D) AS _x{axis}" for axis in range(centers.shape[1]))
+    distances = ", ".join(
+        " + ".join(f"pow(_x{axis} - ({value!r}D), 2D)" for axis, value in enumerate(center))
+        for center in centers.tolist()
+    )
+    return (
+        points.selectExpr("*", *axes)
+        .selectExpr("*", f"array({distances}) AS _distances")
+        .selectExpr("*", "if(features IS NULL, NULL, array_min(_distances)) AS dist2")
+        .withColumn("cluster_no", F.expr("int(array_position(_distances, dist2)) - 1"))
+        .select(*points.columns, "cluster_no", "dist2")
+    )
+
 
+def _by_matrix_product(points: DataFrame, centers: np.ndarray) -> DataFrame:
     nearest, dim = NearestCenter(centers), centers.shape[1]
 
     @F.arrow_udf("cluster_no int, dist2 double")
     def locate(features: pa.Array) -> pa.Array:
         clusters, offsets = nearest(coords_of(features, dim))
         columns = [clusters.astype(np.int32), squared_lengths(offsets)]
-        return pa.StructArray.from_arrays(columns, ["cluster_no", "dist2"])
+        found = pa.StructArray.from_arrays(columns, ["cluster_no", "dist2"])
+        if not features.null_count:
+            return found
+        present = np.asarray(features.is_valid())
+        return found.take(pa.array(present.cumsum() - 1, mask=~present))
 
     return points.withColumn("_nearest", locate("features")).select(*points.columns, "_nearest.*")
-
-
-def assign_to_own_centers(points: DataFrame, k: int, dim: int) -> DataFrame:
-    """Like ``assign_nearest``, where each row brings its ``k`` centres in a ``centers`` column."""
-    if k * dim <= MAX_UNROLLED_TERMS:
-        return _unrolled(
-            points, [[f"get(get(centers, {i}), {axis})" for axis in range(dim)] for i in range(k)]
-        )
-    squares = "zip_with(features, center, (x, c) -> pow(x - c, 2))"
-    distances = f"transform(centers, center -> aggregate({squares}, 0D, (s, v) -> s + v))"
-    return _pick_smallest(points, points.columns, F.expr(distances))
-
-
-def _unrolled(points: DataFrame, centers: Sequence[Sequence[str]]) -> DataFrame:
-    """Assign to centres whose coordinates are given as SQL expressions."""
-    # coalesce marks the coordinates as never null, which spares a null check in every term.
-    axes = (f"coalesce(features[{axis}], 0D) AS _x{axis}" for axis in range(len(centers[0])))
-    distances = ", ".join(
-        " + ".join(f"pow(_x{axis} - ({value}), 2D)" for axis, value in enumerate(center))
-        for center in centers
-    )
-    unpacked = points.selectExpr("*", *axes)
-    return _pick_smallest(unpacked, points.columns, F.expr(f"array({distances})"))
-
-
-def _pick_smallest(points: DataFrame, keep: Sequence[str], distances: Column) -> DataFrame:
-    smallest = F.array_min("_distances")
-    first = (F.array_position("_distances", smallest) - 1).cast("int")
-    measured = points.select(*keep, distances.alias("_distances"))
-    return measured.select(*keep, first.alias("cluster_no"), smallest.alias("dist2"))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairstream.arguments import require_fraction, require_int
+from fairstream.arguments import require_fraction
 from fairstream.functions.randomness import uniform
 from fairstream.functions.vectors import GROUP_A, GROUP_B, in_group
 from fairstream.operators.assignment import as_centers, assign_nearest
@@ -20,14 +20,18 @@ from fairstream.sources.storage import checkpoint, frame_of
 
 SUFFIXES = {"a": GROUP_A, "b": GROUP_B}
 
+# The columns that many reports share.
+SIZES = "n_a bigint, n_b bigint"
+COSTS = "cost_a double, cost_b double, phi double"
+
 
 def objectives(blocks: PointBlocks, center_sets: Mapping[str, np.ndarray]) -> DataFrame:
-    """The standard objective ``delta`` and the fair one ``phi`` of many centre sets, in one pass."""
+    """Both objectives, ``delta`` and ``phi``, of many centre sets in one pass."""
     records = (
         {"set_name": name, "k": len(m.centers), "n": int(m.counts.sum()), **m.scores()}
         for name, m in measure_all(blocks, center_sets).items()
     )
-    schema = "set_name string, k int, n bigint, delta double, cost_a double, cost_b double, phi double"
+    schema = f"set_name string, k int, n bigint, delta double, {COSTS}"
     return frame_of(blocks.spark, records, schema)
 
 
@@ -70,7 +74,7 @@ def composition(assigned: DataFrame, k: int) -> DataFrame:
     )
     padded = assigned.select("cluster_no", "grp").unionByName(clusters, allowMissingColumns=True)
     sizes = padded.groupBy("cluster_no").agg(*group_sizes())
-    return sizes.withColumn("balance", F.try_divide(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
+    return sizes.selectExpr("*", "try_divide(least(n_a, n_b), greatest(n_a, n_b)) AS balance")
 
 
 def mergeable_stats(assigned: DataFrame, dim: int) -> DataFrame:
@@ -131,18 +135,6 @@ def group_geometry(points: DataFrame, centers: np.ndarray) -> DataFrame:
     )
 
 
-def farthest_points(assigned: DataFrame, limit: int, id_column: str = "point_id") -> DataFrame:
-    """The ``limit`` costliest points of each cluster and group; the lowest id wins a tie.
-
-    Spark applies the limit within each task first, so only a few rows per task are shuffled.
-    """
-    order = Window.partitionBy("cluster_no", "grp").orderBy(F.desc("dist2"), id_column)
-    ranked = assigned.select(
-        "cluster_no", "grp", F.row_number().over(order).alias("place"), id_column, "dist2"
-    )
-    return ranked.where(F.col("place") <= require_int("limit", limit))
-
-
 def sampled_costs(
     points: DataFrame,
     centers: np.ndarray,
@@ -157,12 +149,10 @@ def sampled_costs(
     rate = F.coalesce(
         *(F.when(in_group(label), require_fraction("rate", rate)) for label, rate in rates.items())
     )
-    points = points.where(in_group(*rates))
-    sample = points.where(uniform(F.col(id_column), seed, "sample") < rate)
-    sampled = assign_nearest(sample, centers).select("grp", "dist2")
-    rows = sampled.unionByName(points.select("grp"), allowMissingColumns=True)
-    groups = rows.groupBy("grp").agg(
-        F.count_if(F.col("dist2").isNull()).alias("n"),
+    kept = uniform(F.col(id_column), seed, "sample") < rate
+    sample = points.where(in_group(*rates)).withColumn("features", F.when(kept, F.col("features")))
+    groups = assign_nearest(sample, centers).groupBy("grp").agg(
+        F.count("*").alias("n"),
         F.count("dist2").alias("n_sampled"),
         F.avg("dist2").alias("cost_estimate"),
     )

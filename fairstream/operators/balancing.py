@@ -24,7 +24,7 @@ from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.seeding import condense
 from fairstream.operators.summary import summarize
 
-SUMMARY_POINTS_PER_CLUSTER = 128
+SUMMARY_POINTS_PER_CLUSTER = 64
 CENTER_STEPS = 25
 
 # Scale of the softening, as a share of the mean cost of an unconstrained clustering.
@@ -65,7 +65,7 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
     """Find up to ``k`` centres and the prices that balance them, for A and B points.
 
     Centres and prices are fitted in turn on a weighted summary. Passes over all points then
-    correct the prices, which usually takes two or three.
+    correct the prices, which usually takes one to three.
     """
     summary = summarize(blocks, SUMMARY_POINTS_PER_CLUSTER * require_int("k", k), seed)
     coords, groups, weights = summary.means.T, summary.groups, summary.weights

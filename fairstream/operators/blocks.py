@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fairstream.functions.geometry import coords_of
 from fairstream.functions.vectors import group_position
+from fairstream.session import temporary_setting
 from fairstream.sources.storage import collect_bounded
 
 # Per-task sums are fetched as they are while they cannot exceed this many numbers in all.
@@ -86,7 +87,7 @@ class PointBlocks:
     @contextmanager
     def cached(self) -> Iterator[PointBlocks]:
         """Keep the blocks on the executors for a while; lost ones are rebuilt from the source."""
-        with _preferring(self.spark, *SMALL_BATCHES):
+        with temporary_setting(self.spark, *SMALL_BATCHES):
             self.frame.persist()
             try:
                 n_blocks, n_skipped = self.frame.selectExpr("count(*)", "sum(skipped)").first()
@@ -108,7 +109,7 @@ class PointBlocks:
         dim = self.dim
 
         def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = _unpacked(batches, dim)
+            blocks = (each for batch in batches for each in unpack(batch, dim) if len(each.groups))
             if first := next(blocks, None):
                 yield pa.record_batch(reduce(chain([first], blocks)))
 
@@ -136,26 +137,11 @@ def _packed(rows: pa.RecordBatch, dim: int) -> dict[str, list]:
     return columns | {"skipped": [skipped]}
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[Block]:
-    for batch in batches:
-        for row in zip(*batch.columns):
-            coords, groups, ids = (value.as_buffer() for value in row)
-            if groups.size:
-                yield Block(
-                    np.frombuffer(coords).reshape(dim, -1),
-                    np.frombuffer(groups, np.int8),
-                    np.frombuffer(ids, np.uint64),
-                )
-
-
-@contextmanager
-def _preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Apply a setting for a while, unless the session has a value of its own for it."""
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def unpack(batch: pa.RecordBatch, dim: int) -> Iterator[Block]:
+    """The block in each row of a batch of ``PointBlocks.frame``, without copying."""
+    for coords, groups, ids in zip(*(batch[name] for name in Block._fields)):
+        yield Block(
+            np.frombuffer(coords.as_buffer()).reshape(dim, -1),
+            np.frombuffer(groups.as_buffer(), np.int8),
+            np.frombuffer(ids.as_buffer(), np.uint64),
+        )

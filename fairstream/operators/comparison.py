@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fairstream.functions.vectors import GROUP_B, in_group
 from fairstream.operators.assignment import assign_nearest
-from fairstream.operators.audit import group_sizes
+from fairstream.operators.audit import COSTS, SIZES, group_sizes
 from fairstream.operators.balancing import assign_balanced, fit_balanced
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.training import (
@@ -23,8 +23,6 @@ from fairstream.operators.training import (
 )
 from fairstream.sources.storage import frame_of
 
-COSTS = "cost_a double, cost_b double, phi double"
-
 
 def cost_trace(blocks: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
     """Each method's costs at the start (``step_no`` 0) and after every step.
@@ -41,7 +39,9 @@ def cost_trace(blocks: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
     return frame_of(blocks.spark, records, schema)
 
 
-def price_of_fairness(blocks: PointBlocks, starts: Mapping[str, np.ndarray], steps: int) -> DataFrame:
+def price_of_fairness(
+    blocks: PointBlocks, starts: Mapping[str, np.ndarray], steps: int
+) -> DataFrame:
     """Both objectives of both methods per start; ``price`` is the ratio of their mean costs."""
     recipes = {
         (name, method): Recipe(method, start, steps)
@@ -56,7 +56,9 @@ def price_of_fairness(blocks: PointBlocks, starts: Mapping[str, np.ndarray], ste
     return table.withColumn("price", F.try_divide("fair_delta", "standard_delta"))
 
 
-def price_of_balance(points: DataFrame, blocks: PointBlocks, k: int, steps: int, seed: int) -> DataFrame:
+def price_of_balance(
+    points: DataFrame, blocks: PointBlocks, k: int, steps: int, seed: int
+) -> DataFrame:
     """Size, share of B and mean cost of each cluster, with and without the balance constraint.
 
     ``blocks`` are the packed ``points``. Standard k-means starts from the balanced centres, so
@@ -71,7 +73,9 @@ def price_of_balance(points: DataFrame, blocks: PointBlocks, k: int, steps: int,
     return clusters.agg(*group_sizes(), share_b, F.avg("dist2").alias("cost"))
 
 
-def holdout_costs(seen: PointBlocks, unseen: PointBlocks, start: np.ndarray, steps: int) -> DataFrame:
+def holdout_costs(
+    seen: PointBlocks, unseen: PointBlocks, start: np.ndarray, steps: int
+) -> DataFrame:
     """Train both methods on ``seen`` alone; score them on it (train) and on ``unseen`` (test)."""
     models = train_both(seen, start, steps)
     records = (
@@ -79,5 +83,5 @@ def holdout_costs(seen: PointBlocks, unseen: PointBlocks, start: np.ndarray, ste
         for subset, blocks in {"train": seen, "test": unseen}.items()
         for method, scores in score_all(blocks, models).items()
     )
-    schema = f"method string, subset string, n_a bigint, n_b bigint, {COSTS}"
+    schema = f"method string, subset string, {SIZES}, {COSTS}"
     return frame_of(seen.spark, records, schema)

@@ -117,8 +117,8 @@ def _broadcast_estimates(cells: DataFrame, spec: SketchSpec, kinds: Sequence[str
     feeds = pc.unique(table["feed"])
     # The extra sketch stays empty and answers for unknown feeds.
     counters = np.zeros((len(kinds), spec.depth, len(feeds) + 1, spec.width), dtype=np.int64)
-    kind_no, feed_no = pc.index_in(table["sketch"], pa.array(kinds)), pc.index_in(table["feed"], feeds)
-    places = (kind_no, table["row_no"], feed_no, table["cell_no"])
+    kind_no = pc.index_in(table["sketch"], pa.array(kinds))
+    places = kind_no, table["row_no"], pc.index_in(table["feed"], feeds), table["cell_no"]
     counters[tuple(place.to_numpy() for place in places)] = table["counter"].to_numpy()
     shared = cells.sparkSession.sparkContext.broadcast((feeds, counters))
 

@@ -12,7 +12,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 # What a row of a few keys and numbers takes in a broadcast hash table.
 NARROW_ROW_BYTES = 128
 
-# A key with more rows than this is split over several tasks.
+# By default, a key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 2_000_000
 
 # The list of split keys is broadcast. A key that misses it holds under 0.001% of the rows.
@@ -30,18 +30,20 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     payload_bytes: int = 0,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to ``lookup``: inner, left or left_semi.
 
     ``lookup`` is counted first, so it should be a saved table; ``payload_bytes`` bounds the arrays
     in one of its rows. If it is small it is broadcast and ``rows`` is not shuffled. Otherwise both
-    sides are shuffled, with each hot key split in proportion to its size.
+    sides are shuffled, with each hot key split into pieces of about ``task_rows`` rows.
     """
     on = list(on)
     if fits_broadcast(lookup, payload_bytes):
         return rows.join(F.broadcast(lookup), on, how)
 
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TASK).alias("_splits"))
+    pieces = F.ceil(F.count("*") / (task_rows or ROWS_PER_TASK))
+    sizes = rows.groupBy(*on).agg(pieces.alias("_splits"))
     hot = sizes.where(F.col("_splits") > 1).orderBy(F.desc("_splits")).limit(MAX_SPLIT_KEYS)
     hot = F.broadcast(checkpoint(hot))
     splits = F.coalesce("_splits", F.lit(1))

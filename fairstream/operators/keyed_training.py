@@ -1,11 +1,12 @@
 """One fair model per key, for very many keys of very unequal size.
 
 Small keys are shuffled once, into buckets of bounded size, and a task takes all of a bucket's
-models through all their steps. Large keys are never shuffled: each step joins the current centres
-to the points where they lie, and only per-cluster sums travel. The models stay in DataFrames.
+models through all their steps. Large keys stay spread over many tasks: each step joins the current
+centres to their blocks of points, and only per-cluster sums travel. The models stay in DataFrames.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
-from fairstream.functions.geometry import coords_of, squared_lengths
+from fairstream.functions.geometry import NearestCenter, coords_of, squared_lengths
 from fairstream.functions.moments import Moments, fair_centers, sum_by_cluster
 from fairstream.functions.vectors import N_GROUPS, group_position
-from fairstream.operators.assignment import as_centers, assign_to_own_centers
-from fairstream.operators.audit import group_costs
+from fairstream.operators.assignment import as_centers
+from fairstream.operators.blocks import PointBlocks, unpack
 from fairstream.operators.joins import lookup_join
 from fairstream.operators.points import two_group_points
-from fairstream.sources.storage import checkpoint, materialize
+from fairstream.sources.storage import checkpoint
 
 # The intended number of coordinates in a bucket, and the most that one key may bring into it.
 VALUES_PER_BUCKET = 1_000_000
 BUCKETS_PER_TASK = 32
+BLOCKS_PER_TASK = 500
+
+# With more large keys than this, a task holds too few points of each to make blocks worthwhile.
+MAX_SCATTERED_KEYS = 1_000
 
 
 def train_fair_by_key(rows: DataFrame, key: str, start: np.ndarray, steps: int) -> DataFrame:
@@ -38,24 +43,29 @@ def train_fair_by_key(rows: DataFrame, key: str, start: np.ndarray, steps: int)
     points = two_group_points(rows, dim).select(key, "features", "grp")
 
     # Row counts bound the point counts, and take no more than the key column to read.
-    sizes = checkpoint(rows.groupBy(key).count())
-    is_large = F.col("count") * dim > VALUES_PER_BUCKET
-    values = (F.col("count") + k * N_GROUPS) * dim
-    n_large, small_values = sizes.agg(F.count_if(is_large), F.sum(F.when(~is_large, values))).first()
-    buckets = math.ceil((small_values or 0) / VALUES_PER_BUCKET)
+    load = (F.count("*") + k * N_GROUPS) * (dim / VALUES_PER_BUCKET)
+    sizes = checkpoint(rows.groupBy(key).agg(load.alias("buckets")))
+    n_large, large_buckets, small_buckets = sizes.selectExpr(
+        "count_if(buckets > 1)",
+        "sum(buckets) FILTER (WHERE buckets > 1)",
+        "coalesce(sum(buckets) FILTER (WHERE buckets <= 1), 0)",
+    ).first()
     if not n_large:
-        return _train_small_keys(points, key, start, steps, buckets)
+        return _train_small_keys(points, key, start, steps, small_buckets)
 
-    large_keys = checkpoint(sizes.where(is_large).select(key, F.lit(True).alias("large")))
+    large_keys = checkpoint(sizes.where("buckets > 1"))
     marked = lookup_join(points, large_keys, [key], "left")
-    small = _train_small_keys(marked.where(F.col("large").isNull()), key, start, steps, buckets)
-    large_points = materialize(marked.where("large").drop("large"), "large-keys")
-    large = _train_large_keys(large_points, large_keys.select(key), key, start, steps)
-    return small.unionByName(large)
+    small, large = marked.where("buckets IS NULL"), marked.where("buckets IS NOT NULL")
+    if n_large > MAX_SCATTERED_KEYS:
+        pieces = large.withColumn("piece", F.spark_partition_id() % F.ceil("buckets"))
+        large = pieces.repartition(_task_count(points, large_buckets), key, "piece")
+    with PointBlocks.pack(large, dim, part=key).cached() as blocks:
+        models = _train_large_keys(blocks, large_keys.select(key), start, steps)
+    return _train_small_keys(small, key, start, steps, small_buckets).unionByName(models)
 
 
 def _train_small_keys(
-    points: DataFrame, key: str, start: np.ndarray, steps: int, buckets: int
+    points: DataFrame, key: str, start: np.ndarray, steps: int, buckets: float
 ) -> DataFrame:
     def train_bucket(bucket: pa.Table) -> pa.Table:
         keys = bucket[key].combine_chunks().dictionary_encode()
@@ -68,12 +78,11 @@ def _train_small_keys(
         phi = _own_moments(coords, groups, owners, centers).phi
         return pa.table({key: keys.dictionary, "centers": centers.tolist(), "phi": phi})
 
-    tasks = max(buckets // BUCKETS_PER_TASK, points.sparkSession.sparkContext.defaultParallelism)
-    bucket = F.pmod(F.xxhash64(key), F.lit(max(buckets, tasks))).cast("int").alias("bucket")
-    rows = points.select(bucket, key, "features", group_position().alias("group"))
-    schema = f"{_key_field(points, key)}, centers array<array<double>>, phi double"
+    tasks = _task_count(points, buckets)
+    bucket = F.pmod(F.xxhash64(key), F.lit(max(math.ceil(buckets), tasks))).cast("int")
+    rows = points.select(bucket.alias("bucket"), key, "features", group_position().alias("group"))
     spread = rows.repartitionById(tasks, "bucket")
-    return spread.groupBy("bucket").applyInArrow(train_bucket, schema)
+    return spread.groupBy("bucket").applyInArrow(train_bucket, _model_schema(points, key))
 
 
 def _own_moments(
@@ -83,7 +92,7 @@ def _own_moments(
     n_models, k, dim = centers.shape
     by_axis = np.ascontiguousarray(centers.reshape(-1, dim).T)
     first = owners * k
-    clusters, best = first.copy(), np.full(len(owners), np.inf)
+    clusters, best = first, np.full(len(owners), np.inf)
     for number in range(k):
         distances = squared_lengths(coords - by_axis.take(first + number, axis=1))
         clusters = np.where(distances < best, first + number, clusters)
@@ -94,31 +103,45 @@ def _own_moments(
 
 
 def _train_large_keys(
-    points: DataFrame, keys: DataFrame, key: str, start: np.ndarray, steps: int
+    blocks: PointBlocks, keys: DataFrame, start: np.ndarray, steps: int
 ) -> DataFrame:
-    k, dim = start.shape
+    key, (k, dim) = blocks.part, start.shape
 
-    def assigned(models: DataFrame) -> DataFrame:
-        joined = lookup_join(points, models, [key], payload_bytes=8 * k * (dim + 3))
-        return assign_to_own_centers(joined, k, dim)
+    def sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = []
+            for block, centers in zip(unpack(batch, dim), batch["centers"].to_pylist()):
+                clusters, offsets = NearestCenter(np.array(centers))(block.coords)
+                sums.append(sum_by_cluster(offsets, clusters, block.groups, k).ravel())
+            yield pa.record_batch({key: batch[key], "sums": sums})
 
-    def step_model(model: pa.Table, sums: pa.Table) -> pa.Table:
+    def score_and_step(model: pa.Table, sums: pa.Table) -> pa.Table:
         totals = np.zeros((k, N_GROUPS, dim + 2))
-        for cell in sums.to_pylist():
-            totals[cell["cluster_no"], cell["group"]] = cell["sums"]
-        centers = fair_centers(Moments(np.array(model["centers"][0].as_py()), totals))
-        return pa.table({key: model[key], "centers": [centers.tolist()]})
-
-    offsets = (f"sum(features[{axis}] - centers[cluster_no][{axis}])" for axis in range(dim))
-    cluster_sums = F.expr(f"array(count(*), sum(dist2), {', '.join(offsets)})").alias("sums")
-    schema = f"{_key_field(points, key)}, centers array<array<double>>"
-    models = keys.withColumn("centers", F.lit(start.tolist()))
-    for _ in range(steps):
-        cells = assigned(models).groupBy(key, "cluster_no", group_position().alias("group"))
-        paired = models.groupBy(key).cogroup(cells.agg(cluster_sums).groupBy(key))
-        models = checkpoint(paired.applyInArrow(step_model, schema))
-    return models.join(group_costs(assigned(models), key).select(key, "phi"), key)
-
-
-def _key_field(points: DataFrame, key: str) -> str:
-    return f"{key} {points.schema[key].dataType.simpleString()}"
+        totals.flat[sums["pos"].to_numpy()] = sums["total"].to_numpy()
+        moments = Moments(np.array(model["centers"][0].as_py()), totals)
+        outcome = {"phi": [moments.phi], "moved": [fair_centers(moments).tolist()]}
+        result = pa.table({key: model[key], "centers": model["centers"]} | outcome)
+        return result if len(sums) else result[:0]
+
+    sums_schema = keys.selectExpr(key, "array(0D) AS sums").schema
+    step_schema = f"{_model_schema(keys, key)}, moved array<array<double>>"
+    models = keys.withColumn("centers", F.lit(start.tolist()).cast("array<array<double>>"))
+    for _ in range(steps + 1):
+        joined = lookup_join(
+            blocks.frame, models, [key], payload_bytes=2 * start.nbytes, task_rows=BLOCKS_PER_TASK
+        )
+        partial = joined.mapInArrow(sum_blocks, sums_schema).select(key, F.posexplode("sums"))
+        sums = partial.groupBy(key, "pos").agg(F.sum("col").alias("total"))
+        paired = models.groupBy(key).cogroup(sums.groupBy(key))
+        scored = checkpoint(paired.applyInArrow(score_and_step, step_schema))
+        models = scored.select(key, F.col("moved").alias("centers"))
+    return scored.drop("moved")
+
+
+def _task_count(points: DataFrame, buckets: float) -> int:
+    return max(int(buckets / BUCKETS_PER_TASK), points.sparkSession.sparkContext.defaultParallelism)
+
+
+def _model_schema(keys: DataFrame, key: str) -> str:
+    key_type = keys.schema[key].dataType.simpleString()
+    return f"{key} {key_type}, centers array<array<double>>, phi double"

@@ -69,14 +69,14 @@ def smallest_width(
 ) -> DataFrame:
     """The narrowest spec whose top-``k`` error, to nine decimals, meets ``target``; else nulls."""
     width = _of_spec([spec.width for spec in specs]).alias("best_width")
-    option = F.when(F.round("error", 9) <= target, F.struct(width, F.col("error").alias("mean_error")))
-    errors = _errors_by_kind(counts, specs, k)
-    best = errors.groupBy("feed", "sketch").agg(F.min(option).alias("best"))
+    option = F.struct(width, F.col("error").alias("mean_error"))
+    narrowest = F.min(F.when(F.round("error", 9) <= target, option)).alias("best")
+    best = _errors_by_kind(counts, specs, k).groupBy("feed", "sketch").agg(narrowest)
     return best.select("feed", "sketch", "best.*")
 
 
 def error_by_band(counts: DataFrame, spec: SketchSpec) -> DataFrame:
-    """Both sketches' errors over all items, by the largest power of ten up to the true frequency."""
+    """Both sketches' errors over all items, by the largest power of ten up to ``freq``."""
     powers = F.lit([10**exponent for exponent in range(19)])
     band = powers[F.length(F.col("freq").cast("string")) - 1].alias("band")
     estimated = look_up(counts, build_sketches(counts, spec), spec)

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.batches import gather, number_groups
-from fairstream.functions.hashing import BOTH, PREFIXES, SketchSpec, labelled_hashes, structs_sql
+from fairstream.functions.hashing import (
+    BOTH,
+    PREFIXES,
+    RowHash,
+    SketchSpec,
+    labelled_hashes,
+    structs_sql,
+)
 from fairstream.operators.frequencies import FEED
 
 CELL = ("sketch", "row_no", "cell_no")
@@ -51,25 +58,11 @@ def build_many(
     labels = defaultdict(list)
     for label, row in labelled_hashes(specs, kinds):
         labels[row].append(label)
-    rows = list(labels)
+    hashes = list(labels)
 
     def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gather(batches, ITEMS_PER_CHUNK):
-            groups, examples = number_groups(chunk, by)
-            values, freq = chunk["item"].to_numpy(), chunk["freq"].to_numpy()
-            for hash_no, row in enumerate(rows):
-                slots, counters = _add_by_slot(
-                    groups * row.width + row.cells(values),
-                    freq * row.signs(values),
-                    len(examples) * row.width,
-                )
-                if cells_of is not None:
-                    wanted = np.isin(slots % row.width, row.cells(cells_of))
-                    slots, counters = slots[wanted], counters[wanted]
-                owners, cell_no = np.divmod(slots, row.width)
-                keys = {name: chunk[name].take(examples[owners]) for name in by}
-                cells = {"hash_no": np.full_like(slots, hash_no), "cell_no": cell_no}
-                yield pa.record_batch(keys | cells | {"counter": counters})
+            yield from _sketch_chunk(chunk, by, hashes, cells_of)
 
     weighted = _weighted(items, by, {spec.prime for spec in specs})
     schema = weighted.selectExpr(*by, "0L AS hash_no", "0L AS cell_no", "0L AS counter").schema
@@ -114,15 +107,35 @@ def _weighted(items: DataFrame, by: Sequence[str], primes: set[int]) -> DataFram
     return items.select(*by, item, freq.alias("freq"))
 
 
-def _add_by_slot(slots: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct slots, all of which are below ``size``, and the exact sum of each."""
-    if size <= MAX_DENSE_CELLS:
-        totals = np.zeros(size, dtype=np.int64)
+def _sketch_chunk(
+    chunk: pa.RecordBatch, by: Sequence[str], hashes: Sequence[RowHash], cells_of: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """The cells that some weighted items touch, one sketch row at a time."""
+    groups, examples = number_groups(chunk, by)
+    items, freq = chunk["item"].to_numpy(), chunk["freq"].to_numpy()
+    by_residue = {
+        prime: _add_up(groups, items % prime, prime, freq) for prime in {h.prime for h in hashes}
+    }
+    for hash_no, row in enumerate(hashes):
+        owners, residues, weights = by_residue[row.prime]
+        cells = _add_up(owners, row.cells(residues), row.width, weights * row.signs(residues))
+        if cells_of is not None:
+            cells = cells[:, np.isin(cells[1], row.cells(cells_of))]
+        owners, cell_no, counter = cells
+        keys = {name: chunk[name].take(examples[owners]) for name in by}
+        place = {"hash_no": np.full_like(owners, hash_no), "cell_no": cell_no}
+        yield pa.record_batch(keys | place | {"counter": counter})
+
+
+def _add_up(groups: np.ndarray, keys: np.ndarray, n_keys: int, values: np.ndarray) -> np.ndarray:
+    """Sum integers by group and by a key below ``n_keys``; the rows are groups, keys and sums."""
+    slots, size = groups * n_keys + keys, (groups.max() + 1) * n_keys
+    if size <= min(MAX_DENSE_CELLS, 16 * len(slots)):
+        touched, totals = np.flatnonzero(np.bincount(slots)), np.zeros(size, dtype=np.int64)
         np.add.at(totals, slots, values)
-        touched = np.zeros(size, dtype=bool)
-        touched[slots] = True
-        return np.flatnonzero(touched), totals[touched]
-    touched, positions = np.unique(slots, return_inverse=True)
-    totals = np.zeros(len(touched), dtype=np.int64)
-    np.add.at(totals, positions, values)
-    return touched, totals
+        totals = totals[touched]
+    else:
+        touched, positions = np.unique(slots, return_inverse=True)
+        totals = np.zeros(len(touched), dtype=np.int64)
+        np.add.at(totals, positions, values)
+    return np.stack([*np.divmod(touched, n_keys), totals])

@@ -56,7 +56,7 @@ class Summary(NamedTuple):
 
 
 def summarize(blocks: PointBlocks, size: int, seed: int) -> Summary:
-    """Condense all A and B points into at most ``size``; each group's weights add up to its count."""
+    """Condense all A and B points into at most ``size``; a group's weights add up to its count."""
     if require_int("size", size, 2) > MAX_SUMMARY_SIZE:
         raise ValueError(f"size must be at most {MAX_SUMMARY_SIZE}, got {size}")
     anchors = sample_spread(blocks, size // 2, seed)

@@ -84,6 +84,6 @@ def corpus_stats(documents: DataFrame, *by: str) -> DataFrame:
 def top_words(documents: DataFrame, by: str, k: int) -> DataFrame:
     """Each group's top ``k`` words, ties kept, with their share of the group's words."""
     counts = materialize(count_words(documents, by), "word-counts")
-    total = F.sum(F.col("freq") * F.col("n_tied")).over(Window.partitionBy(by))
-    histogram = score_histogram(counts, [by], "freq").withColumn("word_share", F.col("freq") / total)
+    share = F.col("freq") / F.sum(F.col("freq") * F.col("n_tied")).over(Window.partitionBy(by))
+    histogram = score_histogram(counts, [by], "freq").withColumn("word_share", share)
     return keep_top_places(counts, histogram, [by], "freq", k)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fairstream.functions.vectors import GROUP_A, GROUP_B
 from fairstream.operators import audit
 from fairstream.operators.approximate import percentiles
-from fairstream.operators.assignment import assign_nearest
+from fairstream.operators.assignment import assign_nearest, farthest_points
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.silhouette import silhouette_by_group
 from fairstream.plans.inputs import SEED, all_points, group_points
@@ -68,7 +68,8 @@ def cost_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_served_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten points of each cluster and group that lie farthest from their centre."""
-    return audit.farthest_points(_assigned(spark, data_dir), limit=10)
+    centers = read_centers(spark, data_dir, COARSE_LAYOUT)
+    return farthest_points(group_points(spark, data_dir), centers, limit=10)
 
 
 def group_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,9 @@ def heavy_hitter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose frequency changed most between the two halves of the recorded time."""
     lines = read_table(spark, data_dir, "stream_lines")
-    time = F.col("batch_time")
-    span = lines.agg(F.struct(F.min(time).alias("first"), F.max(time).alias("last"))).scalar()
-    items = occurrences(lines).withColumn("after", time - span["first"] > span["last"] - time)
+    half = "timestampdiff(MICROSECOND, min(batch_time), max(batch_time)) div 2"
+    midpoint = lines.selectExpr(f"timestampadd(MICROSECOND, {half}, min(batch_time))").scalar()
+    items = occurrences(lines).withColumn("after", F.col("batch_time") > midpoint)
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     return sketch_algebra.largest_changes(items, F.col("after"), spec, TOP_K)
 
@@ -76,7 +76,8 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save both sketches of every feed, then merge the saved sketches into one pair."""
-    spec, folder = read_spec(spark, data_dir, "main", DEPTH, 1024), scratch_folder(spark, "sketches")
+    spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
+    folder = scratch_folder(spark, "sketches")
     save_sketches(build_sketches(recorded_items(spark, data_dir), spec), spec, f"{folder}/feeds")
     return full_grid(*merge_saved_sketches(spark, [f"{folder}/feeds"], f"{folder}/merged"), by=[])
 

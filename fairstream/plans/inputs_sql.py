@@ -91,9 +91,12 @@ def estimates(shapes: str, counts: str = "counts") -> str:
     return f"""
 placed AS MATERIALIZED {placed(counts, shapes)},
 cm AS (SELECT shape, feed, row_no, cm_cell, sum(freq)::BIGINT AS cm FROM placed GROUP BY ALL),
-cs AS (SELECT shape, feed, row_no, cs_cell, sum(sign * freq)::BIGINT AS cs FROM placed GROUP BY ALL),
+cs AS (
+    SELECT shape, feed, row_no, cs_cell, sum(sign * freq)::BIGINT AS cs FROM placed GROUP BY ALL
+),
 verdicts AS (
-    SELECT shape, feed, item, freq, min(cm) AS cm_estimate, median((sign * cs)::DOUBLE) AS cs_estimate
+    SELECT shape, feed, item, freq,
+        min(cm) AS cm_estimate, median((sign * cs)::DOUBLE) AS cs_estimate
     FROM placed
     JOIN cm USING (shape, feed, row_no, cm_cell)
     JOIN cs USING (shape, feed, row_no, cs_cell)

@@ -139,7 +139,11 @@ def stream_fair_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(
-    spark: SparkSession, data_dir: str, job: type[Job], *settings: object, table: str = "stream_lines"
+    spark: SparkSession,
+    data_dir: str,
+    job: type[Job],
+    *settings: object,
+    table: str = "stream_lines",
 ) -> Job:
     limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
     stream = stream_table(spark, data_dir, table, **({} if job.needs_order else limit))

@@ -18,7 +18,7 @@ MAX_CENTERS = 100_000
 
 
 def center_records(centers: np.ndarray, **shared: object) -> list[dict]:
-    """One record per centre, with the fields of ``CENTERS`` and the ``shared`` ones."""
+    """One record per centre, with the ``CENTERS`` fields and the ``shared`` ones."""
     return [
         {"cluster_no": number, "center": center, **shared}
         for number, center in enumerate(centers.tolist())
@@ -26,7 +26,7 @@ def center_records(centers: np.ndarray, **shared: object) -> list[dict]:
 
 
 def coordinate_records(centers: np.ndarray, **shared: object) -> list[dict]:
-    """One record per centre and axis, with the fields of ``COORDINATES`` and the ``shared`` ones."""
+    """One record per centre and axis, with the ``COORDINATES`` fields and the ``shared`` ones."""
     return [
         {"cluster_no": number, "dim": axis, "coord": value, **shared}
         for (number, axis), value in np.ndenumerate(centers)

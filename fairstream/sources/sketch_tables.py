@@ -6,7 +6,6 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
 from fairstream.functions.hashing import Coefficients, SketchSpec

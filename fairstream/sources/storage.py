@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, with less set-up and slower reads: for results that are mostly small."""
+    """Like ``materialize``, but quicker to set up and slower to read: for smaller results."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))

@@ -95,13 +95,12 @@ class DistinctGrowth(StreamJob):
         require_later_batches(sightings, self._growth, batch_no)
         firsts = sightings.groupBy(*ITEM).agg(F.min("batch_time").alias("batch_time"))
         unseen = join_earlier(firsts, self._items, batch_no, ITEM, "left_anti")
-        debuts = self._items.add(batch_no, unseen).withColumn("debut", F.lit(True))
-        growth = (
-            sightings.withColumn("debut", F.lit(False))
-            .unionByName(debuts)
-            .groupBy("feed", "batch_time")
-            .agg(F.count_if(~F.col("debut")).alias("n_distinct"), F.count_if("debut").alias("n_new"))
+        debuts = self._items.add(batch_no, unseen)
+        n_distinct, n_new = (
+            rows.groupBy("feed", "batch_time").agg(F.count("*").alias(name))
+            for rows, name in ((sightings, "n_distinct"), (debuts, "n_new"))
         )
+        growth = n_distinct.join(n_new, ["feed", "batch_time"], "left").fillna(0)
         self._growth.add(batch_no, growth)
 
     def growth(self) -> DataFrame:
@@ -118,9 +117,8 @@ class MessageCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = self._table(
-            "messages", "feed string, item bigint, msg_id bigint, deliveries bigint", sum_by(*MESSAGE)
-        )
+        messages = "feed string, item bigint, msg_id bigint, deliveries bigint"
+        self._messages = self._table("messages", messages, sum_by(*MESSAGE))
         self._counts = self._table(
             "counts", "feed string, item bigint, n_messages bigint, n_repeats bigint", sum_by(*ITEM)
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fairstream.functions.moments import fair_centers
 from fairstream.operators.assignment import as_centers, assign_nearest
-from fairstream.operators.audit import group_costs
+from fairstream.operators.audit import COSTS, SIZES, group_costs
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.points import two_group_points
 from fairstream.operators.training import measure
@@ -24,7 +24,7 @@ class FairnessMonitor(AggregateJob):
 
     def __init__(self, spark: SparkSession, folder: str, centers: np.ndarray):
         self._centers = as_centers(centers)
-        schema = "observed_day date, n_a bigint, n_b bigint, cost_a double, cost_b double, phi double"
+        schema = f"observed_day date, {SIZES}, {COSTS}"
         super().__init__(spark, folder, "observed_day", schema, centers=self._centers.tolist())
 
     def prepare(self, stream: DataFrame) -> DataFrame:

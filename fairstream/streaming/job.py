@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairstream.session import temporary_setting
 from fairstream.sources.batch_table import BatchTable, Merge, latest_by
 
 POLL_SECONDS = 0.05
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -98,11 +100,17 @@ class AggregateJob(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 8
 
     def __init__(self, spark: SparkSession, folder: str, key: str, schema: str, **settings: object):
         super().__init__(spark, folder, **settings)
         self._results = self._table("results", f"{schema}, revision bigint", latest_by(key))
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few state partitions: each costs a commit per micro-batch, even if empty."""
+        with temporary_setting(stream.sparkSession, SHUFFLE_PARTITIONS, self.state_partitions):
+            return super().start(stream, interval)
+
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         """Upsert the changed rows. A replayed batch still has to run, to bring the state along."""
         if batch_no < self._results.next_batch:

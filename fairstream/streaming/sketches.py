@@ -54,8 +54,8 @@ class ApproxDistinct(AggregateJob):
         super().__init__(spark, folder, "feed", "feed string, n_processed bigint, summary binary")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        feeds = occurrences(stream).groupBy("feed")
-        return feeds.agg(F.count("*").alias("n_processed"), distinct_summary("item").alias("summary"))
+        summary = distinct_summary("item").alias("summary")
+        return occurrences(stream).groupBy("feed").agg(F.count("*").alias("n_processed"), summary)
 
     def estimates(self) -> DataFrame:
         """Each feed's exact length and estimated distinct items, and those of all feeds."""
@@ -73,7 +73,8 @@ class FrequentItems(AggregateJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         summary = frequency_summary("item", self._share).alias("summary")
         feeds = occurrences(stream).groupBy("feed").agg(F.count("*").alias("n"), summary)
-        return feeds.select("feed", "n", frequency_estimates("summary", self._share).alias("estimates"))
+        estimates = frequency_estimates("summary", self._share).alias("estimates")
+        return feeds.select("feed", "n", estimates)
 
     def frequent(self) -> DataFrame:
         """The frequent items, within the bounds that ``frequent_values`` states."""

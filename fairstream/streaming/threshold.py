@@ -95,7 +95,8 @@ class ThresholdJob(StreamJob):
             sizes = sizes.join(self._threshold, "feed")
         else:
             sizes = sizes.withColumn("threshold", F.lit(self._threshold))
-        earlier = self._ledger.read(before=batch_no).groupBy("feed").agg(F.sum("n").alias("earlier"))
+        ledger = self._ledger.read(before=batch_no)
+        earlier = ledger.groupBy("feed").agg(F.sum("n").alias("earlier"))
         so_far = F.sum("n").over(Window.partitionBy("feed").orderBy("batch_time"))
         return (
             sizes.join(earlier, "feed", "left")

@@ -30,7 +30,9 @@ class RunningTopItems(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int):
         self.k = require_int("k", k)
         super().__init__(spark, folder, k=k)
-        self._totals = self._table("totals", "feed string, item bigint, total bigint", sum_by(*ITEM))
+        self._totals = self._table(
+            "totals", "feed string, item bigint, total bigint", sum_by(*ITEM)
+        )
         self._history = self._table(
             "history", "feed string, batch_time timestamp_ntz, item bigint, freq bigint, place int"
         )

@@ -25,9 +25,9 @@ def lloyd(points: np.ndarray, centers: np.ndarray, steps: int) -> np.ndarray:
     """Lloyd steps until no centre moves farther than 0.0001."""
     for _ in range(steps):
         nearest, previous = distances(points, centers).argmin(axis=1), centers
-        centers = np.array(
-            [points[nearest == i].mean(axis=0) if i in nearest else c for i, c in enumerate(centers)]
-        )
+        centers = np.array(previous, dtype=float)
+        for cluster in set(nearest):
+            centers[cluster] = points[nearest == cluster].mean(axis=0)
         if np.linalg.norm(centers - previous, axis=1).max() <= 1e-4:
             break
     return centers

@@ -113,7 +113,9 @@ def _center_sets(rng: random.Random) -> list[tuple]:
 
 
 def _point_lines(rng: random.Random) -> list[tuple]:
-    clean = [f"{rng.gauss(0, 3):.3f},{rng.gauss(1, 2):.3f},{rng.choice('AAAB')}" for _ in range(150)]
+    clean = [
+        f"{rng.gauss(0, 3):.3f},{rng.gauss(1, 2):.3f},{rng.choice('AAAB')}" for _ in range(150)
+    ]
     lines = [*clean, *clean[:20], *ODD_POINT_LINES]
     return [(i, f"points {i % 2}.csv", line) for i, line in enumerate(lines)]
 

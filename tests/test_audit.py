@@ -20,13 +20,15 @@ def folder(request, odd_dir):
 
 
 def costs_by_group(spark, folder):
-    assigned = assign_nearest(group_points(spark, folder), read_centers(spark, folder, "layout_200"))
+    centers = read_centers(spark, folder, "layout_200")
+    assigned = assign_nearest(group_points(spark, folder), centers)
     return dict(iter(assigned.select("grp", "dist2").toPandas().groupby("grp").dist2))
 
 
 def test_silhouette_equals_the_mean_over_all_pairs(spark, odd_dir):
     points, labels = brute_force.fetch(group_points(spark, odd_dir))
-    clusters = brute_force.distances(points, read_centers(spark, odd_dir, "layout_12")).argmin(axis=1)
+    centers = read_centers(spark, odd_dir, "layout_12")
+    clusters = brute_force.distances(points, centers).argmin(axis=1)
     scores = brute_force.silhouettes(points, clusters)
     cells = {(i, g): (clusters == i) & (labels == g) for i, g in set(zip(clusters, labels))}
     expected = [(*cell, inside.sum(), scores[inside].mean()) for cell, inside in cells.items()]
@@ -55,7 +57,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, folder):
 
 
 def test_sampled_costs_are_within_sampling_error(spark, folder):
-    costs, rows = costs_by_group(spark, folder), rows_of(audits.sampled_fair_objective(spark, folder))
+    costs = costs_by_group(spark, folder)
+    rows = rows_of(audits.sampled_fair_objective(spark, folder))
     for (label, n, n_sampled, estimate, phi), rate in zip(rows, [0.1, 0.3], strict=True):
         assert n == len(costs[label])
         assert abs(n_sampled - rate * n) <= 5 * np.sqrt(rate * n)
@@ -66,7 +69,8 @@ def test_sampled_costs_are_within_sampling_error(spark, folder):
 def test_the_sample_does_not_depend_on_the_partitioning(spark):
     table = points_frame(spark, [[i] for i in range(300)], "AAB" * 100)
     first, second = (
-        audit.sampled_costs(table.repartition(n), [[0.0]], {"A": 0.5, "B": 1e-12}, 3) for n in (1, 5)
+        audit.sampled_costs(table.repartition(n), [[0.0]], {"A": 0.5, "B": 1e-12}, 3)
+        for n in (1, 5)
     )
     assert_rows(first, second.collect())
     assert rows_of(first)[1][:4] == ("B", 100, 0, None)

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 
 from fairstream.operators import blocks as blocks_module
 from fairstream.operators import keyed_training
-from fairstream.operators.assignment import assign_nearest
+from fairstream.operators.assignment import assign_nearest, farthest_points
 from fairstream.operators.balancing import assign_balanced, fit_balanced
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.points import as_ml_vectors
@@ -16,7 +16,7 @@ from fairstream.operators.training import FAIR, SETTLED, STANDARD, Recipe, measu
 from fairstream.plans import training, training_sql
 from fairstream.plans.inputs import all_points, group_points
 from tests import brute_force
-from tests.support import assert_matches_sql, data_dir, points_frame
+from tests.support import assert_matches_sql, assert_rows, data_dir, frame, points_frame
 
 
 def blobs(n: int, dim: int = 2, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -37,6 +37,20 @@ def test_assignment_picks_the_lowest_of_equally_near_centers(spark, k):
     assert [row.dist2 for row in rows] == distances.min(axis=1).tolist()
 
 
+@pytest.mark.parametrize("k", [2, 60])
+def test_null_features_are_assigned_nowhere(spark, k):
+    rows = frame(spark, [(None,), ([1.25],), (None,)], "features array<double>")
+    for table in (rows, rows.coalesce(1)):
+        assigned = assign_nearest(table, [[i] for i in range(k)])
+        assert_rows(assigned, [(None, None, None)] * 2 + [([1.25], 1, 0.0625)])
+
+
+def test_the_lowest_ids_win_among_equally_far_points(spark):
+    table = points_frame(spark, [[1], *[[3], [-3]] * 50, [4]]).sort("point_id", ascending=False)
+    expected = [(0, "A", 1, 101, 16), (0, "A", 2, 1, 9), (0, "A", 3, 2, 9)]
+    assert_rows(farthest_points(table, [[0.0], [99.0]], limit=3), expected)
+
+
 @pytest.mark.parametrize("centers", [[], [[]], [[1.0, float("nan")]], [1.0, 2.0], [[1.0] * 3]])
 def test_unusable_centers_are_refused(spark, centers):
     with pytest.raises(ValueError, match="centres must"):
@@ -122,6 +136,9 @@ def test_large_sites_get_the_same_models_without_being_gathered(
     spark, odd_dir, monkeypatch, either_join
 ):
     monkeypatch.setattr(keyed_training, "VALUES_PER_BUCKET", 200)
+    if either_join == "shuffle":
+        monkeypatch.setattr(keyed_training, "MAX_SCATTERED_KEYS", 0)
+        monkeypatch.setattr(keyed_training, "BLOCKS_PER_TASK", 1)
     result = training.fair_kmeans_per_site(spark, odd_dir)
     assert_matches_sql(result, training_sql.FAIR_KMEANS_PER_SITE, odd_dir)
 
@@ -179,8 +196,8 @@ def test_balanced_clusters_mirror_the_overall_mix(spark, make):
         model = fit_balanced(blocks, 4, seed=0)
     rows = assign_balanced(table, model, seed=0).orderBy("point_id").collect()
     clusters, costs = np.array([row.cluster_no for row in rows]), [row.dist2 for row in rows]
-    share_a, share_b = (np.bincount(clusters[labels == g], None, 4) / sum(labels == g) for g in "AB")
-    assert share_a == pytest.approx(share_b, abs=0.03)
+    n_a, n_b = (np.bincount(clusters[labels == label], minlength=4) for label in "AB")
+    assert n_a / n_a.sum() == pytest.approx(n_b / n_b.sum(), abs=0.03)
     assert costs == pytest.approx(((points - model.centers[clusters]) ** 2).sum(axis=1))
     assert np.mean(costs) < 0.75 * points.var(axis=0).sum()
 
@@ -190,7 +207,8 @@ def test_balance_costs_little_on_the_sample_points(spark):
     result = training.balanced_clustering(spark, folder).toPandas()
     is_b = result.grp == "B"
     assert len(result) == result.point_id.nunique() == group_points(spark, folder).count()
-    assert list(is_b.groupby(result.cluster_no).mean()) == pytest.approx([is_b.mean()] * 8, abs=0.015)
+    shares = list(is_b.groupby(result.cluster_no).mean())
+    assert shares == pytest.approx([is_b.mean()] * 8, abs=0.015)
     assert result.dist2.mean() < 1.25 * training.kmeans_standard(spark, folder).first().delta
 
 
@@ -208,4 +226,5 @@ def test_the_price_of_balance_compares_the_same_points(spark):
 def test_balancing_copes_with_one_group_or_one_place(spark, points, labels):
     table = points_frame(spark, points, labels)
     model = fit_balanced(PointBlocks.pack(table, 2), 4, seed=0)
-    assert [row.dist2 for row in assign_balanced(table, model, 0).collect()] == pytest.approx([0] * 3)
+    costs = [row.dist2 for row in assign_balanced(table, model, seed=0).collect()]
+    assert costs == pytest.approx([0] * 3)

@@ -103,7 +103,8 @@ def test_the_ring_depends_on_the_seed_but_not_on_the_partitioning(spark):
 def test_generated_clusters_have_the_intended_moments(spark):
     folder = data_dir("sf0.01")
     rows, centers = point_data.generate_points(spark, folder).collect(), ring_centers(8)
-    assert (len(rows), sum(row.n for row in rows)) == (8, read_table(spark, folder, "point_lines").count())
+    assert len(rows) == 8
+    assert sum(row.n for row in rows) == read_table(spark, folder, "point_lines").count()
     for row in rows:
         center, sigma = (centers[row.component], 1) if row.grp == "A" else ((0, 0), 15)
         measured = row.mean_x, row.mean_y, row.sd_x, row.sd_y

@@ -65,7 +65,8 @@ def test_the_comparison_trains_both_methods_from_one_start(spark, point_file):
     for method, centers in expected.items():
         assert (np.stack(table.start_center[method]) == start).all()
         assert np.stack(table.center[method]) == pytest.approx(centers)
-        assert list(table.phi[method]) == pytest.approx([brute_force.phi(POINTS, LABELS, centers)] * 3)
+        phi = brute_force.phi(POINTS, LABELS, centers)
+        assert list(table.phi[method]) == pytest.approx([phi] * 3)
     assert len(re.findall(r"= \d+ ms", report.text)) == 4
 
 
@@ -112,7 +113,9 @@ def test_the_summary_is_saved(spark, blocks, tmp_path):
     assert_rows(saved.groupBy("grp").sum("weight"), [("A", row.n_a), ("B", row.n_b)])
 
 
-@pytest.mark.parametrize(("text", "expected"), [("to be  to\nTo be,\n\n", (3, 5, 1.8)), ("", (0, 0, None))])
+@pytest.mark.parametrize(
+    ("text", "expected"), [("to be  to\nTo be,\n\n", (3, 5, 1.8)), ("", (0, 0, None))]
+)
 def test_corpus_report(spark, tmp_path, text, expected):
     (tmp_path / "corpus.txt").write_text(text)
     for partitions in (None, 3):

@@ -19,7 +19,7 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     rows = skewed.union(skewed).union(frame(spark, [(None, 1, 1)], "key int, id int, score int"))
-    lookup = frame(spark, [(0, "a"), (0, "b"), (1, "c"), (99, "d"), (None, "e")], "key int, tag string")
+    lookup = frame(spark, zip([0, 0, 1, 99, None], "abcde"), "key int, tag string")
     joined = lookup_join(rows, lookup, ["key"], how)
     assert_rows(joined, rows.join(lookup, "key", how).collect())
     assert ("SortMergeJoin" in plan_of(joined)) == (either_join == "shuffle")

@@ -50,12 +50,12 @@ def test_a_remote_center_does_not_blur_close_calls():
 @pytest.mark.parametrize(
     ("start", "a", "b", "centers", "gamma"),
     [
-        pytest.param([[1, 0]], [[0, 0]] * 3, [[4, 0]], [[2, 0]], 512, id="equal costs stop at once"),
+        pytest.param([[1, 0]], [[0, 0]] * 3, [[4, 0]], [[2, 0]], 512, id="equal costs stop"),
         pytest.param(
             [[1, 0]], [[-1, 0], [1, 0]], [[3, 0]], [[1.3330078125, 0]], 569, id="ten evaluations"
         ),
         pytest.param(
-            [[1, 0], [99, 99]], [[0, 0]], [[4, 0]], [[2, 0], [99, 99]], 512, id="empty cluster stays"
+            [[1, 0], [99, 99]], [[0, 0]], [[4, 0]], [[2, 0], [99, 99]], 512, id="empty cluster"
         ),
         pytest.param([[0, 0]], [[0, 0], [2, 0]], [], [[1, 0]], 1023, id="only A"),
         pytest.param([[0, 0]], [], [[0, 0], [2, 0]], [[1, 0]], 1, id="only B"),
@@ -103,7 +103,8 @@ def test_hashes_equal_unbounded_integer_arithmetic(items, prime, width):
     [row] = SketchSpec.draw(1, width, seed=width, prime=prime).hashes(COUNT_SKETCH)
     items = [*items, -(2**63), 2**63 - 1]
     signs = [(-1) ** ((row.sign_a * x + row.sign_b) % prime % width) for x in items]
-    assert row.cells(np.array(items)).tolist() == [(row.a * x + row.b) % prime % width for x in items]
+    cells = [(row.a * x + row.b) % prime % width for x in items]
+    assert row.cells(np.array(items)).tolist() == cells
     assert row.signs(np.array(items)).tolist() == signs
 
 

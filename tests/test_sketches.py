@@ -19,7 +19,10 @@ from tests.support import assert_matches_sql, assert_rows, frame
 SPEC = SketchSpec(
     prime=8191,
     width=4,
-    rows=(Coefficients(1543, 17, 2749, 101, 4099, 7), Coefficients(6007, 911, 3571, 2024, 1237, 555)),
+    rows=(
+        Coefficients(1543, 17, 2749, 101, 4099, 7),
+        Coefficients(6007, 911, 3571, 2024, 1237, 555),
+    ),
 )
 ITEMS = [1, 1, 2, 3, 1, 2, 2, 4, 3, 5, 1, 8192]
 
@@ -62,7 +65,8 @@ def test_errors_of_the_worked_example(spark, either_join):
 
 def test_count_min_never_underestimates_and_each_row_holds_every_occurrence(spark):
     items = (np.random.default_rng(0).zipf(1.3, 5000) - 50).tolist()
-    spec, counts = SketchSpec.draw(3, 33, 0, LARGE_PRIME), count_items(feed_of(spark, items), "feed")
+    spec = SketchSpec.draw(3, 33, seed=0, prime=LARGE_PRIME)
+    counts = count_items(feed_of(spark, items), "feed")
     cells = build_sketches(counts, spec)
     assert look_up(counts, cells, spec).where("cm_estimate < freq").isEmpty()
     row_sums = full_grid(cells, spec).groupBy("row_no").sum("cm_counter")

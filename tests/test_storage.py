@@ -16,7 +16,8 @@ COUNTS = "key string, n bigint"
 
 def failing(spark):
     """Rows whose writing fails in one of two tasks."""
-    return spark.range(0, 2, 1, 2).selectExpr("'a' AS key", "if(id = 1, raise_error('lost'), 9L) AS n")
+    two_tasks = spark.range(0, 2, 1, 2)
+    return two_tasks.selectExpr("'a' AS key", "if(id = 1, raise_error('lost'), 9L) AS n")
 
 
 def cluster_session(settings: dict):

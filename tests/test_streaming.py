@@ -87,7 +87,7 @@ def spec(spark, folder):
     return read_spec(spark, folder, "main", 5, 64)
 
 
-def thresholds(spark, folder):
+def limits(spark, folder):
     return percent_thresholds(read_table(spark, folder, "stream_lines"), 60)
 
 
@@ -107,10 +107,10 @@ CASES = [
     Case(WindowedTopItems, WINDOWS, WindowedTopItems.lists, sql.STREAM_WINDOWED_HEAVY_HITTERS),
     Case(DistinctGrowth, (), DistinctGrowth.growth, sql.STREAM_DISTINCT_GROWTH, TIME),
     Case(RunningTopItems, (10,), RunningTopItems.history, sql.STREAM_RUNNING_HEAVY_HITTERS, TIME),
-    Case(BatchLog, (thresholds,), BatchLog.batch_sizes, sql.STREAM_BATCH_SIZES, TIME),
-    Case(AdmittedItems, (thresholds,), AdmittedItems.progress, sql.STREAM_THRESHOLD, TIME),
-    Case(DistinctSummary, (thresholds,), DistinctSummary.summary, sql.STREAM_DISTINCT_SUMMARY, TIME),
-    Case(HeavyHitters, (thresholds, spec, 10), HeavyHitters.summary, sql.STREAM_HEAVY_HITTERS, TIME),
+    Case(BatchLog, (limits,), BatchLog.batch_sizes, sql.STREAM_BATCH_SIZES, TIME),
+    Case(AdmittedItems, (limits,), AdmittedItems.progress, sql.STREAM_THRESHOLD, TIME),
+    Case(DistinctSummary, (limits,), DistinctSummary.summary, sql.STREAM_DISTINCT_SUMMARY, TIME),
+    Case(HeavyHitters, (limits, spec, 10), HeavyHitters.summary, sql.STREAM_HEAVY_HITTERS, TIME),
     Case(WordCounts, (), WordCounts.words, sql.STREAM_WORD_COUNT, table="text_lines"),
     Case(
         PointScoring,
@@ -127,7 +127,12 @@ CASES = [
         table=POINTS,
     ),
     Case(
-        FairRefresh, (centers("start_4"),), coordinates, sql.STREAM_FAIR_REFRESH, "load_date", POINTS
+        FairRefresh,
+        (centers("start_4"),),
+        coordinates,
+        sql.STREAM_FAIR_REFRESH,
+        ordered_by="load_date",
+        table=POINTS,
     ),
 ]
 
@@ -219,7 +224,9 @@ def test_thresholds_below_one_are_refused(spark, tmp_path):
             BatchLog(spark, str(tmp_path), threshold)
 
 
-@pytest.mark.parametrize(("job", "settings"), [(BatchLog, [9]), (DistinctGrowth, []), (RunningTopItems, [2])])
+@pytest.mark.parametrize(
+    ("job", "settings"), [(BatchLog, [9]), (DistinctGrowth, []), (RunningTopItems, [2])]
+)
 def test_jobs_that_depend_on_order_refuse_an_earlier_batch(spark, tmp_path, job, settings):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver_items(5, [1])
@@ -271,7 +278,8 @@ def test_fixed_size_summaries_keep_their_bounds_across_a_crash(spark, tmp_path,
             job(spark, f"{tmp_path}/{job.__name__}", *settings).run(inbox.stream)
         return job(spark, f"{tmp_path}/{job.__name__}", *settings).run(inbox.stream)
 
-    frequent, distinct = survived(FrequentItems, 0.01).frequent(), survived(ApproxDistinct).estimates()
+    frequent = survived(FrequentItems, 0.01).frequent()
+    distinct = survived(ApproxDistinct).estimates()
     for feed, counts in truth.items():
         assert_frequent(frequent.where(frequent.feed == feed).drop("feed").collect(), counts, 0.01)
         [row] = distinct.where(distinct.feed == feed).collect()
