@@ -113,7 +113,7 @@ class PointBlocks:
             if first := next(blocks, None):
                 yield pa.record_batch(reduce(chain([first], blocks)))
 
-        return self.frame.select(*Block._fields).mapInArrow(reduce_task, schema)
+        return self.frame.mapInArrow(reduce_task, schema)
 
     def total(self, measure: Callable[[Block], np.ndarray], size: int) -> np.ndarray:
         """The sum over all blocks of ``measure``, which gives a vector of ``size`` numbers."""

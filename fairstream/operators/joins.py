@@ -47,7 +47,8 @@ def lookup_join(
     hot = sizes.where(F.col("_splits") > 1).orderBy(F.desc("_splits")).limit(MAX_SPLIT_KEYS)
     hot = F.broadcast(checkpoint(hot))
     splits = F.coalesce("_splits", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), splits)
+    # Salting by partition also spreads identical rows, and a retried task salts as it did before.
+    salt = F.spark_partition_id() % splits
     every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
     salted = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_splits")
     copies = lookup.join(hot, on, "left").withColumn("_salt", every_salt).drop("_splits")

@@ -48,6 +48,14 @@ def top_k(rows: DataFrame, by: Sequence[str], score: str, k: int) -> DataFrame:
     return keep_top_places(rows, score_histogram(rows, by, score), by, score, k)
 
 
+def overall_top_k(rows: DataFrame, score: str, k: int) -> DataFrame:
+    """``top_k`` of all rows together. At most ``k`` scores qualify, so they can be broadcast."""
+    best = rows.groupBy(score).agg(F.count("*").alias("n_tied")).orderBy(F.desc(score))
+    place = place_of_score([], score).alias("place")
+    top = best.limit(require_int("k", k)).select(score, place).where(F.col("place") <= k)
+    return rows.join(F.broadcast(top), score).select(*rows.columns, F.col("place").cast("int"))
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:
     """Add the column ``name``, which numbers each group's rows from 1 by ascending ``order``.
 

@@ -8,9 +8,10 @@ from fairstream.jobs.sketches import merge_saved_sketches
 from fairstream.operators import sketch_accuracy, sketch_algebra
 from fairstream.operators.estimation import ESTIMATES, estimate_in_range, look_up
 from fairstream.operators.frequencies import count_items, heavy_hitters_by_feed, occurrences
-from fairstream.operators.ranking import top_k
+from fairstream.operators.ranking import overall_top_k
 from fairstream.operators.sketches import build_sketches, full_grid
 from fairstream.plans.inputs import feed_counts, recorded_items
+from fairstream.session import on_all_cores
 from fairstream.sources.filesystem import scratch_folder
 from fairstream.sources.sketch_tables import (
     load_sketches,
@@ -19,7 +20,6 @@ from fairstream.sources.sketch_tables import (
     read_spec,
     save_sketches,
 )
-from fairstream.sources.storage import materialize
 from fairstream.sources.tables import read_table
 
 # Unless a query says otherwise, sketches have this many rows and feeds this many heavy hitters.
@@ -29,8 +29,7 @@ TOP_K = 10
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact top 100 items of all feeds together; ties all stay."""
-    counts = materialize(count_items(recorded_items(spark, data_dir)), "item-counts")
-    return top_k(counts, [], "freq", 100)
+    return overall_top_k(count_items(recorded_items(spark, data_dir)), "freq", 100)
 
 
 def heavy_hitter_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     items, folder = recorded_items(spark, data_dir), scratch_folder(spark, "batch-sketches")
     save_sketches(build_sketches(items, spec, ["feed", "batch_time"], [COUNT_MIN]), spec, folder)
-    lookups = read_table(spark, data_dir, "item_lookups")
+    lookups = on_all_cores(read_table(spark, data_dir, "item_lookups"))
     return estimate_in_range(lookups, *load_sketches(spark, [folder]))
 
 

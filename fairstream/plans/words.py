@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.operators import approximate, words
+from fairstream.session import on_all_cores
 from fairstream.sources.storage import checkpoint
 from fairstream.sources.tables import read_table
 
@@ -51,8 +52,8 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus statistics per language of ``documents``, each line of a text being a document."""
-    lines = words.split_into_lines(read_table(spark, data_dir, "documents"), "text", "lang")
-    return words.corpus_stats(lines, "lang")
+    texts = on_all_cores(read_table(spark, data_dir, "documents"))
+    return words.corpus_stats(words.split_into_lines(texts, "text", "lang"), "lang")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

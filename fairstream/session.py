@@ -1,9 +1,18 @@
-"""Session settings that apply only for a while."""
+"""Fitting work to the session that runs it."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores; a larger one is left as it is.
+
+    This pays off where each row is much more work than it is to shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 @contextmanager

@@ -31,6 +31,8 @@ def test_top_k_equals_rank(skewed, either_join, by, k):
     place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("score")))
     expected = skewed.withColumn("place", place).where(F.col("place") <= k)
     assert_rows(ranking.top_k(skewed, by, "score", k), expected.collect())
+    if not by:
+        assert_rows(ranking.overall_top_k(skewed, "score", k), expected.collect())
 
 
 def test_top_k_needs_a_positive_k(skewed):

@@ -14,7 +14,7 @@ from tests.support import plan_of, points_frame
     [
         audits.assign_nearest_center,
         frequencies.count_min_estimate,
-        frequencies.heavy_hitters,
+        words.top_words_per_file,
         words.term_counts_per_doc,
     ],
 )
@@ -38,6 +38,11 @@ def test_one_scan_and_one_shuffle_of_partial_aggregates(spark, odd_dir, query):
     assert re.search(r"Exchange.*\n.*HashAggregate.*partial_", plan)
 
 
+def test_heavy_hitters_count_the_items_once(spark, odd_dir):
+    plan = plan_of(frequencies.heavy_hitters(spark, odd_dir))
+    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1
+
+
 def test_the_label_filter_and_the_columns_reach_the_scan(spark, odd_dir):
     plan = plan_of(point_data.extract_group_vectors(spark, odd_dir))
     assert re.search(r"PushedFilters: \[.*EqualTo\(grp,B\)", plan)

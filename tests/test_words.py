@@ -42,7 +42,8 @@ def test_a_very_long_document_is_counted_whole(spark):
 
 
 def test_vocabulary_estimates_are_within_five_percent(spark, folder):
-    files, rows = counts_by_file(spark, folder), words.approx_vocabulary_size(spark, folder).collect()
+    files = counts_by_file(spark, folder)
+    rows = words.approx_vocabulary_size(spark, folder).collect()
     assert {row.file_name: row.n_words for row in rows} == {f: c.total() for f, c in files.items()}
     for row in rows:
         assert row.vocabulary_estimate == pytest.approx(len(files[row.file_name]), rel=0.05)
