@@ -1,15 +1,14 @@
-"""Reading frequencies from the sketches of each ``feed``.
+"""Reading item frequencies from the sketches of each ``feed``.
 
-The Count-Min estimate is the smallest of an item's cells, and the Count Sketch estimate is the
-median of its cells times its signs. They are added as ``cm_estimate`` and ``cs_estimate``.
+``cm_estimate`` is the smallest of an item's Count-Min cells, and ``cs_estimate`` the median of its
+Count Sketch cells times its signs. Both are null for a null item and 0 for an unknown feed.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import (
@@ -22,7 +21,8 @@ from fairstream.functions.hashing import (
     labelled_hashes,
     structs_sql,
 )
-from fairstream.operators.joins import fits_broadcast, lookup_join
+from fairstream.operators.cell_index import broadcast_index, fits_index
+from fairstream.operators.joins import lookup_join
 from fairstream.operators.sketches import CELL
 from fairstream.sources.storage import checkpoint, materialize
 
@@ -30,111 +30,82 @@ ESTIMATES = {kind: f"{prefix}_estimate" for kind, prefix in PREFIXES.items()}
 ESTIMATE_TYPES = {COUNT_MIN: "bigint", COUNT_SKETCH: "double"}
 
 
-def estimate_by_join(
-    items: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], kinds: Sequence[str] = BOTH
+def estimate(
+    items: DataFrame, cells: DataFrame, spec: SketchSpec, kinds: Sequence[str] = BOTH
 ) -> DataFrame:
-    """Estimates for distinct rows with a non-null ``item``, once per ``spec_no``.
-
-    Each item is joined to its own cells, which works for sketches of any size.
-    """
-    if "spec_no" not in cells.columns:
-        cells = cells.withColumn("spec_no", F.lit(0))
-    rows = structs_sql(label | row._asdict() for label, row in labelled_hashes(specs, kinds))
-    row = RowHash(*RowHash._fields)
-    probes = items.selectExpr("*", f"inline({rows})").selectExpr(
-        *items.columns,
-        "spec_no",
-        "sketch",
-        "row_no",
-        f"{row.cell_sql('item')} AS cell_no",
-        f"{row.sign_sql('item')} AS sign",
-    )
-    estimates = []
-    for kind in kinds:
-        votes = F.when(F.col("sketch") == kind, F.col("sign") * F.coalesce("counter", F.lit(0)))
-        verdict = F.min(votes) if kind == COUNT_MIN else F.median(votes)
-        estimates.append(verdict.alias(ESTIMATES[kind]))
-    probed = probes.join(cells, ["feed", "spec_no", *CELL], "left")
-    return probed.groupBy(*items.columns, "spec_no").agg(*estimates)
+    """Add the estimates for the ``feed`` and ``item`` of every row."""
+    numbered = cells.withColumn("spec_no", F.lit(0))
+    return estimate_many(items, numbered, [spec], kinds).drop("spec_no")
 
 
-def look_up(
-    items: DataFrame, cells: DataFrame, spec: SketchSpec, kinds: Sequence[str] = BOTH
+def estimate_many(
+    items: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], kinds: Sequence[str] = BOTH
 ) -> DataFrame:
-    """Estimates for every row of a large table: null for a null item, 0 for an unknown feed.
+    """``estimate`` from the cells of ``build_many``, giving every row once per ``spec_no``.
 
-    If the sketches of all feeds are small enough to broadcast, the rows are answered where they
-    lie. Otherwise each distinct question is joined to its cells once.
+    If the cells are few enough to broadcast, the rows are answered where they lie. Otherwise each
+    distinct question is joined to its own cells.
     """
     cells = checkpoint(cells.where(F.col("sketch").isin(*kinds)))
-    if fits_broadcast(cells.select("feed").distinct(), 8 * len(kinds) * spec.depth * spec.width):
-        answered = items.withColumn("_estimates", _broadcast_estimates(cells, spec, kinds))
-        return answered.select(*items.columns, "_estimates.*")
-    questions = items.select("feed", "item").where(F.col("item").isNotNull()).distinct()
-    answers = estimate_by_join(questions, cells, [spec], kinds).drop("spec_no")
-    answered = lookup_join(items, materialize(answers, "estimates"), questions.columns, "left")
-    return answered.select(*items.columns, *(ESTIMATES[kind] for kind in kinds))
-
+    answer = _by_broadcast if fits_index(cells) else _by_join
+    answered = answer(items, cells, specs, kinds)
+    return answered.select(*items.columns, "spec_no", *(ESTIMATES[kind] for kind in kinds))
 
-def estimate_in_range(lookups: DataFrame, batch_cells: DataFrame, spec: SketchSpec) -> DataFrame:
-    """Answer lookups from Count-Min sketches kept per ``feed`` and ``batch_time``.
 
-    Gives each unique ``lookup_id`` the ``estimate`` of its item in the sum of the sketches with
-    ``from_time <= batch_time < to_time``; a null bound is no bound. Every cell keeps one running
-    total per batch, so a range costs two binary searches per sketch row however long it is.
-    """
-    cell = ["feed", "row_no", "cell_no"]
-    so_far = F.sum("counter").over(Window.partitionBy(*cell).orderBy("batch_time"))
-    histories = materialize(
-        batch_cells.where(F.col("sketch") == COUNT_MIN)
-        .select(*cell, F.struct("batch_time", so_far.alias("total")).alias("entry"))
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list("entry")).alias("history"))
-        .select(*cell, "history.batch_time", "history.total"),
-        "cell-histories",
+def _by_broadcast(
+    items: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], kinds: Sequence[str]
+) -> DataFrame:
+    depth, width = max(spec.depth for spec in specs), max(spec.width for spec in specs)
+
+    def slot(spec_no, kind_no, row_no, cell_no):
+        return ((spec_no * len(kinds) + kind_no) * depth + row_no) * width + cell_no
+
+    position = F.array_position(F.lit(list(kinds)), F.col("sketch")) - 1
+    slots = slot(F.col("spec_no"), position, F.col("row_no"), F.col("cell_no"))
+    shared_index = broadcast_index(cells, slots, slot(len(specs), 0, 0, 0))
+    fields = ", ".join(f"{ESTIMATES[kind]}: {ESTIMATE_TYPES[kind]}" for kind in kinds)
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def read_cells(feed: pa.Array, item: pa.Array) -> pa.Array:
+        index = shared_index()
+        origins, values = index.origins(feed), item.fill_null(0).to_numpy()
+        missing = np.repeat(np.asarray(item.is_null()), len(specs))
+        columns = []
+        for kind_no, kind in enumerate(kinds):
+            verdicts = []
+            for spec_no, spec in enumerate(specs):
+                votes = [
+                    index.at(origins + slot(spec_no, kind_no, row_no, row.cells(values)))
+                    * row.signs(values)
+                    for row_no, row in enumerate(spec.hashes(kind))
+                ]
+                verdicts.append((np.min if kind == COUNT_MIN else np.median)(votes, axis=0))
+            columns.append(pa.array(np.column_stack(verdicts).ravel(), mask=missing))
+        estimates = pa.StructArray.from_arrays(columns, [ESTIMATES[kind] for kind in kinds])
+        return pa.ListArray.from_arrays(np.arange(len(item) + 1) * len(specs), estimates)
+
+    answers = F.posexplode(read_cells("feed", F.col("item").cast("bigint")))
+    return items.select("*", answers.alias("spec_no", "_answer")).select("*", "_answer.*")
+
+
+def _by_join(
+    items: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], kinds: Sequence[str]
+) -> DataFrame:
+    question = ["feed", "item", "spec_no"]
+    hashes = structs_sql(label | row._asdict() for label, row in labelled_hashes(specs, kinds))
+    row = RowHash(*RowHash._fields)
+    probes = (
+        items.select("feed", "item")
+        .dropna()
+        .distinct()
+        .selectExpr("*", f"inline({hashes})")
+        .selectExpr("*", f"{row.cell_sql('item')} AS cell_no", f"{row.sign_sql('item')} AS sign")
     )
-    longest = histories.agg(F.max(F.size("total"))).first()[0] or 1
-
-    cells = ", ".join(row.cell_sql("item") for row in spec.hashes(COUNT_MIN))
-    probes = lookups.selectExpr("*", f"posexplode(array({cells})) AS (row_no, cell_no)")
-    probed = lookup_join(probes, histories, cell, "left", 16 * longest)
-    probed = probed.selectExpr("*", "0 AS low", "if(to_time IS NULL, size(total), 0) AS high")
-    for stride in (1 << bit for bit in reversed(range(longest.bit_length()))):
-        probed = probed.withColumns(
-            {
-                n: F.expr(f"if(get(batch_time, {n} + {stride - 1}) < {bound}, {n} + {stride}, {n})")
-                for n, bound in (("low", "from_time"), ("high", "to_time"))
-            }
-        )
-    in_range = "greatest(get(total, high - 1) - coalesce(get(total, low - 1), 0), 0)"
-    estimate = F.expr(f"min(if(item IS NULL, NULL, {in_range}))")
-    return probed.groupBy("lookup_id").agg(estimate.alias("estimate"))
-
-
-def _broadcast_estimates(cells: DataFrame, spec: SketchSpec, kinds: Sequence[str]) -> Column:
-    """A struct of estimates for ``feed`` and ``item``, read from dense copies of the sketches."""
-    table = cells.toArrow()
-    feeds = pc.unique(table["feed"])
-    # The extra sketch stays empty and answers for unknown feeds.
-    counters = np.zeros((len(kinds), spec.depth, len(feeds) + 1, spec.width), dtype=np.int64)
-    kind_no = pc.index_in(table["sketch"], pa.array(kinds))
-    places = kind_no, table["row_no"], pc.index_in(table["feed"], feeds), table["cell_no"]
-    counters[tuple(place.to_numpy() for place in places)] = table["counter"].to_numpy()
-    shared = cells.sparkSession.sparkContext.broadcast((feeds, counters))
-
-    @F.arrow_udf(", ".join(f"{ESTIMATES[kind]} {ESTIMATE_TYPES[kind]}" for kind in kinds))
-    def estimate(feed: pa.Array, item: pa.Array) -> pa.Array:
-        known, sketches = shared.value
-        owners = pc.index_in(feed, known).fill_null(len(known)).to_numpy()
-        values, missing = item.fill_null(0).to_numpy(), item.is_null().to_numpy(False)
-        verdicts = []
-        for kind, sketch in zip(kinds, sketches):
-            votes = [
-                row.signs(values) * row_counters[owners, row.cells(values)]
-                for row, row_counters in zip(spec.hashes(kind), sketch)
-            ]
-            verdict = np.min(votes, axis=0) if kind == COUNT_MIN else np.median(votes, axis=0)
-            verdicts.append(pa.array(verdict, mask=missing))
-        return pa.StructArray.from_arrays(verdicts, [ESTIMATES[kind] for kind in kinds])
-
-    return estimate("feed", F.col("item").cast("bigint"))
+    verdicts = []
+    for kind in kinds:
+        votes = F.when(F.col("sketch") == kind, F.col("sign") * F.coalesce("counter", F.lit(0)))
+        verdicts.append((F.min if kind == COUNT_MIN else F.median)(votes).alias(ESTIMATES[kind]))
+    probed = probes.join(cells, ["feed", "spec_no", *CELL], "left")
+    answers = materialize(probed.groupBy(*question).agg(*verdicts), "estimates")
+    asked = items.selectExpr("*", f"explode(sequence(0, {len(specs) - 1})) AS spec_no")
+    return lookup_join(asked, answers, question, "left")

@@ -19,9 +19,9 @@ ROWS_PER_TASK = 2_000_000
 MAX_SPLIT_KEYS = 100_000
 
 
-def fits_broadcast(lookup: DataFrame, payload_bytes: int = 0) -> bool:
+def fits_broadcast(lookup: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Count a saved table and say whether it is small enough to send to every executor."""
-    return lookup.count() * (NARROW_ROW_BYTES + payload_bytes) <= MAX_BROADCAST_BYTES
+    return lookup.count() * row_bytes <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -39,7 +39,7 @@ def lookup_join(
     sides are shuffled, with each hot key split into pieces of about ``task_rows`` rows.
     """
     on = list(on)
-    if fits_broadcast(lookup, payload_bytes):
+    if fits_broadcast(lookup, NARROW_ROW_BYTES + payload_bytes):
         return rows.join(F.broadcast(lookup), on, how)
 
     pieces = F.ceil(F.count("*") / (task_rows or ROWS_PER_TASK))

@@ -3,13 +3,13 @@
 ``counts`` is read several times, so it should be a saved table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import BOTH, COUNT_MIN, PREFIXES, SketchSpec
-from fairstream.operators.estimation import estimate_by_join, look_up
+from fairstream.operators.estimation import ESTIMATES, estimate, estimate_many
 from fairstream.operators.frequencies import FEED, heavy_hitters_by_feed
 from fairstream.operators.joins import fits_broadcast, lookup_join
 from fairstream.operators.ranking import number_rows, place_of_score, score_histogram
@@ -17,27 +17,21 @@ from fairstream.operators.sketches import build_many, build_sketches
 from fairstream.sources.sketch_tables import Experiment
 from fairstream.sources.storage import checkpoint, frame_of
 
-
-def mean_errors() -> list[Column]:
-    """The aggregates ``cm_error`` and ``cs_error``: the mean of |freq - estimate| / freq."""
-    freq = F.col("freq")
-    return [
-        F.avg(F.abs(freq - F.col(f"{prefix}_estimate")) / freq).alias(f"{prefix}_error")
-        for prefix in PREFIXES.values()
-    ]
+ERRORS = {kind: f"{prefix}_error" for kind, prefix in PREFIXES.items()}
 
 
-def heavy_hitter_errors(heavy: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
-    """Per feed, the number of heavy hitters and both sketches' errors on them."""
-    estimated = estimate_by_join(heavy, cells, [spec])
-    return estimated.groupBy("feed").agg(F.count("*").alias("n_heavy"), *mean_errors())
+def mean_errors(estimated: DataFrame, by: Sequence[str | Column], size: str) -> DataFrame:
+    """Per group, its number of items as ``size``, and each sketch's mean relative error."""
+    freq = F.col("freq")
+    errors = (F.avg(F.abs(freq - F.col(ESTIMATES[k])) / freq).alias(ERRORS[k]) for k in BOTH)
+    return estimated.groupBy(*by).agg(F.count("*").alias(size), *errors)
 
 
 def heavy_hitter_listing(heavy: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
     """Heavy hitters numbered in item order, with their true and their Count-Min frequency."""
-    estimated = estimate_by_join(heavy, cells, [spec], kinds=[COUNT_MIN])
-    listed = number_rows(estimated, FEED, "item", "list_no")
-    return listed.select("feed", "item", F.col("list_no").cast("int"), "freq", "cm_estimate")
+    listed = number_rows(heavy, FEED, "item", "list_no")
+    listed = listed.select("feed", "item", F.col("list_no").cast("int"), "freq")
+    return estimate(listed, cells, spec, [COUNT_MIN])
 
 
 def run_experiments(counts: DataFrame, experiments: Mapping[str, Experiment]) -> DataFrame:
@@ -46,17 +40,15 @@ def run_experiments(counts: DataFrame, experiments: Mapping[str, Experiment]) ->
         schema = "config_name string, feed string, n_heavy bigint, cm_error double, cs_error double"
         return frame_of(counts.sparkSession, [], schema)
     specs, top_ks = zip(*experiments.values())
-    return (
-        _estimate_heavy_hitters(counts, specs, max(top_ks))
-        .where(F.col("place") <= _of_spec(top_ks))
-        .groupBy(_of_spec(experiments).alias("config_name"), "feed")
-        .agg(F.count("*").alias("n_heavy"), *mean_errors())
-    )
+    estimated = _estimate_heavy_hitters(counts, specs, max(top_ks))
+    heavy = estimated.where(F.col("place") <= _of_spec(top_ks))
+    return mean_errors(heavy, [_of_spec(experiments).alias("config_name"), "feed"], "n_heavy")
 
 
 def error_spread(counts: DataFrame, draws: Sequence[SketchSpec], k: int) -> DataFrame:
     """Mean, lowest and highest top-``k`` error over independent draws of the coefficients."""
-    return _errors_by_kind(counts, draws, k).groupBy("feed", "sketch").agg(
+    errors = _errors_by_kind(counts, draws, k)
+    return errors.groupBy("feed", "sketch").agg(
         F.count("*").cast("int").alias("n_draws"),
         F.avg("error").alias("mean_error"),
         F.min("error").alias("min_error"),
@@ -68,7 +60,7 @@ def smallest_width(
     counts: DataFrame, specs: Sequence[SketchSpec], k: int, target: float
 ) -> DataFrame:
     """The narrowest spec whose top-``k`` error, to nine decimals, meets ``target``; else nulls."""
-    width = _of_spec([spec.width for spec in specs]).alias("best_width")
+    width = _of_spec(spec.width for spec in specs).alias("best_width")
     option = F.struct(width, F.col("error").alias("mean_error"))
     narrowest = F.min(F.when(F.round("error", 9) <= target, option)).alias("best")
     best = _errors_by_kind(counts, specs, k).groupBy("feed", "sketch").agg(narrowest)
@@ -79,41 +71,36 @@ def error_by_band(counts: DataFrame, spec: SketchSpec) -> DataFrame:
     """Both sketches' errors over all items, by the largest power of ten up to ``freq``."""
     powers = F.lit([10**exponent for exponent in range(19)])
     band = powers[F.length(F.col("freq").cast("string")) - 1].alias("band")
-    estimated = look_up(counts, build_sketches(counts, spec), spec)
-    return estimated.groupBy("feed", band).agg(F.count("*").alias("n_items"), *mean_errors())
+    estimated = estimate(counts, build_sketches(counts, spec), spec)
+    return mean_errors(estimated, ["feed", band], "n_items")
 
 
-def top_k_agreement(counts: DataFrame, specs: Mapping[str, SketchSpec], k: int) -> DataFrame:
+def top_k_agreement(counts: DataFrame, hash_sets: Mapping[str, SketchSpec], k: int) -> DataFrame:
     """Precision and recall of the top ``k`` by estimate against the true top ``k``, ties kept.
 
-    ``specs`` maps ``hash_set`` names to specs. Items are ranked through a histogram of their
-    estimates, which take no more values than a sketch has signed cells.
+    Items are ranked through a histogram of their estimates, which all come from a sketch's few
+    cells.
     """
     true_top = score_histogram(counts, FEED, "freq").where(F.col("place") <= k)
     cutoffs = checkpoint(true_top.groupBy("feed").agg(F.min("freq").alias("cutoff")))
-    items = lookup_join(counts, cutoffs, FEED).select(
-        "feed", "item", (F.col("freq") >= F.col("cutoff")).alias("is_true")
-    )
-    rankings = [(name, kind) for name in specs for kind in BOTH]
-    for number, spec in enumerate(specs.values()):
-        items = look_up(items, build_sketches(counts, spec), spec).withColumnsRenamed(
-            {f"{prefix}_estimate": f"{prefix}_{number}" for prefix in PREFIXES.values()}
-        )
-    estimates = F.array(*(F.col(name).cast("double") for name in items.columns[-len(rankings) :]))
+    items = lookup_join(counts, cutoffs, FEED).selectExpr("feed", "item", "freq >= cutoff AS heavy")
+    specs, ranking = list(hash_sets.values()), ["feed", "spec_no", "sketch"]
+    estimated = estimate_many(items, build_many(counts, specs), specs)
     histogram = (
-        items.select("feed", "is_true", F.posexplode(estimates).alias("ranking", "estimate"))
-        .groupBy("feed", "ranking", "estimate")
-        .agg(F.count("*").alias("n_tied"), F.count_if("is_true").alias("n_true"))
-        .withColumn("reported", place_of_score(["feed", "ranking"], "estimate") <= k)
+        _by_kind(estimated, ESTIMATES, "estimate")
+        .groupBy(*ranking, "estimate")
+        .agg(F.count("*").alias("n_tied"), F.count_if("heavy").alias("n_true"))
+        .withColumn("reported", place_of_score(ranking, "estimate") <= k)
     )
-    hash_sets, kinds = (F.lit(list(values))[F.col("ranking")] for values in zip(*rankings))
-    sizes = histogram.groupBy("feed", hash_sets.alias("hash_set"), kinds.alias("sketch")).agg(
+    sizes = histogram.groupBy(*ranking).agg(
         F.sum("n_true").alias("n_true"),
         F.sum(F.when(F.col("reported"), F.col("n_tied"))).alias("n_reported"),
         F.sum(F.when(F.col("reported"), F.col("n_true"))).alias("n_both"),
     )
-    return sizes.selectExpr(
-        "*", "n_both / n_reported AS top_precision", "n_both / n_true AS top_recall"
+    return (
+        sizes.withColumn("spec_no", _of_spec(hash_sets))
+        .withColumnRenamed("spec_no", "hash_set")
+        .selectExpr("*", "n_both / n_reported AS top_precision", "n_both / n_true AS top_recall")
     )
 
 
@@ -124,7 +111,7 @@ def collision_floor(counts: DataFrame, prime: int, k: int) -> DataFrame:
         F.count("*").alias("n_items"), F.sum("freq").alias("class_freq")
     )
     heavy = heavy_hitters_by_feed(counts, k).select("feed", "item", "freq", residue)
-    return heavy.join(classes, ["feed", "residue"]).selectExpr(
+    return lookup_join(heavy, checkpoint(classes), ["feed", "residue"]).selectExpr(
         *heavy.columns,
         "n_items - 1 AS n_colliding",
         "class_freq - freq AS colliding_freq",
@@ -136,16 +123,21 @@ def _estimate_heavy_hitters(counts: DataFrame, specs: Sequence[SketchSpec], k: i
     """All items go into the sketches, but while heavy hitters are few only their cells travel."""
     heavy = checkpoint(heavy_hitters_by_feed(counts, k))
     probes = heavy.select("item").toArrow()[0].to_numpy() if fits_broadcast(heavy) else None
-    return estimate_by_join(heavy, build_many(counts, specs, cells_of=probes), specs)
+    return estimate_many(heavy, build_many(counts, specs, cells_of=probes), specs)
 
 
 def _errors_by_kind(counts: DataFrame, specs: Sequence[SketchSpec], k: int) -> DataFrame:
-    estimated = _estimate_heavy_hitters(counts, specs, k)
-    errors = estimated.groupBy("feed", "spec_no").agg(*mean_errors())
-    named = errors.withColumnsRenamed({f"{p}_error": kind for kind, p in PREFIXES.items()})
-    return named.unpivot(["feed", "spec_no"], list(BOTH), "sketch", "error")
+    errors = mean_errors(_estimate_heavy_hitters(counts, specs, k), ["feed", "spec_no"], "n_heavy")
+    return _by_kind(errors, ERRORS, "error")
+
+
+def _by_kind(rows: DataFrame, columns: Mapping[str, str], value: str) -> DataFrame:
+    """Turn one column per kind into one row per ``sketch``."""
+    others = [name for name in rows.columns if name not in columns.values()]
+    values = [F.col(name).alias(kind) for kind, name in columns.items()]
+    return rows.unpivot(others, values, "sketch", value)
 
 
-def _of_spec(values: Sequence | Mapping) -> Column:
+def _of_spec(values: Iterable) -> Column:
     """The value at each row's ``spec_no``."""
     return F.lit(list(values))[F.col("spec_no")]

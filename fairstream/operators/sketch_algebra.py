@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SketchSpec
-from fairstream.operators.estimation import estimate_by_join
+from fairstream.operators.estimation import estimate
 from fairstream.operators.frequencies import FEED
 from fairstream.operators.ranking import top_k
 from fairstream.operators.sketches import CELL, build_sketches
@@ -28,7 +28,7 @@ def largest_changes(items: DataFrame, is_after: Column, spec: SketchSpec, k: int
     changes = materialize(changes.where(F.col("freq") != 0), "changes")
     largest = top_k(changes.withColumn("size", F.abs("freq")), FEED, "size", k)
     difference = build_sketches(changes, spec, kinds=[COUNT_SKETCH])
-    return estimate_by_join(largest, difference, [spec], kinds=[COUNT_SKETCH]).selectExpr(
+    return estimate(largest, difference, spec, [COUNT_SKETCH]).selectExpr(
         *periods.columns, "freq AS freq_change", "cs_estimate AS change_estimate"
     )
 

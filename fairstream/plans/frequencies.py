@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SMALL_PRIME
 from fairstream.jobs.sketches import merge_saved_sketches
 from fairstream.operators import sketch_accuracy, sketch_algebra
-from fairstream.operators.estimation import ESTIMATES, estimate_in_range, look_up
+from fairstream.operators.estimation import ESTIMATES, estimate
 from fairstream.operators.frequencies import count_items, heavy_hitters_by_feed, occurrences
+from fairstream.operators.range_estimation import estimate_in_range
 from fairstream.operators.ranking import overall_top_k
 from fairstream.operators.sketches import build_sketches, full_grid
 from fairstream.plans.inputs import feed_counts, recorded_items
-from fairstream.session import on_all_cores
 from fairstream.sources.filesystem import scratch_folder
 from fairstream.sources.sketch_tables import (
     load_sketches,
@@ -42,8 +42,9 @@ def heavy_hitter_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose frequency changed most between the two halves of the recorded time."""
     lines = read_table(spark, data_dir, "stream_lines")
-    half = "timestampdiff(MICROSECOND, min(batch_time), max(batch_time)) div 2"
-    midpoint = lines.selectExpr(f"timestampadd(MICROSECOND, {half}, min(batch_time))").scalar()
+    # Halving an odd number of microseconds goes upwards, so this never lies past the midpoint.
+    first, last = F.min("batch_time"), F.max("batch_time")
+    midpoint = lines.agg(last - (last - first) / 2).scalar()
     items = occurrences(lines).withColumn("after", F.col("batch_time") > midpoint)
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     return sketch_algebra.largest_changes(items, F.col("after"), spec, TOP_K)
@@ -69,7 +70,7 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     items, folder = recorded_items(spark, data_dir), scratch_folder(spark, "batch-sketches")
     save_sketches(build_sketches(items, spec, ["feed", "batch_time"], [COUNT_MIN]), spec, folder)
-    lookups = on_all_cores(read_table(spark, data_dir, "item_lookups"))
+    lookups = read_table(spark, data_dir, "item_lookups")
     return estimate_in_range(lookups, *load_sketches(spark, [folder]))
 
 
@@ -124,5 +125,5 @@ def _answer_lookups(spark: SparkSession, data_dir: str, kind: str, depth: int) -
     spec = read_spec(spark, data_dir, "main", depth, 1024)
     cells = build_sketches(recorded_items(spark, data_dir), spec, kinds=[kind])
     lookups = read_table(spark, data_dir, "item_lookups").select("lookup_id", "feed", "item")
-    answered = look_up(lookups, cells, spec, kinds=[kind])
+    answered = estimate(lookups, cells, spec, [kind])
     return answered.withColumnRenamed(ESTIMATES[kind], "estimate")

@@ -43,13 +43,16 @@ def _as_pattern(spark: SparkSession, path: str) -> str:
 
 
 def _as_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Stamp bare lines with the UTC time of the micro-batch that received them."""
+    """Stamp bare lines with the UTC time of the micro-batch that received them.
+
+    Spark keeps ``current_timestamp`` in the checkpoint, so a replay gets the same time.
+    """
+    since_epoch = F.unix_micros(F.current_timestamp())
+    received = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return lines.select(
         F.lit(None).cast("bigint").alias("msg_id"),
         F.lit(feed).alias("feed"),
-        F.expr(
-            "timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-        ).alias("batch_time"),
+        received.alias("batch_time"),
         F.lit(None).cast("timestamp_ntz").alias("sent_at"),
         F.col("value").alias("line"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
 from fairstream.functions.hashing import SketchSpec
+from fairstream.operators.estimation import estimate
 from fairstream.operators.frequencies import (
     count_items,
     feed_totals,
@@ -14,7 +15,7 @@ from fairstream.operators.frequencies import (
     occurrences,
 )
 from fairstream.operators.joins import lookup_join
-from fairstream.operators.sketch_accuracy import heavy_hitter_errors, heavy_hitter_listing
+from fairstream.operators.sketch_accuracy import heavy_hitter_listing, mean_errors
 from fairstream.operators.sketches import CELL, build_sketches
 from fairstream.sources.batch_table import sum_by
 from fairstream.sources.storage import checkpoint
@@ -166,7 +167,8 @@ class HeavyHitters(ThresholdJob):
     def summary(self) -> DataFrame:
         """Each feed's occurrences, items and heavy hitters, and both mean relative errors."""
         counts, cells = self._read(self._counts), self._read(self._cells)
-        errors = heavy_hitter_errors(heavy_hitters_by_feed(counts, self.k), cells, self.spec)
+        heavy = estimate(heavy_hitters_by_feed(counts, self.k), cells, self.spec)
+        errors = mean_errors(heavy, ["feed"], "n_heavy")
         return feed_totals(counts).join(errors, "feed").drop("max_item")
 
     def listing(self) -> DataFrame:

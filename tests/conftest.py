@@ -1,5 +1,7 @@
 """Shared fixtures."""
 
+from contextlib import chdir
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -8,16 +10,18 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
+def spark(tmp_path_factory):
+    builder = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Results must not depend on the session's zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
-        .getOrCreate()
     )
+    # Started elsewhere, workers cannot import this package, like the executors of a cluster.
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = builder.getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -8,7 +8,7 @@ import pytest
 from fairstream.functions.hashing import LARGE_PRIME, Coefficients, SketchSpec
 from fairstream.jobs.sketches import merge_saved_sketches
 from fairstream.operators import sketches
-from fairstream.operators.estimation import estimate_by_join, look_up
+from fairstream.operators.estimation import estimate
 from fairstream.operators.frequencies import count_items
 from fairstream.operators.sketch_accuracy import run_experiments
 from fairstream.operators.sketches import build_sketches, full_grid
@@ -46,13 +46,12 @@ def test_cells_of_the_worked_example(spark, monkeypatch, dense_cells):
 def test_estimates_of_the_worked_example(spark, either_join):
     counts = count_items(feed_of(spark, ITEMS), "feed")
     cells = build_sketches(counts, SPEC)
-    assert_rows(look_up(counts, cells, SPEC).drop("feed"), ESTIMATES)
-    assert_rows(estimate_by_join(counts, cells, [SPEC]).drop("feed", "spec_no"), ESTIMATES)
+    assert_rows(estimate(counts, cells, SPEC).drop("feed"), ESTIMATES)
 
 
 def test_lookups_keep_repeats_null_items_and_unknown_feeds(spark, either_join):
     questions = feed_of(spark, [2, 2, None]).union(feed_of(spark, [2, None], "unknown"))
-    answers = look_up(questions, build_sketches(feed_of(spark, ITEMS), SPEC), SPEC)
+    answers = estimate(questions, build_sketches(feed_of(spark, ITEMS), SPEC), SPEC)
     unanswerable = [(feed, None, None, None) for feed in ("f", "unknown")]
     assert_rows(answers, [("f", 2, 3, 1), ("f", 2, 3, 1), ("unknown", 2, 0, 0), *unanswerable])
 
@@ -68,7 +67,7 @@ def test_count_min_never_underestimates_and_each_row_holds_every_occurrence(spar
     spec = SketchSpec.draw(3, 33, seed=0, prime=LARGE_PRIME)
     counts = count_items(feed_of(spark, items), "feed")
     cells = build_sketches(counts, spec)
-    assert look_up(counts, cells, spec).where("cm_estimate < freq").isEmpty()
+    assert estimate(counts, cells, spec).where("cm_estimate < freq").isEmpty()
     row_sums = full_grid(cells, spec).groupBy("row_no").sum("cm_counter")
     assert_rows(row_sums, [(row_no, 5000) for row_no in range(3)])
 

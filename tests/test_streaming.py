@@ -4,7 +4,7 @@ import os
 import time
 from collections import Counter
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ from fairstream.plans import streams_sql as sql
 from fairstream.sources import batch_table
 from fairstream.sources.batch_table import BatchTable
 from fairstream.sources.centers import read_centers
-from fairstream.sources.sketch_tables import read_spec
+from fairstream.sources.sketch_tables import load_sketches, read_spec
 from fairstream.sources.streams import stream_item_files, stream_item_socket, stream_parquet
 from fairstream.sources.tables import SCHEMAS, read_table
 from fairstream.streaming.counts import (
@@ -252,6 +252,27 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path):
     assert_rows(job.quarantine().select("line"), [(" 7.0",), ("",)])
 
 
+def test_a_replayed_batch_of_bare_lines_keeps_its_time(spark, tmp_path, monkeypatch):
+    (tmp_path / "items.txt").write_text("1\n2\n2\n")
+    stream = stream_item_files(spark, f"{tmp_path}/items.txt", feed="f")
+    crash_once_saved(monkeypatch, batch_no=0)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        DistinctSummary(spark, f"{tmp_path}/job", 2).run(stream)
+    job = DistinctSummary(spark, f"{tmp_path}/job", 2).run(stream)
+    assert_rows(job.summary(), [("f", 3, 2, 2)])
+    stamped = job.batch_sizes().first().batch_time.replace(tzinfo=UTC)
+    assert abs(datetime.now(UTC) - stamped) < timedelta(minutes=10)
+
+
+def test_published_sketches_carry_their_spec(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver_items(0, [1, 2])
+    job = FeedSketches(spark, f"{tmp_path}/job", SPEC).run(inbox.stream)
+    saved = load_sketches(spark, [job.publish(f"{tmp_path}/published")])
+    assert saved.spec == SPEC
+    assert_rows(saved.cells, job.cells().collect())
+
+
 def test_a_repeated_delivery_is_not_applied_again(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, POINTS)
     for x in (4.0, 100.0):
