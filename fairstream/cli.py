@@ -12,10 +12,12 @@ from fairstream.jobs.clustering import audit_point_files, compare_on_point_files
 from fairstream.jobs.corpus import describe_corpus
 from fairstream.plans import audits, frequencies, point_data, streams, training, words
 from fairstream.sources.filesystem import scratch_folder
+from fairstream.sources.point_files import load_points
 from fairstream.sources.storage import publish
 from fairstream.sources.streams import stream_item_files, stream_item_socket, stream_parquet
 from fairstream.sources.synthetic import generate_point_files
 from fairstream.sources.tables import SCHEMAS
+from fairstream.sources.text_files import load_documents
 from fairstream.streaming.threshold import DistinctSummary, HeavyHitters, ThresholdJob
 
 # A table is printed up to this many rows; Spark says so if there are more.
@@ -77,6 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
     corpus.add_argument("partitions", metavar="K", type=_at_least(1), help="partitions")
     corpus.add_argument("path", help="a file or folder with one document per line")
 
+    points, documents = command("load-points", _load_points), command("load-text", _load_text)
+    for job in (points, documents):
+        job.add_argument("path", help="a text file or a folder of them")
+        job.add_argument("folder", help="where to publish the table")
+    points.add_argument("--dim", type=_at_least(1), help="coordinates; inferred by default")
+    documents.add_argument("--partitions", type=_at_least(1))
+
     query = command("query", _query)
     query.add_argument("name", metavar="NAME", choices=sorted(ready_made_queries()))
     query.add_argument("data_dir", help="the folder of the standard tables")
@@ -162,6 +171,18 @@ def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(describe_corpus(spark, options.partitions, options.path))
 
 
+def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load point files into a typed table, and set malformed lines aside."""
+    points, quarantine = load_points(spark, options.path, options.folder, options.dim)
+    print(f"Loaded {points.count()} points and quarantined {quarantine.count()} lines")
+
+
+def _load_text(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load text files into a table with one document per line."""
+    documents = load_documents(spark, options.path, options.folder, options.partitions)
+    print(f"Loaded {documents.count()} documents")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on the standard tables."""
     result = ready_made_queries()[options.name](spark, options.data_dir)

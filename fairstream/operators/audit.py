@@ -13,8 +13,6 @@ from fairstream.arguments import require_fraction
 from fairstream.functions.randomness import uniform
 from fairstream.functions.vectors import GROUP_A, GROUP_B, in_group
 from fairstream.operators.assignment import as_centers, assign_nearest
-from fairstream.operators.blocks import PointBlocks
-from fairstream.operators.training import measure_all
 from fairstream.sources.centers import COORDINATES, coordinate_records
 from fairstream.sources.storage import checkpoint, frame_of
 
@@ -25,16 +23,6 @@ SIZES = "n_a bigint, n_b bigint"
 COSTS = "cost_a double, cost_b double, phi double"
 
 
-def objectives(blocks: PointBlocks, center_sets: Mapping[str, np.ndarray]) -> DataFrame:
-    """Both objectives, ``delta`` and ``phi``, of many centre sets in one pass."""
-    records = (
-        {"set_name": name, "k": len(m.centers), "n": int(m.counts.sum()), **m.scores()}
-        for name, m in measure_all(blocks, center_sets).items()
-    )
-    schema = f"set_name string, k int, n bigint, delta double, {COSTS}"
-    return frame_of(blocks.spark, records, schema)
-
-
 def group_sizes() -> list[Column]:
     """The aggregates ``n_a`` and ``n_b``."""
     return [F.count_if(in_group(label)).alias(f"n_{s}") for s, label in SUFFIXES.items()]
@@ -151,7 +139,8 @@ def sampled_costs(
     )
     kept = uniform(F.col(id_column), seed, "sample") < rate
     sample = points.where(in_group(*rates)).withColumn("features", F.when(kept, F.col("features")))
-    groups = assign_nearest(sample, centers).groupBy("grp").agg(
+    assigned = assign_nearest(sample, centers)
+    groups = assigned.groupBy("grp").agg(
         F.count("*").alias("n"),
         F.count("dist2").alias("n_sampled"),
         F.avg("dist2").alias("cost_estimate"),

@@ -5,48 +5,48 @@ cluster's mean plus the cluster's variance, so two passes are enough.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fairstream.functions.geometry import NearestCenter, squared_distances
+from fairstream.functions.geometry import NearestCenter, coords_of, squared_distances
 from fairstream.functions.moments import Moments, lloyd_centers, ratio
-from fairstream.functions.vectors import GROUP_A, GROUP_B, N_GROUPS, A, B
-from fairstream.operators.blocks import Block, PointBlocks
+from fairstream.operators.assignment import as_centers
+from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.training import measure
-from fairstream.sources.storage import frame_of
 
 
-def silhouette_by_group(blocks: PointBlocks, centers: np.ndarray) -> DataFrame:
-    """The size and mean silhouette of groups A and B in each cluster where they have points.
+def with_silhouette(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Add each valid point's ``cluster_no`` and its ``silhouette``, between -1 and 1.
 
     A point scores 0 if it is alone in its cluster or no other cluster has points.
     """
-    moments = measure(blocks, centers)
-    counts = moments.counts
-    pooled = Moments(moments.centers, moments.totals.sum(axis=1, keepdims=True))
+    centers = as_centers(centers)
+    nearest, dim = NearestCenter(centers), centers.shape[1]
+    totals = measure(PointBlocks.pack(points, dim), centers).totals
+    pooled = Moments(centers, totals.sum(axis=1, keepdims=True))
     sizes, means = pooled.counts[:, 0], lloyd_centers(pooled)
     variances = np.where(sizes > 0, ratio(pooled.scatter[:, 0], sizes), np.inf)
-    scored = (sizes > 1) & (np.count_nonzero(sizes) > 1)
+    has_score = (sizes > 1) & (np.count_nonzero(sizes) > 1)
     without_self = ratio(sizes, sizes - 1)
-    nearest = NearestCenter(moments.centers)
-
-    def score_sums(block: Block) -> np.ndarray:
-        clusters, _ = nearest(block.coords)
-        keep = scored[clusters]
-        clusters, groups = clusters[keep], block.groups[keep]
-        distances = squared_distances(block.coords[:, keep], means) + variances[:, None]
-        own = clusters, np.arange(len(clusters))
-        within = distances[own] * without_self[clusters]
+
+    @F.arrow_udf("cluster_no int, silhouette double")
+    def score(features: pa.Array) -> pa.Array:
+        coords = coords_of(features, dim)
+        clusters = nearest(coords)[0].astype(np.int32)
+        scored, scores = has_score[clusters], np.zeros(len(clusters))
+        distances = squared_distances(coords.compress(scored, axis=1), means) + variances[:, None]
+        own = clusters[scored], np.arange(distances.shape[1])
+        within = distances[own] * without_self[clusters[scored]]
         distances[own] = np.inf
         between = distances.min(axis=0)
-        scores = ratio(between - within, np.maximum(within, between))
-        return np.bincount(clusters * N_GROUPS + groups, scores, counts.size)
-
-    averages = ratio(blocks.total(score_sums, counts.size).reshape(counts.shape), counts)
-    records = (
-        {"cluster_no": i, "grp": label, "n": int(counts[i, at]), "silhouette": averages[i, at]}
-        for i in range(len(counts))
-        for at, label in ((A, GROUP_A), (B, GROUP_B))
-        if counts[i, at]
-    )
-    schema = "cluster_no int, grp string, n bigint, silhouette double"
-    return frame_of(blocks.spark, records, schema)
+        scores[scored] = ratio(between - within, np.maximum(within, between))
+        return pa.StructArray.from_arrays([clusters, scores], ["cluster_no", "silhouette"])
+
+    return points.withColumn("_score", score("features")).select(*points.columns, "_score.*")
+
+
+def silhouette_by_group(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    """The size and mean silhouette of each label in each cluster where it has points."""
+    cells = with_silhouette(points, centers).groupBy("cluster_no", "grp")
+    return cells.agg(F.count("*").alias("n"), F.avg("silhouette").alias("silhouette"))

@@ -7,7 +7,7 @@ from fairstream.functions.vectors import GROUP_A, GROUP_B
 from fairstream.operators import audit
 from fairstream.operators.approximate import percentiles
 from fairstream.operators.assignment import assign_nearest, farthest_points
-from fairstream.operators.blocks import PointBlocks
+from fairstream.operators.objectives import objectives
 from fairstream.operators.silhouette import silhouette_by_group
 from fairstream.plans.inputs import SEED, all_points, group_points
 from fairstream.sources.centers import read_center_sets, read_centers
@@ -80,8 +80,8 @@ def group_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster is separated from the others, for each group."""
-    with PointBlocks.pack(group_points(spark, data_dir), MEASUREMENT_DIM).cached() as blocks:
-        return silhouette_by_group(blocks, read_centers(spark, data_dir, COARSE_LAYOUT))
+    centers = read_centers(spark, data_dir, COARSE_LAYOUT)
+    return silhouette_by_group(group_points(spark, data_dir), centers)
 
 
 def sampled_fair_objective(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +97,4 @@ def _assigned(spark: SparkSession, data_dir: str, layout: str = COARSE_LAYOUT) -
 
 def _score_every_set(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
     sets = read_center_sets(spark, data_dir, F.size("center") == MEASUREMENT_DIM)
-    return audit.objectives(PointBlocks.pack(points, MEASUREMENT_DIM), sets)
+    return objectives(points, MEASUREMENT_DIM, sets)

@@ -3,15 +3,36 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path not used before, under the shared folder named by ``spark.checkpoint.dir``."""
-    return f"{shared_folder(spark).rstrip('/')}/fairstream/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/fairstream/{label}-{uuid.uuid4().hex}"
+    _scoped_folders.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders that this thread made inside, and nothing else."""
+    made_here: list[str] = []
+    outer = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for path in made_here:
+            filesystem, location = _locate(spark, path)
+            filesystem.delete(location, True)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -15,8 +15,8 @@ def join_earlier(
 ) -> DataFrame:
     """Left- or anti-join a micro-batch's rows to the table as it was before that batch.
 
-    ``on`` is unique on both sides. A batch that is small enough is broadcast to pick its matches
-    out of the table, so the table is scanned but not shuffled.
+    Both sides are aggregated already, so no key is hot. A batch that is small enough is broadcast
+    to pick its matches out of the table, which is then scanned but not shuffled.
     """
     earlier = table.read(before=batch_no)
     if table.starts_before(batch_no):

@@ -1,7 +1,5 @@
 """What all streaming jobs share: a folder of state, restarts and stopping."""
 
-from __future__ import annotations
-
 import json
 import time
 from abc import ABC, abstractmethod
@@ -13,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fairstream.session import temporary_setting
 from fairstream.sources.batch_table import BatchTable, Merge, latest_by
+from fairstream.sources.filesystem import scratch_scope
 
 POLL_SECONDS = 0.05
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -79,7 +78,8 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
         if not self.finished:
-            self.absorb(batch, batch_no)
+            with scratch_scope(self.spark):
+                self.absorb(batch, batch_no)
             self.finished = self.has_enough()
 
     def _table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:

@@ -80,7 +80,8 @@ class ThresholdJob(StreamJob):
 
     def progress(self) -> DataFrame:
         """Where each feed stands: its threshold, admitted batches and occurrences."""
-        return self._read(self._ledger).groupBy("feed").agg(
+        ledger = self._read(self._ledger)
+        return ledger.groupBy("feed").agg(
             F.max("threshold").alias("threshold"),
             F.count("*").alias("n_batches"),
             F.max("batch_time").alias("last_batch_time"),

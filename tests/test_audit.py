@@ -5,7 +5,6 @@ import pytest
 
 from fairstream.operators import audit
 from fairstream.operators.assignment import assign_nearest
-from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.silhouette import silhouette_by_group
 from fairstream.plans import audits
 from fairstream.plans.inputs import group_points
@@ -43,8 +42,7 @@ def test_silhouette_equals_the_mean_over_all_pairs(spark, odd_dir):
     ],
 )
 def test_silhouette_of_degenerate_clusters(spark, points, expected):
-    blocks = PointBlocks.pack(points_frame(spark, points), 1)
-    assert_rows(silhouette_by_group(blocks, [[0.0], [10.0], [99.0]]), expected)
+    assert_rows(silhouette_by_group(points_frame(spark, points), [[0.0], [10.0], [99.0]]), expected)
 
 
 def test_quantiles_are_within_a_thousandth_in_rank(spark, folder):

@@ -140,6 +140,13 @@ def test_stream_and_word_commands(spark, tmp_path, capsys):
         assert row in capsys.readouterr().out.replace(" ", "")
 
 
+def test_load_commands(spark, point_file, tmp_path, capsys):
+    main(["load-points", point_file, f"{tmp_path}/points"])
+    main(["load-text", point_file, f"{tmp_path}/lines", "--partitions", "2"])
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["Loaded 400 points and quarantined 3 lines", "Loaded 403 documents"]
+
+
 def test_query_command_saves_the_result(spark, odd_dir, tmp_path):
     main(["query", "cluster_composition", odd_dir, "--output", str(tmp_path)])
     assert load_table(spark, str(tmp_path)).count() == 12

@@ -2,13 +2,15 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from fairstream.session import temporary_setting
 from fairstream.sources import batch_table
 from fairstream.sources.batch_table import BatchTable, latest_by, sum_by
-from fairstream.sources.filesystem import CHECKPOINT_SETTING, scratch_folder
-from fairstream.sources.storage import collect_bounded, load_table, publish
+from fairstream.sources.filesystem import CHECKPOINT_SETTING, scratch_folder, scratch_scope
+from fairstream.sources.storage import collect_bounded, load_table, materialize, publish
 from tests.support import assert_rows, frame
 
 COUNTS = "key string, n bigint"
@@ -77,6 +79,23 @@ def test_scratch_folders_lie_under_the_checkpoint_setting():
     assert first != second
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        [file] = materialize(spark.range(0, 3, 1, 1), "passing").inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parent.exists()
+    assert outside.count() == 3
+
+
+@pytest.mark.parametrize("name", ["spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"])
+def test_a_temporary_setting_leaves_no_trace(spark, name):
+    before = spark.conf.get(name, None)
+    with temporary_setting(spark, name, 3):
+        assert spark.conf.get(name) == "3"
+    assert spark.conf.get(name, None) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster_session({}), "work")
