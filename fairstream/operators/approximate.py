@@ -12,6 +12,8 @@ from fairstream.functions.summaries import (
     frequency_summary,
     merged_frequency_summary,
 )
+from fairstream.session import temporary_setting
+from fairstream.sources.storage import checkpoint
 
 # The tasks' summaries of one group are merged in this many lanes first, so that no task has to
 # merge a summary from each of hundreds of thousands of others.
@@ -20,11 +22,16 @@ MERGE_LANES = 256
 # A KLL sketch of this size misses a percentile's rank by under 0.02% in 99 of 100 cases.
 KLL_SIZE = 16_384
 
+# By default a task that meets 128 groups sorts all its rows. This many HyperLogLogs fit in 64 MB.
+MANY_SUMMARIES = ("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", 4096)
+
 
 def summarize_distinct(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group, the row count ``n`` and a ``summary`` of the different values."""
+    """Compute and save, per group, the row count ``n`` and a ``summary`` of the distinct values."""
     lanes = _in_lanes(rows, by).agg(F.count("*").alias("n"), distinct_summary(value).alias("part"))
-    return lanes.groupBy(*by).agg(F.sum("n").alias("n"), F.hll_union_agg("part").alias("summary"))
+    groups = lanes.groupBy(*by).agg(F.sum("n").alias("n"), F.hll_union_agg("part").alias("summary"))
+    with temporary_setting(rows.sparkSession, *MANY_SUMMARIES):
+        return checkpoint(groups)
 
 
 def distinct_estimates(summaries: DataFrame, each: str, overall: str) -> DataFrame:

@@ -19,73 +19,119 @@ FINE_LAYOUT = "layout_200"
 
 
 def assign_nearest_center(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point's nearest centre of the fine layout, and its squared distance."""
+    """Every point's nearest centre of the fine layout, and its squared distance.
+
+    One row per valid point, whatever its label: ``point_id``, ``grp``, ``cluster_no`` and
+    ``dist2``.
+    """
     centers = read_centers(spark, data_dir, FINE_LAYOUT)
     assigned = assign_nearest(all_points(spark, data_dir), centers)
     return assigned.select("point_id", "grp", "cluster_no", "dist2")
 
 
 def standard_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each centre set's mean squared distance over all points, whatever their label."""
+    """Each centre set's mean squared distance over all points, whatever their label.
+
+    One row per ``set_name`` of the points' dimension, so that candidates can be compared: ``k``
+    centres, ``n`` points and their cost ``delta``.
+    """
     scores = _score_every_set(spark, data_dir, all_points(spark, data_dir))
     return scores.select("set_name", "k", "n", "delta")
 
 
 def fair_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each centre set's cost for groups A and B, and the larger of the two."""
+    """Each centre set's cost for groups A and B, and the larger of the two.
+
+    One row per ``set_name`` of the points' dimension. ``phi`` ignores the groups' sizes, so a set
+    cannot score well by neglecting the minority.
+    """
     scores = _score_every_set(spark, data_dir, group_points(spark, data_dir))
     return scores.select("set_name", "cost_a", "cost_b", "phi")
 
 
 def cluster_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cluster's A and B counts, empty clusters included, and how even they are."""
+    """Every cluster's A and B counts, empty clusters included, and how even they are.
+
+    ``balance`` is the smaller count divided by the larger, and null for an empty cluster.
+    """
     centers = read_centers(spark, data_dir, COARSE_LAYOUT)
     return audit.composition(assign_nearest(group_points(spark, data_dir), centers), len(centers))
 
 
 def cluster_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums per cluster and group that can be added across inputs."""
+    """Sums per cluster and group that can be added across inputs.
+
+    One row per ``cluster_no``, ``grp`` and ``dim``: the count ``n``, that axis's ``coord_sum``, and
+    ``sum_sq``, the sum of squared norms.
+    """
     return audit.mergeable_stats(_assigned(spark, data_dir), MEASUREMENT_DIM)
 
 
 def fair_cluster_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's share, mean and scatter in every cluster: what a fair step works from."""
+    """Each group's share, mean and scatter in every cluster: what a fair step works from.
+
+    One row per ``cluster_no`` and ``dim``. ``alpha`` and ``beta`` are the cluster's shares of all A
+    and all B points, and ``gap`` is the distance between its two means.
+    """
     centers = read_centers(spark, data_dir, COARSE_LAYOUT)
     return audit.group_geometry(group_points(spark, data_dir), centers)
 
 
 def fairness_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both groups' costs at every site under one shared layout, and which group fares worse."""
+    """Both groups' costs at every site under one shared layout, and which group fares worse.
+
+    A layout that is fair overall can still be unfair locally. One row per ``site_id``; points
+    without a site are left out.
+    """
     located = _assigned(spark, data_dir).where(F.col("site_id").isNotNull())
     return audit.group_costs(located, "site_id").withColumn("worse_grp", audit.worse_group())
 
 
 def cost_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of every label, including those that the two-group objective ignores."""
+    """The cost of every label, including those that the two-group objective ignores.
+
+    One row per non-null ``grp``, exactly as it is spelled. ``cost_ratio`` compares its cost with
+    that of all points.
+    """
     centers = read_centers(spark, data_dir, COARSE_LAYOUT)
     return audit.label_costs(assign_nearest(all_points(spark, data_dir), centers))
 
 
 def worst_served_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten points of each cluster and group that lie farthest from their centre."""
+    """The ten points of each cluster and group that lie farthest from their centre.
+
+    ``place`` counts from the farthest, and the lowest ``point_id`` wins a tie.
+    """
     centers = read_centers(spark, data_dir, COARSE_LAYOUT)
     return farthest_points(group_points(spark, data_dir), centers, limit=10)
 
 
 def group_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's median and tail costs, which equal means can hide."""
+    """Each group's median and tail costs, which equal means can hide.
+
+    One row per ``grp`` and ``pct`` of 50, 90 and 99. ``cost`` is approximate, with a rank error
+    well under 0.1% of the group's ``n`` points.
+    """
     costs = _assigned(spark, data_dir, FINE_LAYOUT).withColumnRenamed("dist2", "cost")
     return percentiles(costs, ["grp"], "cost", [50, 90, 99])
 
 
 def group_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each cluster is separated from the others, for each group."""
+    """How well each cluster is separated from the others, for each group.
+
+    One row per ``cluster_no`` and ``grp`` with points: their number and mean ``silhouette`` under
+    squared distance, from -1 (misplaced) to 1 (well separated).
+    """
     centers = read_centers(spark, data_dir, COARSE_LAYOUT)
     return silhouette_by_group(group_points(spark, data_dir), centers)
 
 
 def sampled_fair_objective(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fair objective estimated from 10% of A and, as it is the minority, 30% of B."""
+    """The fair objective estimated from 10% of A and, as it is the minority, 30% of B.
+
+    One row per ``grp``: its exact size, the sample's size and mean cost, and ``phi_estimate``, the
+    larger of the two means.
+    """
     centers = read_centers(spark, data_dir, FINE_LAYOUT)
     rates = {GROUP_A: 0.1, GROUP_B: 0.3}
     return audit.sampled_costs(group_points(spark, data_dir), centers, rates, SEED)

@@ -28,19 +28,29 @@ TOP_K = 10
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact top 100 items of all feeds together; ties all stay."""
+    """The exact top 100 items of all feeds together; ties all stay.
+
+    ``place`` is 1 plus the number of items with a larger ``freq``.
+    """
     return overall_top_k(count_items(recorded_items(spark, data_dir)), "freq", 100)
 
 
 def heavy_hitter_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's heavy hitters in item order, with true and Count-Min frequency side by side."""
+    """Each feed's heavy hitters in item order, with true and Count-Min frequency side by side.
+
+    Heavy hitters are the items that fewer than ten others exceed; ``list_no`` numbers them.
+    """
     counts, spec = feed_counts(spark, data_dir), read_spec(spark, data_dir, "main", DEPTH, 64)
     cells = build_sketches(counts, spec, kinds=[COUNT_MIN])
     return sketch_accuracy.heavy_hitter_listing(heavy_hitters_by_feed(counts, TOP_K), cells, spec)
 
 
 def heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items whose frequency changed most between the two halves of the recorded time."""
+    """The items whose frequency changed most between the two halves of the recorded time.
+
+    Each feed's top ten by absolute ``freq_change``, ties kept. ``change_estimate`` is what the
+    difference of the two halves' Count Sketches says.
+    """
     lines = read_table(spark, data_dir, "stream_lines")
     # Halving an odd number of microseconds goes upwards, so this never lies past the midpoint.
     first, last = F.min("batch_time"), F.max("batch_time")
@@ -51,22 +61,38 @@ def heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hash_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Count-Min error on heavy hitters that the small prime causes at any depth and width."""
+    """The Count-Min error on heavy hitters that the small prime causes at any depth and width.
+
+    Items with the same ``residue`` share every cell. ``error_floor`` is the summed frequency of
+    those other items divided by the heavy hitter's own.
+    """
     return sketch_accuracy.collision_floor(feed_counts(spark, data_dir), SMALL_PRIME, TOP_K)
 
 
 def count_min_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every row of ``item_lookups`` from its feed's Count-Min sketch."""
+    """Answer every row of ``item_lookups`` from its feed's Count-Min sketch.
+
+    The ``estimate`` covers all batches and is never below the true frequency. It is null for a null
+    item and 0 for an unknown feed.
+    """
     return _answer_lookups(spark, data_dir, COUNT_MIN, DEPTH)
 
 
 def count_sketch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every row of ``item_lookups`` from its feed's Count Sketch of four rows."""
+    """Answer every row of ``item_lookups`` from its feed's Count Sketch of four rows.
+
+    The ``estimate`` covers all batches and may err either way, even below zero. It is null for a
+    null item and 0 for an unknown feed.
+    """
     return _answer_lookups(spark, data_dir, COUNT_SKETCH, 4)
 
 
 def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a Count-Min sketch per feed and batch, and answer time-bounded lookups from them."""
+    """Save a Count-Min sketch per feed and batch, and answer time-bounded lookups from them.
+
+    One ``estimate`` per ``lookup_id``, for the batches from its ``from_time`` up to but not
+    including its ``to_time``.
+    """
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     items, folder = recorded_items(spark, data_dir), scratch_folder(spark, "batch-sketches")
     save_sketches(build_sketches(items, spec, ["feed", "batch_time"], [COUNT_MIN]), spec, folder)
@@ -75,7 +101,11 @@ def count_min_range_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save both sketches of every feed, then merge the saved sketches into one pair."""
+    """Save both sketches of every feed, then merge the saved sketches into one pair.
+
+    One row per ``row_no`` and ``cell_no`` with both counters. They equal the sketches of all feeds
+    together, without reading the feeds again.
+    """
     spec = read_spec(spark, data_dir, "main", DEPTH, 1024)
     folder = scratch_folder(spark, "sketches")
     save_sketches(build_sketches(recorded_items(spark, data_dir), spec), spec, f"{folder}/feeds")
@@ -83,39 +113,62 @@ def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sketch_join_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many equal-item pairs any two feeds share, exactly and as the sketches estimate it."""
+    """How many equal-item pairs any two feeds share, exactly and as the sketches estimate it.
+
+    One row per pair of feeds. A feed paired with itself gives its second moment, a measure of its
+    skew.
+    """
     spec = read_spec(spark, data_dir, "wide", DEPTH, 4096)
     return sketch_algebra.join_sizes(feed_counts(spark, data_dir), spec)
 
 
 def sketch_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sketches' mean relative error on the heavy hitters, for every ``sketch_configs`` row."""
+    """Both sketches' mean relative error on the heavy hitters, for every ``sketch_configs`` row.
+
+    One row per ``config_name`` and ``feed``: ``n_heavy`` heavy hitters, ``cm_error`` and
+    ``cs_error``.
+    """
     experiments = read_experiments(spark, data_dir)
     return sketch_accuracy.run_experiments(feed_counts(spark, data_dir), experiments)
 
 
 def sketch_error_across_draws(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the error varies between the hash sets that use the small prime."""
+    """How much the error varies between the hash sets that use the small prime.
+
+    One row per ``feed`` and ``sketch`` with the mean, lowest and highest error on heavy hitters,
+    which tells luck in the coefficients from a real difference.
+    """
     sets = read_hash_sets(spark, data_dir).values()
     draws = [draw.spec(DEPTH, 256) for draw in sets if draw.prime == SMALL_PRIME]
     return sketch_accuracy.error_spread(feed_counts(spark, data_dir), draws, TOP_K)
 
 
 def sketch_error_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sketches' error on all items, to see from which frequency on they can be trusted."""
+    """Both sketches' error on all items, to see from which frequency on they can be trusted.
+
+    One row per ``feed`` and ``band``, the largest power of ten up to an item's frequency.
+    """
     spec = read_spec(spark, data_dir, "wide", DEPTH, 4096)
     return sketch_accuracy.error_by_band(feed_counts(spark, data_dir), spec)
 
 
 def sketch_width_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest power-of-two width from 16 to 16384 with at most 5% error on heavy hitters."""
+    """The smallest power-of-two width from 16 to 16384 with at most 5% error on heavy hitters.
+
+    One row per ``feed`` and ``sketch``; ``best_width`` and its ``mean_error`` are null if no width
+    is good enough.
+    """
     wide = read_hash_sets(spark, data_dir)["wide"]
     specs = [wide.spec(DEPTH, 2**exponent) for exponent in range(4, 15)]
     return sketch_accuracy.smallest_width(feed_counts(spark, data_dir), specs, TOP_K, target=0.05)
 
 
 def sketch_top_k_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether ranking by estimate finds the true heavy hitters, with the small and large prime."""
+    """Whether ranking by estimate finds the true heavy hitters, with the small and large prime.
+
+    One row per ``feed``, ``hash_set`` and ``sketch``: the sizes of the true and the reported top
+    ten and of their overlap, with precision and recall.
+    """
     sets = read_hash_sets(spark, data_dir)
     specs = {name: sets[name].spec(DEPTH, 1024) for name in ("main", "wide")}
     return sketch_accuracy.top_k_agreement(feed_counts(spark, data_dir), specs, TOP_K)

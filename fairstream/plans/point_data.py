@@ -15,12 +15,20 @@ from fairstream.sources.text_files import read_lines
 
 
 def validate_point_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file of ``point_lines``, the lines that would break or distort a clustering run."""
+    """Per file of ``point_lines``, the lines that would break or distort a clustering run.
+
+    One row per ``file_name``: ``n_lines``, split into blank, ragged and bad-number lines and points
+    labelled A, B or otherwise.
+    """
     return count_line_classes(read_table(spark, data_dir, "point_lines"), MAP_DIM)
 
 
 def group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of groups A and B, and the rows that the fair objective leaves out."""
+    """The sizes of groups A and B, and the rows that the fair objective leaves out.
+
+    One row: ``n`` is ``n_a + n_b``, ``n_other`` counts points with any other label, and
+    ``n_invalid`` the rows that are not eight finite numbers.
+    """
     return count_groups(read_table(spark, data_dir, "labelled_points"), MEASUREMENT_DIM)
 
 
@@ -41,13 +49,21 @@ def extract_group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_points_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the A and B points as shuffled CSV files, and return the lines of those files."""
+    """Export the A and B points as shuffled CSV files, and return the lines of those files.
+
+    Each ``line`` has the coordinates with four decimals and then the label, which is the form that
+    the clustering jobs read.
+    """
     path = write_points(group_points(spark, data_dir), scratch_folder(spark, "export"), SEED)
     return read_lines(spark, path).select("line")
 
 
 def generate_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a ring data set as large as ``point_lines``, read it back and describe its clusters."""
+    """Write a ring data set as large as ``point_lines``, read it back and describe its clusters.
+
+    One row per ``grp`` and ``component`` with its size, means and standard deviations, which show
+    that the written files have the intended shape.
+    """
     n, k = read_table(spark, data_dir, "point_lines").count(), 8
     path = generate_point_files(spark, n, k, SEED, scratch_folder(spark, "ring"))
     return describe_components(read_point_lines(spark, path, dim=2)[0], k)

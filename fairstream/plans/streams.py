@@ -29,12 +29,18 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def read_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed item table after ingesting the stream; malformed lines go to a quarantine."""
+    """The typed item table after ingesting the stream; malformed lines go to a quarantine.
+
+    One row per line that holds a 64-bit integer, repeats included.
+    """
     return _run(spark, data_dir, ingest.ItemIngest).items()
 
 
 def stream_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact frequency of every item of every feed."""
+    """The exact frequency of every item of every feed.
+
+    One row per ``feed`` and ``item``. Items compare by value, so 7, +7 and 007 are one.
+    """
     return _run(spark, data_dir, counts.ItemCounts).counts()
 
 
@@ -44,55 +50,90 @@ def stream_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_distinct_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many new items each batch brings, which shows how fast exact state grows."""
+    """How many new items each batch brings, which shows how fast exact state grows.
+
+    One row per ``feed`` and ``batch_time``: ``n_distinct`` items in the batch, ``n_new`` among
+    them, and ``n_seen`` so far.
+    """
     return _run(spark, data_dir, counts.DistinctGrowth).growth()
 
 
 def stream_redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item counts with every message counted once, and the repeats that plain counts include."""
+    """Item counts with every message counted once, and the repeats that plain counts include.
+
+    One row per ``feed`` and ``item``: ``n_messages`` different message ids, and ``n_repeats``
+    further deliveries.
+    """
     return _run(spark, data_dir, counts.MessageCounts).counts()
 
 
 def stream_count_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cells of each feed's Count-Min sketch."""
+    """All cells of each feed's Count-Min sketch.
+
+    One ``counter`` per ``feed``, ``row_no`` and ``cell_no``; each row adds up to the feed's length.
+    """
     job = _run(spark, data_dir, sketches.FeedSketches, _spec(spark, data_dir), [COUNT_MIN])
     return job.grid().withColumnRenamed("cm_counter", "counter")
 
 
 def stream_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All cells of each feed's signed Count Sketch."""
+    """All cells of each feed's signed Count Sketch.
+
+    One ``counter``, possibly negative, per ``feed``, ``row_no`` and ``cell_no``.
+    """
     job = _run(spark, data_dir, sketches.FeedSketches, _spec(spark, data_dir), [COUNT_SKETCH])
     return job.grid().withColumnRenamed("cs_counter", "counter")
 
 
 def stream_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of different items of each feed and of all feeds, in fixed space."""
+    """The estimated number of different items of each feed and of all feeds, in fixed space.
+
+    One row per ``feed``, with its exact length. The estimates have a standard error under 1%.
+    """
     return _run(spark, data_dir, sketches.ApproxDistinct).estimates()
 
 
 def stream_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that make up at least 1% of their feed, found in fixed space."""
+    """The items that make up at least 1% of their feed, found in fixed space.
+
+    No such item is missed. Each ``estimate`` exceeds the truth by at most 0.35% of the feed's
+    length ``n``, so a few rarer items may be listed too.
+    """
     return _run(spark, data_dir, sketches.FrequentItems, 0.01).frequent()
 
 
 def stream_running_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's exact top ten so far, after every batch."""
+    """Each feed's exact top ten so far, after every batch.
+
+    One row per ``feed``, ``batch_time`` and listed ``item``, with its ``freq`` so far and its
+    ``place``. Ties all stay.
+    """
     return _run(spark, data_dir, top_items.RunningTopItems, TOP_K).history()
 
 
 def stream_windowed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's top ten in ten-minute windows of send time that start every five minutes."""
+    """Each feed's top ten in ten-minute windows of send time that start every five minutes.
+
+    A late row revises the two windows that it belongs to; rows without ``sent_at`` are left out.
+    """
     job = _run(spark, data_dir, top_items.WindowedTopItems, TOP_K, "10 minutes", "5 minutes")
     return job.lists()
 
 
 def stream_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep whole batches of each feed up to its threshold, and say where each feed stopped."""
+    """Keep whole batches of each feed up to its threshold, and say where each feed stopped.
+
+    One row per ``feed``. The batch that reaches the ``threshold`` counts in full, so
+    ``n_processed`` may exceed it.
+    """
     return _run(spark, data_dir, threshold.AdmittedItems, _thresholds(spark, data_dir)).progress()
 
 
 def stream_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and size of every non-empty batch that is admitted up to the threshold."""
+    """The time and size of every non-empty batch that is admitted up to the threshold.
+
+    One row per ``feed`` and ``batch_time``, with its ``n`` occurrences and the ``running_total``.
+    """
     return _run(spark, data_dir, threshold.BatchLog, _thresholds(spark, data_dir)).batch_sizes()
 
 
@@ -102,7 +143,11 @@ def stream_distinct_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and sketch each feed up to the threshold, and score the sketches on its top ten."""
+    """Count and sketch each feed up to the threshold, and score the sketches on its top ten.
+
+    One row per ``feed``: its occurrences, items and heavy hitters (ties kept), and the mean
+    relative errors ``cm_error`` and ``cs_error``.
+    """
     return _heavy_hitters(spark, data_dir).summary()
 
 
@@ -117,20 +162,31 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assign_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest stored centre of every point that arrives in ``point_lines``."""
+    """The nearest stored centre of every point that arrives in ``point_lines``.
+
+    One row per well-formed line, whatever its label; the other lines go to a quarantine.
+    """
     centers = read_centers(spark, data_dir, "map_4")
     return _run(spark, data_dir, ingest.PointScoring, centers, table="point_lines").assignments()
 
 
 def stream_fairness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both groups' daily cost under the deployed centres, late points included."""
+    """Both groups' daily cost under the deployed centres, late points included.
+
+    One row per ``observed_day``. A growing gap between ``cost_a`` and ``cost_b`` is the sign to
+    retrain.
+    """
     centers = read_centers(spark, data_dir, "layout_12")
     job = _run(spark, data_dir, fairness.FairnessMonitor, centers, table="labelled_points")
     return job.results()
 
 
 def stream_fair_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres after one fair step per daily delivery, and what each step gained."""
+    """The centres after one fair step per daily delivery, and what each step gained.
+
+    One row per ``load_date``, ``cluster_no`` and ``dim``; ``phi_before`` and ``phi_after`` are
+    measured on that day's points.
+    """
     start = read_centers(spark, data_dir, "start_4")
     job = _run(spark, data_dir, fairness.FairRefresh, start, table="labelled_points")
     return job.history().selectExpr(

@@ -43,7 +43,11 @@ from fairstream.sources.tables import EMBEDDING_DIM, MAP_DIM, MEASUREMENT_DIM, r
 
 
 def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight well-spread starting centres, and the mean cost of all points under them."""
+    """Eight well-spread starting centres, and the mean cost of all points under them.
+
+    One row per centre. Every point can be drawn, labels play no part, and the same points always
+    give the same centres.
+    """
     records = []
     with _blocks(all_points(spark, data_dir), id_column="point_id") as blocks:
         centers = seed_centers(blocks, 8, SEED)
@@ -54,13 +58,21 @@ def kmeans_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standard k-means on all points, until it settles or has made 20 steps."""
+    """Standard k-means on all points, until it settles or has made 20 steps.
+
+    One row per ``cluster_no`` and ``dim`` with the final ``coord``, the ``steps_run`` and the mean
+    cost ``delta``. Labels play no part.
+    """
     recipe = Recipe(STANDARD, read_centers(spark, data_dir, "start_8"), 20, SETTLED)
     return _trained(all_points(spark, data_dir), recipe, "steps_run int, delta double")
 
 
 def fair_center_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The centres after one fair step, and the weight ``gamma`` that it gave to group A."""
+    """The centres after one fair step, and the weight ``gamma`` that it gave to group A.
+
+    Each centre moves to a place between its cluster's two group means, chosen so that the groups'
+    costs even out. One row per ``cluster_no`` and ``dim``.
+    """
     blocks = PointBlocks.pack(group_points(spark, data_dir), MEASUREMENT_DIM)
     centers, gamma = fair_step(measure(blocks, read_centers(spark, data_dir, "layout_12")))
     records = coordinate_records(centers, gamma=float(gamma))
@@ -68,13 +80,19 @@ def fair_center_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_fair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair k-means for ten steps: the final centres and the worse served group's cost."""
+    """Fair k-means for ten steps: the final centres and the worse served group's cost.
+
+    One row per ``cluster_no`` and ``dim``, with the ``coord`` and that cost, ``phi``.
+    """
     recipe = Recipe(FAIR, read_centers(spark, data_dir, "start_8"), 10)
     return _trained(group_points(spark, data_dir), recipe, "phi double")
 
 
 def fair_kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three fair steps on ``embeddings``, from the four lowest ids; labels below 2 stand for B."""
+    """Three fair steps on ``embeddings``, from the four lowest ids; labels below 2 stand for B.
+
+    The same training as ``kmeans_fair``, with the same columns, in 64 dimensions.
+    """
     rows = read_table(spark, data_dir, "embeddings").where(F.col("label").isNotNull())
     labelled = rows.select(
         "vec_id",
@@ -89,7 +107,11 @@ def fair_kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fair_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved history of six fair steps on ``point_lines``, stopped after three and resumed."""
+    """The saved history of six fair steps on ``point_lines``, stopped after three and resumed.
+
+    One row per ``step_no`` (0 is the start) and ``cluster_no``, with the centre's ``x`` and ``y``
+    and that step's ``phi``. The rows are those of a run that never stopped.
+    """
     points = with_points(read_table(spark, data_dir, "point_lines"), MAP_DIM).where(accepted())
     start, folder = read_centers(spark, data_dir, "map_4"), scratch_folder(spark, "training")
     with _blocks(points, MAP_DIM) as blocks:
@@ -99,14 +121,21 @@ def fair_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fair_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five fair steps from each ``retry_`` start; the best model's centres are saved."""
+    """Five fair steps from each ``retry_`` start; the best model's centres are saved.
+
+    Training finds only a local optimum, so the start matters. One row per ``set_name`` with its
+    final costs; ``is_best`` marks all runs that tie for the lowest ``phi``.
+    """
     starts = read_center_sets(spark, data_dir, F.col("set_name").startswith("retry_"))
     with _blocks(group_points(spark, data_dir)) as blocks:
         return best_of_restarts(blocks, starts, 5, scratch_folder(spark, "best-model"))
 
 
 def fair_kmeans_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fair model per site, each after three steps on the site's own points."""
+    """One fair model per site, each after three steps on the site's own points.
+
+    One row per ``site_id``, ``cluster_no`` and ``dim``, with the ``coord`` and the site's ``phi``.
+    """
     start = read_centers(spark, data_dir, "start_4")
     return (
         train_fair_by_key(read_table(spark, data_dir, "labelled_points"), "site_id", start, 3)
@@ -116,14 +145,22 @@ def fair_kmeans_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fair_kmeans_on_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fair centres trained on a small weighted summary, and their cost on all points."""
+    """Fair centres trained on a small weighted summary, and their cost on all points.
+
+    Steps on the summary need no pass over the points, so many are affordable. One row per centre,
+    with the group sizes, the ``summary_size`` and ``phi``.
+    """
     start, folder = read_centers(spark, data_dir, "start_8"), scratch_folder(spark, "summary")
     with _blocks(group_points(spark, data_dir)) as blocks:
         return train_fair_on_summary(blocks, start, steps=30, size=900, seed=SEED, folder=folder)
 
 
 def balanced_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every A and B point's place among eight clusters that each mirror the overall group mix."""
+    """Every A and B point's place among eight clusters that each mirror the overall group mix.
+
+    Where fair k-means evens out costs, this evens out representation, so a point's cluster need not
+    be its nearest. ``dist2`` is its squared distance to that cluster's centre.
+    """
     points = group_points(spark, data_dir)
     with _blocks(points) as blocks:
         model = fit_balanced(blocks, 8, SEED)
@@ -131,27 +168,42 @@ def balanced_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_of_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group mix and cost of eight balanced clusters, beside those of unconstrained ones."""
+    """The group mix and cost of eight balanced clusters, beside those of unconstrained ones.
+
+    One row per ``method`` and ``cluster_no``: the group sizes, ``share_b`` and the mean ``cost``.
+    """
     points = group_points(spark, data_dir)
     with _blocks(points) as blocks:
         return comparison.price_of_balance(points, blocks, k=8, steps=5, seed=SEED)
 
 
 def training_cost_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both groups' costs after each of eight standard and eight fair steps."""
+    """Both groups' costs after each of eight standard and eight fair steps.
+
+    One row per ``method`` and ``step_no``, from 0 for the start. It shows after how many steps
+    further training stops paying.
+    """
     with _blocks(group_points(spark, data_dir)) as blocks:
         return comparison.cost_trace(blocks, read_centers(spark, data_dir, "start_4"), 8)
 
 
 def price_of_fairness_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ``start_`` set, what five fair steps gain and cost against five standard ones."""
+    """For each ``start_`` set, what five fair steps gain and cost against five standard ones.
+
+    One row per set, to help choose ``k``: both objectives of both methods, and ``price``, the fair
+    model's mean cost divided by the standard model's.
+    """
     starts = read_center_sets(spark, data_dir, F.col("set_name").startswith("start_"))
     with _blocks(group_points(spark, data_dir)) as blocks:
         return comparison.price_of_fairness(blocks, starts, 5)
 
 
 def holdout_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both methods' costs on the deliveries they were trained on, and on the two latest ones."""
+    """Both methods' costs on the deliveries they were trained on, and on the two latest ones.
+
+    One row per ``method`` and ``subset`` (train or test). It shows whether even costs carry over to
+    points that training never saw.
+    """
     start = read_centers(spark, data_dir, "start_8")
     with _blocks(group_points(spark, data_dir), part="load_date") as blocks:
         latest = F.col("load_date").isin(blocks.parts()[-2:])
@@ -159,7 +211,11 @@ def holdout_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many points of each group change cluster if the fair model replaces the standard one."""
+    """How many points of each group change cluster if the fair model replaces the standard one.
+
+    Both make five steps from one start, so their cluster numbers correspond. One row per ``grp``,
+    ``standard_cluster`` and ``fair_cluster``, unchanged points included.
+    """
     points = group_points(spark, data_dir)
     with _blocks(points) as blocks:
         models = train_both(blocks, read_centers(spark, data_dir, "start_8"), 5)
@@ -167,7 +223,11 @@ def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_fair_vs_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both methods' group costs on a ring data set as large as ``point_lines``."""
+    """Both methods' group costs on a ring data set as large as ``point_lines``.
+
+    The points are written as CSV files and trained on from there. Standard centres sit on the
+    majority's clusters; fair ones move inwards until both groups pay alike.
+    """
     n = read_table(spark, data_dir, "point_lines").count()
     return compare_on_ring(spark, scratch_folder(spark, "ring"), n, k=4, steps=5, seed=SEED).table
 

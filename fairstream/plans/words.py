@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fairstream.operators import approximate, words
 from fairstream.session import on_all_cores
-from fairstream.sources.storage import checkpoint
 from fairstream.sources.tables import read_table
 
 
@@ -15,12 +14,18 @@ def document_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_counts_per_doc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs within each document."""
+    """How often each word occurs within each document.
+
+    One row per ``line_id`` and ``word``.
+    """
     return words.count_terms(_lines(spark, data_dir), "line_id")
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each word occurs in the corpus."""
+    """How often each word occurs in the corpus.
+
+    Words are the pieces between single spaces, empty ones included, exactly as they are written.
+    """
     return words.count_words(_lines(spark, data_dir))
 
 
@@ -51,21 +56,33 @@ def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_stats_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corpus statistics per language of ``documents``, each line of a text being a document."""
+    """Corpus statistics per language of ``documents``, each line of a text being a document.
+
+    One row per ``lang``, null included: documents, word occurrences, different words and their mean
+    length.
+    """
     texts = on_all_cores(read_table(spark, data_dir, "documents"))
     return words.corpus_stats(words.split_into_lines(texts, "text", "lang"), "lang")
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated vocabulary of each file and of the corpus, without listing the words."""
+    """The estimated vocabulary of each file and of the corpus, without listing the words.
+
+    One row per ``file_name``, with its exact ``n_words``. The estimates have a standard error under
+    1%.
+    """
     occurrences = words.explode_words(_lines(spark, data_dir), "file_name")
-    files = checkpoint(approximate.summarize_distinct(occurrences, ["file_name"], "word"))
+    files = approximate.summarize_distinct(occurrences, ["file_name"], "word")
     estimates = approximate.distinct_estimates(files, "vocabulary_estimate", "corpus_estimate")
     return estimates.withColumnRenamed("n", "n_words")
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that make up a thousandth of the corpus, from a summary of fixed size."""
+    """The words that make up a thousandth of the corpus, from a summary of fixed size.
+
+    No such word is missed. Each ``estimate`` exceeds the truth by at most 0.035% of the corpus's
+    ``n`` words, so a few rarer words may be listed too.
+    """
     occurrences, share = words.explode_words(_lines(spark, data_dir)), 0.001
     summary = approximate.summarize_frequencies(occurrences, [], "word", share)
     return approximate.frequent_values(summary, [], "word", share)

@@ -3,20 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
-    "stream_lines": "msg_id bigint, feed string, batch_time timestamp_ntz, "
-    "sent_at timestamp_ntz, line string",
-    "item_lookups": "lookup_id bigint, feed string, item bigint, "
-    "from_time timestamp_ntz, to_time timestamp_ntz",
-    "hash_rows": "hash_set string, row_no int, prime bigint, cm_a bigint, cm_b bigint, "
-    "cs_a bigint, cs_b bigint, sign_a bigint, sign_b bigint",
-    "sketch_configs": "config_name string, hash_set string, "
-    "sketch_depth int, sketch_width int, top_k int",
+    # Recorded streams of integers as text. A feed's rows with one batch_time form a batch.
+    "stream_lines": (
+        "msg_id bigint, feed string, batch_time timestamp_ntz, sent_at timestamp_ntz, line string"
+    ),
+    # Frequency questions. A null time is no bound.
+    "item_lookups": (
+        "lookup_id bigint, feed string, item bigint, from_time timestamp_ntz, to_time timestamp_ntz"
+    ),
+    # Named draws of hash coefficients, one row per sketch row.
+    "hash_rows": (
+        "hash_set string, row_no int, prime bigint, cm_a bigint, cm_b bigint, "
+        "cs_a bigint, cs_b bigint, sign_a bigint, sign_b bigint"
+    ),
+    # Settings of accuracy experiments.
+    "sketch_configs": (
+        "config_name string, hash_set string, sketch_depth int, sketch_width int, top_k int"
+    ),
+    # Raw lines of CSV files of map positions, meant to be x,y,label.
     "point_lines": "line_id bigint, file_name string, line string",
-    "labelled_points": "point_id bigint, features array<double>, grp string, site_id bigint, "
-    "observed_at timestamp_ntz, load_date date",
+    # Typed measurements with a group label, delivered daily.
+    "labelled_points": (
+        "point_id bigint, features array<double>, grp string, site_id bigint, "
+        "observed_at timestamp_ntz, load_date date"
+    ),
+    # Named lists of centres: starts for training and layouts to audit.
     "center_sets": "set_name string, cluster_no int, center array<double>",
+    # Lines of text files, one document each.
     "text_lines": "line_id bigint, file_name string, line string",
+    # High-dimensional vectors with a class.
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    # Texts of many lines.
     "documents": "doc_id bigint, text string, lang string",
 }
 

@@ -67,6 +67,16 @@ def test_sums_are_the_same_when_merged_by_a_shuffle(spark, monkeypatch):
     assert not blocks.frame.is_cached
 
 
+def test_lost_blocks_are_rebuilt_from_the_source(spark):
+    points, labels = blobs(2000)
+    with PointBlocks.pack(points_frame(spark, points, labels).repartition(3), 2).cached() as blocks:
+        before = measure(blocks, points[:5])
+        # Drop the stored partitions behind Spark SQL's back, as the loss of every executor would.
+        storage = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+        assert sum(storage.removeRdd(number) for number in spark._jsc.getPersistentRDDs()) == 3
+        assert measure(blocks, points[:5]).totals == pytest.approx(before.totals)
+
+
 def test_models_trained_together_equal_models_trained_alone(spark):
     points, labels = blobs(1000)
     recipes = {
