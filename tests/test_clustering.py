@@ -72,8 +72,11 @@ def test_lost_blocks_are_rebuilt_from_the_source(spark):
     with PointBlocks.pack(points_frame(spark, points, labels).repartition(3), 2).cached() as blocks:
         before = measure(blocks, points[:5])
         # Drop the stored partitions behind Spark SQL's back, as the loss of every executor would.
-        storage = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
-        assert sum(storage.removeRdd(number) for number in spark._jsc.getPersistentRDDs()) == 3
+        context = spark._jsc.sc()
+        [stored] = context.getRDDStorageInfo()
+        assert stored.numCachedPartitions() == 3
+        context.unpersistRDD(stored.id(), True)
+        assert not context.getRDDStorageInfo()
         assert measure(blocks, points[:5]).totals == pytest.approx(before.totals)
 
 
