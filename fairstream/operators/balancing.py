@@ -7,6 +7,7 @@ optimal transport (Cuturi, "Sinkhorn Distances", 2013): that makes the sums smoo
 and lets a heap of equal points be shared between clusters.
 """
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.seeding import condense
 from fairstream.operators.summary import summarize
 
+log = logging.getLogger(__name__)
+
 SUMMARY_POINTS_PER_CLUSTER = 64
 CENTER_STEPS = 25
 
@@ -90,11 +93,15 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
         return blocks.total(lambda block: trial.price_sums(block.coords, block.groups), size) / n
 
     for _ in range(CENTER_STEPS):
-        model = _settle_prices(model, on_summary)
+        model, _ = _settle_prices(model, on_summary)
         members = model.choices(squared_distances(coords, model.centers), groups)[0] * weights
         means = ratio(members @ summary.means, members.sum(axis=1, keepdims=True))
         model = model._replace(centers=means)
-    return _settle_prices(_settle_prices(model, on_summary), on_all_points)
+    model, _ = _settle_prices(model, on_summary)
+    model, imbalance = _settle_prices(model, on_all_points)
+    if imbalance > SHARE_TOLERANCE:
+        log.warning("a cluster's shares of A and B still differ by %.4f", imbalance)
+    return model
 
 
 def assign_balanced(
@@ -117,8 +124,11 @@ def assign_balanced(
 
 def _settle_prices(
     model: PricedCenters, evaluate: Callable[[PricedCenters], np.ndarray]
-) -> PricedCenters:
-    """Damped Newton ascent. The gradient is each cluster's share of A minus its share of B."""
+) -> tuple[PricedCenters, float]:
+    """Better prices by damped Newton ascent, and the largest imbalance that they leave.
+
+    The gradient is each cluster's share of A minus its share of B.
+    """
     k = len(model.prices)
     sums, damping = evaluate(model), 1e-3
     for _ in range(MAX_PRICE_STEPS):
@@ -132,4 +142,4 @@ def _settle_prices(
             model, sums, damping = trial, trial_sums, damping / 4
         else:
             damping *= 10
-    return model
+    return model, float(np.abs(sums[1 : 1 + k]).max())
