@@ -8,15 +8,6 @@ from pyspark.sql import SparkSession
 from fairstream.operators import joins
 from tests.odd_tables import write_odd_tables
 
-# Thousands of tiny jobs run faster without the JVM's slow optimiser and without a job history.
-QUICK_TINY_JOBS = {
-    "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.ui.retainedExecutions": "5",
-    "spark.ui.retainedJobs": "20",
-    "spark.ui.retainedStages": "20",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +16,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=QUICK_TINY_JOBS)
         # Results must not depend on the session's zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")
     )
