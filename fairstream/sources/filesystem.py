@@ -61,6 +61,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would give it, for use by other clients."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toString()
+
+
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, even where the cluster turns markers off."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
