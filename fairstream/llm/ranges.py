@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fairstream.llm.rows import KEY, per_row, spare_name, utf8, with_findings
+from fairstream.llm.rows import KEY, per_row, utf8, with_findings
 
 RANGES = "array<struct<start: int, end: int>>"
 
@@ -25,18 +25,21 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def with_removed_spans(docs: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add ``removed_spans`` from the result of ``merge_ranges``; it is empty for other documents."""
-    spare = spare_name(docs)
-    spans = F.coalesce(F.col(spare)["spans"], F.array().cast(RANGES))
-    return with_findings(docs, merged, spare).withColumn("removed_spans", spans).drop(spare)
+def with_spans(docs: DataFrame, merged: DataFrame, name: str) -> DataFrame:
+    """Add the spans from ``merge_ranges`` as column ``name``; other documents get an empty list."""
+    spans = F.coalesce(F.col(name)["spans"], F.array().cast(RANGES))
+    return with_findings(docs.drop(name), merged, name).withColumn(name, spans)
 
 
 def bytes_outside(spans: Column) -> Column:
     """The bytes of ``text`` that lie in none of the ordered, disjoint ``spans``."""
-    return per_row(without_ranges, "binary", utf8(), spans["start"], spans["end"])
+    return per_row(_without_ranges, "binary", utf8(), spans["start"], spans["end"])
 
 
-def without_ranges(text: bytes, starts: Iterable[int], ends: Iterable[int]) -> bytes:
-    """What is left of ``text`` around ordered, disjoint ranges."""
+def text_outside(spans: Column) -> Column:
+    """Like ``bytes_outside``, for spans that split no character. A null text stays null."""
+    return F.when(F.col("text").isNotNull(), bytes_outside(spans).cast("string"))
+
+
+def _without_ranges(text: bytes, starts: Iterable[int], ends: Iterable[int]) -> bytes:
     return b"".join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)]))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -80,3 +80,20 @@ def per_slice(function: Callable[..., Iterable], returns: str, *columns: Column)
 def per_row(function: Callable, returns: str, *columns: Column) -> Column:
     """Like ``per_slice``, for a function of one row's values."""
     return per_slice(lambda *values: map(function, *values), returns, *columns)
+
+
+def once_per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
+    """A function for tasks that returns ``build(*arguments)``, built once in each worker process.
+
+    The arguments are broadcast. They must be plain data of a bounded size, not instances of this
+    package's classes, because executors need not have the package installed.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> object:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["arguments"])
+        return held["built"]
+
+    return built

@@ -13,8 +13,8 @@ from xxhash import xxh3_128_digest
 
 from fairstream.arguments import require_int
 from fairstream.functions.batches import gather
-from fairstream.llm.ranges import bytes_outside, merge_ranges, with_removed_spans
-from fairstream.llm.rows import KEY, document_key, python_slices, utf8
+from fairstream.llm.ranges import merge_ranges, text_outside, with_spans
+from fairstream.llm.rows import KEY, document_key, python_slices, spare_name, utf8
 from fairstream.llm.steps import saved
 
 # A sentence ends with its line, at . ! or ? before white space, or at a full-width stop. It owns
@@ -73,19 +73,26 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     texts under one id are ordered by their hash, and rows equal in id and text are one document
     and get the same result. An empty table stays empty.
     """
-    texts = docs.select(*document_key(), utf8().alias("bytes"))
-    marked = with_removed_spans(docs, _later_occurrences(texts, rule))
-    kept = bytes_outside(F.col("removed_spans")).cast("string")
-    return marked.withColumn("kept_text", F.when(F.col("text").isNotNull(), kept))
+    marked = with_spans(docs, _later_occurrences(docs, rule), "removed_spans")
+    return marked.withColumn("kept_text", text_outside(F.col("removed_spans")))
+
+
+def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
+    """Like ``remove_repeated_spans``, but shorten ``text`` itself and drop rows that lose all of it."""
+    spare = spare_name(docs)
+    marked = with_spans(docs, _later_occurrences(docs, rule), spare)
+    shortened = marked.withColumn("text", text_outside(F.col(spare)))
+    return shortened.where((F.size(spare) == 0) | F.col("text").rlike(r"\S")).drop(spare)
 
 
 @saved
-def _later_occurrences(texts: DataFrame, rule: SpanRule) -> DataFrame:
+def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """Bring equal spans together in one shuffle, and merge all but the first into ranges.
 
     Repeats that a task has already ``seen`` among its own spans are scattered instead. However
     common a passage is, its group gets only one row per ``SPANS_IN_MEMORY`` spans or per task.
     """
+    texts = docs.select(*document_key(), utf8().alias("bytes"))
     spans = texts.mapInArrow(partial(_spans_of_task, rule=rule), SPANS)
     lane = F.when(F.col("seen"), F.xxhash64(*KEY, "start"))
     equal = Window.partitionBy("high", "low", "lane").orderBy(*KEY, "start")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fairstream.arguments import require_int
 from fairstream.llm.bwt import Piles, build_index
 from fairstream.llm.fragments import FRAGMENT, Fragmenter
-from fairstream.llm.ranges import bytes_outside, merge_ranges, with_removed_spans
+from fairstream.llm.ranges import bytes_outside, merge_ranges, with_spans
 from fairstream.llm.rows import KEY, document_key, per_row, per_slice, utf8
 from fairstream.llm.steps import saved
 from fairstream.operators.joins import lookup_join
@@ -59,7 +59,7 @@ def remove_repeated_bytes(
     if require_int("min_bytes", min_bytes) > LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be at most {LONGEST_WINDOW}, got {min_bytes}")
     texts = docs.select(*document_key(), utf8().alias("bytes"))
-    marked = with_removed_spans(docs, _repeated_ranges(texts, min_bytes, work_dir))
+    marked = with_spans(docs, _repeated_ranges(texts, min_bytes, work_dir), "removed_spans")
     return marked.withColumn("kept_bytes", bytes_outside(F.col("removed_spans")))
 
 
