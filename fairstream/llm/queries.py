@@ -1,14 +1,24 @@
 """Each corpus operator applied to its whole table, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairstream.llm.decontamination import find_contamination
+from fairstream.llm.html_extraction import extract_main_text, fit_block_labeller
+from fairstream.llm.language import fit_language_model, identify_languages
+from fairstream.llm.licenses import scan_licenses
+from fairstream.llm.pieces import encode, load_piece_model
+from fairstream.llm.quality_classifier import fit_grade_model, grade_documents
+from fairstream.llm.quality_rules import judge_quality
 from fairstream.llm.simhash import near_duplicate_groups
 from fairstream.llm.span_dedup import remove_repeated_spans
 from fairstream.llm.suffix_dedup import remove_repeated_bytes
 from fairstream.llm.tables import read_table
 from fairstream.session import on_all_cores
 
+# The grades that the two ratings of a document combine to, from worst to best.
+TOXIC, POOR, GOOD = range(3)
+
 
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id in its group of near copies."""
@@ -16,6 +26,32 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by a model that never saw the held-out fifth."""
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~_held_out()))
+    predicted = identify_languages(_documents(spark, data_dir), model)
+    return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of four common licences, and all licences found in it."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    base, found = F.col("base_mentions"), F.col("licenses")
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first"]).alias("first_word"),
+        F.array_max(base["first"]).alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], found["label"])).alias("labels"),
+        F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a hash of the rest."""
     cut = remove_repeated_bytes(_documents(spark, data_dir))
@@ -29,17 +65,59 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the passages seen before, and the bytes and spans it lost."""
-    cut = remove_repeated_spans(_documents(spark, data_dir))
-    n_removed = F.coalesce(F.octet_length("text") - F.octet_length("kept_text"), F.lit(0))
-    return cut.select(
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(on_all_cores(pages), fit_block_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat benchmark items, a hash of which, and the verdict."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",
-        F.col("kept_text").alias("text"),
-        n_removed.cast("bigint").alias("n_removed"),
-        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic statistics, and whether it is usual for its language and source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, their number, and whether decoding them gives the text back."""
+    encoded = encode(_documents(spark, data_dir), load_piece_model())
+    n_tokens = F.array_size("token_ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade from 0 (toxic) to 2 (good), and whether it is likely good.
+
+    The ratings of the held-out fifth are not used, so they can show how well the model does.
+    """
+    toxic, quality = F.col("toxic"), F.col("quality")
+    grade = F.when(toxic == 1, TOXIC).when(toxic == 0, POOR + quality).alias("grade")
+    ratings = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", grade)
+    docs = _documents(spark, data_dir)
+    graded = grade_documents(docs, fit_grade_model(docs, ratings), min_grade=GOOD)
+    held_out = _held_out().alias("held_out")
+    return graded.select("doc_id", held_out, "expected_grade", "tail_probability", "kept")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
+
+
+def _held_out() -> Column:
+    """A fixed fifth of the documents, and those without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
