@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstream.sources.storage import checkpoint
+from fairstream.sources.storage import checkpoint, count_rows
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -21,7 +21,7 @@ MAX_SPLIT_KEYS = 100_000
 
 def fits_broadcast(lookup: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
     """Count a saved table and say whether it is small enough to send to every executor."""
-    return lookup.count() * row_bytes <= MAX_BROADCAST_BYTES
+    return count_rows(lookup) * row_bytes <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(

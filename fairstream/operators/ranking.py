@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
 from fairstream.operators.joins import lookup_join
-from fairstream.sources.storage import checkpoint, materialize
+from fairstream.sources.storage import checkpoint, count_rows, materialize
 
 # Up to this many rows are numbered by a plain window.
 MAX_WINDOW_ROWS = 1_000_000
@@ -62,7 +62,7 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: str, name: str) -> Da
     Large inputs are cut into ranges that are numbered separately and then offset.
     """
     rows = checkpoint(rows)
-    if rows.count() <= MAX_WINDOW_ROWS:
+    if count_rows(rows) <= MAX_WINDOW_ROWS:
         number = F.row_number().over(Window.partitionBy(*by).orderBy(order))
         return rows.withColumn(name, number.cast("bigint"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairstream.sources.filesystem import complete_subfolders, marked_writer
+from fairstream.sources.filesystem import complete_subfolders, marked_writer, remove_own_folder
+from fairstream.sources.storage import save_counted
 
 PREFIX = "batches-"
 SETTINGS_KEY = "fairstream.settings"
@@ -16,6 +17,9 @@ SETTINGS_KEY = "fairstream.settings"
 # This many folders of one generation are folded into one folder of the next.
 FAN_IN = 16
 
+# A table of bounded content is folded whole whenever it has this many folders.
+BOUNDED_FAN_IN = 3
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -34,8 +38,11 @@ class BatchTable:
     Every batch goes to a fresh folder and counts once that folder is complete, so a half-written
     batch is never seen and a repeated one is ignored. Adding a batch costs only its own size:
     ``merge``, if given, combines rows of different batches when they are read, and older folders
-    are folded together now and then so that a read touches few of them. Nothing is deleted;
-    ``superseded`` lists the folders that a retention job may remove.
+    are folded together now and then so that a read touches few of them. If the merged content is
+    ``bounded``, as a sketch is, they are all folded into one, so the space used is bounded too.
+
+    Folded folders that this object wrote are removed at the next fold, which gives running reads
+    time to end. Those of earlier runs stay; ``superseded`` lists them for a retention job.
 
     ``settings`` describes how the rows are made. It is saved in the schema of every file, and a
     table that was written under other settings cannot be opened.
@@ -48,13 +55,16 @@ class BatchTable:
         schema: str,
         merge: Merge | None = None,
         settings: str = "",
+        bounded: bool = False,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self._merge = merge
         self._settings = settings
+        self._bounded = bounded
         self._parts: list[_Part] = []
+        self._written: dict[_Part, DataFrame] = {}
         names = complete_subfolders(spark, folder, PREFIX)
         found = [_Part(*map(int, name.split("-")[1:4]), name) for name in names]
         for part in sorted(found, key=lambda part: (part.first, -part.last)):
@@ -99,23 +109,36 @@ class BatchTable:
         ]
 
     def _fold(self) -> None:
-        while len(tail := self._parts[-FAN_IN:]) == FAN_IN:
-            if tail[0].generation != tail[-1].generation:
+        unused = self._written.keys() - self._parts
+        fan_in = min(FAN_IN, BOUNDED_FAN_IN) if self._bounded else FAN_IN
+        while len(tail := self._parts[-fan_in:]) == fan_in:
+            if tail[0].generation != tail[-1].generation and not self._bounded:
                 return
             span = tail[0].first, tail[-1].last, tail[0].generation + 1
-            self._parts[-FAN_IN:] = [self._write(self._union(tail), *span)]
+            self._parts[-fan_in:] = [self._write(self._union(tail), *span)]
+            while unused:
+                del self._written[part := unused.pop()]
+                remove_own_folder(self.spark, f"{self.folder}/{part.name}")
 
     def _write(self, rows: DataFrame, first: int, last: int, generation: int) -> _Part:
         name = f"{PREFIX}{first:09d}-{last:09d}-{generation}-{uuid.uuid4().hex[:8]}"
+        part = _Part(first, last, generation, name)
+
+        def write(observed: DataFrame) -> DataFrame:
+            marked_writer(observed).parquet(f"{self.folder}/{name}")
+            return self._union([part])
+
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         typed = typed.withMetadata(typed.columns[0], {SETTINGS_KEY: self._settings})
-        marked_writer(typed).parquet(f"{self.folder}/{name}")
-        return _Part(first, last, generation, name)
+        self._written[part] = save_counted(typed, write)
+        return part
 
     def _union(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
+        if len(parts) == 1 and parts[0] in self._written:
+            return self._written[parts[0]]
         paths = [f"{self.folder}/{part.name}" for part in parts]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         if self._merge and len(parts) > 1:

@@ -31,8 +31,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(outer)
         for path in made_here:
-            filesystem, location = _locate(spark, path)
-            filesystem.delete(location, True)
+            remove_own_folder(spark, path)
+
+
+def in_scratch_scope() -> bool:
+    """Whether a scratch folder made now would be removed by an enclosing ``scratch_scope``."""
+    return _scoped_folders.get(None) is not None
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Only for one that the caller itself named and wrote in this run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,12 +65,45 @@ def require_path(spark: SparkSession, path: str) -> str:
     raise FileNotFoundError(f"no such file or folder: {path!r}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create a file that must not exist yet."""
+    filesystem, location = _locate(spark, path)
+    filesystem.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that is not taken."""
+    (filesystem, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The non-empty files in ``folder`` that Spark's readers pass over because of their names."""
+    filesystem, pattern = _locate(spark, f"{folder}/[_.]*")
+    found = (entry for entry in filesystem.globStatus(pattern) or [] if entry.isFile())
+    names = (entry.getPath().getName() for entry in found if entry.getLen())
+    return sorted(name for name in names if not name.endswith(".crc"))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host that Spark would give it, for use by other clients."""
     filesystem, location = _locate(spark, path)

@@ -79,7 +79,7 @@ def count_line_classes(lines: DataFrame, dim: int) -> DataFrame:
 def write_points(points: DataFrame, folder: str, seed: int, id_column: str = "point_id") -> str:
     """Publish points as CSV lines with four decimals, shuffled by ``seed`` and their unique ids.
 
-    A rerun replaces the folder's content as ``publish`` describes. Returns the path of the files.
+    Returns the path of the files, ``<folder>/current``, whose content a rerun replaces.
     """
     position = random_bits(F.col(id_column), seed, "order").alias("position")
     shuffled = (

@@ -1,44 +1,61 @@
 """Saving results, cutting lineage, and moving small model tables in and out of Spark."""
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fairstream.sources.filesystem import (
-    complete_subfolders,
-    marked_writer,
+    create_empty_file,
+    exists,
+    in_scratch_scope,
+    is_file,
+    rename,
     require_path,
     scratch_folder,
     shared_folder,
 )
 
-EDITION = "edition-"
+# A published folder has its content in CURRENT, which holds the file MARK, and the contents that
+# this replaced under ARCHIVE.
+CURRENT = "current"
+MARK = "_FAIRSTREAM"
+ARCHIVE = "_editions"
+
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def publish(
     rows: DataFrame, folder: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> str:
-    """Write ``rows`` as the new content of ``folder`` and return the path of the files.
+    """Write ``rows`` to the subfolder ``current`` of ``folder``, in place of any earlier output.
 
-    Each call adds a numbered edition, which replaces the earlier ones for ``current_edition`` at
-    the moment it is complete. A failed rerun therefore leaves the last good output in place, and
-    nothing that was in the folder is deleted.
+    Returns that subfolder's path, which any tool can read. The new files take its place only once
+    they are complete, so a failed rerun leaves the last good output. Nothing is deleted: replaced
+    output is kept under ``_editions``, and a ``current`` that was not published here is refused.
     """
-    editions = complete_subfolders(rows.sparkSession, folder, EDITION)
-    number = int(editions[-1].split("-")[1]) + 1 if editions else 1
-    path = f"{folder}/{EDITION}{number:09d}-{uuid.uuid4().hex[:8]}"
-    marked_writer(rows).format(file_format).partitionBy(*partition_by).save(path)
-    return path
+    spark, current = rows.sparkSession, f"{folder}/{CURRENT}"
+    if exists(spark, current) and not exists(spark, f"{current}/{MARK}"):
+        raise FileExistsError(f"{current} was not written by fairstream")
+    edition = f"{folder}/{ARCHIVE}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    rows.write.format(file_format).partitionBy(*partition_by).save(f"{edition}-incoming")
+    create_empty_file(spark, f"{edition}-incoming/{MARK}")
+    if exists(spark, current):
+        rename(spark, current, f"{edition}-replaced")
+    rename(spark, f"{edition}-incoming", current)
+    return current
 
 
 def current_edition(spark: SparkSession, path: str) -> str:
-    """The files last published to ``path``, or ``path`` itself if it holds no editions."""
-    editions = complete_subfolders(spark, require_path(spark, path), EDITION)
-    return f"{path}/{editions[-1]}" if editions else path
+    """The files last published to ``path``, or ``path`` itself if nothing was published there."""
+    current = f"{require_path(spark, path)}/{CURRENT}"
+    return current if not is_file(spark, path) and exists(spark, f"{current}/{MARK}") else path
 
 
 def save_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -52,19 +69,41 @@ def load_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(current_edition(spark, folder))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large intermediate result once, into a table that survives lost executors."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return save_counted(rows, write)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but quicker to set up and slower to read: for smaller results."""
+    """Like ``materialize``, but quicker to set up and slower to read: for smaller results.
+
+    Within a ``scratch_scope`` it is ``materialize``, whose files the scope can remove.
+    """
     spark = rows.sparkSession
+    if in_scratch_scope():
+        return materialize(rows, "checkpoint")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    return save_counted(rows, lambda observed: observed.checkpoint())
+
+
+def save_counted(rows: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``save``, which runs the rows and returns them as saved, and count them on the way."""
+    observation = Observation()
+    saved = save(rows.observe(observation, F.count("*").alias("n")))
+    _row_counts[saved] = observation.get["n"]
+    return saved
+
+
+def count_rows(rows: DataFrame) -> int:
+    """The number of rows; it takes no job if they were counted while being saved."""
+    return _row_counts[rows] if rows in _row_counts else rows.count()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -10,7 +10,7 @@ from fairstream.session import temporary_setting
 from fairstream.sources import batch_table
 from fairstream.sources.batch_table import BatchTable, latest_by, sum_by
 from fairstream.sources.filesystem import CHECKPOINT_SETTING, scratch_folder, scratch_scope
-from fairstream.sources.storage import collect_bounded, load_table, materialize, publish
+from fairstream.sources.storage import checkpoint, collect_bounded, load_table, materialize, publish
 from tests.support import assert_rows, frame
 
 COUNTS = "key string, n bigint"
@@ -37,6 +37,12 @@ def test_a_rerun_replaces_the_content_and_a_failed_one_does_not(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "not ours"
 
 
+def test_a_folder_of_the_callers_own_is_never_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+
+
 def test_half_written_and_repeated_batches_leave_no_extra_rows(spark, tmp_path):
     def reopened():
         return BatchTable(spark, str(tmp_path), COUNTS, sum_by("key"))
@@ -79,10 +85,11 @@ def test_scratch_folders_lie_under_the_checkpoint_setting():
     assert first != second
 
 
-def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+@pytest.mark.parametrize("save", [checkpoint, lambda rows: materialize(rows, "passing")])
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark, save):
     outside = materialize(spark.range(3), "kept")
     with scratch_scope(spark):
-        [file] = materialize(spark.range(0, 3, 1, 1), "passing").inputFiles()
+        [file] = save(spark.range(0, 3, 1, 1)).inputFiles()
         assert Path(urlparse(file).path).exists()
     assert not Path(urlparse(file).path).parent.exists()
     assert outside.count() == 3
