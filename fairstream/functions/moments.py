@@ -16,6 +16,10 @@ SEARCH_EVALUATIONS = 10
 # Values this close, relatively, count as equal, so that the order of summation decides nothing.
 SAME = 1e-12
 
+# A step for many groups ends with a largest cost that is provably within this share of the least.
+MINIMAX_GAP = 1e-5
+MAX_MINIMAX_ROUNDS = 1_000_000
+
 
 def sum_by_cluster(
     offsets: np.ndarray,
@@ -23,14 +27,15 @@ def sum_by_cluster(
     groups: np.ndarray,
     k: int,
     weights: np.ndarray | None = None,
+    n_groups: int = N_GROUPS,
 ) -> np.ndarray:
     """Count, squared distance and offset from the centre, summed by cluster and group."""
-    cells = clusters * N_GROUPS + groups
+    cells = clusters * n_groups + groups
     terms = [squared_lengths(offsets), *offsets]
     if weights is not None:
         terms = [term * weights for term in terms]
-    sums = [np.bincount(cells, term, k * N_GROUPS) for term in (weights, *terms)]
-    return np.stack(sums, axis=-1).reshape(k, N_GROUPS, -1)
+    sums = [np.bincount(cells, term, k * n_groups) for term in (weights, *terms)]
+    return np.stack(sums, axis=-1).reshape(k, n_groups, -1)
 
 
 def ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
@@ -130,3 +135,25 @@ def fair_step(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     apart = gaps > SAME**2 * (to_mean_a**2).sum(axis=-1)
     moves = to_mean_a + pull_to_b(gamma)[..., None] * segments
     return moments.centers + np.where(apart[..., None], moves, 0.0), gamma
+
+
+def minimax_centers(moments: Moments) -> np.ndarray:
+    """The centres that minimise the largest cost of any group, with all points staying assigned.
+
+    For given group weights the best centres are weighted means of the group means, and their
+    weighted cost is a lower bound of the optimum. Weight moves to the costlier groups, as in
+    Lawson's algorithm, until the largest cost meets that bound. Empty clusters keep their centres.
+    """
+    sizes = moments.counts.sum(axis=0)
+    shares, floors = ratio(moments.counts, sizes), ratio(moments.scatter, sizes).sum(axis=0)
+    offsets, weights = moments.mean_offsets, np.ones(len(sizes))
+    rounding = SAME * moments.group_costs.max()
+    for _ in range(MAX_MINIMAX_ROUNDS):
+        pulls = (shares * weights)[..., None]
+        moves = ratio((pulls * offsets).sum(axis=1), pulls.sum(axis=1))
+        costs = floors + (shares * ((offsets - moves[:, None]) ** 2).sum(axis=2)).sum(axis=0)
+        if costs.max() <= (1 + MINIMAX_GAP) * np.average(costs, weights=weights) + rounding:
+            return moments.centers + moves
+        weights *= np.sqrt(costs)
+        weights = np.maximum(weights / weights.sum(), SAME)
+    raise RuntimeError("the groups' weights did not settle")

@@ -1,10 +1,13 @@
 """Expressions over points: a ``features`` array of doubles and a ``grp`` label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GROUP_A = "A"
 GROUP_B = "B"
+TWO_GROUPS = (GROUP_A, GROUP_B)
 
 # Positions of the groups in numeric arrays. Every label but the two above is OTHER.
 A, B, OTHER = range(3)
@@ -35,6 +38,7 @@ def in_group(*labels: str) -> Column:
     return F.col("grp").isin(*labels)
 
 
-def group_position() -> Column:
-    """``grp`` as A, B or OTHER."""
-    return F.when(in_group(GROUP_A), A).when(in_group(GROUP_B), B).otherwise(OTHER).cast("tinyint")
+def group_position(labels: Sequence[str] = TWO_GROUPS) -> Column:
+    """The place of ``grp`` in ``labels``, or the one after the last: by default A, B or OTHER."""
+    places = (F.when(in_group(label), place) for place, label in enumerate(labels))
+    return F.coalesce(*places, F.lit(len(labels))).cast("tinyint")

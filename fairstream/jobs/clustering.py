@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +30,7 @@ from fairstream.operators.training import (
 from fairstream.sources.centers import center_records
 from fairstream.sources.point_files import accepted, read_point_lines
 from fairstream.sources.storage import frame_of
-from fairstream.sources.synthetic import generate_point_files, ring_centers
+from fairstream.sources.synthetic import MINORITY_PERCENT, generate_point_files, ring_centers
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +81,7 @@ def audit_point_files(
         f"{CENTER_COLUMNS}, cluster_a bigint, cluster_b bigint, {SIZE_COLUMNS}, "
         "delta double, phi double"
     )
-    return _report(frame_of(spark, records, schema), lines)
+    return make_report(frame_of(spark, records, schema), lines)
 
 
 def compare_on_point_files(
@@ -112,20 +113,28 @@ def compare_on_point_files(
                 f"training = {1000 * (trained - began):.0f} ms, "
                 f"scoring = {1000 * (scored - trained):.0f} ms"
             )
+            lines += _describe_clusters(moments)
     if records:
         lines.append("Points: N = {n}, NA = {n_a}, NB = {n_b}".format(**records[0]))
     schema = f"method string, {CENTER_COLUMNS}, {SIZE_COLUMNS}, phi double"
-    return _report(frame_of(spark, records, schema), lines)
+    return make_report(frame_of(spark, records, schema), lines)
 
 
 def compare_on_ring(
-    spark: SparkSession, folder: str, n: int, k: int, steps: int, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    n: int,
+    k: int,
+    steps: int,
+    seed: int = 0,
+    minority_percent: float = MINORITY_PERCENT,
 ) -> Report:
     """Write a ring data set to ``folder`` and train both methods on it, from its true centres.
 
     The table has one row per method with both groups' costs; the text adds the centres.
     """
-    parsed, dim = read_point_lines(spark, generate_point_files(spark, n, k, seed, folder), dim=2)
+    files = generate_point_files(spark, n, k, seed, folder, minority_percent)
+    parsed, dim = read_point_lines(spark, files, dim=2)
     with PointBlocks.pack(parsed.where(accepted()), dim).cached() as blocks:
         models = train_both(blocks, ring_centers(k), steps)
         final = measure_all(blocks, {method: model.centers for method, model in models.items()})
@@ -135,7 +144,19 @@ def compare_on_ring(
         heading = "Method {method}: cost of A = {cost_a:.6f}, cost of B = {cost_b:.6f}"
         lines += [heading.format(**records[-1]), *_describe_clusters(moments)]
     schema = f"method string, {SIZES}, {COSTS}"
-    return _report(frame_of(spark, records, schema), lines)
+    return make_report(frame_of(spark, records, schema), lines)
+
+
+def compare_by_minority_share(
+    spark: SparkSession, folder: str, n: int, k: int, steps: int, percents: Sequence[int], seed: int
+) -> DataFrame:
+    """``compare_on_ring`` for each share ``b_pct`` of group B, with files in a subfolder each."""
+
+    def compare(percent: int) -> DataFrame:
+        report = compare_on_ring(spark, f"{folder}/minority-{percent}", n, k, steps, seed, percent)
+        return report.table.select(F.lit(percent).alias("b_pct"), "*")
+
+    return reduce(DataFrame.union, map(compare, percents))
 
 
 def _describe_clusters(moments: Moments) -> list[str]:
@@ -178,7 +199,8 @@ def _cluster_records(start: np.ndarray, moments: Moments, **shared: object) -> l
     ]
 
 
-def _report(table: DataFrame, lines: list[str]) -> Report:
+def make_report(table: DataFrame, lines: list[str]) -> Report:
+    """A report of these lines, which are also logged."""
     text = "\n".join(lines)
     log.info("%s", text)
     return Report(table, text)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain
@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.functions.geometry import coords_of
-from fairstream.functions.vectors import group_position
+from fairstream.functions.vectors import N_GROUPS, TWO_GROUPS, group_position
 from fairstream.session import temporary_setting
-from fairstream.sources.storage import collect_bounded
+from fairstream.sources.storage import collect_bounded, count_rows, materialize
 
 # Per-task sums are fetched as they are while they cannot exceed this many numbers in all.
 MAX_FETCHED_VALUES = 2_000_000
@@ -49,22 +49,29 @@ class PointBlocks:
     frame: DataFrame
     dim: int
     part: str | None = None
+    n_groups: int = N_GROUPS
     # Known once the blocks are cached.
     max_blocks: int | None = None
     n_skipped: int | None = None
 
     @classmethod
     def pack(
-        cls, points: DataFrame, dim: int, part: str | None = None, id_column: str | None = None
+        cls,
+        points: DataFrame,
+        dim: int,
+        part: str | None = None,
+        id_column: str | None = None,
+        labels: Sequence[str] = TWO_GROUPS,
     ) -> PointBlocks:
         """Pack valid points; rows with null ``features`` are skipped and counted.
 
         A block never mixes values of the column ``part``, and keeps its value. With ``id_column``,
-        random draws give each copy of a repeated point a chance of its own.
+        random draws give each copy of a repeated point a chance of its own. Groups are numbered by
+        their place in ``labels``, with all other labels as one last group.
         """
         keys = [part] if part else []
         ids = [F.xxhash64(id_column).alias("id")] if id_column else []
-        rows = points.select("features", group_position().alias("group"), *ids, *keys)
+        rows = points.select("features", group_position(labels).alias("group"), *ids, *keys)
         if part:
             rows = rows.sortWithinPartitions(part)
 
@@ -77,7 +84,7 @@ class PointBlocks:
 
         fields = [f"{name} binary" for name in Block._fields] + ["skipped bigint"]
         fields += [f"{key} {rows.schema[key].dataType.simpleString()}" for key in keys]
-        return cls(rows.mapInArrow(pack_task, ", ".join(fields)), dim, part)
+        return cls(rows.mapInArrow(pack_task, ", ".join(fields)), dim, part, len(labels) + 1)
 
     @property
     def spark(self) -> SparkSession:
@@ -95,6 +102,11 @@ class PointBlocks:
             finally:
                 self.frame.unpersist()
 
+    def saved(self) -> PointBlocks:
+        """The blocks as a table from which each ``part`` can be read on its own."""
+        frame = materialize(self.frame, "blocks", partition_by=[self.part])
+        return replace(self, frame=frame, max_blocks=count_rows(frame))
+
     def parts(self) -> list:
         """The values of the ``part`` column, in ascending order."""
         values = self.frame.select(self.part).distinct()

@@ -8,7 +8,6 @@ import numpy as np
 from fairstream.arguments import require_int
 from fairstream.functions.geometry import NearestCenter
 from fairstream.functions.moments import Moments, fair_centers, lloyd_centers, sum_by_cluster
-from fairstream.functions.vectors import N_GROUPS
 from fairstream.operators.assignment import as_centers
 from fairstream.operators.blocks import Block, PointBlocks
 
@@ -59,16 +58,17 @@ def measure_all(
     if not sets:
         return {}
     searches = [(NearestCenter(centers), len(centers)) for centers in sets]
+    n_groups = blocks.n_groups
 
     def block_sums(block: Block) -> np.ndarray:
         sums = []
         for nearest, k in searches:
             clusters, offsets = nearest(block.coords)
-            sums.append(sum_by_cluster(offsets, clusters, block.groups, k))
+            sums.append(sum_by_cluster(offsets, clusters, block.groups, k, n_groups=n_groups))
         return np.concatenate(sums).ravel()
 
     ends = np.cumsum([len(centers) for centers in sets])
-    shape = (ends[-1], N_GROUPS, blocks.dim + 2)
+    shape = (ends[-1], n_groups, blocks.dim + 2)
     totals = blocks.total(block_sums, int(np.prod(shape))).reshape(shape)
     return dict(zip(center_sets, map(Moments, sets, np.split(totals, ends[:-1]))))
 

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from fairstream.functions.moments import fair_step
 from fairstream.functions.parsing import with_points
 from fairstream.functions.vectors import GROUP_A, GROUP_B
-from fairstream.jobs.clustering import compare_on_ring
+from fairstream.jobs.clustering import compare_by_minority_share, compare_on_ring
 from fairstream.jobs.models import best_of_restarts, train_fair_on_summary, train_fair_resumably
 from fairstream.operators import comparison
 from fairstream.operators.audit import migration
 from fairstream.operators.balancing import assign_balanced, fit_balanced
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.keyed_training import train_fair_by_key
+from fairstream.operators.many_groups import train_for_groups
 from fairstream.operators.points import valid_points
 from fairstream.operators.seeding import seed_centers
 from fairstream.operators.training import (
@@ -106,6 +107,22 @@ def fair_kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(points, Recipe(FAIR, start, 3), "phi double")
 
 
+def fair_kmeans_many_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five steps that are fair to groups A, B and C alike, so the small group C is not left out.
+
+    One row per ``step_no`` (0 is the start) and ``cluster_no``, with the ``center``, each group's
+    size and cost under that step's centres, and the largest cost, ``phi``.
+    """
+    labels, start = ["A", "B", "C"], read_centers(spark, data_dir, "start_8")
+    history = train_for_groups(all_points(spark, data_dir), labels, start, steps=5)
+    per_group = (
+        F.col(column)[place].alias(f"{prefix}_{label.lower()}")
+        for column, prefix in (("sizes", "n"), ("costs", "cost"))
+        for place, label in enumerate(labels)
+    )
+    return history.select("step_no", "cluster_no", "center", *per_group, "phi")
+
+
 def fair_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved history of six fair steps on ``point_lines``, stopped after three and resumed.
 
@@ -232,6 +249,16 @@ def synthetic_fair_vs_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_on_ring(spark, scratch_folder(spark, "ring"), n, k=4, steps=5, seed=SEED).table
 
 
+def fairness_by_minority_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``synthetic_fair_vs_standard`` with 1, 5, 25 and 50 percent of the points in group B.
+
+    One row per ``b_pct`` and ``method``. Standard k-means heeds B in proportion to its share,
+    whereas the fair costs do not depend on it.
+    """
+    n, folder = read_table(spark, data_dir, "point_lines").count(), scratch_folder(spark, "rings")
+    return compare_by_minority_share(spark, folder, n, 4, 5, percents=[1, 5, 25, 50], seed=SEED)
+
+
 def _blocks(
     points: DataFrame, dim: int = MEASUREMENT_DIM, **columns: str
 ) -> AbstractContextManager[PointBlocks]:

@@ -4,6 +4,7 @@ The majority A forms tight clusters on a ring, and the minority B one wide clust
 """
 
 import math
+from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from fairstream.functions.randomness import gaussian_pair
 from fairstream.functions.vectors import GROUP_A, GROUP_B, in_group
 from fairstream.sources.point_files import write_points
 
-# Shape of the data set: one point in ten is B; standard deviations are per coordinate.
-POINTS_PER_MINORITY_POINT = 10
+# Shape of the data set: the usual share of B; standard deviations are per coordinate.
+MINORITY_PERCENT = 10
 RING_RADIUS = 50.0
 MAJORITY_SIGMA = 1.0
 MINORITY_SIGMA = 15.0
@@ -30,11 +31,21 @@ def ring_centers(k: int) -> np.ndarray:
 
 
 def ring_points(
-    spark: SparkSession, n: int, k: int, seed: int, partitions: int | None = None
+    spark: SparkSession,
+    n: int,
+    k: int,
+    seed: int,
+    partitions: int | None = None,
+    minority_percent: float = MINORITY_PERCENT,
 ) -> DataFrame:
-    """``n`` points in ``k`` Gaussian clusters; the same for one seed under any partitioning."""
+    """``n`` points in ``k`` Gaussian clusters; the same for one seed under any partitioning.
+
+    Group B gets ``minority_percent`` of them, rounded down but at least one.
+    """
+    if not 0 < minority_percent < 100:
+        raise ValueError(f"minority_percent must lie between 0 and 100, got {minority_percent}")
     n_ring = require_int("k", k, 2) - 1
-    n_majority = n - max(1, require_int("n", n) // POINTS_PER_MINORITY_POINT)
+    n_majority = n - max(1, require_int("n", n) * Fraction(str(minority_percent)) // 100)
     partitions = partitions or max(spark.sparkContext.defaultParallelism, n // POINTS_PER_TASK)
 
     point_id = F.col("id")
@@ -51,9 +62,17 @@ def ring_points(
     )
 
 
-def generate_point_files(spark: SparkSession, n: int, k: int, seed: int, folder: str) -> str:
+def generate_point_files(
+    spark: SparkSession,
+    n: int,
+    k: int,
+    seed: int,
+    folder: str,
+    minority_percent: float = MINORITY_PERCENT,
+) -> str:
     """Publish ``ring_points`` as shuffled CSV files and return their path."""
-    return write_points(ring_points(spark, n, k, seed), folder, seed)
+    points = ring_points(spark, n, k, seed, minority_percent=minority_percent)
+    return write_points(points, folder, seed)
 
 
 def describe_components(points: DataFrame, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 EXACT = [name for name, statement in STATEMENTS.items() if statement]
-GENERATORS = {"generate_points", "synthetic_fair_vs_standard"}
+GENERATORS = {"generate_points", "synthetic_fair_vs_standard", "fairness_by_minority_share"}
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -36,5 +36,8 @@ def test_on_empty_tables(spark, empty_dir, name):
     elif name == "fair_kmeans_on_summary":
         start = read_centers(spark, empty_dir, "start_8").tolist()
         assert_rows(result, [(*entry, 0, 0, 0, 0.0) for entry in enumerate(start)])
+    elif name == "fair_kmeans_many_groups":
+        start = list(enumerate(read_centers(spark, empty_dir, "start_8").tolist()))
+        assert_rows(result, [(step, *entry, *[0] * 7) for step in range(6) for entry in start])
     else:
         assert result.collect() == []
