@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SketchSpec
 from fairstream.sources.centers import read_centers
-from fairstream.sources.filesystem import scratch_folder
+from fairstream.sources.filesystem import scratch_folder, total_bytes
 from fairstream.sources.sketch_tables import read_spec
-from fairstream.sources.streams import stream_table
-from fairstream.sources.tables import read_table
+from fairstream.sources.streams import files_are_in_order, stream_table
+from fairstream.sources.tables import read_table, table_path
 from fairstream.streaming import counts, fairness, ingest, sketches, threshold, top_items
 from fairstream.streaming.job import StreamJob
 
@@ -23,8 +23,8 @@ Job = TypeVar("Job", bound=StreamJob)
 THRESHOLD_PERCENT = 60
 TOP_K = 10
 
-# Where order does not matter, a backlog is worked off in micro-batches of this size per core. A
-# table's files are in no particular order, so the other jobs take it in one piece and sort it out.
+# A backlog is worked off in micro-batches of this size per core. The exception is a job that needs
+# its input in order, over files that are not: it takes them in one piece and sorts them out.
 BATCH_BYTES_PER_CORE = 1 << 30
 
 
@@ -201,8 +201,12 @@ def _run(
     *settings: object,
     table: str = "stream_lines",
 ) -> Job:
-    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    stream = stream_table(spark, data_dir, table, **({} if job.needs_order else limit))
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    options = {"maxBytesPerTrigger": limit}
+    if job.ordered_by and total_bytes(spark, table_path(data_dir, table)) > limit:
+        if not files_are_in_order(read_table(spark, data_dir, table), job.ordered_by):
+            options = {}
+    stream = stream_table(spark, data_dir, table, **options)
     return job(spark, scratch_folder(spark, job.__name__), *settings).run(stream)
 
 

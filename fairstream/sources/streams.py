@@ -1,12 +1,17 @@
 """Streaming sources: growing tables, folders of text files and TCP connections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
 from fairstream.sources.filesystem import is_file, require_path
 from fairstream.sources.tables import SCHEMAS, table_path
 
+# Marks the ``feed`` column of a source of bare lines.
+SINGLE_FEED = "fairstream.single_feed"
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:
     """One of the standard tables as a stream of its present and future files."""
@@ -36,6 +41,25 @@ def stream_item_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return _as_feed(reader.load(), f"{host}:{port}")
 
 
+def is_single_feed(stream: DataFrame) -> bool:
+    """Whether a stream is known to have one feed, whose batches are exactly its micro-batches."""
+    return SINGLE_FEED in stream.schema["feed"].metadata
+
+
+def files_are_in_order(table: DataFrame, ordered_by: Sequence[str]) -> bool:
+    """Whether a stream of a table's files, oldest first, never goes back in the last column.
+
+    The other columns of ``ordered_by`` name the senders, each of which has an order of its own.
+    """
+    *sender, time = ordered_by
+    files = table.groupBy(*sender, "_metadata.file_modification_time", "_metadata.file_path")
+    spans = files.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    # Files of equal age may come in any order, so they are put in the worst one.
+    oldest_first = ["file_modification_time", F.desc("last"), F.desc("first")]
+    previous = F.lag("last").over(Window.partitionBy(*sender).orderBy(*oldest_first))
+    return spans.withColumn("goes_back", F.col("first") < previous).where("goes_back").isEmpty()
+
+
 def _as_pattern(spark: SparkSession, path: str) -> str:
     """A pattern that matches just ``path``: file streams take a single file only in this form."""
     parent, separator, name = require_path(spark, path).rstrip("/").rpartition("/")
@@ -51,7 +75,7 @@ def _as_feed(lines: DataFrame, feed: str) -> DataFrame:
     received = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return lines.select(
         F.lit(None).cast("bigint").alias("msg_id"),
-        F.lit(feed).alias("feed"),
+        F.lit(feed).alias("feed", metadata={SINGLE_FEED: True}),
         received.alias("batch_time"),
         F.lit(None).cast("timestamp_ntz").alias("sent_at"),
         F.col("value").alias("line"),

@@ -1,7 +1,7 @@
 """Exact running counts and sets. Nothing expires.
 
-Their state grows with the data, so it lives in tables, not in executor memory. Each micro-batch is
-aggregated within its tasks before any shuffle, which keeps hot items from causing skew.
+A micro-batch costs only its own size: its rows are aggregated within their tasks, which keeps hot
+items from causing skew, and are then added to a table that is merged when it is read.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from fairstream.operators.frequencies import count_items, occurrences
 from fairstream.operators.words import vocabulary
 from fairstream.sources.batch_table import sum_by
-from fairstream.sources.storage import materialize
-from fairstream.streaming.history import join_earlier, require_later_batches
-from fairstream.streaming.job import StreamJob
+from fairstream.streaming.job import KeyedStateJob, StreamJob
 
 ITEM = ("feed", "item")
 MESSAGE = (*ITEM, "msg_id")
@@ -56,7 +54,7 @@ class WordCounts(StreamJob):
         return self._read(self._words)
 
 
-class DistinctItems(StreamJob):
+class DistinctItems(KeyedStateJob):
     """Appends each item of a feed to a table when it is first seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -64,11 +62,14 @@ class DistinctItems(StreamJob):
         self._items = self._table("items", "feed string, item bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return occurrences(stream).select(*ITEM)
+        # Unlike dropDuplicates, an aggregation combines a hot item's rows before the shuffle. The
+        # timestamp is that of the micro-batch, and is the same when the batch is replayed.
+        stamped = occurrences(stream).withColumn("received", F.current_timestamp())
+        is_new = F.min("received") == F.max("received")
+        return stamped.groupBy(*ITEM).agg(is_new.alias("is_new")).where("is_new")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        unseen = join_earlier(batch.distinct(), self._items, batch_no, ITEM, "left_anti")
-        self._items.add(batch_no, unseen)
+        self._items.add(batch_no, batch)
 
     def items(self) -> DataFrame:
         """One row per ``feed`` and ``item``."""
@@ -76,37 +77,30 @@ class DistinctItems(StreamJob):
 
 
 class DistinctGrowth(StreamJob):
-    """How many different and how many new items each batch brings. Batches must come in order."""
-
-    needs_order = True
+    """How many different and how many new items each batch brings, in whatever order rows come."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._items = self._table("items", "feed string, item bigint, batch_time timestamp_ntz")
-        self._growth = self._table(
-            "growth", "feed string, batch_time timestamp_ntz, n_distinct bigint, n_new bigint"
-        )
+        schema = "feed string, item bigint, batch_time timestamp_ntz"
+        self._sightings = self._table("sightings", schema, lambda rows: rows.distinct())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return occurrences(stream).select(*ITEM, "batch_time")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        sightings = materialize(batch.distinct(), "sightings")
-        require_later_batches(sightings, self._growth, batch_no)
-        firsts = sightings.groupBy(*ITEM).agg(F.min("batch_time").alias("batch_time"))
-        unseen = join_earlier(firsts, self._items, batch_no, ITEM, "left_anti")
-        debuts = self._items.add(batch_no, unseen)
+        self._sightings.add(batch_no, batch.distinct())
+
+    def growth(self) -> DataFrame:
+        """Per feed and batch: ``n_distinct`` in it, ``n_new``, and ``n_seen`` so far."""
+        sightings = self._read(self._sightings)
+        debuts = sightings.groupBy(*ITEM).agg(F.min("batch_time").alias("batch_time"))
         n_distinct, n_new = (
             rows.groupBy("feed", "batch_time").agg(F.count("*").alias(name))
             for rows, name in ((sightings, "n_distinct"), (debuts, "n_new"))
         )
         growth = n_distinct.join(n_new, ["feed", "batch_time"], "left").fillna(0)
-        self._growth.add(batch_no, growth)
-
-    def growth(self) -> DataFrame:
-        """Per feed and batch: ``n_distinct`` in it, ``n_new``, and ``n_seen`` so far."""
         so_far = Window.partitionBy("feed").orderBy("batch_time")
-        return self._read(self._growth).withColumn("n_seen", F.sum("n_new").over(so_far))
+        return growth.withColumn("n_seen", F.sum("n_new").over(so_far))
 
 
 class MessageCounts(StreamJob):
@@ -119,23 +113,15 @@ class MessageCounts(StreamJob):
         super().__init__(spark, folder)
         messages = "feed string, item bigint, msg_id bigint, deliveries bigint"
         self._messages = self._table("messages", messages, sum_by(*MESSAGE))
-        self._counts = self._table(
-            "counts", "feed string, item bigint, n_messages bigint, n_repeats bigint", sum_by(*ITEM)
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return occurrences(stream).select(*MESSAGE)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        delivered = batch.groupBy(*MESSAGE).agg(F.count("*").alias("deliveries"))
-        arrived = self._messages.add(batch_no, delivered).withColumnRenamed("deliveries", "arrived")
-        messages = join_earlier(arrived, self._messages, batch_no, MESSAGE, "left")
-        n_new = F.count_if(F.col("deliveries").isNull())
-        counts = messages.groupBy(*ITEM).agg(
-            n_new.alias("n_messages"), (F.sum("arrived") - n_new).alias("n_repeats")
-        )
-        self._counts.add(batch_no, counts)
+        self._messages.add(batch_no, batch.groupBy(*MESSAGE).agg(F.count("*").alias("deliveries")))
 
     def counts(self) -> DataFrame:
         """Per feed and item: its messages, and the surplus deliveries that a plain count adds."""
-        return self._read(self._counts)
+        by_item = self._read(self._messages).groupBy(*ITEM)
+        surplus = F.sum(F.col("deliveries") - 1)
+        return by_item.agg(F.count("*").alias("n_messages"), surplus.alias("n_repeats"))

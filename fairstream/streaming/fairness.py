@@ -1,6 +1,8 @@
 """Watching and refreshing a fair clustering as labelled points stream in."""
 
 import logging
+from dataclasses import replace
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from fairstream.operators.audit import COSTS, SIZES, group_costs
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.points import two_group_points
 from fairstream.operators.training import measure
+from fairstream.sources.batch_table import BatchTable, latest_by
 from fairstream.sources.centers import CENTERS, center_records, fetch_centers
 from fairstream.sources.storage import frame_of
 from fairstream.streaming.job import AggregateJob, StreamJob
@@ -37,41 +40,80 @@ class FairnessMonitor(AggregateJob):
 class FairRefresh(StreamJob):
     """Takes one fair step for each daily delivery, on that delivery's points alone.
 
-    A delivery is the points of one ``load_date``. Deliveries are expected whole and in order:
-    points of a date that is not after the last one applied are logged and not applied again.
+    A delivery is the points of one ``load_date``. The latest one stays open: if more of its points
+    come, its step is taken anew from the previous centres, on all of them. Points of an older date
+    can no longer count, because later steps build on that one, and go to a quarantine.
     """
 
-    needs_order = True
+    ordered_by = ("load_date",)
 
     def __init__(self, spark: SparkSession, folder: str, start: np.ndarray):
         self._start = as_centers(start)
         super().__init__(spark, folder, start=self._start.tolist())
-        self._schema = f"load_date date, {CENTERS}, phi_before double, phi_after double"
-        self._history = self._table("centers", self._schema)
+        blocks = "coords binary, groups binary, ids binary, skipped bigint, load_date date"
+        self._open = self._table("open", blocks, _of_latest_date, bounded=True)
+        self._quarantine = self._table(
+            "quarantine", "point_id bigint, features array<double>, grp string, load_date date"
+        )
+        # Steps are saved one by one as they are made, so they are numbered on their own.
+        self._schema = (
+            f"load_date date, {CENTERS}, phi_before double, phi_after double, "
+            "batch_no bigint, revision bigint"
+        )
+        self._steps = BatchTable(
+            spark, f"{folder}/centers", self._schema, latest_by("load_date"), self._settings
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return two_group_points(stream, self._start.shape[1]).select("features", "grp", "load_date")
+        points = two_group_points(stream, self._start.shape[1])
+        return points.select(*self._quarantine.schema.names)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        earlier = self._history.read(before=batch_no)
-        applied = earlier.agg(F.max("load_date")).first()[0]
-        centers = self._start
-        if applied:
-            centers = fetch_centers(earlier.where(F.col("load_date") == applied))
-
-        records = []
-        with PointBlocks.pack(batch, centers.shape[1], "load_date").cached() as blocks:
-            for day in blocks.parts():
-                if applied and day <= applied:
-                    log.warning("ignoring points of %s: applied up to %s already", day, applied)
-                    continue
-                delivery = blocks.where(F.col("load_date") == day)
-                before = measure(delivery, centers)
-                centers = fair_centers(before)
-                phi = {"phi_before": before.phi, "phi_after": measure(delivery, centers).phi}
-                records += center_records(centers, load_date=day, **phi)
-        self._history.add(batch_no, frame_of(self.spark, records, self._schema))
+        still_open = self._open.read(before=batch_no)
+        open_day = still_open.agg(F.max("load_date")).first()[0] or date.min
+        blocks = PointBlocks.pack(batch, self._start.shape[1], "load_date").saved()
+        days = blocks.parts()
+        late = [day for day in days if day < open_day]
+        if late:
+            log.warning("quarantining points of %s, which came after those of %s", late, open_day)
+        self._quarantine.add(batch_no, batch.where(F.col("load_date").isin(late)))
+
+        days, whole = days[len(late) :], blocks
+        if open_day in days:
+            whole = replace(blocks, frame=blocks.frame.unionByName(still_open), max_blocks=None)
+        self._take_steps(whole, days, batch_no)
+        self._open.add(batch_no, blocks.frame.where(F.col("load_date").isin(days[-1:])))
 
     def history(self) -> DataFrame:
         """The centres after each delivery, and its fair objective before and after the step."""
-        return self._read(self._history)
+        return self._steps.read().drop("batch_no", "revision")
+
+    def quarantine(self) -> DataFrame:
+        """The points that came after a later delivery."""
+        return self._read(self._quarantine)
+
+    def _take_steps(self, blocks: PointBlocks, days: list[date], batch_no: int) -> None:
+        """Step through ``days``, leaving out those that an earlier try at this batch has saved."""
+        saved = self._steps.read()
+        done = saved.where(F.col("batch_no") == batch_no).agg(F.max("load_date")).first()[0]
+        days = [day for day in days if day > (done or date.min)]
+        if not days:
+            return
+        centers = fetch_centers(_of_latest_date(saved.where(F.col("load_date") < days[0])))
+        for day in days:
+            delivery = blocks.where(F.col("load_date") == day)
+            before = measure(delivery, centers if len(centers) else self._start)
+            centers, revision = fair_centers(before), self._steps.next_batch
+            records = center_records(
+                centers,
+                load_date=day,
+                phi_before=before.phi,
+                phi_after=measure(delivery, centers).phi,
+                batch_no=batch_no,
+                revision=revision,
+            )
+            self._steps.add(revision, frame_of(self.spark, records, self._schema).coalesce(1))
+
+
+def _of_latest_date(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("load_date") == rows.agg(F.max("load_date")).scalar())

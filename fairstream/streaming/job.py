@@ -5,17 +5,25 @@ import time
 from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fairstream.session import temporary_setting
 from fairstream.sources.batch_table import BatchTable, Merge, latest_by
 from fairstream.sources.filesystem import scratch_scope
+from fairstream.sources.storage import materialize
 
 POLL_SECONDS = 0.05
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Keep state on the executors' disks, and upload only a micro-batch's changes when it commits.
+STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+STATE_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables live together in one folder.
@@ -27,8 +35,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
-    # Whether the result depends on the sender's batches or deliveries coming whole and in order.
-    needs_order = False
+    # If input must come in order: the columns that name a sender, then the one that must not fall
+    # from one micro-batch to the next. Within a micro-batch, order never matters.
+    ordered_by: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
         self.spark = spark
@@ -82,8 +91,11 @@ class StreamJob(ABC):
                 self.absorb(batch, batch_no)
             self.finished = self.has_enough()
 
-    def _table(self, name: str, schema: str, merge: Merge | None = None) -> BatchTable:
-        table = BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, self._settings)
+    def _table(
+        self, name: str, schema: str, merge: Merge | None = None, bounded: bool = False
+    ) -> BatchTable:
+        folder = f"{self.folder}/{name}"
+        table = BatchTable(self.spark, folder, schema, merge, self._settings, bounded)
         self._tables.append(table)
         return table
 
@@ -92,6 +104,27 @@ class StreamJob(ABC):
         return table.read(before=min(each.next_batch for each in self._tables))
 
 
+class KeyedStateJob(StreamJob):
+    """A job whose ``prepare`` is a stateful aggregation with any number of keys.
+
+    The state lives in RocksDB, so a micro-batch reads and writes only the keys that it holds, and
+    ``absorb`` receives just those keys' new rows, as a saved table. Tasks aggregate before the
+    shuffle, so a hot key causes no skew.
+    """
+
+    output_mode = "update"
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        spark = stream.sparkSession
+        with temporary_setting(spark, *STATE_ON_DISK), temporary_setting(spark, *STATE_CHANGELOG):
+            return super().start(stream, interval)
+
+    def _on_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # The state moves on when the batch runs, which must happen once, even for a replay.
+        with scratch_scope(self.spark):
+            super()._on_batch(materialize(batch, "updates"), batch_no)
+
+
 class AggregateJob(StreamJob):
     """A job whose ``prepare`` is a stateful aggregation with a small result, such as one per day.
 
@@ -104,7 +137,8 @@ class AggregateJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, key: str, schema: str, **settings: object):
         super().__init__(spark, folder, **settings)
-        self._results = self._table("results", f"{schema}, revision bigint", latest_by(key))
+        schema = f"{schema}, revision bigint"
+        self._results = self._table("results", schema, latest_by(key), bounded=True)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start with few state partitions: each costs a commit per micro-batch, even if empty."""
@@ -120,3 +154,18 @@ class AggregateJob(StreamJob):
     def results(self) -> DataFrame:
         """The current rows of all keys."""
         return self._read(self._results).drop("revision")
+
+
+def batch_time_in_order(open_time: Column) -> Column:
+    """``batch_time``, or an error if it lies before the feed's batch that is open, if there is one.
+
+    Results that depend on the order of batches would otherwise be silently wrong.
+    """
+    complaint = F.format_string(
+        "batches must arrive in order, but feed '%s' delivered rows of %s after those of %s",
+        "feed",
+        F.col("batch_time").cast("string"),
+        open_time.cast("string"),
+    )
+    is_late = F.col("batch_time") < open_time
+    return F.when(is_late, F.raise_error(complaint)).otherwise(F.col("batch_time"))

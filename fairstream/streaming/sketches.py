@@ -26,7 +26,7 @@ class FeedSketches(StreamJob):
     ):
         super().__init__(spark, folder, spec=spec.to_json(), kinds=list(kinds))
         self.spec, self.kinds = spec, kinds
-        self._cells = self._table("sketches", CELLS, sum_by("feed", *CELL))
+        self._cells = self._table("sketches", CELLS, sum_by("feed", *CELL), bounded=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return occurrences(stream).select("feed", "item")

@@ -1,30 +1,45 @@
 """Jobs that take whole batches from each feed until enough items are in, and then stop."""
 
 from abc import abstractmethod
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fairstream.arguments import require_int
 from fairstream.functions.hashing import SketchSpec
 from fairstream.operators.estimation import estimate
 from fairstream.operators.frequencies import (
+    FEED,
     count_items,
     feed_totals,
     heavy_hitters_by_feed,
     occurrences,
 )
 from fairstream.operators.joins import lookup_join
+from fairstream.operators.ranking import keep_top_places, score_histogram
 from fairstream.operators.sketch_accuracy import heavy_hitter_listing, mean_errors
 from fairstream.operators.sketches import CELL, build_sketches
 from fairstream.sources.batch_table import sum_by
-from fairstream.sources.storage import checkpoint
+from fairstream.sources.storage import frame_of, materialize
+from fairstream.sources.streams import is_single_feed
 from fairstream.streaming.counts import COUNTS, ITEM
-from fairstream.streaming.history import require_later_batches
-from fairstream.streaming.job import StreamJob
+from fairstream.streaming.job import StreamJob, batch_time_in_order
 from fairstream.streaming.sketches import CELLS
 
-LEDGER = "feed string, batch_time timestamp_ntz, n bigint, running_total bigint, threshold bigint"
+# The occurrences that one micro-batch brought for one batch of a feed, and whether they count.
+LEDGER = "feed string, batch_time timestamp_ntz, n bigint, threshold bigint, admitted boolean"
+
+# One number for all feeds, or a table with the ``threshold`` of each ``feed`` to be read.
+Threshold = int | DataFrame
+
+
+def same_threshold(spark: SparkSession, feeds: Collection[str], threshold: int) -> DataFrame:
+    """The thresholds of a job that is to read just these feeds and stop once they have enough."""
+    require_int("threshold", threshold)
+    records = ({"feed": feed, "threshold": threshold} for feed in set(feeds))
+    return frame_of(spark, records, "feed string, threshold bigint")
 
 
 def percent_thresholds(lines: DataFrame, percent: int) -> DataFrame:
@@ -33,102 +48,119 @@ def percent_thresholds(lines: DataFrame, percent: int) -> DataFrame:
     return occurrences(lines).groupBy("feed").agg(threshold.alias("threshold"))
 
 
-class ThresholdJob(StreamJob):
+class BatchLog(StreamJob):
     """Admits each feed's batches in time order until ``threshold`` occurrences are in.
 
-    The batch that reaches the threshold counts in full and later ones not at all. ``threshold``
-    is one number for all feeds, or a table with the ``threshold`` of each ``feed`` to be read. The
-    job finishes when every feed of that table, or else every feed seen so far, has reached it.
+    The batch that reaches the threshold counts in full and later ones not at all. A batch may be
+    spread over micro-batches, so it stays open until its feed delivers a later one.
+
+    The job stops early only if no further input could count: when all feeds of a threshold table
+    have gone past their last admitted batch, or when a source of bare lines has delivered enough.
+    Otherwise another feed may yet appear, and it reads to the end of the input.
     """
 
-    needs_order = True
+    ordered_by = ("feed", "batch_time")
 
-    def __init__(
-        self, spark: SparkSession, folder: str, threshold: int | DataFrame, **settings: object
-    ):
-        per_feed = isinstance(threshold, DataFrame)
-        self._threshold = checkpoint(threshold) if per_feed else require_int("threshold", threshold)
-        self._n_feeds = None
-        if per_feed:
-            self._n_feeds, lowest = self._threshold.agg(F.count("*"), F.min("threshold")).first()
-            require_int("threshold", lowest if self._n_feeds else 1)
-        super().__init__(spark, folder, threshold=None if per_feed else threshold, **settings)
+    # If set, it is told the ``feed``, ``batch_time`` and size ``n`` of input as that is admitted.
+    on_admitted: Callable[[Row], None] | None = None
+
+    def __init__(self, spark: SparkSession, folder: str, threshold: Threshold, **settings: object):
+        self._is_single_feed, self._n_feeds = False, None
+        if isinstance(threshold, DataFrame):
+            self._threshold, identity = _saved_thresholds(threshold)
+            self._n_feeds = identity["n_feeds"]
+        else:
+            self._threshold = identity = require_int("threshold", threshold)
+        super().__init__(spark, folder, threshold=identity, **settings)
         self._ledger = self._table("batches", LEDGER)
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        self._is_single_feed = is_single_feed(stream)
+        return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return occurrences(stream).select("feed", "batch_time", "item")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        admitted = self._ledger.add(batch_no, self._admit(batch, batch_no))
-        self.keep(batch, admitted, batch_no)
+        self._admit(batch, batch_no)
 
     def has_enough(self) -> bool:
         if self._ledger.next_batch == 0:
             return False
-        # A feed's first batch is the one whose running total equals its size.
-        tally = "count_if(running_total = n)", "count_if(running_total >= threshold)"
-        seen, reached = self._read(self._ledger).selectExpr(*tally).first()
-        return 0 < reached == (self._n_feeds or seen)
-
-    @abstractmethod
-    def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
-        """Add what the job needs of a micro-batch, given its ``admitted`` ledger rows."""
+        ledger = self._read(self._ledger).where(F.col("threshold").isNotNull())
+        if self._is_single_feed:
+            return bool(ledger.agg(F.sum("n") >= F.max("threshold")).first()[0])
+        closed = ledger.where(~F.col("admitted")).select("feed").distinct()
+        return bool(self._n_feeds) and closed.count() == self._n_feeds
 
     def batch_sizes(self) -> DataFrame:
         """The time, size and running total of every admitted batch that holds occurrences."""
-        return self._read(self._ledger).drop("threshold")
+        so_far = F.sum("n").over(Window.partitionBy("feed").orderBy("batch_time"))
+        return self._batches(admitted=True).withColumn("running_total", so_far)
+
+    def ignored(self) -> DataFrame:
+        """The batches that were read but came after the threshold, or whose feed has none."""
+        return self._batches(admitted=False)
 
     def progress(self) -> DataFrame:
         """Where each feed stands: its threshold, admitted batches and occurrences."""
-        ledger = self._read(self._ledger)
-        return ledger.groupBy("feed").agg(
+        by_feed = self._read(self._ledger).where("admitted").groupBy("feed")
+        return by_feed.agg(
             F.max("threshold").alias("threshold"),
-            F.count("*").alias("n_batches"),
+            F.count_distinct("batch_time").alias("n_batches"),
             F.max("batch_time").alias("last_batch_time"),
             F.sum("n").alias("n_processed"),
         )
 
+    def _batches(self, admitted: bool) -> DataFrame:
+        pieces = self._read(self._ledger).where(F.col("admitted") == admitted)
+        return pieces.groupBy("feed", "batch_time").agg(F.sum("n").alias("n"))
+
     def _admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Decide on the batches of a micro-batch, and return its new ledger rows."""
         sizes = batch.groupBy("feed", "batch_time").agg(F.count("*").alias("n"))
-        if self._ledger.starts_before(batch_no):
-            sizes = checkpoint(sizes)
-            require_later_batches(sizes, self._ledger, batch_no)
         if isinstance(self._threshold, DataFrame):
-            sizes = sizes.join(self._threshold, "feed")
+            sizes = sizes.join(self._threshold, "feed", "left")
         else:
             sizes = sizes.withColumn("threshold", F.lit(self._threshold))
-        ledger = self._ledger.read(before=batch_no)
-        earlier = ledger.groupBy("feed").agg(F.sum("n").alias("earlier"))
-        so_far = F.sum("n").over(Window.partitionBy("feed").orderBy("batch_time"))
-        return (
-            sizes.join(earlier, "feed", "left")
-            .withColumn("running_total", F.coalesce("earlier", F.lit(0)) + so_far)
-            .where("running_total - n < threshold")
-        )
+        by_feed = self._ledger.read(before=batch_no).where("admitted").groupBy("feed")
+        earlier = by_feed.agg(F.sum("n").alias("earlier"), F.max("batch_time").alias("open_time"))
 
+        so_far = F.sum("n").over(Window.partitionBy("feed").orderBy("batch_time"))
+        has_room = F.coalesce("earlier", F.lit(0)) + so_far - F.col("n") < F.col("threshold")
+        continues = batch_time_in_order(F.col("open_time")) == F.col("open_time")
+        admitted = F.coalesce(continues | has_room, F.lit(False))
+        decided = sizes.join(earlier, "feed", "left").withColumn("admitted", admitted)
+        decided = self._ledger.add(batch_no, decided)
+        if self.on_admitted:
+            for row in decided.where("admitted").orderBy(*self.ordered_by).toLocalIterator():
+                self.on_admitted(row)
+        return decided
 
-def admitted_rows(batch: DataFrame, admitted: DataFrame) -> DataFrame:
-    """The rows of a micro-batch that belong to admitted batches."""
-    keys = ["feed", "batch_time"]
-    return lookup_join(batch, admitted.select(*keys), keys, "left_semi")
 
+class ThresholdJob(BatchLog):
+    """A ``BatchLog`` that also keeps something of the admitted occurrences."""
 
-class BatchLog(ThresholdJob):
-    """Keeps nothing but the log of admitted batches."""
+    def absorb(self, batch: DataFrame, batch_no: int) -> None:
+        # Saved, the parsed items serve both the decision and the job, and lines are read once.
+        items = materialize(batch, "occurrences")
+        decided = lookup_join(items, self._admit(items, batch_no), self.ordered_by)
+        self.keep(decided.where("admitted").select(*items.columns), batch_no)
 
-    def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
-        """The ledger is the whole result."""
+    @abstractmethod
+    def keep(self, admitted: DataFrame, batch_no: int) -> None:
+        """Add what the job needs of a micro-batch's ``admitted`` occurrences."""
 
 
 class AdmittedItems(ThresholdJob):
     """Keeps every admitted occurrence."""
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: int | DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, threshold: Threshold):
         super().__init__(spark, folder, threshold)
         self._items = self._table("items", "feed string, batch_time timestamp_ntz, item bigint")
 
-    def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
-        self._items.add(batch_no, admitted_rows(batch, admitted))
+    def keep(self, admitted: DataFrame, batch_no: int) -> None:
+        self._items.add(batch_no, admitted)
 
     def items(self) -> DataFrame:
         """One row per admitted occurrence."""
@@ -138,12 +170,12 @@ class AdmittedItems(ThresholdJob):
 class DistinctSummary(ThresholdJob):
     """Keeps each feed's set of admitted items, with their frequencies."""
 
-    def __init__(self, spark: SparkSession, folder: str, threshold: int | DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, threshold: Threshold):
         super().__init__(spark, folder, threshold)
         self._counts = self._table("counts", COUNTS, sum_by(*ITEM))
 
-    def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
-        self._counts.add(batch_no, count_items(admitted_rows(batch, admitted), "feed"))
+    def keep(self, admitted: DataFrame, batch_no: int) -> None:
+        self._counts.add(batch_no, count_items(admitted, "feed"))
 
     def summary(self) -> DataFrame:
         """Each feed's number of occurrences, exact number of different items and largest item."""
@@ -154,25 +186,44 @@ class HeavyHitters(ThresholdJob):
     """Keeps exact counts and both sketches per feed, and scores the sketches on the top ``k``."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, threshold: int | DataFrame, spec: SketchSpec, k: int
+        self, spark: SparkSession, folder: str, threshold: Threshold, spec: SketchSpec, k: int
     ):
         self.spec, self.k = spec, require_int("k", k)
         super().__init__(spark, folder, threshold, spec=spec.to_json())
         self._counts = self._table("counts", COUNTS, sum_by(*ITEM))
-        self._cells = self._table("sketches", CELLS, sum_by("feed", *CELL))
+        self._cells = self._table("sketches", CELLS, sum_by("feed", *CELL), bounded=True)
 
-    def keep(self, batch: DataFrame, admitted: DataFrame, batch_no: int) -> None:
-        counts = self._counts.add(batch_no, count_items(admitted_rows(batch, admitted), "feed"))
+    def keep(self, admitted: DataFrame, batch_no: int) -> None:
+        counts = self._counts.add(batch_no, count_items(admitted, "feed"))
         self._cells.add(batch_no, build_sketches(counts, self.spec))
 
     def summary(self) -> DataFrame:
         """Each feed's occurrences, items and heavy hitters, and both mean relative errors."""
-        counts, cells = self._read(self._counts), self._read(self._cells)
-        heavy = estimate(heavy_hitters_by_feed(counts, self.k), cells, self.spec)
-        errors = mean_errors(heavy, ["feed"], "n_heavy")
-        return feed_totals(counts).join(errors, "feed").drop("max_item")
+        counts, of_feed = self._read(self._counts), Window.partitionBy("feed")
+        totals = {
+            "n_processed": F.sum(F.col("freq") * F.col("n_tied")).over(of_feed),
+            "n_distinct": F.sum("n_tied").over(of_feed),
+        }
+        histogram = score_histogram(counts, FEED, "freq").withColumns(totals)
+        heavy = keep_top_places(counts, histogram, FEED, "freq", self.k)
+        estimated = estimate(heavy, self._read(self._cells), self.spec)
+        return mean_errors(estimated, ["feed", *totals], "n_heavy")
 
     def listing(self) -> DataFrame:
         """The heavy hitters numbered in item order, with true and Count-Min frequency."""
         heavy = heavy_hitters_by_feed(self._read(self._counts), self.k)
         return heavy_hitter_listing(heavy, self._read(self._cells), self.spec)
+
+
+def _saved_thresholds(table: DataFrame) -> tuple[DataFrame, dict]:
+    """A checked copy of a threshold table, and figures by which a restart can recognise it."""
+    figures = Observation()
+    observed = table.select("feed", F.col("threshold").cast("bigint")).observe(
+        figures,
+        F.count("*").alias("n_feeds"),
+        F.coalesce(F.min(F.coalesce("threshold", F.lit(0))), F.lit(1)).alias("lowest"),
+        F.bit_xor(F.xxhash64("feed", "threshold")).alias("checksum"),
+    )
+    saved = materialize(observed, "thresholds")
+    require_int("threshold", figures.get["lowest"])
+    return saved, figures.get

@@ -1,5 +1,15 @@
-"""Exact top-K lists that are kept up to date as a stream runs. Ties all stay."""
+"""Exact top-K lists that are kept up to date as a stream runs. Ties all stay.
 
+Counts only grow, so a new list can hold only items of the previous list and items whose count has
+just changed. Nothing else is read, however long the stream has run.
+"""
+
+from heapq import nlargest
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,80 +17,57 @@ from fairstream.arguments import require_int
 from fairstream.operators.frequencies import FEED, count_items, occurrences
 from fairstream.operators.joins import lookup_join
 from fairstream.operators.ranking import top_k
-from fairstream.sources.batch_table import latest_by, sum_by
-from fairstream.sources.storage import checkpoint, materialize
+from fairstream.sources.batch_table import latest_by
+from fairstream.sources.storage import materialize
 from fairstream.streaming.counts import ITEM
-from fairstream.streaming.history import join_earlier, require_later_batches
-from fairstream.streaming.job import StreamJob
+from fairstream.streaming.job import KeyedStateJob, batch_time_in_order
 
 BATCH = ("feed", "batch_time")
 WINDOW = ("feed", "window_start")
+ENTRY = "item bigint, freq bigint, place int, revision bigint"
+
+# A feed and one of its batches, which are numbered from 0 within a micro-batch.
+TURN = ("feed", "turn")
 
 
-class RunningTopItems(StreamJob):
+class RunningTopItems(KeyedStateJob):
     """Appends each feed's top ``k`` so far to a history, once for every batch of the feed.
 
-    Batches must come in order. Totals only grow, so an item can be on a list only if it was in
-    the top ``k`` of the last batch that held it. Only those contenders are carried from batch to
-    batch, which avoids ranking every item at every time.
+    Batches must come in order. The latest may go on in the next micro-batch, which revises its
+    list.
     """
 
-    needs_order = True
+    ordered_by = BATCH
 
     def __init__(self, spark: SparkSession, folder: str, k: int):
         self.k = require_int("k", k)
         super().__init__(spark, folder, k=k)
-        self._totals = self._table(
-            "totals", "feed string, item bigint, total bigint", sum_by(*ITEM)
-        )
-        self._history = self._table(
-            "history", "feed string, batch_time timestamp_ntz, item bigint, freq bigint, place int"
-        )
+        schema = f"feed string, batch_time timestamp_ntz, {ENTRY}"
+        self._history = self._table("history", schema, latest_by(*BATCH))
+        self._latest = self._table("latest", schema, latest_by("feed"), bounded=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return occurrences(stream).select(*BATCH, "item")
+        """Count each item per batch and, under a null ``batch_time``, over all batches."""
+        own_and_all = F.explode(F.array("batch_time", F.lit(None)))
+        return count_items(occurrences(stream).withColumn("batch_time", own_and_all), *BATCH)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        steps = materialize(self._steps(batch, batch_no), "running-totals")
-        arrived = steps.where("added > 0")
-        times = checkpoint(arrived.select(*BATCH).distinct())
-        require_later_batches(times, self._history, batch_no)
-
-        contenders = top_k(steps, BATCH, "freq", self.k).select(
-            *ITEM, "freq", F.col("batch_time").alias("since"), "until"
-        )
-        standings = lookup_join(contenders, times, FEED).where(
-            "since <= batch_time AND (until IS NULL OR batch_time < until)"
-        )
-        self._history.add(batch_no, top_k(checkpoint(standings), BATCH, "freq", self.k))
-        final = arrived.where("until IS NULL")
-        self._totals.add(batch_no, final.withColumnRenamed("added", "total"))
+        times = batch.select(*BATCH).dropna().distinct()
+        leaders = self._latest.read(before=batch_no).join(times, "feed", "left_semi")
+        turns = materialize(_numbered(times, leaders), "turns")
+        totals = _running_totals(batch).unionByName(leaders.select(*BATCH, "item", "freq"))
+        standings = _standings(lookup_join(totals, turns, BATCH), self.k)
+        lists = lookup_join(top_k(standings, TURN, "freq", self.k), turns, TURN)
+        lists = lists.withColumn("revision", F.lit(batch_no))
+        self._history.add(batch_no, lists.where("has_arrived"))
+        self._latest.add(batch_no, lists.where("is_last"))
 
     def history(self) -> DataFrame:
         """Per feed and batch, the top items with their ``freq`` so far and their ``place``."""
-        return self._read(self._history)
-
-    def _steps(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Each item's total ``freq`` from a ``batch_time`` ``until`` its next batch.
-
-        The items of each feed's last list take part with a step of nothing ``added``.
-        """
-        lists = self._history.read(before=batch_no)
-        last_times = lists.groupBy("feed").agg(F.max("batch_time").alias("batch_time"))
-        leaders = lists.join(last_times, list(BATCH)).select(*BATCH, "item", F.lit(0).alias("freq"))
-        counts = count_items(batch, *BATCH).unionByName(leaders)
-        over_time = Window.partitionBy(*ITEM).orderBy("batch_time")
-        added = F.sum("freq").over(over_time)
-        return join_earlier(counts, self._totals, batch_no, ITEM, "left").select(
-            *BATCH,
-            "item",
-            added.alias("added"),
-            (F.coalesce("total", F.lit(0)) + added).alias("freq"),
-            F.lead("batch_time").over(over_time).alias("until"),
-        )
-
-
-class WindowedTopItems(StreamJob):
+        return self._read(self._history).drop("revision")
+
+
+class WindowedTopItems(KeyedStateJob):
     """Each feed's top ``k`` in sliding windows of ``sent_at``.
 
     No window is ever closed: a micro-batch adds to the counts of the windows it touches, however
@@ -90,26 +77,87 @@ class WindowedTopItems(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int, length: str, slide: str):
         self.k, self.length, self.slide = require_int("k", k), length, slide
         super().__init__(spark, folder, k=k, length=length, slide=slide)
-        counts = "feed string, window_start timestamp_ntz, item bigint, freq bigint"
-        self._counts = self._table("counts", counts, sum_by(*WINDOW, "item"))
-        self._lists = self._table(
-            "lists", f"{counts}, place int, revision bigint", latest_by(*WINDOW)
-        )
+        schema = f"feed string, window_start timestamp_ntz, {ENTRY}"
+        self._lists = self._table("lists", schema, latest_by(*WINDOW))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return occurrences(stream).select(*ITEM, "sent_at")
+        start = F.window("sent_at", self.length, self.slide)["start"]
+        return count_items(occurrences(stream).withColumn("window_start", start), *WINDOW)
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        start = F.window("sent_at", self.length, self.slide)["start"]
-        windowed = batch.withColumn("window_start", start)
-        counts = self._counts.add(batch_no, count_items(windowed, *WINDOW))
-        if self._counts.starts_before(batch_no):
-            touched = checkpoint(counts.select(*WINDOW).distinct())
-            totals = lookup_join(self._counts.read(), touched, WINDOW, "left_semi")
-            counts = materialize(totals, "window-totals")
-        lists = top_k(counts, WINDOW, "freq", self.k)
+        if self._lists.starts_before(batch_no):
+            contenders = batch.unionByName(self._listed_before(batch, batch_no))
+            counts = contenders.groupBy(*WINDOW, "item").agg(F.max("freq").alias("freq"))
+            batch = materialize(counts, "contenders")
+        lists = top_k(batch, WINDOW, "freq", self.k)
         self._lists.add(batch_no, lists.withColumn("revision", F.lit(batch_no)))
 
     def lists(self) -> DataFrame:
         """The current list of every window, with ``freq`` and ``place``."""
         return self._read(self._lists).drop("revision")
+
+    def _listed_before(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The earlier lists of the windows in ``batch``. The range lets the scan skip others."""
+        touched = materialize(batch.select(*WINDOW).distinct(), "windows")
+        bounds = (pick("window_start").cast("string") for pick in (F.min, F.max))
+        first, last = (F.lit(time).cast("timestamp_ntz") for time in touched.agg(*bounds).first())
+        nearby = self._lists.read(before=batch_no).where(F.col("window_start").between(first, last))
+        return lookup_join(nearby, touched, WINDOW, "left_semi").select(*batch.columns)
+
+
+def _numbered(times: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The ``turn`` of each batch that has arrived, and of the one whose list they follow."""
+    known = leaders.select(*BATCH, F.lit(False).alias("is_new"))
+    batches = known.union(times.withColumn("is_new", F.lit(True))).groupBy(*BATCH)
+    of_feed = Window.partitionBy(*FEED)
+    open_time = F.max(F.when(~F.col("is_new"), F.col("batch_time"))).over(of_feed)
+    return (
+        batches.agg(F.max("is_new").alias("has_arrived"), F.min("is_new").alias("is_new"))
+        .withColumn("open_time", open_time)
+        .withColumn("turn", F.row_number().over(of_feed.orderBy("batch_time")) - 1)
+        .withColumn("is_last", F.col("batch_time") == F.max("batch_time").over(of_feed))
+        .withColumn("batch_time", batch_time_in_order(F.col("open_time")))
+        .drop("is_new", "open_time")
+    )
+
+
+def _running_totals(counts: DataFrame) -> DataFrame:
+    """Each item's total up to each batch that holds it: its overall count less the later ones."""
+    latest_first = Window.partitionBy(*ITEM).orderBy(F.desc_nulls_first("batch_time"))
+    is_overall = F.col("batch_time").isNull()
+    change = F.when(is_overall, F.col("freq")).otherwise(-F.col("freq"))
+    total = F.sum(change).over(latest_first) + F.col("freq")
+    return counts.withColumn("freq", total).where(~is_overall)
+
+
+def _standings(totals: DataFrame, k: int) -> DataFrame:
+    """Every turn's top ``k`` items, from the turns at which their totals changed.
+
+    A total is repeated for the turns until it changes again or is overtaken, so the work follows
+    the size of the lists and not the square of the number of batches.
+    """
+    changes = totals.groupBy(*TURN, "item").agg(F.max("freq").alias("freq"))
+    next_change = F.lead("turn").over(Window.partitionBy(*ITEM).orderBy("turn"))
+    changes = materialize(changes.withColumn("changed", next_change), "changes")
+    rank = F.row_number().over(Window.partitionBy(*TURN).orderBy(F.desc("freq"), "item"))
+    best = changes.withColumn("rank", rank).where(F.col("rank") <= k).groupBy("feed")
+    lifetimes = best.applyInArrow(
+        lambda rows: _lifetimes(rows, k), "feed string, turn int, freq bigint, overtaken bigint"
+    )
+    listed = lookup_join(changes, materialize(lifetimes, "lifetimes"), [*TURN, "freq"])
+    turns = F.sequence("turn", F.least("changed", "overtaken").cast("int") - 1)
+    return materialize(listed.select(*ITEM, "freq", F.explode(turns).alias("turn")), "standings")
+
+
+def _lifetimes(best: pa.Table, k: int) -> pa.Table:
+    """When each total that makes the list is ``overtaken``, given the ``k`` best of every turn."""
+    best, leaders, cutoffs = best.sort_by("turn"), {}, []
+    entries = zip(*(best[name].to_pylist() for name in ("turn", "item", "freq")))
+    for _, of_turn in groupby(entries, itemgetter(0)):
+        leaders.update(entry[1:] for entry in of_turn)
+        leaders = dict(nlargest(k, leaders.items(), key=itemgetter(1)))
+        cutoffs.append(min(leaders.values()) if len(leaders) == k else 0)
+    totals = best.group_by([*TURN, "freq"]).aggregate([])
+    overtaken = np.searchsorted(cutoffs, totals["freq"].to_numpy(), "right")
+    totals = totals.append_column("overtaken", pa.array(overtaken))
+    return totals.filter(overtaken > totals["turn"].to_numpy())

@@ -4,9 +4,10 @@ import os
 import time
 from collections import Counter
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,10 +15,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fairstream.functions.hashing import COUNT_MIN, COUNT_SKETCH, SketchSpec
+from fairstream.plans import streams
 from fairstream.plans import streams_sql as sql
 from fairstream.sources import batch_table
 from fairstream.sources.batch_table import BatchTable
 from fairstream.sources.centers import read_centers
+from fairstream.sources.filesystem import shared_folder
 from fairstream.sources.sketch_tables import load_sketches, read_spec
 from fairstream.sources.streams import stream_item_files, stream_item_socket, stream_parquet
 from fairstream.sources.tables import SCHEMAS, read_table
@@ -37,6 +40,7 @@ from fairstream.streaming.threshold import (
     DistinctSummary,
     HeavyHitters,
     percent_thresholds,
+    same_threshold,
 )
 from fairstream.streaming.top_items import RunningTopItems, WindowedTopItems
 from tests.odd_tables import START
@@ -63,7 +67,7 @@ class Inbox:
 
 
 class Case(NamedTuple):
-    """A job, its result, the SQL that it must equal, and the column by which input must be cut."""
+    """A job, its result, the SQL that it must equal, and the column that input must follow."""
 
     job: type
     settings: tuple
@@ -105,7 +109,7 @@ CASES = [
     Case(FeedSketches, (spec, [COUNT_MIN]), grid, sql.STREAM_COUNT_MIN),
     Case(FeedSketches, (spec, [COUNT_SKETCH]), grid, sql.STREAM_COUNT_SKETCH),
     Case(WindowedTopItems, WINDOWS, WindowedTopItems.lists, sql.STREAM_WINDOWED_HEAVY_HITTERS),
-    Case(DistinctGrowth, (), DistinctGrowth.growth, sql.STREAM_DISTINCT_GROWTH, TIME),
+    Case(DistinctGrowth, (), DistinctGrowth.growth, sql.STREAM_DISTINCT_GROWTH),
     Case(RunningTopItems, (10,), RunningTopItems.history, sql.STREAM_RUNNING_HEAVY_HITTERS, TIME),
     Case(BatchLog, (limits,), BatchLog.batch_sizes, sql.STREAM_BATCH_SIZES, TIME),
     Case(AdmittedItems, (limits,), AdmittedItems.progress, sql.STREAM_THRESHOLD, TIME),
@@ -138,13 +142,10 @@ CASES = [
 
 
 def thirds(folder: str, case: Case) -> list[list[tuple]]:
-    """A table cut in three: at random, or into whole and ordered batches if the job needs that."""
-    records = pq.read_table(f"{folder}/{case.table}.parquet").to_pylist()
-    keys = [record[case.ordered_by] if case.ordered_by else i for i, record in enumerate(records)]
-    return [
-        [tuple(record.values()) for record, key in zip(records, keys) if key in part]
-        for part in map(set, np.array_split(sorted(set(keys)), 3))
-    ]
+    """A table cut in three, through the middle of batches; in time order if the job needs that."""
+    table = pq.read_table(f"{folder}/{case.table}.parquet")
+    records = (table.sort_by(case.ordered_by) if case.ordered_by else table).to_pylist()
+    return [[tuple(record.values()) for record in part] for part in np.array_split(records, 3)]
 
 
 def crash_once_saved(monkeypatch, batch_no: int) -> None:
@@ -185,7 +186,7 @@ def test_the_batch_that_reaches_the_threshold_counts_in_full(spark, tmp_path, ei
     inbox = Inbox(spark, tmp_path)
     for minute, items in enumerate([[1, 1, 2, 3], [1, 2, 2, 4], [3, 5, 1, 8192], [9, 9, 9, 9]]):
         inbox.deliver_items(minute, items)
-    job = HeavyHitters(spark, f"{tmp_path}/job", 10, SPEC, k=2)
+    job = HeavyHitters(spark, f"{tmp_path}/job", same_threshold(spark, ["f"], 10), SPEC, k=2)
     job.run(inbox.stream, interval="10 milliseconds", timeout=300)
     assert job.finished
     assert not spark.streams.active
@@ -195,18 +196,109 @@ def test_the_batch_that_reaches_the_threshold_counts_in_full(spark, tmp_path, ei
 
 def test_nothing_is_admitted_after_an_exactly_met_threshold(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
-    for minute, items, finished in [(0, [1], False), (1, [2, "x", 3], True), (2, [4], True)]:
+    for minute, items, finished in [(0, [1], False), (1, [2, "x", 3], False), (2, [4], True)]:
         inbox.deliver_items(minute, items)
-        job = AdmittedItems(spark, f"{tmp_path}/job", 3).run(inbox.stream)
-        assert job.finished == finished
+        job = AdmittedItems(spark, f"{tmp_path}/job", same_threshold(spark, ["f"], 3))
+        assert job.run(inbox.stream).finished == finished
     assert_rows(job.items().select("item"), [(1,), (2,), (3,)])
 
 
 def test_a_finished_job_does_not_wait_for_more_input_after_a_restart(spark, tmp_path):
+    (tmp_path / "items.txt").write_text("1\n2\n")
+    stream = stream_item_files(spark, f"{tmp_path}/items.txt", feed="f")
+    BatchLog(spark, f"{tmp_path}/job", 2).run(stream)
+    assert BatchLog(spark, f"{tmp_path}/job", 2).run(stream, "1 second", timeout=10).finished
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_late_feeds_and_batches_in_pieces_count_in_full(spark, tmp_path, restarts):
+    inbox, announced = Inbox(spark, tmp_path), []
+
+    def run():
+        job = DistinctSummary(spark, f"{tmp_path}/job", 3)
+        job.on_admitted = lambda row: announced.append((row.feed, row.n))
+        return job.run(inbox.stream)
+
+    below, at_threshold = [(0, [1], "f"), (0, [2], "f")], [(1, [3, 4], "f"), (1, [5, 6], "f")]
+    for delivery in [*below, *at_threshold, (2, [7], "f"), (0, [8], "g")]:
+        inbox.deliver_items(*delivery)
+        if restarts:
+            run()
+    job = run()
+    assert_rows(job.summary(), [("f", 6, 6, 6), ("g", 1, 1, 8)])
+    assert_rows(job.batch_sizes().drop("batch_time"), [("f", 2, 2), ("f", 4, 6), ("g", 1, 1)])
+    assert announced == [("f", 1), ("f", 1), ("f", 2), ("f", 2), ("g", 1)]
+
+
+def test_feeds_without_a_threshold_are_counted_as_ignored(spark, tmp_path):
     inbox = Inbox(spark, tmp_path)
-    inbox.deliver_items(0, [1, 2])
-    BatchLog(spark, f"{tmp_path}/job", 2).run(inbox.stream)
-    assert BatchLog(spark, f"{tmp_path}/job", 2).run(inbox.stream, "1 second", timeout=10).finished
+    inbox.deliver_items(0, [1, 2], feed="other")
+    job = BatchLog(spark, f"{tmp_path}/job", same_threshold(spark, ["f"], 1)).run(inbox.stream)
+    assert_rows(job.ignored(), [("other", START, 2)])
+    assert not job.finished
+    with pytest.raises(ValueError, match="other settings"):
+        BatchLog(spark, f"{tmp_path}/job", same_threshold(spark, ["f"], 3))
+
+
+@pytest.mark.parametrize(("minutes", "micro_batches"), [([0, 1, 1, 2], 4), ([1, 0, 1, 2], 1)])
+def test_a_large_table_is_taken_in_pieces_if_its_files_are_in_order(
+    spark, tmp_path, monkeypatch, minutes, micro_batches
+):
+    inbox, absorb, seen = Inbox(spark, tmp_path), BatchLog.absorb, []
+    for minute in minutes:
+        inbox.deliver_items(minute, [1, 2])
+    (tmp_path / "stream_lines.parquet").symlink_to(inbox.folder)
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(BatchLog, "absorb", lambda *call: seen.append(absorb(*call)))
+    sizes = streams.stream_batch_sizes(spark, str(tmp_path))
+    assert_rows(sizes.select("n", "running_total"), [(2, 2), (4, 6)])
+    assert len(seen) == micro_batches
+
+
+def test_running_lists_by_hand(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    batches = [[1, 1, 2], [3], [4, 4], [2, 2], [5]]
+    inbox.deliver(
+        (0, "f", START + timedelta(minutes=minute), None, str(item))
+        for minute, items in enumerate(batches)
+        for item in items
+    )
+    inbox.deliver_items(0, [9], feed="g")
+    inbox.deliver_items(4, [5, 5])
+    history = RunningTopItems(spark, f"{tmp_path}/job", 2).run(inbox.stream).history()
+    lists = [
+        [(1, 2, 1), (2, 1, 2)],
+        [(1, 2, 1), (2, 1, 2), (3, 1, 2)],
+        [(1, 2, 1), (4, 2, 1)],
+        [(2, 3, 1), (1, 2, 2), (4, 2, 2)],
+        [(2, 3, 1), (5, 3, 1)],
+    ]
+    expected = [
+        ("f", START + timedelta(minutes=minute), *entry)
+        for minute, entries in enumerate(lists)
+        for entry in entries
+    ]
+    assert_rows(history, [*expected, ("g", START, 9, 1, 1)])
+
+
+def test_late_rows_revise_their_windows_by_hand(spark, tmp_path):
+    inbox, noon = Inbox(spark, tmp_path), datetime(2024, 1, 1, 12)
+    for sent in [[(1, 7), (2, 7), (3, 8), (6, 8), (99, 9)], [(4, 8), (0, 8)]]:
+        inbox.deliver((0, "f", START, noon + timedelta(minutes=m), str(item)) for m, item in sent)
+    job = WindowedTopItems(spark, f"{tmp_path}/job", 1, "10 minutes", "5 minutes").run(inbox.stream)
+    winners = [(-5, 8, 3), (0, 8, 4), (5, 8, 1), (90, 9, 1), (95, 9, 1)]
+    assert_rows(job.lists(), [("f", noon + timedelta(minutes=m), *top, 1) for m, *top in winners])
+
+
+def test_sketches_and_scratch_files_stop_growing(spark, tmp_path):
+    inbox, shared = Inbox(spark, tmp_path), Path(urlparse(shared_folder(spark)).path)
+    for minute in range(9):
+        inbox.deliver_items(minute, [minute])
+    before = set(shared.glob("*/*"))
+    job = HeavyHitters(spark, f"{tmp_path}/job", 100, SPEC, 2).run(inbox.stream)
+    assert set(shared.glob("*/*")) <= before
+    assert len(list(tmp_path.glob("job/sketches/*"))) <= 2 * batch_table.BOUNDED_FAN_IN
+    assert job.listing().where("cm_estimate >= freq").count() == 9
 
 
 def test_a_timeout_ends_a_stream_that_stays_short(spark, tmp_path):
@@ -224,14 +316,12 @@ def test_thresholds_below_one_are_refused(spark, tmp_path):
             BatchLog(spark, str(tmp_path), threshold)
 
 
-@pytest.mark.parametrize(
-    ("job", "settings"), [(BatchLog, [9]), (DistinctGrowth, []), (RunningTopItems, [2])]
-)
+@pytest.mark.parametrize(("job", "settings"), [(BatchLog, [9]), (RunningTopItems, [2])])
 def test_jobs_that_depend_on_order_refuse_an_earlier_batch(spark, tmp_path, job, settings):
     inbox = Inbox(spark, tmp_path)
     inbox.deliver_items(5, [1])
     inbox.deliver_items(4, [2])
-    with pytest.raises(StreamingQueryException, match="whole and in order"):
+    with pytest.raises(StreamingQueryException, match="must arrive in order"):
         job(spark, f"{tmp_path}/job", *settings).run(inbox.stream)
 
 
@@ -273,12 +363,16 @@ def test_published_sketches_carry_their_spec(spark, tmp_path):
     assert_rows(saved.cells, job.cells().collect())
 
 
-def test_a_repeated_delivery_is_not_applied_again(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, POINTS)
-    for x in (4.0, 100.0):
-        inbox.deliver([(0, [x], "A", None, None, START.date())])
+def test_a_delivery_in_pieces_makes_one_step_and_late_points_are_set_aside(spark, tmp_path):
+    inbox, (first, second) = Inbox(spark, tmp_path, POINTS), (date(2024, 1, d) for d in (1, 2))
+    deliveries = [(4.0, first), (100.0, first), (50.0, second), (7.0, first), (60.0, second)]
+    for point_id, (x, day) in enumerate(deliveries):
+        inbox.deliver([(point_id, [x], "A", None, None, day)])
     job = FairRefresh(spark, f"{tmp_path}/job", [[0.0]]).run(inbox.stream)
-    assert_rows(job.history(), [(START.date(), 0, [4.0], 16.0, 0.0)])
+    assert_rows(
+        job.history(), [(first, 0, [52.0], 5008.0, 2304.0), (second, 0, [55.0], 34.0, 25.0)]
+    )
+    assert_rows(job.quarantine(), [(3, [7.0], "A", first)])
 
 
 def test_fixed_size_summaries_keep_their_bounds_across_a_crash(spark, tmp_path, monkeypatch):
