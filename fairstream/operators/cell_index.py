@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fairstream.operators.joins import fits_broadcast
 
@@ -37,6 +38,11 @@ class CellIndex(NamedTuple):
         return self.running_totals[self.keys.searchsorted(keys)]
 
 
+def feed_key() -> Column:
+    """``feed`` as a join key under which, as in an index, null is a feed like any other."""
+    return F.concat_ws("=", F.lit("feed"), "feed")
+
+
 def fits_index(cells: DataFrame) -> bool:
     """Count saved cells and say whether they may be broadcast."""
     return fits_broadcast(cells, CELL_BYTES)

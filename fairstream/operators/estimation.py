@@ -1,7 +1,8 @@
 """Reading item frequencies from the sketches of each ``feed``.
 
 ``cm_estimate`` is the smallest of an item's Count-Min cells, and ``cs_estimate`` the median of its
-Count Sketch cells times its signs. Both are null for a null item and 0 for an unknown feed.
+Count Sketch cells times its signs. Both are null for a null item and 0 for an unknown feed; a null
+feed is a feed like any other.
 """
 
 from collections.abc import Sequence
@@ -21,7 +22,7 @@ from fairstream.functions.hashing import (
     labelled_hashes,
     structs_sql,
 )
-from fairstream.operators.cell_index import broadcast_index, fits_index
+from fairstream.operators.cell_index import broadcast_index, feed_key, fits_index
 from fairstream.operators.joins import lookup_join
 from fairstream.operators.sketches import CELL
 from fairstream.sources.storage import checkpoint, materialize
@@ -91,11 +92,12 @@ def _by_broadcast(
 def _by_join(
     items: DataFrame, cells: DataFrame, specs: Sequence[SketchSpec], kinds: Sequence[str]
 ) -> DataFrame:
-    question = ["feed", "item", "spec_no"]
+    question = ["_feed", "item", "spec_no"]
+    items, cells = items.withColumn("_feed", feed_key()), cells.withColumn("_feed", feed_key())
     hashes = structs_sql(label | row._asdict() for label, row in labelled_hashes(specs, kinds))
     row = RowHash(*RowHash._fields)
     probes = (
-        items.select("feed", "item")
+        items.select("_feed", "item")
         .dropna()
         .distinct()
         .selectExpr("*", f"inline({hashes})")
@@ -105,7 +107,7 @@ def _by_join(
     for kind in kinds:
         votes = F.when(F.col("sketch") == kind, F.col("sign") * F.coalesce("counter", F.lit(0)))
         verdicts.append((F.min if kind == COUNT_MIN else F.median)(votes).alias(ESTIMATES[kind]))
-    probed = probes.join(cells, ["feed", "spec_no", *CELL], "left")
+    probed = probes.join(cells, ["_feed", "spec_no", *CELL], "left")
     answers = materialize(probed.groupBy(*question).agg(*verdicts), "estimates")
     asked = items.selectExpr("*", f"explode(sequence(0, {len(specs) - 1})) AS spec_no")
     return lookup_join(asked, answers, question, "left")

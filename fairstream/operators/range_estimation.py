@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairstream.functions.hashing import COUNT_MIN, SketchSpec
-from fairstream.operators.cell_index import broadcast_index, fits_index
+from fairstream.operators.cell_index import broadcast_index, feed_key, fits_index
 from fairstream.operators.joins import lookup_join
 from fairstream.sources.storage import materialize
 
@@ -58,6 +58,7 @@ def _by_broadcast(lookups: DataFrame, cells: DataFrame, spec: SketchSpec) -> Dat
 def _by_join(lookups: DataFrame, cells: DataFrame, spec: SketchSpec) -> DataFrame:
     """Join each lookup to the histories of its cells, which have one entry per batch."""
     cell = ["feed", "row_no", "cell_no"]
+    lookups, cells = lookups.withColumn("feed", feed_key()), cells.withColumn("feed", feed_key())
     so_far = F.sum("counter").over(Window.partitionBy(*cell).orderBy("batch_time"))
     histories = materialize(
         cells.select(*cell, F.struct("batch_time", so_far.alias("total")).alias("entry"))

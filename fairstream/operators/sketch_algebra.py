@@ -38,7 +38,8 @@ def join_sizes(counts: DataFrame, spec: SketchSpec) -> DataFrame:
 
     That is the size of their join on ``item``, given exactly and as both sketches estimate it.
     Occurrences are never paired: an item or cell has at most one row per feed. ``counts`` should
-    be a saved table. With an even depth, ``cs_size`` is the upper of the two middle rows.
+    be a saved table. With an even depth, ``cs_size`` is the upper of the two middle rows. Sizes are
+    38-digit decimals, because the square of a frequency of a few billion exceeds 64 bits.
     """
     cells = checkpoint(build_sketches(counts, spec))
     # One empty cell in every row makes feeds that share no cell meet, with a product of 0.
@@ -58,8 +59,9 @@ def join_sizes(counts: DataFrame, spec: SketchSpec) -> DataFrame:
 
 def _inner_products(entries: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """Multiply the feeds' sparse vectors. The last column of ``on`` is summed over."""
+    wide = F.col(value).cast("decimal(19, 0)")
     left, right = (
-        entries.select(*on, F.col("feed").alias(feed), F.col(value).alias(f"{feed}_value"))
+        entries.select(*on, F.col("feed").alias(feed), wide.alias(f"{feed}_value"))
         for feed in PAIR
     )
     pairs = left.join(right, list(on)).where("feed_1 <= feed_2")

@@ -110,9 +110,9 @@ cs_products AS (
     SELECT x.feed AS feed_1, y.feed AS feed_2, row_no, sum(x.cs * y.cs) AS cs_product
     FROM cs x JOIN cs y USING (row_no, cs_cell) GROUP BY ALL
 )
-SELECT feed_1, feed_2, max(coalesce(exact_product, 0))::BIGINT AS exact_size,
-    min(coalesce(cm_product, 0))::BIGINT AS cm_size,
-    quantile_disc(coalesce(cs_product, 0), 0.5)::BIGINT AS cs_size
+SELECT feed_1, feed_2, max(coalesce(exact_product, 0))::DECIMAL(38, 0) AS exact_size,
+    min(coalesce(cm_product, 0))::DECIMAL(38, 0) AS cm_size,
+    quantile_disc(coalesce(cs_product, 0), 0.5)::DECIMAL(38, 0) AS cs_size
 FROM pairs
 LEFT JOIN exact USING (feed_1, feed_2)
 LEFT JOIN cm_products USING (feed_1, feed_2, row_no)

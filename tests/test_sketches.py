@@ -56,6 +56,12 @@ def test_lookups_keep_repeats_null_items_and_unknown_feeds(spark, either_join):
     assert_rows(answers, [("f", 2, 3, 1), ("f", 2, 3, 1), ("unknown", 2, 0, 0), *unanswerable])
 
 
+def test_a_null_feed_is_a_feed_like_any_other(spark, either_join):
+    cells = build_sketches(feed_of(spark, [2, 2], None), SPEC)
+    questions = feed_of(spark, [2], None).union(feed_of(spark, [2], ""))
+    assert_rows(estimate(questions, cells, SPEC), [(None, 2, 2, 2), ("", 2, 0, 0)])
+
+
 def test_errors_of_the_worked_example(spark, either_join):
     counts = count_items(feed_of(spark, ITEMS), "feed")
     errors = run_experiments(counts, {"two": Experiment(SPEC, 2), "ties": Experiment(SPEC, 4)})
