@@ -7,7 +7,6 @@ optimal transport (Cuturi, "Sinkhorn Distances", 2013): that makes the sums smoo
 and lets a heap of equal points be shared between clusters.
 """
 
-import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -25,8 +24,6 @@ from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.seeding import condense
 from fairstream.operators.summary import summarize
 
-log = logging.getLogger(__name__)
-
 SUMMARY_POINTS_PER_CLUSTER = 64
 CENTER_STEPS = 25
 
@@ -68,7 +65,7 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
     """Find up to ``k`` centres and the prices that balance them, for A and B points.
 
     Centres and prices are fitted in turn on a weighted summary. Passes over all points then
-    correct the prices, which usually takes one to three.
+    correct the prices, which usually takes one to three. If they fail to, this raises an error.
     """
     summary = summarize(blocks, SUMMARY_POINTS_PER_CLUSTER * require_int("k", k), seed)
     coords, groups, weights = summary.means.T, summary.groups, summary.weights
@@ -100,7 +97,7 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
     model, _ = _settle_prices(model, on_summary)
     model, imbalance = _settle_prices(model, on_all_points)
     if imbalance > SHARE_TOLERANCE:
-        log.warning("a cluster's shares of A and B still differ by %.4f", imbalance)
+        raise RuntimeError(f"no balance found: a cluster's shares of A and B differ by {imbalance}")
     return model
 
 

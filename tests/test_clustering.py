@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import KMeans
 
+from fairstream.operators import balancing, keyed_training
 from fairstream.operators import blocks as blocks_module
-from fairstream.operators import keyed_training
 from fairstream.operators.assignment import assign_nearest, farthest_points
 from fairstream.operators.balancing import assign_balanced, fit_balanced
 from fairstream.operators.blocks import PointBlocks
@@ -241,3 +241,9 @@ def test_balancing_copes_with_one_group_or_one_place(spark, points, labels):
     model = fit_balanced(PointBlocks.pack(table, 2), 4, seed=0)
     costs = [row.dist2 for row in assign_balanced(table, model, seed=0).collect()]
     assert costs == pytest.approx([0] * 3)
+
+
+def test_balancing_that_falls_short_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(balancing, "MAX_PRICE_STEPS", 0)
+    with pytest.raises(RuntimeError, match="no balance found"):
+        fit_balanced(PointBlocks.pack(points_frame(spark, *separated_groups()), 2), 4, seed=0)
