@@ -39,8 +39,11 @@ def count_words_in_buckets(documents: DataFrame, buckets: int, id_column: str) -
 
 
 def count_words_in_partitions(documents: DataFrame, partitions: int) -> DataFrame:
-    """``count_words`` after dealing the documents evenly, for input in few or uneven splits."""
-    return count_words(documents.select("line").repartition(require_int("partitions", partitions)))
+    """``count_words`` with at most ``partitions`` partial counts per word.
+
+    The splits of the scan are joined into that many tasks where they lie, so no text is shuffled.
+    """
+    return count_words(documents.select("line").coalesce(require_int("partitions", partitions)))
 
 
 def count_terms(documents: DataFrame, *keep: str) -> DataFrame:

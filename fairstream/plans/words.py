@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.operators import approximate, words
-from fairstream.session import on_all_cores
+from fairstream.session import on_all_cores, suitable_partitions
 from fairstream.sources.tables import read_table
 
 
@@ -35,9 +35,9 @@ def word_count_salted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``word_count``, counted in one even partition per core first."""
-    cores = spark.sparkContext.defaultParallelism
-    return words.count_words_in_partitions(_lines(spark, data_dir), cores)
+    """The rows of ``word_count``, counted within each partition of the scan first."""
+    lines = read_table(spark, data_dir, "text_lines")
+    return words.count_words_in_partitions(lines, suitable_partitions(lines))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:

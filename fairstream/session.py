@@ -15,6 +15,17 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def suitable_partitions(scan: DataFrame) -> int:
+    """One partition for each split of a scan, and at least one for each core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def in_partitions(scan: DataFrame, partitions: int) -> DataFrame:
+    """A scan in exactly so many partitions. It is shuffled only if it has too few splits."""
+    has_enough = scan.rdd.getNumPartitions() >= partitions
+    return scan.coalesce(partitions) if has_enough else scan.repartition(partitions)
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a tuning setting, and afterwards put back exactly what the session had."""

@@ -1,9 +1,13 @@
 """Folders of UTF-8 text files."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
+from fairstream.session import in_partitions
+from fairstream.sources.filesystem import hidden_files
 from fairstream.sources.storage import current_edition, save_table
 
 
@@ -11,11 +15,14 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     """``file_name`` and ``line`` for every line of the text files at ``path``.
 
     A large file may be stored in pieces, as a folder named ``file_name=<name>``. Without
-    ``partitions`` the lines stay in the splits they were read in, which avoids a shuffle.
+    ``partitions`` the lines stay in the splits they were read in. Spark drops a byte-order mark at
+    the start of a file, and skips files whose names start with _ or a dot, which gives a warning.
     """
     if partitions is not None:
         require_int("partitions", partitions)
     path = current_edition(spark, path)
+    if skipped := hidden_files(spark, path):
+        warnings.warn(f"hidden files in {path} are not read: {', '.join(skipped)}", stacklevel=2)
     text = spark.read.text(path)
     if "file_name" in text.columns:
         if ("file_name", "string") not in text.dtypes:
@@ -24,7 +31,7 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     else:
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = text.select(file_name.alias("file_name"), F.col("value").alias("line"))
-    return lines if partitions is None else lines.repartition(partitions)
+    return lines if partitions is None else in_partitions(lines, partitions)
 
 
 def load_documents(

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from fairstream.jobs.clustering import compare_on_ring
 from fairstream.plans import point_data, training
+from fairstream.session import temporary_setting
 from fairstream.sources.point_files import load_points, read_point_lines, write_points
 from fairstream.sources.synthetic import (
     describe_components,
@@ -16,7 +18,7 @@ from fairstream.sources.synthetic import (
 )
 from fairstream.sources.tables import read_table
 from fairstream.sources.text_files import load_documents, read_lines
-from tests.support import assert_rows, data_dir, points_frame, rows_of
+from tests.support import assert_rows, data_dir, plan_of, points_frame, rows_of
 
 
 def lines_in(path: str) -> list[str]:
@@ -42,6 +44,22 @@ def test_a_file_in_pieces_keeps_its_name_and_is_spread_as_asked(spark, tmp_path)
     assert lines.rdd.getNumPartitions() == 3
 
 
+def test_enough_splits_are_joined_without_a_shuffle(spark, tmp_path):
+    for name in "abcd":
+        (tmp_path / name).write_text(name)
+    with temporary_setting(spark, "spark.sql.files.minPartitionNum", 4):
+        lines = read_lines(spark, str(tmp_path), partitions=2)
+        assert lines.rdd.getNumPartitions() == 2
+        assert "Exchange" not in plan_of(lines)
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path):
+    for name, text in {"a.txt": "a", "_b.txt": "b", "_SUCCESS": ""}.items():
+        (tmp_path / name).write_text(text)
+    with pytest.warns(UserWarning, match="not read: _b.txt$"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_a_missing_path_is_refused(spark, tmp_path):
     for path in ("", f"{tmp_path}/absent", f"{tmp_path}/*.csv"):
         with pytest.raises(FileNotFoundError):
@@ -74,6 +92,8 @@ def test_regenerating_replaces_what_readers_see(spark, tmp_path):
     path = generate_point_files(spark, 30, 3, seed=2, folder=str(tmp_path))
     parsed, dim = read_point_lines(spark, str(tmp_path))
     assert (parsed.count(), dim) == (30, 2)
+    assert path == f"{tmp_path}/current"
+    assert spark.read.text(path).count() == read_lines(spark, f"{tmp_path}/*").count() == 30
     assert all(re.fullmatch(r"(-?\d+\.\d{4},){2}[AB]", line) for line in lines_in(path))
 
 
@@ -119,3 +139,29 @@ def test_fair_training_evens_out_the_costs_on_the_ring(spark):
         assert row.n_b == (row.n_a + row.n_b) // 10
         tolerance = 0.01 + 5 / math.sqrt(row.n_b)
         assert (row.cost_a, row.cost_b) == pytest.approx(limits[row.method], rel=tolerance)
+
+
+def test_the_ring_comparison_reports_both_models_centers(spark, tmp_path):
+    text = compare_on_ring(spark, str(tmp_path), n=30_000, k=4, steps=5).text
+    centers = re.findall(r"centre = \((\S+), (\S+)\)", text)
+    radii = [math.hypot(float(x), float(y)) for x, y in centers]
+    assert re.findall(r"Method (\w+)", text) == ["standard", "fair"]
+    assert radii == pytest.approx([50, 50, 50, 0, 34, 34, 34, 0], abs=3)
+
+
+def test_fair_costs_do_not_depend_on_the_minority_share(spark):
+    rows = training.fairness_by_minority_share(spark, data_dir("sf0.1")).collect()
+    standard = {1: (2.0, 361), 5: (2.02, 360), 25: (2.87, 356), 50: (11.03, 344)}
+    assert [row[:2] for row in rows] == [(p, m) for p in standard for m in ("standard", "fair")]
+    for row in rows:
+        assert row.n_b == (row.n_a + row.n_b) * row.b_pct // 100
+        cost_a, cost_b = standard[row.b_pct] if row.method == "standard" else (255, 255)
+        noise_a = 0.7 * row.b_pct if row.method == "standard" else 6
+        assert row.cost_a == pytest.approx(cost_a, rel=0.01 + noise_a / math.sqrt(row.n_b))
+        assert row.cost_b == pytest.approx(cost_b, rel=0.01 + 6 / math.sqrt(row.n_b))
+
+
+@pytest.mark.parametrize("percent", [0, 100, -1, math.nan])
+def test_a_minority_share_must_leave_room_for_both_groups(spark, percent):
+    with pytest.raises(ValueError, match="between 0 and 100"):
+        ring_points(spark, 10, 4, seed=0, minority_percent=percent)

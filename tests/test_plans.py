@@ -30,6 +30,7 @@ def test_the_large_side_is_not_shuffled(spark, odd_dir, query):
         audits.fairness_by_site,
         point_data.validate_point_files,
         words.word_count,
+        words.word_count_partitioned,
     ],
 )
 def test_one_scan_and_one_shuffle_of_partial_aggregates(spark, odd_dir, query):
