@@ -5,23 +5,24 @@ import inspect
 from collections.abc import Callable, Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fairstream.functions.hashing import LARGE_PRIME, SMALL_PRIME, SketchSpec
-from fairstream.jobs.clustering import audit_point_files, compare_on_point_files
+from fairstream.jobs.clustering import Report, audit_point_files, compare_on_point_files
 from fairstream.jobs.corpus import describe_corpus
+from fairstream.jobs.labelling import label_point_files, train_on_point_files
 from fairstream.plans import audits, frequencies, point_data, streams, training, words
 from fairstream.sources.filesystem import scratch_folder
 from fairstream.sources.point_files import load_points
-from fairstream.sources.storage import publish
+from fairstream.sources.storage import load_table, publish
 from fairstream.sources.streams import stream_item_files, stream_item_socket, stream_parquet
-from fairstream.sources.synthetic import generate_point_files
+from fairstream.sources.synthetic import MINORITY_PERCENT, generate_point_files
 from fairstream.sources.tables import SCHEMAS
 from fairstream.sources.text_files import load_documents
-from fairstream.streaming.threshold import DistinctSummary, HeavyHitters, ThresholdJob
+from fairstream.streaming import threshold
 
-# A table is printed up to this many rows; Spark says so if there are more.
-PRINTED_ROWS = 1000
+# Tables are saved in full, and this many of their rows are printed as a preview.
+PREVIEW_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -46,9 +47,15 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     audit, compare = command("audit", _audit), command("compare", _compare)
-    for job in (audit, compare):
+    train, label = command("train", _train), command("label", _label)
+    for job in (audit, compare, train, label):
         job.add_argument("path", help="a file or folder of lines like x1,...,xd,label")
-        job.add_argument("partitions", metavar="L", type=_at_least(1), help="partitions")
+    for job in (train, label):
+        job.add_argument("model", help="the folder of the model")
+    label.add_argument("folder", help="where to publish the labelled points")
+    for job in (audit, compare):
+        job.add_argument("partitions", metavar="L", type=_at_least(1), nargs="?", help="partitions")
+    for job in (audit, compare, train):
         job.add_argument("k", metavar="K", type=_at_least(1), help="clusters")
         job.add_argument("steps", metavar="M", type=_at_least(0), help="training steps")
         job.add_argument("--dim", type=_at_least(1), help="coordinates; inferred by default")
@@ -57,12 +64,14 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("n", metavar="N", type=_at_least(1), help="points")
     generate.add_argument("k", metavar="K", type=_at_least(2), help="clusters")
     generate.add_argument("folder", help="where to publish the CSV files")
+    generate.add_argument("--minority-percent", type=_percent, default=MINORITY_PERCENT)
 
     heavy, distinct = command("heavy-hitters", _heavy_hitters), command("distinct", _distinct)
     for job in (heavy, distinct):
         job.add_argument("source", help="tcp://HOST:PORT, or a file or folder")
         job.add_argument("threshold", metavar="T", type=_at_least(1), help="items to take in")
         job.add_argument("--format", choices=["text", "parquet"], default="text")
+        job.add_argument("--feeds", nargs="+", help="read only these Parquet feeds, and stop early")
         job.add_argument("--files-per-batch", type=_at_least(1))
         job.add_argument("--state", help="the job's folder; name it again to resume")
         job.add_argument("--interval", help="keep polling for input, as in '5 seconds'")
@@ -72,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
     heavy.add_argument("k", metavar="K", type=_at_least(1), help="heavy hitters")
     heavy.add_argument("--prime", type=int, choices=[SMALL_PRIME, LARGE_PRIME], default=SMALL_PRIME)
 
-    for job in (audit, compare, generate, heavy):
+    for job in (audit, compare, train, generate, heavy):
         job.add_argument("--seed", type=_at_least(0), default=0)
 
     corpus = command("words", _words)
@@ -89,7 +98,8 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", metavar="NAME", choices=sorted(ready_made_queries()))
     query.add_argument("data_dir", help="the folder of the standard tables")
-    query.add_argument("--output", help="publish the whole result to this folder")
+    for job in (audit, compare, heavy, distinct, query):
+        job.add_argument("--output", help="where to publish the result; by default a new folder")
     return parser
 
 
@@ -112,14 +122,31 @@ def _at_least(minimum: int) -> Callable[[str], int]:
     return integer
 
 
+def _percent(text: str) -> float:
+    if not 0 < float(text) < 100:
+        raise argparse.ArgumentTypeError("must lie between 0 and 100")
+    return float(text)
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
     """Cluster point files with standard k-means and report how each group is served."""
-    print(audit_point_files(spark, *_clustering_arguments(options)).text)
+    _report(audit_point_files(spark, *_clustering_arguments(options)), _output(spark, options))
 
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train standard and fair k-means on point files and compare them."""
-    print(compare_on_point_files(spark, *_clustering_arguments(options)).text)
+    _report(compare_on_point_files(spark, *_clustering_arguments(options)), _output(spark, options))
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train fair k-means on point files and save its centres as a model."""
+    choice = {"k": options.k, "seed": options.seed, "dim": options.dim}
+    print(train_on_point_files(spark, options.path, options.model, options.steps, **choice).text)
+
+
+def _label(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give every point of some files its nearest centre in a saved model."""
+    print(label_point_files(spark, options.path, options.model, options.folder).text)
 
 
 def _clustering_arguments(options: argparse.Namespace) -> tuple:
@@ -128,32 +155,40 @@ def _clustering_arguments(options: argparse.Namespace) -> tuple:
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a synthetic point set on which standard k-means is unfair."""
-    path = generate_point_files(spark, options.n, options.k, options.seed, options.folder)
+    path = generate_point_files(
+        spark, options.n, options.k, options.seed, options.folder, options.minority_percent
+    )
     print(f"Wrote {options.n} points to {path}")
 
 
 def _heavy_hitters(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in at least T items of a stream and score both sketches on its top K."""
     spec = SketchSpec.draw(options.depth, options.width, options.seed, options.prime)
-    job = HeavyHitters(spark, _state(spark, options), options.threshold, spec, options.k)
+    job = threshold.HeavyHitters(*_job_arguments(spark, options), spec, options.k)
     _consume(job, options)
-    _show(job.summary().orderBy("feed"))
-    _show(job.listing().orderBy("feed", "list_no"))
+    output = _output(spark, options)
+    _save_and_preview(job.summary(), f"{output}/summary", "feed")
+    _save_and_preview(job.listing(), f"{output}/heavy-hitters", "feed", "list_no")
 
 
 def _distinct(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take in at least T items of a stream and count the different ones."""
-    job = DistinctSummary(spark, _state(spark, options), options.threshold)
+    job = threshold.DistinctSummary(*_job_arguments(spark, options))
     _consume(job, options)
-    _show(job.batch_sizes().orderBy("feed", "batch_time"))
-    _show(job.summary().orderBy("feed"))
+    output = _output(spark, options)
+    _save_and_preview(job.batch_sizes(), f"{output}/batches", "feed", "batch_time")
+    _save_and_preview(job.summary(), f"{output}/summary", "feed")
 
 
-def _state(spark: SparkSession, options: argparse.Namespace) -> str:
-    return options.state or scratch_folder(spark, "stream")
+def _job_arguments(spark: SparkSession, options: argparse.Namespace) -> tuple:
+    limit = options.threshold
+    if options.feeds:
+        limit = threshold.same_threshold(spark, options.feeds, limit)
+    return spark, options.state or scratch_folder(spark, "stream"), limit
 
 
-def _consume(job: ThresholdJob, options: argparse.Namespace) -> None:
+def _consume(job: threshold.ThresholdJob, options: argparse.Namespace) -> None:
+    job.on_admitted = _announce
     source, interval, address = options.source, options.interval, urlparse(options.source)
     limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
     if address.scheme == "tcp":
@@ -166,9 +201,13 @@ def _consume(job: ThresholdJob, options: argparse.Namespace) -> None:
     job.run(stream, interval, options.timeout)
 
 
+def _announce(batch: Row) -> None:
+    print(f"{batch.batch_time}: {batch.n} items of {batch.feed}", flush=True)
+
+
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report a corpus's number of documents, vocabulary size and mean word length."""
-    _show(describe_corpus(spark, options.partitions, options.path))
+    describe_corpus(spark, options.partitions, options.path).show()
 
 
 def _load_points(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -186,11 +225,20 @@ def _load_text(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on the standard tables."""
     result = ready_made_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        print(f"Wrote the result to {publish(result, options.output)}")
-    else:
-        _show(result)
+    _save_and_preview(result, _output(spark, options))
+
+
+def _output(spark: SparkSession, options: argparse.Namespace) -> str:
+    return options.output or scratch_folder(spark, "result")
+
+
+def _report(report: Report, folder: str) -> None:
+    print(report.text)
+    print(f"Saved the centres to {publish(report.table.coalesce(1), folder)}")
 
 
-def _show(table: DataFrame) -> None:
-    table.show(PRINTED_ROWS, truncate=False)
+def _save_and_preview(table: DataFrame, folder: str, *order: str) -> None:
+    path = publish(table.orderBy(*order) if order else table, folder)
+    saved = load_table(table.sparkSession, folder)
+    print(f"Saved {saved.count()} rows to {path}")
+    (saved.orderBy(*order) if order else saved).show(PREVIEW_ROWS, truncate=False)

@@ -8,6 +8,7 @@ import pytest
 from fairstream.cli import main
 from fairstream.jobs.clustering import audit_point_files, compare_on_point_files
 from fairstream.jobs.corpus import describe_corpus
+from fairstream.jobs.labelling import label_point_files, train_on_point_files
 from fairstream.jobs.models import best_of_restarts, train_fair_on_summary, train_fair_resumably
 from fairstream.operators.blocks import PointBlocks
 from fairstream.operators.training import FAIR, Recipe, train
@@ -85,6 +86,23 @@ def test_unusable_parameters_are_refused(spark, point_file, numbers):
         audit_point_files(spark, point_file, *numbers)
 
 
+def test_points_are_labelled_from_the_saved_model_alone(spark, point_file, tmp_path):
+    start = np.vstack([POINTS[:3], [99.0, 99.0, 99.0]])
+    trained = train_on_point_files(spark, point_file, f"{tmp_path}/model", 4, start=start)
+    two_groups = points_frame(spark, POINTS[LABELS != "C"], LABELS[LABELS != "C"])
+    centers = fetch_centers(trained.table)
+    assert centers == pytest.approx(
+        train(PointBlocks.pack(two_groups, 3), Recipe(FAIR, start, 4)).centers
+    )
+    assert all(str(center) in trained.text for center in centers.tolist())
+
+    labelled = label_point_files(spark, point_file, f"{tmp_path}/model", f"{tmp_path}/labelled")
+    distances = brute_force.distances(POINTS, centers)
+    expected = zip(POINTS.tolist(), LABELS, distances.argmin(axis=1), distances.min(axis=1))
+    assert_rows(labelled.table, [("points.csv", *row) for row in expected])
+    assert all("skipped lines = 3" in report.text for report in (trained, labelled))
+
+
 def test_resumed_training_equals_an_unbroken_run(blocks, tmp_path):
     unbroken = train_fair_resumably(blocks, POINTS[:3], 5, f"{tmp_path}/unbroken").collect()
     train_fair_resumably(blocks, POINTS[:3], 3, f"{tmp_path}/broken")
@@ -125,8 +143,28 @@ def test_corpus_report(spark, tmp_path, text, expected):
 def test_generate_audit_and_compare_commands(spark, tmp_path, capsys):
     main(["generate", "1000", "4", str(tmp_path)])
     main(["audit", str(tmp_path), "2", "4", "3"])
-    main(["compare", str(tmp_path), "2", "4", "3"])
-    assert capsys.readouterr().out.count("N = 1000, NA = 900, NB = 100") == 2
+    main(["compare", str(tmp_path), "4", "3", "--output", f"{tmp_path}/models"])
+    printed = capsys.readouterr().out
+    assert printed.count("N = 1000, NA = 900, NB = 100") == 2
+    assert printed.count("centre = (") == 12
+    assert load_table(spark, f"{tmp_path}/models").count() == 8
+
+
+def test_train_and_label_commands(spark, tmp_path):
+    main(["generate", "200", "3", f"{tmp_path}/ring", "--minority-percent", "14.5"])
+    main(["train", f"{tmp_path}/ring", f"{tmp_path}/model", "3", "2"])
+    main(["label", f"{tmp_path}/ring", f"{tmp_path}/model", f"{tmp_path}/labelled"])
+    labelled = load_table(spark, f"{tmp_path}/labelled")
+    assert_rows(labelled.groupBy("grp").count(), [("A", 171), ("B", 29)])
+
+
+def test_the_command_saves_every_tied_heavy_hitter(spark, tmp_path, capsys):
+    (tmp_path / "items.txt").write_text("\n".join(map(str, range(1500))))
+    sizes = ["1500", "2", "8", "1"]
+    main(["heavy-hitters", f"{tmp_path}/items.txt", *sizes, "--output", f"{tmp_path}/out"])
+    listing = load_table(spark, f"{tmp_path}/out/heavy-hitters")
+    assert_rows(listing.select("item", "list_no"), [(item, item + 1) for item in range(1500)])
+    assert f"Saved 1500 rows to {tmp_path}/out/heavy-hitters/current" in capsys.readouterr().out
 
 
 def test_stream_and_word_commands(spark, tmp_path, capsys):
