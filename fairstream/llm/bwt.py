@@ -57,7 +57,9 @@ class Piles:
         return entries
 
 
-def build_index(strings: Sequence[bytes], indents: np.ndarray, piles: Piles) -> Iterator[np.ndarray]:
+def build_index(
+    strings: Sequence[bytes], indents: np.ndarray, piles: Piles
+) -> Iterator[np.ndarray]:
     """Index ``strings``, which start in the columns ``indents``, and yield the finished piles."""
     count = len(strings)
     ends = indents + np.fromiter(map(len, strings), np.int64, count)
@@ -89,7 +91,9 @@ def build_index(strings: Sequence[bytes], indents: np.ndarray, piles: Piles) ->
         yield piles.take(number)
 
 
-def _preceding_symbols(strings: Sequence[bytes], indents: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _preceding_symbols(
+    strings: Sequence[bytes], indents: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
     """The symbol before each suffix, by the suffix's identity."""
     grid = np.full((len(strings), ends.max() + 1), -1, dtype=np.int16)
     for row, string, indent in zip(grid, strings, indents.tolist()):

@@ -51,9 +51,9 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
     characters beyond ASCII, with A-Z in lower case. An item's windows are its runs of
-    ``window_words`` words, or all its words if it has fewer. A word of ``text`` is hit if it lies in
-    an occurrence of a window; ``hit_spans`` are the byte ranges of the maximal runs of such words,
-    and ``item_ids`` the sorted ids of all items that have an occurring window.
+    ``window_words`` words, or all its words if it has fewer. A word of ``text`` is hit if it lies
+    in an occurrence of a window; ``hit_spans`` are the byte ranges of the maximal runs of such
+    words, and ``item_ids`` the sorted ids of all items that have an occurring window.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed, and a repeated item is listed once. Texts of any length are read whole. Each row is
@@ -118,7 +118,9 @@ def _overlap(
 
 def _broadcast_windows(items: DataFrame, window_words: int) -> Callable[[], WindowSet]:
     """The set of a bounded part of a benchmark, built once and fetched once by each worker."""
-    windows = index_windows([(item_id, bytes(text)) for item_id, text in items.collect()], window_words)
+    windows = index_windows(
+        [(item_id, bytes(text)) for item_id, text in items.collect()], window_words
+    )
     return once_per_worker(items.sparkSession, WindowSet, *windows)
 
 

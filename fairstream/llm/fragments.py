@@ -11,8 +11,8 @@ from itertools import groupby
 import numpy as np
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-# ``indent`` lines up the anchors of fragments. A row stands for ``copies`` equal fragments in a row,
-# as periodic text has them; the last of these starts ``stretch`` bytes after the first.
+# ``indent`` lines up the anchors of fragments. A row stands for ``copies`` equal fragments in a
+# row, as periodic text has them; the last of these starts ``stretch`` bytes after the first.
 FRAGMENT = "key bigint, digest binary, indent int, size int, start int, stretch int, copies bigint"
 
 # Anchors are chosen for this many windows at a time.

@@ -79,7 +79,7 @@ class Path(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The text between two block boundaries; ``shared_depth`` is that common with the one before."""
+    """The text between two boundaries. ``shared_depth`` ancestors also hold the one before."""
 
     text: str
     path: Path

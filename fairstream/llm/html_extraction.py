@@ -32,7 +32,9 @@ def fit_block_labeller(
     """
     require_int("sample_pages", sample_pages, minimum=0)
     require_int("layouts", layouts)
-    small = pages.select(utf8("html").alias("html")).where(F.length("html") <= MAX_SAMPLE_PAGE_BYTES)
+    small = pages.select(utf8("html").alias("html")).where(
+        F.length("html") <= MAX_SAMPLE_PAGE_BYTES
+    )
     drawn = small.withColumn("draw", F.xxhash64(F.lit(seed), "html")).orderBy("draw")
     sample = dict.fromkeys(bytes(row.html) for row in drawn.limit(sample_pages).collect())
     crawled = [read_blocks(page.decode(errors="replace")) for page in sample]
@@ -54,8 +56,8 @@ def extract_main_text(pages: DataFrame, labeller: Parameters) -> DataFrame:
     Character references are decoded, and white space and ``<br>`` within a block become one space.
     Scripts, styles and hidden elements are never text. Pages of any length are read whole, broken
     markup is tolerated, and a null page or one without main text gives an empty string. A block at
-    even odds is left out. Each row is handled by itself, so null ids, repeated rows and empty tables
-    pass through.
+    even odds is left out. Each row is handled by itself, so null ids, repeated rows and empty
+    tables pass through.
     """
 
     def extract(batch: list[bytes]) -> list[str]:

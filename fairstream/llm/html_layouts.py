@@ -7,7 +7,7 @@ anonymous containers, where only the text and its surroundings give the article
 
 import html
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from fairstream.llm.html_blocks import ROLES, Block, read_blocks
 
@@ -32,8 +32,10 @@ def labelled_layout(words: Sequence[str], rng: random.Random) -> tuple[list[Bloc
 
 
 class _Layout:
+    """Writes the HTML of a page, with one method for each of its parts."""
+
     def __init__(self, words: Sequence[str], rng: random.Random):
-        self.words, self.rng = words, rng
+        self.words, self.rng, self.pick = words, rng, rng.choice
         self.style = rng.choice(["tags", "tags", "classes", "mixed", "anonymous"])
         self.is_anonymous = self.style == "anonymous"
 
@@ -45,7 +47,9 @@ class _Layout:
         if self.rng.random() < 0.3:
             middle = self.part("content", middle)
         top = [self.maybe(part, 0.6) for part in (self.header, self.menu, self.advert, self.notice)]
-        below = [self.maybe(part, 0.25) for part in (self.advert, self.form, self.menu, self.notice)]
+        below = [
+            self.maybe(part, 0.25) for part in (self.advert, self.form, self.menu, self.notice)
+        ]
         self.rng.shuffle(top)
         self.rng.shuffle(below)
         body = "".join([*top, middle, *below, self.maybe(self.footer, 0.8)])
@@ -53,47 +57,47 @@ class _Layout:
             body = article
         elif self.rng.random() < 0.04 and not self.is_anonymous:
             body = body.replace(article, "")
-        wrappers = self.rng.choice([0, 0, 1, 2])
+        wrappers = self.pick([0, 0, 1, 2])
         return "<div>" * wrappers + body + "</div>" * wrappers
 
     def article(self) -> str:
-        length = self.rng.choice([1, 2, 3, 4, 6, 9, 14, 40])
+        length = self.pick([1, 2, 3, 4, 6, 9, 14, 40])
         body = "".join(self.passage() + self.maybe(self.inset, 0.1) for _ in range(length))
         if self.rng.random() < 0.3:
-            body = self.element(self.rng.choice(["div", "section"]), body)
-        title = self.element(self.rng.choice(["h1", "h1", "h1", "h2"]), self.main_text(1, 14))
+            body = self.element(self.pick(["div", "section"]), body)
+        title = self.element(self.pick(["h1", "h1", "h1", "h2"]), self.main_text(1, 14))
         if self.rng.random() < 0.15 and self.style == "tags":
             return self.element("article", self.element("header", title) + body)
         body = title * (self.rng.random() < 0.8) + body + self.maybe(self.inset, 0.2)
-        unnamed = self.rng.choice([body, self.element("div", body)])
+        unnamed = self.pick([body, self.element("div", body)])
         return unnamed if self.rng.random() < 0.12 else self.part("content", body)
 
     def passage(self) -> str:
         draw = self.rng.random()
         if draw < 0.72:
-            text = self.main_text(*self.rng.choice([(1, 12), (12, 40), (20, 90), (20, 90)]))
+            text = self.main_text(*self.pick([(1, 12), (12, 40), (20, 90), (20, 90)]))
             return self.element("p", text + self.maybe(self.link, 0.15) + "." * (draw < 0.6))
         if draw < 0.8:
-            return self.element(self.rng.choice(["h2", "h3", "h4", "h5"]), self.main_text(1, 8))
+            return self.element(self.pick(["h2", "h3", "h4", "h5"]), self.main_text(1, 8))
         if draw < 0.9:
-            tags = self.rng.choice(["blockquote", "blockquote p", "pre", "div", "figure figcaption"])
+            tags = self.pick(["blockquote", "blockquote p", "pre", "div", "figure figcaption"])
             return self.element(tags, self.main_text(4, 50) + ".")
-        outer, inner = self.rng.choice([("ul", "li"), ("ol", "li"), ("table tr", "td"), ("dl", "dd")])
-        inner = self.rng.choice([inner, {"td": "th", "dd": "dt"}.get(inner, inner)])
+        outer, inner = self.pick([("ul", "li"), ("ol", "li"), ("table tr", "td"), ("dl", "dd")])
+        inner = self.pick([inner, {"td": "th", "dd": "dt"}.get(inner, inner)])
         return self.element(outer, self.several(lambda: self.element(inner, self.main_text(1, 15))))
 
     def inset(self) -> str:
         """Something inside the article that is not part of it."""
         marked = [self.advert, self.sidebar, self.form, self.notice, self.footer, self.comments]
-        return self.rng.choice([self.menu] + marked * (not self.is_anonymous))()
+        return self.pick([self.menu] + marked * (not self.is_anonymous))()
 
     def header(self) -> str:
-        name = self.element(self.rng.choice(["h1", "div", "p"]), self.phrase(1, 5))
+        name = self.element(self.pick(["h1", "div", "p"]), self.phrase(1, 5))
         return self.part("header", name + self.maybe(self.line, 0.4) + self.maybe(self.menu, 0.5))
 
     def menu(self) -> str:
         if self.rng.random() < 0.3:
-            return self.part("menu", self.several(lambda: self.link() + self.rng.choice([" ", " | "])))
+            return self.part("menu", self.several(lambda: self.link() + self.pick([" ", " | "])))
         entry = self.link if self.is_anonymous else lambda: self.phrase(1, 3)
         entries = self.several(lambda: self.element("li", entry()), most=7)
         return self.part("menu", self.element("ul", entries))
@@ -102,8 +106,8 @@ class _Layout:
         def teaser() -> str:
             return self.part("content", self.element("h3", self.link()) + self.line())
 
-        heading = self.maybe(lambda: self.element(self.rng.choice(["h2", "h3"]), self.text(1, 3)), 0.6)
-        filling = self.rng.choice([self.menu, self.line, lambda: self.several(teaser, most=3)])
+        heading = self.maybe(self.heading, 0.6)
+        filling = self.pick([self.menu, self.line, lambda: self.several(teaser, most=3)])
         return self.part("sidebar", heading + filling() + self.menu() * self.is_anonymous)
 
     def comments(self) -> str:
@@ -111,63 +115,69 @@ class _Layout:
             author = self.maybe(lambda: self.element("div", self.phrase(1, 3)), 0.6)
             reply = self.maybe(lambda: self.element("div", self.link()), 0.4 + self.is_anonymous)
             body = author + self.element("p", self.text(2, 60) + ".") + reply
-            unnamed = self.element(self.rng.choice(["div", "ul li", "article"]), body)
-            return self.rng.choice([self.part("comments", body)] + [unnamed] * (not self.is_anonymous))
+            unnamed = self.element(self.pick(["div", "ul li", "article"]), body)
+            return self.pick([self.part("comments", body)] + [unnamed] * (not self.is_anonymous))
 
-        heading = self.maybe(lambda: self.element(self.rng.choice(["h2", "h3"]), self.text(1, 3)), 0.6)
+        heading = self.maybe(self.heading, 0.6)
         return self.part("comments", heading + self.several(comment, most=3))
 
     def advert(self) -> str:
         return self.part("advert", self.link() if self.is_anonymous else self.loose_text())
 
     def notice(self) -> str:
-        button = self.maybe(lambda: self.element("button", self.text(1, 2)), 0.4 + self.is_anonymous)
+        button = self.maybe(self.button, 0.4 + self.is_anonymous)
         return self.part("notice", self.loose_text() + button)
 
     def form(self) -> str:
-        fields = self.loose_text() + "<input>" + self.element("button", self.text(1, 2))
+        fields = self.loose_text() + "<input>" + self.button()
         return self.element("form", fields) if self.is_anonymous else self.part("form", fields)
 
     def footer(self) -> str:
         sign = "© " * (self.is_anonymous or self.rng.random() < 0.5)
-        note = self.element(self.rng.choice(["", "p"]), sign + self.text(2, 25) + self.stop())
+        note = self.element(self.pick(["", "p"]), sign + self.text(2, 25) + self.stop())
         return self.part("footer", self.maybe(self.menu, 0.3) + note)
 
     def part(self, role: str, inner: str) -> str:
         """Wrap a part of the page in the way of this page's style."""
-        style = self.rng.choice(["tags", "classes"]) if self.style == "mixed" else self.style
+        style = self.pick(["tags", "classes"]) if self.style == "mixed" else self.style
         if style == "anonymous":
             return self.element("div", inner)
         if style == "tags" and role in SEMANTIC_TAGS:
-            return self.element(self.rng.choice(SEMANTIC_TAGS[role]), inner)
-        tag = self.rng.choice(["div", "div", "section"] + ["p"] * ("<" not in inner))
-        return f'<{tag} class="{self.rng.choice(ROLES[role].split())}">{inner}</{tag}>'
+            return self.element(self.pick(SEMANTIC_TAGS[role]), inner)
+        tag = self.pick(["div", "div", "section"] + ["p"] * ("<" not in inner))
+        return f'<{tag} class="{self.pick(ROLES[role].split())}">{inner}</{tag}>'
 
     def element(self, tags: str, inner: str) -> str:
         for tag in reversed(tags.split()):
             inner = f"<{tag}>{inner}</{tag}>"
         return inner
 
-    def maybe(self, make, chance: float) -> str:
+    def maybe(self, make: Callable[[], str], chance: float) -> str:
         return make() if self.rng.random() < chance else ""
 
-    def several(self, make, most: int = 5) -> str:
+    def several(self, make: Callable[[], str], most: int = 5) -> str:
         return "".join(make() for _ in range(self.rng.randint(1, most)))
 
+    def heading(self) -> str:
+        return self.element(self.pick(["h2", "h3"]), self.text(1, 3))
+
+    def button(self) -> str:
+        return self.element("button", self.text(1, 2))
+
     def loose_text(self) -> str:
-        return self.rng.choice([self.line(), self.text(1, 30) + self.stop(), self.link()])
+        return self.pick([self.line(), self.text(1, 30) + self.stop(), self.link()])
 
     def line(self) -> str:
         return self.element("p", self.text(3, 12 if self.is_anonymous else 60) + self.stop())
 
     def phrase(self, least: int, most: int) -> str:
-        return self.element(self.rng.choice(["a", ""]), self.text(least, most))
+        return self.element(self.pick(["a", ""]), self.text(least, most))
 
     def link(self) -> str:
         return " " + self.element("a", self.text(1, 5))
 
     def stop(self) -> str:
-        return self.rng.choice([".", ".", ""])
+        return self.pick([".", ".", ""])
 
     def main_text(self, least: int, most: int) -> str:
         return MAIN + self.text(least, most) + " ©" * (self.rng.random() < 0.02)

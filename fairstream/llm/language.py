@@ -128,7 +128,9 @@ def fit_language_model(
         languages = tuple(sorted(row.lang for row in found))
         if not languages:
             return LanguageModel()
-        passages = _landmarks(examples, min(landmarks_per_language, MAX_LANDMARKS // len(languages)))
+        passages = _landmarks(
+            examples, min(landmarks_per_language, MAX_LANDMARKS // len(languages))
+        )
         kernel = LandmarkKernel(passages, longest_gram)
         products = _cross_products(examples, kernel, languages)
 
@@ -152,9 +154,9 @@ def keep_identified(
 ) -> DataFrame:
     """The unchanged rows that are in a ``wanted`` language, by default any that the model knows.
 
-    The default ``min_score`` rejects texts that are unlike all known languages, and keeps short ones
-    that could be in several; 0.5 asks the best to outweigh all others together. A model that knows
-    no language cannot judge, and then only texts without a letter go.
+    The default ``min_score`` rejects texts that are unlike all known languages, and keeps short
+    ones that could be in several; 0.5 asks the best to outweigh all others together. A model that
+    knows no language cannot judge, and then only texts without a letter go.
     """
     if not model.languages:
         return docs.where(_has_letter())

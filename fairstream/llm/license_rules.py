@@ -27,13 +27,17 @@ LIC = "licen[cs]e"
 V = "(?:version |ver |v ?)?"
 BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 LATER = f"(?:of the {LIC} )?or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?"
+UNDER = "under(?: the terms of)?(?: the| an?)?"
 GPL = f"(?:gnu )?general public {LIC}(?: gpl)?"
 LGPL = f"(?:gnu )?(?:lesser|library) general public {LIC}(?: lgpl)?"
 AGPL = f"(?:gnu )?affero general public {LIC}(?: agpl)?"
 GFDL = f"(?:gnu )?free documentation {LIC}(?: gfdl)?"
 CC_BY = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
 CC_WORDS = "cc commons creativecommons"
-NC, SA, ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:s|atives|ative works))"
+NC = "(?:nc|non ?commercial)"
+SA = "(?:sa|share ?alike)"
+ND = "(?:nd|no ?deriv(?:s|atives|ative works))"
+GRANT = "permission is hereby granted free of charge to any person"
 
 # Plain phrases that are always counted and labelled, whatever else matches at the same place.
 BASE_PHRASES = [
@@ -98,7 +102,8 @@ VERSIONS = [
     ("0bsd", "0bsd bsd", "0bsd|bsd zero clause|zero clause bsd"),
     ("bsd-1-clause", "bsd", "bsd 1 clause|(?:1|one) clause bsd"),
     ("bsd-2-clause-patent", "bsd", "bsd 2 clause (?:plus )?patent"),
-    ("bsd-2-clause", "bsd freebsd", f"bsd 2 clause|(?:(?:2|two) clause|simplified) bsd|freebsd {LIC}"),
+    ("bsd-2-clause", "bsd", "bsd 2 clause|(?:(?:2|two) clause|simplified) bsd"),
+    ("bsd-2-clause", "freebsd", f"freebsd {LIC}"),
     ("bsd-3-clause-clear", "bsd", "bsd 3 clause clear|clear bsd"),
     ("bsd-3-clause", "bsd", "bsd 3 clause|(?:(?:3|three) clause|new|revised|modified) bsd"),
     ("bsd-4-clause", "bsd", "bsd 4 clause|(?:(?:4|four) clause|original) bsd"),
@@ -143,7 +148,7 @@ VERSIONS = [
     ("dl-de-by-2.0", "datenlizenz dl", "datenlizenz deutschland (?:– )?namensnennung|dl de by 2 0"),
     ("polyform-noncommercial", "polyform", "polyform non ?commercial"),
     ("polyform-small-business", "polyform", "polyform small business"),
-    ("cc0-1.0", f"cc0 {CC_WORDS}", "cc0|(?:cc|creative commons|creativecommons org publicdomain) zero"),
+    ("cc0-1.0", "cc0 zero", "cc0|(?:cc|creative commons|creativecommons org publicdomain) zero"),
 ]
 
 # The six Creative Commons licences, and the versions in which each of them exists.
@@ -159,33 +164,33 @@ CC_VERSIONS = ["4.0", "3.0", "2.5", "2.0", "1.0"]
 
 # Sentences from the body of a licence or of its standard notice.
 WORDINGS = [
-    ("bsl-1.0", "hereby", "permission is hereby granted free of charge to any person or organization"),
-    ("ofl", "font", "permission is hereby granted free of charge to any person obtaining a copy of the font"),
-    ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted"),
+    ("bsl-1.0", "hereby", f"{GRANT} or organization"),
+    ("ofl", "font", f"{GRANT} obtaining a copy of the font"),
+    ("mit", "hereby", f"{GRANT} obtaining a copy"),
+    ("isc", "fee", "distribute this software for any purpose with or without fee is hereby"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby"),
     ("hpnd", "fee", "and its documentation for any purpose and without fee is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", "nor the names of (?:its|their) contributors may be used to endorse"),
+    ("bsd-3-clause", "endorse", "the names of (?:its|their) contributors may be used to endorse"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "without modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("mpl-2.0", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: itself)?"),
     ("openssl", "openssl", "this product includes software developed by the openssl project"),
     ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
-    ("us-government-work", "government", "is a work of the (?:u s|us|united states) (?:federal )?government"),
+    ("us-government-work", "government", "is a work of the (?:u ?s|united states) government"),
     ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
-    ("proprietary", "unauthorized unauthorised", f"unauthori[sz]ed copying (?:{WORD} ){{0,8}}prohibited"),
+    ("proprietary", "copying", f"unauthori[sz]ed copying (?:{WORD} ){{0,8}}prohibited"),
     ("no-reproduction", "reproduced", f"no part of this {WORD} may be reproduced"),
     ("no-redistribution", "redistributed", f"may not be (?:{WORD} ){{0,5}}redistributed"),
-    ("no-ai-training", "train training", "not be used (?:to train|for training) (?:ai|machine learning)"),
-    ("no-data-mining", "mining", "(?:text and )?data mining (?:is|are|rights are) (?:prohibited|reserved)"),
+    ("no-ai-training", "ai machine", "not be used (?:to train|for training) (?:ai|machine)"),
+    ("no-data-mining", "mining", "data mining (?:is|are|rights are) (?:prohibited|reserved)"),
     ("non-commercial", "commercial noncommercial", "for non ?commercial (?:use|purposes) only"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
     ("personal-use-only", "personal", "for (?:your )?personal use only"),
@@ -284,7 +289,7 @@ HINTS = [
     ("dual-license", "dual", f"dual {LIC}d?"),
     ("commercial-license", "commercial", f"commercial {LIC}"),
     ("unknown-license", "spdx", f"spdx license identifier {WORD}"),
-    ("unknown-license", "licensed licenced", f"{LIC}d under (?:the terms of )?(?:the |an? )?{WORD}"),
+    ("unknown-license", "licensed licenced", f"{LIC}d {UNDER} {WORD}"),
 ]
 
 

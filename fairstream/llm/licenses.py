@@ -74,26 +74,23 @@ def _rule_table(signatures: Sequence[Signature]) -> Column:
 
 
 def _detections(text: Column, rules: Column, keywords: Column) -> Column:
-    """All matches of the rules that have one of ``keywords``."""
-    words = _words(F.translate(text, ascii_uppercase, ascii_lowercase))
-    tagged = F.transform(words, lambda word, place: F.concat(place.cast("string"), F.lit(":"), word))
-    numbered = F.concat(F.lit(" "), F.array_join(tagged, " "), F.lit(" "))
+    """All matches of the rules that have one of the ``keywords`` found in the text."""
     gated = F.filter(rules, lambda rule: F.arrays_overlap(rule["keywords"], keywords))
 
-    def matches(subject: Column, rule: Column) -> Column:
-        found = F.regexp_extract_all(subject, rule["regex"], 0)
-        return F.transform(found, lambda match: _detection(match, rule))
-
-    subjects = F.when(F.size(keywords) > 0, numbered)
-    return _let(
-        subjects,
-        lambda subject: F.flatten(
-            F.transform(
-                F.when(subject.isNotNull(), gated).otherwise(F.array()),
-                lambda rule: matches(subject, rule),
-            )
-        ),
-    )
+    def search(numbered: Column) -> Column:
+        def matches(rule: Column) -> Column:
+            found = F.regexp_extract_all(numbered, rule["regex"], 0)
+            return F.transform(found, lambda match: _detection(match, rule))
+
+        return F.flatten(F.transform(gated, matches))
+
+    return F.when(F.size(keywords) > 0, _let(_numbered(text), search)).otherwise(F.array())
+
+
+def _numbered(text: Column) -> Column:
+    words = _words(F.translate(text, ascii_uppercase, ascii_lowercase))
+    tagged = F.transform(words, lambda word, place: F.concat_ws(":", place.cast("string"), word))
+    return F.concat(F.lit(" "), F.array_join(tagged, " "), F.lit(" "))
 
 
 def _detection(match: Column, rule: Column) -> Column:
@@ -101,8 +98,10 @@ def _detection(match: Column, rule: Column) -> Column:
         return F.substring_index(tagged, ":", 1).cast("bigint")
 
     first, last = number(match), number(F.substring_index(match, " ", -1))
-    traits = (rule[name].alias(name) for name in ("rule", "label", "priority", "confidence", "is_base"))
-    return F.struct(first.alias("first"), last.alias("last"), *traits)
+    traits = ("rule", "label", "priority", "confidence", "is_base")
+    return F.struct(
+        first.alias("first"), last.alias("last"), *(rule[name].alias(name) for name in traits)
+    )
 
 
 def _findings(n_words: Column, detections: Column) -> Column:

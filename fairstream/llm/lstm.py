@@ -62,7 +62,9 @@ def train(
         members = batches[rng.integers(len(batches))]
         return gradient(values, [sequences[m] for m in members], [labels[m] for m in members])
 
-    return minimize(batch_gradient, initial_parameters(sequences[0].shape[1], rng), steps, rate=0.02)
+    return minimize(
+        batch_gradient, initial_parameters(sequences[0].shape[1], rng), steps, rate=0.02
+    )
 
 
 def gradient(

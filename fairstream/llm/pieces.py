@@ -181,7 +181,7 @@ class Tokenizer:
         return ids[::-1]
 
     def _survives_merging(self, pair: tuple[int | None, int]) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, gives them back."""
+        """Whether merging two pieces' characters, best and leftmost first, gives them back."""
         pieces = [self._pieces[piece_id] for piece_id in pair if piece_id is not None]
         parts, score_of = list("".join(pieces)), self._model.scores.get
         while len(parts) > 1:
@@ -209,7 +209,9 @@ class _Memo(dict):
 
 
 def _tokenizer_on_workers(rows: DataFrame, model: PieceModel) -> Callable[[], Tokenizer]:
-    return once_per_worker(rows.sparkSession, lambda *fields: Tokenizer(PieceModel(*fields)), *model)
+    return once_per_worker(
+        rows.sparkSession, lambda *fields: Tokenizer(PieceModel(*fields)), *model
+    )
 
 
 def _word_pattern(pieces: Collection[str]) -> re.Pattern:

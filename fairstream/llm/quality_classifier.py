@@ -24,8 +24,8 @@ BUCKETS = 1 << 24
 
 # Turns capitals into A, other letters into a, and digits into 0.
 SHAPES = bytes.maketrans(
-    (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)),
-    b"A" * 26 + b"a" * 26 + b"0" * 10 + b"a" * 128,
+    (string.ascii_letters + string.digits).encode() + bytes(range(128, 256)),
+    b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 
 # A share of the words becomes one feature for each eighth that it reaches.
@@ -45,7 +45,7 @@ BUDGET_LANES = 16
 
 @dataclass(frozen=True)
 class GradeModel:
-    """Rising ``grades``, the ``thresholds`` between them, and the ``weights`` of sorted ``buckets``."""
+    """Rising ``grades``, the ``thresholds`` between them, and ``weights`` by sorted bucket."""
 
     grades: np.ndarray
     thresholds: np.ndarray
@@ -105,7 +105,7 @@ def grade_documents(
         tails = chances[:, model.grades >= min_grade].sum(axis=1).clip(0, 1)
         return [
             (expected, tail, tail >= min_probability) if text.strip() else ungraded
-            for text, expected, tail in zip(texts, (chances @ model.grades).tolist(), tails.tolist())
+            for text, expected, tail in zip(texts, chances @ model.grades, tails.tolist())
         ]
 
     returns = "expected_grade double, tail_probability double, kept boolean"
@@ -163,8 +163,9 @@ def _fit(sample: pa.Table) -> GradeModel:
         scores = np.bincount(rows, (spread * values["weights"])[columns], len(ranks))
         by_score, by_threshold = likelihood_slopes(scores, thresholds(values), ranks)
         by_step = np.cumsum(by_threshold[::-1])[::-1]
+        by_weight = np.bincount(columns, by_score[rows], len(spread))
         return {
-            "weights": spread * np.bincount(columns, by_score[rows], len(spread)) + values["weights"],
+            "weights": spread * by_weight + values["weights"],
             "lowest": by_step[:1],
             "log_gaps": by_step[1:] * np.exp(values["log_gaps"]),
         }

@@ -74,7 +74,7 @@ def judge_quality(
     quantile: float = 0.9999,
     min_group: int = 50,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
+    """For each input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed`` marks texts of under 50 words, or with over half their words in repeated 3-word
     windows; null and empty texts have all counts 0. Any other text is ``kept`` if the square of its
@@ -93,8 +93,9 @@ def judge_quality(
     measured = _measured(docs, by)
     estimates = _estimates(measured.where(~F.col("base_failed")), support, min_group)
     joined = lookup_join(measured, estimates, ["group"], "left", payload_bytes=8 * DIM * (DIM + 2))
-    judged = joined.select("*", _vector().alias("vector")).select(
-        "doc_id", *COUNTS, "base_failed", F.when(~F.col("base_failed"), _distance()).alias("distance")
+    distance = F.when(~F.col("base_failed"), _distance()).alias("distance")
+    judged = joined.withColumn("vector", _vector()).select(
+        "doc_id", *COUNTS, "base_failed", distance
     )
     is_usual = F.coalesce(F.col("distance") <= cutoff, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & is_usual)
@@ -130,9 +131,9 @@ def _measured(docs: DataFrame, by: Sequence[str]) -> DataFrame:
     counts = per_row(text_counts, ", ".join(f"{name} bigint" for name in COUNTS), utf8())
     n_words, repeats = F.col("counts.n_words"), F.col("counts.n_repeat_words")
     failed = (n_words < MIN_WORDS) | (100 * repeats > MAX_REPEAT_PERCENT * n_words)
-    return docs.select("doc_id", F.array(*scopes).alias("scopes"), counts.alias("counts")).select(
-        "doc_id", "scopes", F.col("scopes")[0].alias("group"), "counts.*", failed.alias("base_failed")
-    )
+    places = scopes[0].alias("group"), F.array(*scopes).alias("scopes")
+    counted = docs.select("doc_id", *places, counts.alias("counts"))
+    return counted.select("doc_id", "group", "scopes", "counts.*", failed.alias("base_failed"))
 
 
 def _vector() -> Column:
@@ -151,7 +152,7 @@ def _distance() -> Column:
 
 @saved
 def _estimates(passed: DataFrame, support: float, min_group: int) -> DataFrame:
-    """Each ``group``'s ``center`` and ``whitening``, from its narrowest scope that is large enough."""
+    """Each ``group``'s ``center`` and ``whitening``, from its narrowest scope that has them."""
     fitted = materialize(_fit_scopes(passed, support, min_group), "scopes")
     groups = passed.select("group", "scopes").distinct()
     options = groups.select("group", F.posexplode("scopes").alias("width", "scope"))

@@ -69,7 +69,9 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text and its length in characters."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(on_all_cores(pages), fit_block_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ RANGES = "array<struct<start: int, end: int>>"
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:
-    """Rows of document key, ``start`` and ``end`` as each document's maximal ``spans``, in order."""
+    """Rows of key, ``start`` and ``end`` as each document's ordered, maximal ``spans``."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -99,7 +99,9 @@ def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
 
     members = lookup_join(distinct, roots.toDF("fingerprint", "root"), ["fingerprint"], "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("leader").alias("leader"), F.sum("copies").alias("n"))
+    groups = members.groupBy("root").agg(
+        F.min("leader").alias("leader"), F.sum("copies").alias("n")
+    )
     groups = materialize(groups.where(F.col("n") > 1).drop("n"), "groups")
     return lookup_join(members.select("fingerprint", "root"), groups, ["root"]).drop("root")
 

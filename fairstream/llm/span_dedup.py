@@ -78,7 +78,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Like ``remove_repeated_spans``, but shorten ``text`` itself and drop rows that lose all of it."""
+    """Like ``remove_repeated_spans``, but shorten ``text`` and drop rows that lose all of it."""
     spare = spare_name(docs)
     marked = with_spans(docs, _later_occurrences(docs, rule), spare)
     shortened = marked.withColumn("text", text_outside(F.col(spare)))

@@ -123,7 +123,8 @@ def _repeats(fragments: DataFrame, window: int, stride: int, work_uri: str) -> D
     pieces = materialize(_split(counted.where(is_crowded), window, stride), "pieces")
     merged = pieces.groupBy("digest", "key", "indent", "body").agg(F.sum("copies").alias("copies"))
     in_pieces = _repeats(materialize(merged, "merged"), window, stride, work_uri)
-    in_wholes = lookup_join(pieces.select("digest", "whole", "shift"), in_pieces, ["digest"]).select(
+    origins = pieces.select("digest", "whole", "shift")
+    in_wholes = lookup_join(origins, in_pieces, ["digest"]).select(
         "whole", F.col("shift") + F.col("first"), F.col("shift") + F.col("last")
     )
     return _search(counted.where(~is_crowded), window, work_uri).union(in_wholes)
@@ -191,8 +192,8 @@ def _repeated_windows(collection: pa.RecordBatch, window: int, piles: Piles) ->
     bodies, indents = collection["body"].to_pylist(), collection["indent"].to_numpy()
     ends = indents + np.fromiter(map(len, bodies), np.int64)
     # A fragment that stands for several copies shares each whole suffix with the unlisted ones.
-    has_window = np.arange(ends.max() + 1)[:, None] <= ends - window
-    has_window &= np.arange(ends.max() + 1)[:, None] >= indents
+    columns = np.arange(ends.max() + 1)[:, None]
+    has_window = (indents <= columns) & (columns <= ends - window)
     repeated = has_window & (collection["copies"].to_numpy() > 1)
     by_suffix = repeated.reshape(-1)
     for pile in build_index(bodies, indents, piles):

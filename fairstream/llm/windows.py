@@ -87,7 +87,7 @@ def index_windows(items: Sequence[tuple[int | None, bytes]], window_words: int)
 
 
 def _hash_apart(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
-    """A multiplier under which no two different windows collide, and ``np.unique`` of the hashes."""
+    """A multiplier under which different windows never collide, and the distinct hashes."""
 
     def word_at(offset: int) -> np.ndarray:
         return words.take(starts + offset, mode="clip") * (offset < lengths)

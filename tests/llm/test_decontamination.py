@@ -78,7 +78,9 @@ def test_odd_rows_and_the_threshold(spark, benchmark):
     ]
     docs = with_clashing_columns(frame(spark, [case[:2] for case in cases], TEXTS))
     found = find_contamination(docs, benchmark)
-    assert_rows(found.select("doc_id", "text", "n_words", "n_hit", "item_ids", "contaminated"), cases)
+    assert_rows(
+        found.select("doc_id", "text", "n_words", "n_hit", "item_ids", "contaminated"), cases
+    )
     assert_clashing_columns_kept(found.collect())
 
 

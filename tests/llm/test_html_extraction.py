@@ -38,17 +38,20 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>
 OPINION = "I have lived here for forty years and I think that it was about time they fixed it."
 PAGES = {
     "semantic tags": f"""<header><h1>Daily Post</h1><nav>{LINKS}</nav></header>
-        <div id="cookie-banner"><p>We use cookies to improve your visit.</p><button>OK</button></div>
+        <div id="cookie-banner"><p>We use cookies to improve your visit.</p>
+        <button>OK</button></div>
         <main><article>{STORY}<div class="share-bar"><a>Share</a> <a>Print</a></div></article>
         <section id="comments"><h2>Comments</h2><article><p>{OPINION}</p></article>
         <form><label>Name</label><textarea>Your reply</textarea></form></section></main>
-        <aside><h3>Most read</h3><p>{OPINION}</p></aside><footer><p>Imprint and terms</p></footer>""",
+        <aside><h3>Most read</h3><p>{OPINION}</p></aside>
+        <footer><p>Imprint and terms</p></footer>""",
     "class names": f"""<body class="has-sidebar"><div id="siteHeader">Daily Post</div>
         <div class="main-menu">{LINKS}</div><div class="wrap"><div class="post tag-ads">
         <h1>{TITLE}</h1><div class="entry-content"><p>{FIRST}</p>
         <div class="ad-slot">Buy two pairs of boots and get a third for free.</div><p>{SECOND}</p>
         </div></div><ol class="comment-list"><li><div class="comment-content"><p>{OPINION}</p></div>
-        </ol><div class="right-sidebar"><p>{OPINION}</p></div></div><div id="footer">Imprint</div>""",
+        </ol><div class="right-sidebar"><p>{OPINION}</p></div></div>
+        <div id="footer">Imprint</div>""",
     "anonymous": f"""<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div>
         <div>&copy; Daily Post</div>""",
     "bare": STORY,
@@ -70,7 +73,7 @@ def article_text(page: str) -> str:
     ("page", "texts"),
     [
         ("<p>a <b>b</b>c<br>d\n\t e<P>f", ["a bc d e", "f"]),
-        ("x<div>&lt;p&gt; &amp;amp; &#233;&#x41;&nbsp;&bogus;</div>y", ["x", "<p> &amp; éA &bogus;", "y"]),
+        ("&lt;p&gt; &amp;amp;<hr>&#233;&#x41;&nbsp;&bogus;", ["<p> &amp;", "éA &bogus;"]),
         ('<title>t</title><script>a="</p>"</SCRIPT ><style>p{}</style><!-- <p>c -->ok', ["ok"]),
         ("<a title='>' href=\"a>b\">1 < 2</a></span></p><![if x]>3<img alt=it's>", ["1 < 2", "3"]),
         ("<p hidden>a</p><div style='display: none'><p>b</div><svg/><p title='a hidden'>c", ["c"]),
@@ -83,12 +86,14 @@ def test_blocks_of_awkward_markup(page, texts):
     assert [block.text for block in read_blocks(page)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<script ", "<", '<i "'])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<b>", "</p>", "<a x='", "<!--", "<script ", "<", '<i "']
+)
 def test_hostile_markup_is_read_in_linear_time(piece):
     assert read_blocks("text " + piece * 100_000 + ">")[0].text.startswith("text")
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<li>", "<a>", "</a>", "<", "&", "é ", "\xa0", "<hr>"])))
+@given(st.lists(st.sampled_from([*"<p> </p> <li> <a> </a> <hr> < &".split(), "é ", "\xa0"])))
 def test_any_page_gives_finite_vectors(parts):
     blocks = read_blocks("".join(parts))
     vectors = block_vectors(blocks)
@@ -110,7 +115,8 @@ def test_backpropagation_matches_finite_differences():
 
     for name, slope in lstm.gradient(values, sequences, labels).items():
         shift = 1e-6 * rng.normal(size=slope.shape)
-        assert (loss(name, shift) - loss(name, -shift)) / 2 == pytest.approx((slope * shift).sum(), rel=1e-5)
+        change = (loss(name, shift) - loss(name, -shift)) / 2
+        assert change == pytest.approx((slope * shift).sum(), rel=1e-5)
 
 
 def test_the_query_extracts_the_articles_exactly(spark):
@@ -144,7 +150,9 @@ def test_odd_rows_and_clashing_columns(spark, labeller):
     lines = [prose(random.Random(seed), 1 + seed % 30) for seed in range(10_000)]
     long = f"<nav>{LINKS}</nav><article><p>{'<p>'.join(lines)}</article><footer>Imprint</footer>"
     pages = [None, "", "<html></html>", f"<nav>{LINKS}</nav>", long, long]
-    rows = with_clashing_columns(frame(spark, [(page, "old") for page in pages], "html string, text string"))
+    rows = with_clashing_columns(
+        frame(spark, [(page, "old") for page in pages], "html string, text string")
+    )
     found = extract_main_text(rows, labeller).collect()
     assert [row.text for row in found] == [""] * 4 + ["\n".join(lines)] * 2
     assert_clashing_columns_kept(found)

@@ -105,5 +105,7 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
 def test_without_examples_nothing_is_determined_and_nothing_with_letters_is_lost(spark):
     untrained = fit_language_model(frame(spark, [], LABELLED))
     docs = texts_frame(spark, ["words", "1"])
-    assert_rows(identify_languages(docs, untrained).drop("text"), [(0, "und", 0.0), (1, "und", 0.0)])
+    assert_rows(
+        identify_languages(docs, untrained).drop("text"), [(0, "und", 0.0), (1, "und", 0.0)]
+    )
     assert_rows(keep_identified(docs, untrained), [(0, "words")])

@@ -43,7 +43,9 @@ def example(nodes, rng: random.Random) -> str:
         if kind.name == "BRANCH":
             text += example(rng.choice(value[1]), rng)
         elif kind.name == "MAX_REPEAT":
-            text += "".join(example(value[2], rng) for _ in range(min(value[1], value[0] + rng.randrange(2))))
+            text += "".join(
+                example(value[2], rng) for _ in range(min(value[1], value[0] + rng.randrange(2)))
+            )
         elif kind.name == "IN":
             text += example([rng.choice(value)], rng)
         else:
@@ -60,12 +62,16 @@ def plain_scan(text: str) -> list[tuple]:
     ]
     ranks = (lambda d: (-d[3], -d[1], d[0], d[2])), (lambda d: (-d[3], d[0], -d[1], d[2]))
     for edge, rank in enumerate(ranks):
-        found = [d for d in found if d == min((e for e in found if e[0] <= d[edge] <= e[1]), key=rank)]
+        found = [
+            d for d in found if d == min((e for e in found if e[0] <= d[edge] <= e[1]), key=rank)
+        ]
     return sorted(detection[:3] for detection in found)
 
 
 def scanned(spark, texts, *rules) -> list:
-    return [row for _, row in sorted(by_id(scan_licenses(texts_frame(spark, texts), *rules)).items())]
+    return [
+        row for _, row in sorted(by_id(scan_licenses(texts_frame(spark, texts), *rules)).items())
+    ]
 
 
 def test_the_query_matches_sql_and_keeps_the_base_labels(spark):
@@ -85,7 +91,9 @@ def test_known_notices(spark):
 
 def test_keywords_hide_no_match_and_every_rule_can_prevail(spark):
     rng = random.Random(0)
-    phrases = [example(re._parser.parse(rule.pattern), rng) for rule in SIGNATURES for _ in range(12)]
+    phrases = [
+        example(re._parser.parse(rule.pattern), rng) for rule in SIGNATURES for _ in range(12)
+    ]
     texts = sorted(set(phrases))
     for _ in range(300):
         left, right = rng.choice(phrases).split(), rng.choice(phrases).split()
@@ -114,9 +122,13 @@ def test_overlaps_are_resolved_by_priority_containment_and_order(spark, rules, s
 
 def test_odd_rows_and_clashing_columns(spark):
     long = "word " * 200_000 + "MIT License. " * 30_000
-    rows = [(1, None), (2, ""), (None, "-cc_BY\0"), (None, "-cc_BY\0"), (3, long), (4, "MİT license")]
+    rows = [
+        (1, None), (2, ""), (None, "-cc_BY\0"), (None, "-cc_BY\0"), (3, long), (4, "MİT license")
+    ]
     found = scan_licenses(with_clashing_columns(frame(spark, rows, TEXTS))).collect()
     counts = [(row.n_words, len(row.base_mentions), len(row.licenses)) for row in found]
-    assert counts == [(0, 0, 0), (0, 0, 0), (2, 1, 1), (2, 1, 1), (260_000, 30_000, 30_000), (2, 0, 0)]
+    assert counts == [
+        (0, 0, 0), (0, 0, 0), (2, 1, 1), (2, 1, 1), (260_000, 30_000, 30_000), (2, 0, 0)
+    ]
     assert found[4].base_mentions[-1][:2] == (259_998, 259_999)
     assert_clashing_columns_kept(found)

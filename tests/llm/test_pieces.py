@@ -22,7 +22,9 @@ from tests.llm.support import (
 )
 from tests.support import data_dir, frame
 
-PARTS = [" ", "     ", "\n", "\t", "the", "ing", "a", "A", "==", "-", "_", "'s", "7", "é", "ст", "<s>"]
+PARTS = [
+    " ", "     ", "\n", "\t", "the", "ing", "a", "A", "==", "-", "_", "'s", "7", "é", "ст", "<s>"
+]
 ANY_CHAR = st.characters(codec="utf-8", exclude_characters=pieces.SPACE_MARK)
 MIXED_TEXT = st.lists(st.sampled_from(PARTS) | ANY_CHAR, max_size=30).map("".join)
 

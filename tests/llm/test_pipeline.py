@@ -50,14 +50,18 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     planted = {30: None, 32: "123 ***", 34: clean[4], 36: f"{long} End", 38: f"{passage}\n{b}"}
     planted |= {40: f"{c} {question}", 42: passage}
     documents = [
-        (i, text, ["en", "de"][i % 2], "s", len(text or "")) for i, text in (clean | planted).items()
+        (
+            i, text, ["en", "de"][i % 2], "s", len(text or "")
+        ) for i, text in (clean | planted).items()
     ]
     folder = write_tables(tmp_path, documents=documents, benchmark=[(1, question)])
 
     found, tokenizer = by_id(corpus_pipeline.run(spark, folder)), Tokenizer(load_piece_model())
     assert {i: tokenizer.decode(row.token_ids) for i, row in found.items()} == clean | {38: b}
     for row in found.values():
-        assert (row.n_chars, row.n_tokens, row.round_trip) == (len(row.text), len(row.token_ids), True)
+        assert (
+            row.n_chars, row.n_tokens, row.round_trip
+        ) == (len(row.text), len(row.token_ids), True)
 
 
 def test_stages_pass_on_their_columns_whatever_the_rows(spark, odd_corpus):

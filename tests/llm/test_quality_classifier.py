@@ -62,9 +62,13 @@ def test_five_grades_are_recovered_on_new_texts(spark, model):
 
 def test_the_query_rejects_toxic_and_poor_held_out_documents(spark):
     found = by_id(queries.quality_classifier(spark, data_dir("sf0.1")))
-    held_out = [label for label in sample_table("labels", "sf0.1") if found[label["doc_id"]].held_out]
+    held_out = [
+        label for label in sample_table("labels", "sf0.1") if found[label["doc_id"]].held_out
+    ]
     for toxic, quality, grade in [(1, 1, 0), (0, 0, 1), (0, 1, 2)]:
-        rows = [found[x["doc_id"]] for x in held_out if (x["toxic"], x["quality"]) == (toxic, quality)]
+        rows = [
+            found[x["doc_id"]] for x in held_out if (x["toxic"], x["quality"]) == (toxic, quality)
+        ]
         assert np.mean([row.kept == (grade == 2) for row in rows]) >= 0.95
         assert np.mean([row.expected_grade for row in rows]) == pytest.approx(grade, abs=0.25)
 

@@ -50,7 +50,9 @@ def test_the_query_counts_exactly_and_agrees_with_the_ratings(spark):
         assert row[1:6] == counts
         assert row.base_failed == (counts[0] < 50 or 100 * counts[4] > 50 * counts[0])
         assert not (row.base_failed and row.kept)
-    rated = [(found[label["doc_id"]], label["quality"]) for label in sample_table("labels", "sf0.01")]
+    rated = [
+        (found[label["doc_id"]], label["quality"]) for label in sample_table("labels", "sf0.01")
+    ]
     for quality in (0, 1):
         kept = [row.kept for row, rating in rated if rating == quality and not row.base_failed]
         assert np.mean(kept) == pytest.approx(quality, abs=0.02)
@@ -58,7 +60,9 @@ def test_the_query_counts_exactly_and_agrees_with_the_ratings(spark):
 
 def test_the_subset_has_the_smallest_determinant_of_all():
     rng = np.random.default_rng(0)
-    points = np.vstack([rng.normal(size=(9, 2)) @ [[1, 1], [0, 0.2]], rng.normal(3, 4, size=(4, 2))])
+    points = np.vstack(
+        [rng.normal(size=(9, 2)) @ [[1, 1], [0, 0.2]], rng.normal(3, 4, size=(4, 2))]
+    )
     floor = np.full(2, 1e-6)
     best = min(combinations(range(13), 9), key=lambda rows: np.linalg.det(np.cov(points[rows,].T)))
     np.testing.assert_array_equal(mcd_subset(points, 0.69, floor), points[best,])

@@ -69,7 +69,9 @@ def test_odd_texts(spark, either_join):
     assert_rows(near_duplicate_groups(texts_frame(spark, texts)), expected)
 
 
-@pytest.mark.parametrize("max_distance, size, tile_rows", [(4, 400, 16), (4, 10**10, 99), (1, 9, 9)])
+@pytest.mark.parametrize(
+    "max_distance, size, tile_rows", [(4, 400, 16), (4, 10**10, 99), (1, 9, 9)]
+)
 def test_the_search_loses_no_link(spark, monkeypatch, max_distance, size, tile_rows):
     rng, values = random.Random(1), set()
     for _ in range(12):

@@ -44,7 +44,9 @@ def plain_removal(texts, window: int) -> list[tuple[list, bytes]]:
 
 def assert_like_plain_removal(spark, texts, window: int) -> None:
     found = by_id(remove_repeated_bytes(texts_frame(spark, texts), window))
-    actual = [(list(map(tuple, row.removed_spans)), row.kept_bytes) for _, row in sorted(found.items())]
+    actual = [
+        (list(map(tuple, row.removed_spans)), row.kept_bytes) for _, row in sorted(found.items())
+    ]
     assert actual == plain_removal(texts, window)
 
 
@@ -122,7 +124,9 @@ def test_crowded_keys_are_split_without_loss(spark, monkeypatch):
 
 
 def test_odd_ids_repeated_rows_and_clashing_columns(spark, either_join):
-    rows = [(1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "-uvwx-"), (None, "unique"), (2, None)]
+    rows = [
+        (1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "-uvwx-"), (None, "unique"), (2, None)
+    ]
     found = remove_repeated_bytes(with_clashing_columns(frame(spark, rows, TEXTS)), 4).collect()
     kept = Counter((row.doc_id, bytes(row.kept_bytes)) for row in found)
     assert kept == {(1, b""): 2, (1, b"yz"): 1, (None, b"--"): 1, (None, b"unique"): 1, (2, b""): 1}
