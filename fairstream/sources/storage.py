@@ -28,7 +28,7 @@ CURRENT = "current"
 MARK = "_FAIRSTREAM"
 ARCHIVE = "_editions"
 
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def publish(
@@ -97,13 +97,17 @@ def save_counted(rows: DataFrame, save: Callable[[DataFrame], DataFrame]) -> Dat
     """Apply ``save``, which runs the rows and returns them as saved, and count them on the way."""
     observation = Observation()
     saved = save(rows.observe(observation, F.count("*").alias("n")))
-    _row_counts[saved] = observation.get["n"]
+    _row_counts[saved] = observation
     return saved
 
 
 def count_rows(rows: DataFrame) -> int:
     """The number of rows; it takes no job if they were counted while being saved."""
-    return _row_counts[rows] if rows in _row_counts else rows.count()
+    observation = _row_counts.get(rows)
+    # A busy application may drop the event that delivers the count, so it is not waited for long.
+    if observation and observation._jo.getRowOrEmpty().isDefined():
+        return observation.get["n"]
+    return rows.count()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
