@@ -11,14 +11,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairstream.arguments import require_int
 from fairstream.llm.rows import per_slice, python_slices, spare_name, utf8, with_fields
+from fairstream.llm.sampling import bounded_sample
 from fairstream.llm.words import normal_words
 from fairstream.sources.filesystem import scratch_scope
-from fairstream.sources.storage import collect_bounded, materialize
+from fairstream.sources.storage import materialize
 
 UNDETERMINED = "und"
 
@@ -122,10 +123,12 @@ def fit_language_model(
     require_int("examples_per_language", examples_per_language)
     require_int("landmarks_per_language", landmarks_per_language)
     require_int("longest_gram", longest_gram, minimum=2)
+    usable = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
     with scratch_scope(docs.sparkSession):
-        examples = materialize(_examples(docs, examples_per_language), "examples")
-        found = collect_bounded(examples.select("lang").distinct(), MAX_LANGUAGES, "languages")
-        languages = tuple(sorted(row.lang for row in found))
+        sample = bounded_sample(usable, examples_per_language, by="lang", max_groups=MAX_LANGUAGES)
+        examples = materialize(sample, "examples")
+        firsts = examples.where(F.col("place") == 1).select("lang").collect()
+        languages = tuple(sorted(row.lang for row in firsts))
         if not languages:
             return LanguageModel()
         passages = _landmarks(
@@ -185,18 +188,6 @@ def _presence(rows: np.ndarray, columns: np.ndarray, height: int, width: int) ->
     return matrix
 
 
-def _examples(docs: DataFrame, per_language: int) -> DataFrame:
-    """Each language's texts with the smallest hashes. Only hashes are shuffled to find them."""
-    usable = docs.where(F.col("lang").isNotNull() & _has_letter())
-    hashed = usable.select("lang", F.xxhash64("text").alias("draw"), "text")
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = hashed.select("lang", "draw", place.alias("place"))
-    # The limit holds up to the number of languages that is accepted, and bounds the broadcast.
-    chosen = ranked.where(F.col("place") <= per_language).distinct().orderBy("place")
-    chosen = chosen.limit((MAX_LANGUAGES + 1) * per_language)
-    return hashed.join(F.broadcast(chosen), ["lang", "draw"]).distinct()
-
-
 def _landmarks(examples: DataFrame, per_language: int) -> list[str]:
     """Passages from random places in each language's first few examples."""
     text = F.make_valid_utf8("text")
