@@ -60,7 +60,7 @@ TAG_BIT = {tag: 1 << place for place, tag in enumerate(BLOCK_TAGS)}
 
 WORD_BUCKETS = 64
 PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLES)
-MEASURES = 6
+MEASURES = 7
 VECTOR_SIZE = PATH_BITS + MEASURES + WORD_BUCKETS
 
 
@@ -114,12 +114,14 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
 
     sizes = np.array([block.text.count(" ") + 1 for block in blocks])
     depths, shared = np.array([(block.path.depth, block.shared_depth) for block in blocks]).T
+    has_marked_article = any(block.path.roles == CONTENT for block in blocks)
     vectors[:, PATH_BITS : PATH_BITS + MEASURES] = np.column_stack(
         [
             np.log(sizes.clip(max=60)) / 2,
             [block.link_share for block in blocks],
             [block.text[-1] in ".!?。" for block in blocks],
             ["©" in block.text for block in blocks],
+            [has_marked_article and not block.path.roles & CONTENT for block in blocks],
             (depths - shared).clip(max=3) / 2,
             (np.append(0, depths[:-1]) - shared).clip(max=3) / 2,
         ]

@@ -1,8 +1,9 @@
 """Training pages for the block labeller: given words, set in random layouts of known main text.
 
 Crawled pages come without labels, and a sample may show only a few templates. These pages teach
-the labeller the usual parts of a page in three styles: semantic tags, telling class names, and
-anonymous containers, where only the text and its surroundings give the article away.
+the labeller the usual parts of a page in several styles: semantic tags, telling class names, a
+marked article among unmarked prose, and anonymous containers or table cells, where only the text
+and its surroundings give the article away.
 """
 
 import html
@@ -23,6 +24,15 @@ SEMANTIC_TAGS = {
     "form": ["form"],
 }
 
+# How a page marks its parts; a style with several ways picks one for each part.
+STYLES = [
+    ["tag"],
+    ["class"],
+    ["tag", "class"],
+    ["tag", "class", "none", "none"],
+    ["none"],
+]
+
 
 def labelled_layout(words: Sequence[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
     """The blocks of one random page, and whether each is main text."""
@@ -36,29 +46,33 @@ class _Layout:
 
     def __init__(self, words: Sequence[str], rng: random.Random):
         self.words, self.rng, self.pick = words, rng, rng.choice
-        self.style = rng.choice(["tags", "tags", "classes", "mixed", "anonymous"])
-        self.is_anonymous = self.style == "anonymous"
+        self.style = self.pick(STYLES)
+        self.is_anonymous = self.style == ["none"]
+        self.container = self.pick(["div", "div", "table tr td"])
+        is_obvious = "none" not in self.style and rng.random() < 0.12
+        self.marks_article = not (self.is_anonymous or is_obvious)
 
     def page(self) -> str:
         article = self.article()
+        if self.rng.random() < 0.05:
+            return article
+        if "none" not in self.style and self.rng.random() < 0.04:
+            article = ""
         columns = [article + self.maybe(self.comments, 0.5), self.maybe(self.sidebar, 0.6)]
-        self.rng.shuffle(columns)
+        top = [self.maybe(part, 0.6) for part in (self.header, self.menu, self.advert, self.notice)]
+        end = [self.maybe(part, 0.25) for part in (self.advert, self.form, self.menu, self.notice)]
+        for parts in (top, columns, end):
+            self.rng.shuffle(parts)
         middle = "".join(columns)
-        if self.rng.random() < 0.3:
+        if "none" not in self.style and self.rng.random() < 0.3:
             middle = self.part("content", middle)
-        top = [self.maybe(part, 0.6) for part in (self.header, self.menu, self.advert, self.notice)]
-        below = [
-            self.maybe(part, 0.25) for part in (self.advert, self.form, self.menu, self.notice)
-        ]
-        self.rng.shuffle(top)
-        self.rng.shuffle(below)
-        body = "".join([*top, middle, *below, self.maybe(self.footer, 0.8)])
-        if self.rng.random() < 0.06:
-            body = article
-        elif self.rng.random() < 0.04 and not self.is_anonymous:
-            body = body.replace(article, "")
-        wrappers = self.pick([0, 0, 1, 2])
-        return "<div>" * wrappers + body + "</div>" * wrappers
+        return self.wrap("".join([*top, self.wrap(middle), *end, self.maybe(self.footer, 0.8)]))
+
+    def wrap(self, inner: str) -> str:
+        """Perhaps add a container for layout only, which may be named after something else."""
+        if self.marks_article and self.rng.random() < 0.08:
+            return self.part(self.pick(["form", "sidebar", "header"]), inner, ["class", "tag"])
+        return self.element(self.pick(["", "", self.container]), inner)
 
     def article(self) -> str:
         length = self.pick([1, 2, 3, 4, 6, 9, 14, 40])
@@ -66,11 +80,12 @@ class _Layout:
         if self.rng.random() < 0.3:
             body = self.element(self.pick(["div", "section"]), body)
         title = self.element(self.pick(["h1", "h1", "h1", "h2"]), self.main_text(1, 14))
-        if self.rng.random() < 0.15 and self.style == "tags":
+        if self.style == ["tag"] and self.rng.random() < 0.2:
             return self.element("article", self.element("header", title) + body)
         body = title * (self.rng.random() < 0.8) + body + self.maybe(self.inset, 0.2)
-        unnamed = self.pick([body, self.element("div", body)])
-        return unnamed if self.rng.random() < 0.12 else self.part("content", body)
+        if self.marks_article:
+            return self.part("content", body, ["tag", "class"])
+        return self.element(self.pick(["", self.container]), body)
 
     def passage(self) -> str:
         draw = self.rng.random()
@@ -89,7 +104,7 @@ class _Layout:
     def inset(self) -> str:
         """Something inside the article that is not part of it."""
         marked = [self.advert, self.sidebar, self.form, self.notice, self.footer, self.comments]
-        return self.pick([self.menu] + marked * (not self.is_anonymous))()
+        return self.pick([self.menu] + marked * ("none" not in self.style))()
 
     def header(self) -> str:
         name = self.element(self.pick(["h1", "div", "p"]), self.phrase(1, 5))
@@ -137,12 +152,12 @@ class _Layout:
         note = self.element(self.pick(["", "p"]), sign + self.text(2, 25) + self.stop())
         return self.part("footer", self.maybe(self.menu, 0.3) + note)
 
-    def part(self, role: str, inner: str) -> str:
-        """Wrap a part of the page in the way of this page's style."""
-        style = self.pick(["tags", "classes"]) if self.style == "mixed" else self.style
-        if style == "anonymous":
-            return self.element("div", inner)
-        if style == "tags" and role in SEMANTIC_TAGS:
+    def part(self, role: str, inner: str, style: Sequence[str] = ()) -> str:
+        """Wrap a part of the page in one of the ways of a style, by default the page's."""
+        way = self.pick(style or self.style)
+        if way == "none":
+            return self.element(self.container, inner)
+        if way == "tag" and role in SEMANTIC_TAGS:
             return self.element(self.pick(SEMANTIC_TAGS[role]), inner)
         tag = self.pick(["div", "div", "section"] + ["p"] * ("<" not in inner))
         return f'<{tag} class="{self.pick(ROLES[role].split())}">{inner}</{tag}>'

@@ -54,6 +54,9 @@ PAGES = {
         <div id="footer">Imprint</div>""",
     "anonymous": f"""<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div>
         <div>&copy; Daily Post</div>""",
+    "unmarked comments": f"<nav>{LINKS}</nav><article>{STORY}</article><div><p>{OPINION}</p></div>",
+    "misleading wrappers": f"""<form><nav>{LINKS}</nav><div class="content-sidebar-wrap">
+        <article>{STORY}</article><aside>{LINKS}</aside></div><footer>Imprint</footer></form>""",
     "bare": STORY,
 }
 
