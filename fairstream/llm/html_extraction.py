@@ -17,13 +17,14 @@ from fairstream.llm.adam import Parameters
 from fairstream.llm.html_blocks import CONTENT, TAG_BIT, Block, block_vectors, read_blocks
 from fairstream.llm.html_layouts import MAIN, labelled_layout
 from fairstream.llm.rows import per_slice, utf8
+from fairstream.llm.sampling import bounded_sample
 
 # Larger pages are extracted like any other, but are not drawn into the training sample.
 MAX_SAMPLE_PAGE_BYTES = 256 << 10
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample_pages: int = 200, layouts: int = 1500, steps: int = 500, seed: int = 0
+    pages: DataFrame, sample_pages: int = 200, layouts: int = 2000, steps: int = 700, seed: int = 0
 ) -> Parameters:
     """Train the labeller on a random sample of at most ``sample_pages`` rows of ``html``.
 
@@ -32,11 +33,9 @@ def fit_block_labeller(
     """
     require_int("sample_pages", sample_pages, minimum=0)
     require_int("layouts", layouts)
-    small = pages.select(utf8("html").alias("html")).where(
-        F.length("html") <= MAX_SAMPLE_PAGE_BYTES
-    )
-    drawn = small.withColumn("draw", F.xxhash64(F.lit(seed), "html")).orderBy("draw")
-    sample = dict.fromkeys(bytes(row.html) for row in drawn.limit(sample_pages).collect())
+    sources = pages.select(utf8("html").alias("html"))
+    small = sources.where(F.length("html") <= MAX_SAMPLE_PAGE_BYTES)
+    sample = sorted(bytes(row.html) for row in bounded_sample(small, sample_pages, seed).collect())
     crawled = [read_blocks(page.decode(errors="replace")) for page in sample]
 
     texts = " ".join(block.text for blocks in crawled for block in blocks)
