@@ -1,10 +1,14 @@
 """From a raw corpus to training tokens: filter by language, deduplicate, decontaminate, encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus
-tables. All but the last return the columns they were given. Null and letterless texts go in the
-first stage; each operator's docstring says what it makes of other odd rows.
+tables. All but the last return the columns they were given, whatever these are called. They read
+texts of any length whole, and an empty table stays empty.
+
+To run it: ``spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,31 +20,47 @@ from fairstream.llm.span_dedup import drop_repeated_spans
 from fairstream.llm.steps import saved
 from fairstream.llm.tables import read_table
 from fairstream.session import on_all_cores
+from fairstream.sources.storage import publish
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are in one of the languages that the corpus is tagged with."""
+    """Keep the documents that are in one of the languages that the corpus is tagged with.
+
+    Null and letterless texts go. A row's own tag and id, null or repeated, do not decide its fate.
+    """
     return keep_identified(on_all_cores(docs), fit_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids come last, one of repeated rows stays, and null and blank texts form one group.
+    """
     return drop_near_duplicates(on_all_cores(docs))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred before, and drop the documents that had nothing else."""
+    """Cut out the passages that occurred before, and drop the documents that had nothing else.
+
+    ``n_chars`` is counted anew. Null and empty texts stay, and repeated rows are treated alike.
+    """
     shortened = drop_repeated_spans(on_all_cores(docs))
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more repeat benchmark items."""
+    """Drop the documents in which a twentieth of the words or more repeat benchmark items.
+
+    All others stay unchanged, including null and empty texts and repeated rows.
+    """
     return drop_contaminated(on_all_cores(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids``, ``n_tokens``, and whether they decode to its text."""
+    """Add each document's ``token_ids``, ``n_tokens``, and whether they decode to its text.
+
+    Every row stays. A null text gives nulls, and an empty one no tokens.
+    """
     encoded = encode(on_all_cores(docs), load_piece_model())
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
 
@@ -68,3 +88,17 @@ def _after(docs: DataFrame, n_stages: int, sf_dir: str) -> DataFrame:
     _, stage = STAGES[n_stages - 1]
     earlier = _after(docs, n_stages - 1, sf_dir) if n_stages > 1 else docs
     return stage(docs.sparkSession, earlier, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on the tables that the command line names, and publish the result."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to publish the result")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    print(f"Wrote the tokens to {publish(run(spark, options.tables), options.output)}")
+
+
+if __name__ == "__main__":
+    main()
