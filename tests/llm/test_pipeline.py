@@ -9,7 +9,7 @@ import corpus_pipeline
 from fairstream.llm import queries
 from fairstream.llm.pieces import Tokenizer, load_piece_model
 from fairstream.llm.tables import SCHEMAS, read_table
-from fairstream.sources.storage import materialize
+from fairstream.sources.storage import load_table, materialize
 from tests.llm.support import assert_clashing_columns_kept, by_id, prose, with_clashing_columns
 from tests.support import write_parquet
 
@@ -75,6 +75,12 @@ def test_stages_pass_on_their_columns_whatever_the_rows(spark, odd_corpus):
     assert_clashing_columns_kept(docs.collect())
 
 
+def test_the_command_publishes_the_tokens(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", odd_corpus, str(tmp_path)])
+    corpus_pipeline.main()
+    assert load_table(spark, str(tmp_path)).where("round_trip").count() == 2
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_queries_return_a_row_for_each_odd_row(spark, odd_corpus, query):
     assert len(query(spark, odd_corpus).collect()) == 6
