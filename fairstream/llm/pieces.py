@@ -15,7 +15,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from itertools import groupby, pairwise
+from itertools import compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -106,7 +106,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
             return None, None
         text = data.decode(errors="surrogateescape")
         ids = tokenizer().encode(text)
-        return ids, tokenizer().decode(ids.tolist()) == text
+        return ids, tokenizer().decode(ids) == text
 
     returns = "token_ids array<int>, round_trip boolean"
     return with_fields(docs, per_row(encode_and_check, returns, F.col("text").cast("binary")))
@@ -122,7 +122,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     def decode_ids(ids: list[int] | None) -> str | None:
         return None if ids is None else tokenizer().decode(ids)
 
-    return rows.withColumn("text", per_row(decode_ids, "string", F.col("token_ids")))
+    return rows.withColumn("text", per_row(decode_ids, "string", F.array_compact("token_ids")))
 
 
 class Tokenizer:
@@ -132,9 +132,7 @@ class Tokenizer:
         self._model = model
         self._words = _word_pattern(model.ids)
         self._pieces = {piece_id: piece for piece, piece_id in model.ids.items()}
-        self._surfaces = {piece_id: piece.encode() for piece_id, piece in self._pieces.items()}
-        self._surfaces.update(zip(model.byte_ids, (bytes([byte]) for byte in range(256))))
-        self._surfaces[model.unknown_id] = UNKNOWN_TEXT.encode()
+        self._surfaces = _surfaces(model)
         self._automaton = ahocorasick.Automaton()
         for piece, piece_id in model.ids.items():
             step_score = 0.0 if model.is_bpe else model.scores[piece]
@@ -150,21 +148,20 @@ class Tokenizer:
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of ``ids``."""
-        text = b"".join(filter(None, map(self._surfaces.get, ids))).decode(errors="replace")
-        first = next(filter(self._surfaces.__contains__, ids), None)
+        parts = self._surfaces[np.asarray(ids, dtype=np.int64).clip(-1, len(self._surfaces) - 1)]
+        text = b"".join(parts.tolist()).decode(errors="replace")
+        first = next(compress(ids, parts), None)
         return text.removeprefix(self._model.prefix) if first in self._pieces else text
 
     def _encode_word(self, word: str) -> list[int]:
-        model, ids = self._model, []
-        for is_known, chars in groupby(word, model.ids.__contains__):
-            run = "".join(chars)
-            if is_known:
-                ids += self._best_path(run)
-            elif model.byte_ids:
-                ids += (model.byte_ids[byte] for byte in run.encode(errors="surrogateescape"))
-            else:
-                ids.append(model.unknown_id)
-        return ids
+        model = self._model
+        if word[-1] in model.ids:
+            return self._best_path(word)
+        unknown = word.lstrip(" ")
+        spaces = self._best_path(word.removesuffix(unknown))
+        if not model.byte_ids:
+            return [*spaces, model.unknown_id]
+        return spaces + [model.byte_ids[byte] for byte in unknown.encode(errors="surrogateescape")]
 
     def _best_path(self, word: str) -> list[int]:
         # Entry i describes the best path up to and including character i; entry -1 is the start.
@@ -172,7 +169,10 @@ class Tokenizer:
         is_free, may_follow = not self._model.is_bpe, self._may_follow
         for end, (piece_id, length, score) in self._automaton.iter(word):
             total = best[end - length] + score
-            if total > best[end] and (is_free or may_follow[last_id[end - length], piece_id]):
+            # Some piece must fit, and a single character is reported last, so it needs no test.
+            if total > best[end] and (
+                is_free or length == 1 or may_follow[last_id[end - length], piece_id]
+            ):
                 best[end], last_id[end] = total, piece_id
         ids, end = [], len(word) - 1
         while end >= 0:
@@ -214,6 +214,14 @@ def _tokenizer_on_workers(rows: DataFrame, model: PieceModel) -> Callable[[], To
     )
 
 
+def _surfaces(model: PieceModel) -> np.ndarray:
+    """The bytes that each id stands for, and an empty last entry for ids out of range."""
+    by_id = {piece_id: piece.encode() for piece, piece_id in model.ids.items()}
+    by_id.update((piece_id, bytes([byte])) for byte, piece_id in enumerate(model.byte_ids))
+    by_id[model.unknown_id] = UNKNOWN_TEXT.encode()
+    return np.array([by_id.get(piece_id, b"") for piece_id in range(max(by_id) + 2)], dtype=object)
+
+
 def _word_pattern(pieces: Collection[str]) -> re.Pattern:
     """Cuts a text into words that no piece can span, and which can thus be encoded apart.
 

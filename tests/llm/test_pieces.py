@@ -88,9 +88,10 @@ def test_odd_texts_come_back_exactly(spark):
     assert_clashing_columns_kept(found)
 
 
-def test_ids_without_text_are_skipped():
-    tokenizer = Tokenizer(load_piece_model())
-    assert tokenizer.decode([1, None, *tokenizer.encode("a b").tolist(), -1, 10**6, 2]) == "a b"
+def test_ids_without_text_are_skipped(spark):
+    model = load_piece_model()
+    ids = [1, None, *Tokenizer(model).encode("a b").tolist(), -5, 10**6, 2]
+    assert decode(frame(spark, [(ids,)], "token_ids array<int>"), model).first().text == "a b"
 
 
 def test_a_model_that_normalises_is_refused(tmp_path):
