@@ -134,26 +134,50 @@ def _tiled(entries: DataFrame) -> DataFrame:
 
 
 def _link_tile(tile: pa.Table, segment: Segment, max_distance: int) -> np.ndarray:
+    """A spanning forest of the near pairs of a tile's probes and table entries.
+
+    A large group of near copies would match itself many times over. So most of it is connected
+    cheaply first, and its members are then not compared with each other, which could add nothing.
+    """
     values = tile["fingerprint"].to_numpy()
     keys = (values >> segment.shift) & ((1 << segment.local_bits) - 1)
     order = np.argsort(keys)
     values, keys = values[order], keys[order]
     flips_left = tile["flips_left"].fill_null(-1).to_numpy()[order]
-    table, table_keys = values[flips_left < 0], keys[flips_left < 0]
-
-    links = np.empty((2, 0), dtype=np.int64)
-    for mask in hamming_ball(segment.local_bits, segment.radius):
-        asking = flips_left >= mask.bit_count()
-        probes = values[asking]
-        for probe, entry in _matches(keys[asking] ^ mask, table_keys):
-            pairs = np.stack([probes[probe], table[entry]])
-            distance = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64))
-            links = np.hstack([links, pairs[:, (distance > 0) & (distance <= max_distance)]])
-            if links.shape[1] > MATCHES_IN_MEMORY:
-                links = stars(links)
+    links = _largest_obvious_group(values, max_distance)
+    is_entry, in_group = flips_left < 0, np.isin(values, links)
+
+    for may_ask, listed in ((~in_group, is_entry), (in_group, is_entry & ~in_group)):
+        table, table_keys = values[listed], keys[listed]
+        for mask in hamming_ball(segment.local_bits, segment.radius):
+            asking = may_ask & (flips_left >= mask.bit_count())
+            probes = values[asking]
+            for probe, entry in _matches(keys[asking] ^ mask, table_keys):
+                links = np.hstack([links, _verified(probes[probe], table[entry], max_distance)])
+                if links.shape[1] > MATCHES_IN_MEMORY:
+                    links = stars(links)
     return stars(links)
 
 
+def _largest_obvious_group(values: np.ndarray, max_distance: int) -> np.ndarray:
+    """The links of the largest group among neighbours in a few sort orders of the bits."""
+    distinct, found = np.unique(values), []
+    for turn in range(8):
+        turned = np.roll(distinct.view(np.uint8).reshape(-1, 8), turn, axis=1)
+        ordered = distinct[np.argsort(turned.view(np.uint64).ravel())]
+        found += (_verified(ordered[gap:], ordered[:-gap], max_distance) for gap in (1, 2))
+    links = stars(np.hstack(found))
+    roots, sizes = np.unique(links[1], return_counts=True)
+    return links[:, links[1] == roots[sizes.argmax()]] if len(roots) else links
+
+
+def _verified(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.ndarray:
+    """The pairs of different fingerprints whose whole distance is within the limit."""
+    distance = np.bitwise_count((left ^ right).view(np.uint64))
+    is_near = (distance > 0) & (distance <= max_distance)
+    return np.stack([left[is_near], right[is_near]])
+
+
 def _matches(wanted: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions in ``wanted`` and in the sorted ``keys`` that hold equal values, in blocks."""
     first = np.searchsorted(keys, wanted, "left")
