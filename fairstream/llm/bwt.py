@@ -29,7 +29,7 @@ class Piles:
 
     def __init__(self, parent_uri: str, count: int):
         self.count = count
-        self._files, parent = FileSystem.from_uri(parent_uri)
+        self._files, parent = FileSystem.from_uri(parent_uri.replace("s3a://", "s3://", 1))
         self._folder = f"{parent}/piles-{uuid.uuid4().hex}"
         self._stored: set[int] = set()
 
