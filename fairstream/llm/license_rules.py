@@ -2,8 +2,8 @@
 
 Patterns are Java regular expressions over a text's lower-case words, joined by single spaces and
 without punctuation: "GPL-2.0+" reads "gpl 2 0". They match whole words, use no capturing groups,
-and cross from one word to the next only by a literal space. A rule is tried only on texts that
-hold one of its keywords, so every possible match must contain one. Labels follow the SPDX
+and have a literal space just where one word ends and the next begins. A rule is tried only on texts
+that hold one of its keywords, so every possible match must contain one. Labels follow the SPDX
 identifiers where there is one.
 """
 
@@ -22,7 +22,7 @@ class Signature(NamedTuple):
 
 
 # Parts of patterns: any word, the word "licence", and what may stand before a version number.
-WORD = "[^ ]+"
+WORD = r"[^\x20]+"
 LIC = "licen[cs]e"
 V = "(?:version |ver |v ?)?"
 BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
@@ -33,18 +33,21 @@ LGPL = f"(?:gnu )?(?:lesser|library) general public {LIC}(?: lgpl)?"
 AGPL = f"(?:gnu )?affero general public {LIC}(?: agpl)?"
 GFDL = f"(?:gnu )?free documentation {LIC}(?: gfdl)?"
 CC_BY = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
-CC_WORDS = "cc commons creativecommons"
 NC = "(?:nc|non ?commercial)"
 SA = "(?:sa|share ?alike)"
 ND = "(?:nd|no ?deriv(?:s|atives|ative works))"
 GRANT = "permission is hereby granted free of charge to any person"
 
+# Shared keywords. The MIT rules use the second list, because "mit" is a common German word.
+CC_WORDS = "cc commons creativecommons"
+LIC_WORDS = "license licence licensed licenced"
+
 # Plain phrases that are always counted and labelled, whatever else matches at the same place.
 BASE_PHRASES = [
     ("gpl", "gnu", "gnu general public license"),
     ("apache", "apache", "apache license"),
     ("cc-by", "cc", "cc by"),
-    ("mit", "mit", "mit license"),
+    ("mit", "license", "mit license"),
 ]
 
 # Exceptions and riders, whose names may contain that of the licence they change.
@@ -107,7 +110,8 @@ VERSIONS = [
     ("bsd-3-clause-clear", "bsd", "bsd 3 clause clear|clear bsd"),
     ("bsd-3-clause", "bsd", "bsd 3 clause|(?:(?:3|three) clause|new|revised|modified) bsd"),
     ("bsd-4-clause", "bsd", "bsd 4 clause|(?:(?:4|four) clause|original) bsd"),
-    ("mit-0", "mit", f"mit no attribution|mit 0 {LIC}|identifier mit 0"),
+    ("mit-0", "attribution", "mit no attribution"),
+    ("mit-0", LIC_WORDS, f"mit 0 {LIC}|{LIC} identifier mit 0"),
     ("mpl-2.0", "mozilla mpl", f"(?:mozilla public {LIC}|mpl) {V}2(?: 0)?"),
     ("mpl-1.1", "mozilla mpl", f"(?:mozilla public {LIC}|mpl) {V}1 1"),
     ("mpl-1.0", "mozilla mpl", f"(?:mozilla public {LIC}|mpl) {V}1 0"),
@@ -203,7 +207,7 @@ NAMES = [
     ("gpl", "general gpl", f"{GPL}|(?:gnu|under the) gpl|gpl {LIC}d?"),
     ("gfdl", "documentation gfdl", f"{GFDL}|gfdl"),
     ("apache", "apache", f"apache (?:software )?{LIC}d?"),
-    ("mit", "mit expat", f"(?:mit|expat) {LIC}d?|{LIC} (?:identifier )?mit|{LIC}d under mit"),
+    ("mit", LIC_WORDS, f"(?:mit|expat) {LIC}d?|{LIC} (?:identifier )?mit|{LIC}d under mit"),
     ("bsd", "bsd", f"bsd (?:style )?{LIC}d?|{LIC} bsd"),
     ("isc", "isc", f"isc {LIC}|{LIC} (?:identifier )?isc"),
     ("x11", "x11", f"x11 {LIC}"),

@@ -16,7 +16,7 @@ from fairstream.llm.license_rules import SIGNATURES, Signature
 from fairstream.llm.rows import with_fields
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 # What stands before each word of a numbered text, as in " 0:mit 1:license ".
 NUMBER = "(?: [0-9]+:)"

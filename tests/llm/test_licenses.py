@@ -17,6 +17,7 @@ from tests.llm.support import (
 )
 from tests.support import assert_matches_sql, data_dir, frame, plan_of
 
+# Notices made up for the test, with the labels that they should get.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0 (the License);": ["apache-2.0"],
     "GNU General Public License as published by\n * the Free Software Foundation; either "
