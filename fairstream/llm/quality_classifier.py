@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fairstream.arguments import require_int
 from fairstream.llm.adam import Parameters, minimize, sigmoid
 from fairstream.llm.rows import per_row, per_slice, utf8, with_fields
+from fairstream.llm.sampling import bounded_sample
 from fairstream.llm.words import normal_words
 
 BUCKETS = 1 << 24
@@ -75,8 +76,8 @@ def fit_grade_model(
     """
     require_int("max_examples", max_examples)
     require_int("max_features", max_features)
-    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
-    chosen = rated.orderBy(F.xxhash64("doc_id", "grade")).limit(max_examples)
+    rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
+    chosen = bounded_sample(rated, max_examples)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
     features = per_row(hashed_features, "array<int>", utf8()).alias("features")
     examples = texts.select("grade", features).distinct()
