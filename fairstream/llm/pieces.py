@@ -15,6 +15,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from itertools import compress, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -126,20 +127,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class Tokenizer:
-    """Encodes and decodes single texts under a model."""
+    """Encodes and decodes single texts under a model.
+
+    Its memos do not refer back to it, so a worker frees them as soon as it drops the tokenizer.
+    """
 
     def __init__(self, model: PieceModel):
         self._model = model
         self._words = _word_pattern(model.ids)
         self._pieces = {piece_id: piece for piece, piece_id in model.ids.items()}
         self._surfaces = _surfaces(model)
-        self._automaton = ahocorasick.Automaton()
-        for piece, piece_id in model.ids.items():
-            step_score = 0.0 if model.is_bpe else model.scores[piece]
-            self._automaton.add_word(piece, (piece_id, len(piece), step_score))
-        self._automaton.make_automaton()
-        self._packed_ids = _Memo(lambda word: array("i", self._encode_word(word)).tobytes())
-        self._may_follow = _Memo(self._survives_merging)
+        search = _Search(model, self._pieces)
+        self._packed_ids = _Memo(lambda word: array("i", search.ids(word)).tobytes())
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, without start and end marks."""
@@ -153,7 +152,21 @@ class Tokenizer:
         first = next(compress(ids, parts), None)
         return text.removeprefix(self._model.prefix) if first in self._pieces else text
 
-    def _encode_word(self, word: str) -> list[int]:
+
+class _Search:
+    """The automaton over a model's pieces, and the Viterbi search that it drives."""
+
+    def __init__(self, model: PieceModel, pieces: dict[int, str]):
+        self._model, self._pieces = model, pieces
+        self._automaton = ahocorasick.Automaton()
+        for piece, piece_id in model.ids.items():
+            step_score = 0.0 if model.is_bpe else model.scores[piece]
+            self._automaton.add_word(piece, (piece_id, len(piece), step_score))
+        self._automaton.make_automaton()
+        self._may_follow = _Memo(partial(_survives_merging, pieces, model.scores))
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of any spaces and then a run of only known or only unknown characters."""
         model = self._model
         if word[-1] in model.ids:
             return self._best_path(word)
@@ -180,17 +193,20 @@ class Tokenizer:
             end -= len(self._pieces[last_id[end]])
         return ids[::-1]
 
-    def _survives_merging(self, pair: tuple[int | None, int]) -> bool:
-        """Whether merging two pieces' characters, best and leftmost first, gives them back."""
-        pieces = [self._pieces[piece_id] for piece_id in pair if piece_id is not None]
-        parts, score_of = list("".join(pieces)), self._model.scores.get
-        while len(parts) > 1:
-            scores = [score_of(left + right, -math.inf) for left, right in pairwise(parts)]
-            place = scores.index(max(scores))
-            if scores[place] == -math.inf:
-                break
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == pieces
+
+def _survives_merging(
+    pieces: dict[int, str], scores: dict[str, float], pair: tuple[int | None, int]
+) -> bool:
+    """Whether merging two pieces' characters, best and leftmost first, gives them back."""
+    original = [pieces[piece_id] for piece_id in pair if piece_id is not None]
+    parts = list("".join(original))
+    while len(parts) > 1:
+        merits = [scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
+        place = merits.index(max(merits))
+        if merits[place] == -math.inf:
+            break
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == original
 
 
 class _Memo(dict):
