@@ -1,5 +1,6 @@
 """Running a Python function over texts, and adding its results to the rows they came from."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from fairstream.operators.joins import NARROW_ROW_BYTES, fits_broadcast
+
 # Arrow batches become Python objects in slices of about this size, which bounds a worker's memory.
 SLICE_BYTES = 1 << 20
 
@@ -16,6 +19,9 @@ KEY = ["id", "variant"]
 
 LAST_ID = 2**63 - 1
 
+# What a number or a pair of numbers in a list takes in a broadcast row, at most.
+LIST_ENTRY_BYTES = 32
+
 
 def utf8(column: str = "text") -> Column:
     """A text's bytes; a null text has none."""
@@ -48,8 +54,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Add the struct ``name``: the row of ``findings`` that has the document's key, or null."""
+    """Add the struct ``name``: the row of ``findings`` that has the document's key, or null.
+
+    ``findings`` should be a saved table. It is measured first, and broadcast if it is small enough,
+    which spares the texts a shuffle.
+    """
+    lists = (F.size(column) for column, kind in findings.dtypes if kind.startswith("array"))
+    mean_entries = findings.agg(F.avg(sum(lists, F.lit(0)))).first()[0] or 0
     found = findings.select(F.struct("*").alias(name))
+    if fits_broadcast(findings, NARROW_ROW_BYTES + math.ceil(LIST_ENTRY_BYTES * mean_entries)):
+        found = F.broadcast(found)
     same = [mine == F.col(name)[part] for part, mine in zip(KEY, document_key())]
     return docs.join(found, same, "left")
 

@@ -82,7 +82,7 @@ def test_the_first_occurrence_stays_and_short_repeats_are_left_alone(spark):
     assert kept_texts(spark, texts) == [texts[0], banner + b, f"{c} {d}\n", f"{long} ", "Again. "]
 
 
-def test_odd_rows_and_clashing_columns(spark):
+def test_odd_rows_and_clashing_columns(spark, either_join):
     a, b = prose(random.Random(2), 50), prose(random.Random(3), 50)
     rows = [(4, a), (4, a), (None, a), (9, a), (None, b), (1, None), (2, ""), (3, " \n ")]
     docs = with_clashing_columns(frame(spark, rows, TEXTS))
