@@ -14,6 +14,9 @@ from fairstream.operators.joins import NARROW_ROW_BYTES, fits_broadcast
 # Arrow batches become Python objects in slices of about this size, which bounds a worker's memory.
 SLICE_BYTES = 1 << 20
 
+# Batches of texts would otherwise reach 64 MB, held outside the heap by both the JVM and Python.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 # The columns that ``document_key`` makes.
 KEY = ["id", "variant"]
 
@@ -68,6 +71,15 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return docs.join(found, same, "left")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches from now on, unless it has a limit of its own.
+
+    The setting is read when a result is computed, so it cannot be put back after planning.
+    """
+    if spark.conf.get(BATCH_LIMIT[0], None) is None:
+        spark.conf.set(*BATCH_LIMIT)
+
+
 def python_slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
     """Arrow columns of equal length as Python lists, about ``SLICE_BYTES`` at a time."""
     rows = len(columns[0])
@@ -78,6 +90,7 @@ def python_slices(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
 
 def per_slice(function: Callable[..., Iterable], returns: str, *columns: Column) -> Column:
     """A column made by ``function``, which takes one list per input and gives one value per row."""
+    use_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -14,7 +14,14 @@ from xxhash import xxh3_128_digest
 from fairstream.arguments import require_int
 from fairstream.functions.batches import gather
 from fairstream.llm.ranges import merge_ranges, text_outside, with_spans
-from fairstream.llm.rows import KEY, document_key, python_slices, spare_name, utf8
+from fairstream.llm.rows import (
+    KEY,
+    document_key,
+    python_slices,
+    spare_name,
+    use_small_batches,
+    utf8,
+)
 from fairstream.llm.steps import saved
 
 # A sentence ends with its line, at . ! or ? before white space, or at a full-width stop. It owns
@@ -92,6 +99,7 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     Repeats that a task has already ``seen`` among its own spans are scattered instead. However
     common a passage is, its group gets only one row per ``SPANS_IN_MEMORY`` spans or per task.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(*document_key(), utf8().alias("bytes"))
     spans = texts.mapInArrow(partial(_spans_of_task, rule=rule), SPANS)
     lane = F.when(F.col("seen"), F.xxhash64(*KEY, "start"))
@@ -109,6 +117,7 @@ def _spans_of_task(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterato
         seen = _same_as_previous(spans, "high", "low")
         repeated_row = seen & _same_as_previous(spans, *KEY, "start")
         yield spans.append_column("seen", pa.array(seen)).filter(~repeated_row)
+    pa.default_memory_pool().release_unused()
 
 
 def _same_as_previous(rows: pa.RecordBatch, *names: str) -> np.ndarray:
