@@ -8,6 +8,7 @@ all grades share the weights and their probabilities can never cross.
 import string
 import zlib
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,12 +33,15 @@ SHAPES = bytes.maketrans(
 # A share of the words becomes one feature for each eighth that it reaches.
 SHARE_LEVELS = 8
 
-# A feature's mean grade must differ from the overall one by this many standard errors to count.
+# A word's mean grade must differ from the overall one by this many standard errors to count.
 MIN_EVIDENCE = 3.0
 
 # The prior standard deviation of a weight, per standard deviation of grade beyond that margin.
 PRIOR_SCALE = 4.0
 
+# The least prior standard deviation of a style feature. They are too few to fit by chance.
+STYLE_SPREAD = 1.0
+
 FIT_STEPS = 400
 
 # The sample's budget of features is spent in this many equal parts, each by a task of its own.
@@ -114,19 +118,20 @@ def grade_documents(
 
 
 def hashed_features(text: bytes) -> np.ndarray:
-    """The sorted buckets of a text's words, of its common word endings, and of its repetitiveness.
+    """The sorted buckets of a text's words and, as negative numbers, those of its style.
 
-    An ending is the shape of a word's last two bytes, such as ``aa``, ``a.`` or ``!!``.
+    Style is the share of words that repeat the one before, and of each ending: the shape of a
+    word's last two bytes, such as ``aa``, ``a.`` or ``!!``.
     """
     words, shapes = normal_words(text), text.translate(SHAPES).split()
     counts = Counter(shape[-2:] for shape in shapes)
     counts[b"echo"] = sum(map(bytes.__eq__, words, words[1:]))
-    tokens = set(words)
-    for name, count in counts.items():
-        levels = min(SHARE_LEVELS, SHARE_LEVELS * count // max(1, len(shapes)))
-        tokens.update(b"%s %d" % (name, level) for level in range(levels))
-    hashes = np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens)) % BUCKETS
-    return np.sort(hashes).astype(np.int32)
+    style = [
+        b"%s %d" % (name, level)
+        for name, count in counts.items()
+        for level in range(min(SHARE_LEVELS, SHARE_LEVELS * count // max(1, len(shapes))))
+    ]
+    return np.sort(np.append(_buckets(set(words)), ~_buckets(style)))
 
 
 def likelihood_slopes(
@@ -142,6 +147,11 @@ def likelihood_slopes(
     return 1 - under_lower - under_upper, by_bound[1:-1]
 
 
+def _buckets(tokens: Collection[bytes]) -> np.ndarray:
+    hashes = np.fromiter(map(zlib.crc32, tokens), np.uint32, len(tokens))
+    return (hashes % BUCKETS).astype(np.int32)
+
+
 def _fit(sample: pa.Table) -> GradeModel:
     """Maximise the likelihood under a Gaussian prior on the weights."""
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
@@ -152,6 +162,7 @@ def _fit(sample: pa.Table) -> GradeModel:
     coded = lists.flatten().dictionary_encode()
     buckets, columns = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     spread = _prior_spread(columns, ((ranks - ranks.mean()) / ranks.std())[rows])
+    spread = np.maximum(spread, STYLE_SPREAD * (buckets < 0))
     has_weight = (spread > 0)[columns]
     used, columns = np.unique(columns[has_weight], return_inverse=True)
     rows, buckets, spread = rows[has_weight], buckets[used], spread[used]

@@ -73,6 +73,21 @@ def test_the_query_rejects_toxic_and_poor_held_out_documents(spark):
         assert np.mean([row.expected_grade for row in rows]) == pytest.approx(grade, abs=0.25)
 
 
+def test_a_few_examples_teach_a_poor_style(spark):
+    rng = random.Random(2)
+
+    def stutter() -> str:
+        return " ".join(word for word in prose(rng, 10).split() for _ in range(9))
+
+    rated = [(prose(rng, 90), 2) for _ in range(200)] + [(stutter(), 1) for _ in range(6)]
+    rated += [(f"{prose(rng, 90)} rude", 0) for _ in range(50)]
+    texts, grades = zip(*rated)
+    fitted = fit_grade_model(texts_frame(spark, texts), frame(spark, enumerate(grades), RATINGS))
+    unseen = [stutter() for _ in range(20)] + [prose(rng, 90) for _ in range(20)]
+    found = by_id(grade_documents(texts_frame(spark, unseen), fitted, min_grade=2))
+    assert [found[i].kept for i in range(40)] == [False] * 20 + [True] * 20
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long = " ".join(["filler"] * 300_000 + MERITS)
     rows = [(1, None), (2, ""), (3, " \n"), (None, long), (None, long), (4, "?")]
