@@ -21,8 +21,11 @@ MARKUP = re.compile(
     | <[!?/][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*|'[^']*|[^\s>]+)""")
-HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""")
+NAMES = re.compile(r"""(?i)(?<![\w-])(class|id|role)\s*=\s*("[^"]*|'[^']*|[^\s>]+)""")
+HIDDEN = re.compile(r"""(?i)^(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*:\s*none""")
+
+# The attributes of an <a> that is a place to jump to, and not a link.
+JUMP_TARGET = re.compile(r"(?is)(?!.*\shref\s*=).*\s(?:name|id)\s*=")
 
 # Class names such as has-sidebar or tag-cookies do not say what their element is.
 MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-[\w-]+")
@@ -30,10 +33,11 @@ MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-[\w-]+")
 # Character references with more digits than any code point has.
 HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# The elements that start a new block of text, and those that never have content.
+# The elements that start a new block of text, the headings among them, and those without content.
 BLOCK_TAGS = """address article aside blockquote button caption center dd details dialog div dl dt
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li main menu nav ol p
     pre section summary table td th tr ul""".split()
+HEADING_TAGS = frozenset(f"h{level}" for level in range(1, 7))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements that say nothing about a block, whose text is not prose, and that end at their sibling.
@@ -55,13 +59,29 @@ ROLES = {
     "content": "article main content post entry story",
 }
 ROLE_OF_WORD = {word: role for role, words in enumerate(ROLES.values()) for word in words.split()}
+
+# Words of ROLES that also count at the end of a longer one, as in rightsidebar or topnav.
+ROLE_ENDING = re.compile("(?:comments|content|footer|header|menu|nav|sidebar)$")
+
+# Stock phrases by which a short block gives away its part of the page, even without any markup.
+STOCK_PHRASES = {
+    "comments": ["comments", "responses", "leave a reply", "says:", "wrote:"],
+    "advert": ["advertisement", "sponsored"],
+    "notice": ["use cookies", "uses cookies", "privacy policy", "enable javascript"],
+    "form": ["subscribe", "newsletter", "sign up"],
+    "footer": ["©", "copyright", "all rights reserved", "powered by"],
+}
+SHORT_BLOCK_CHARS = 200
+PART_OF_PHRASE = {text: part for part, texts in enumerate(STOCK_PHRASES.values()) for text in texts}
+STOCK_PHRASE = re.compile("|".join(PART_OF_PHRASE))
+
 CONTENT = 1 << list(ROLES).index("content")
 TAG_BIT = {tag: 1 << place for place, tag in enumerate(BLOCK_TAGS)}
 
 WORD_BUCKETS = 64
 PATH_BITS = 2 * len(BLOCK_TAGS) + 2 * len(ROLES)
 MEASURES = 7
-VECTOR_SIZE = PATH_BITS + MEASURES + WORD_BUCKETS
+VECTOR_SIZE = PATH_BITS + MEASURES + len(STOCK_PHRASES) + WORD_BUCKETS
 
 
 class Path(NamedTuple):
@@ -104,7 +124,7 @@ def read_blocks(page: str) -> list[Block]:
 
 
 def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
-    """A row per block: its tag path, a few measures, and the shares of its hashed words."""
+    """A row per block: its tag path, a few measures, its stock phrases and its hashed words."""
     vectors = np.zeros((len(blocks), VECTOR_SIZE), dtype=np.float32)
     if not blocks:
         return vectors
@@ -127,6 +147,11 @@ def block_vectors(blocks: Sequence[Block]) -> np.ndarray:
         ]
     )
 
+    for block, phrases in zip(blocks, vectors[:, PATH_BITS + MEASURES : -WORD_BUCKETS]):
+        if len(block.text) <= SHORT_BLOCK_CHARS:
+            for phrase in STOCK_PHRASE.findall(block.text.lower()):
+                phrases[PART_OF_PHRASE[phrase]] = 1
+
     words = " ".join(block.text for block in blocks).encode().lower().split(b" ")
     buckets = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORD_BUCKETS
     cells = np.repeat(np.arange(len(blocks)), sizes) * WORD_BUCKETS + buckets
@@ -142,9 +167,12 @@ def _path_bits(path: Path) -> int:
 
 def _role(tag: str, attributes: str) -> int:
     words = [tag]
-    for names in NAMES.findall(attributes):
-        words += re.findall("[A-Z]?[a-z]+|[A-Z]+", MODIFIER.sub("", names))
-    roles = [ROLE_OF_WORD[word] for word in map(str.lower, words) if word in ROLE_OF_WORD]
+    for attribute, names in NAMES.findall(attributes):
+        # The id of a heading is made from its text, and says nothing about its part of the page.
+        if tag not in HEADING_TAGS or attribute.lower() != "id":
+            for word in map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", MODIFIER.sub("", names))):
+                words += [word, *ROLE_ENDING.findall(word)]
+    roles = [ROLE_OF_WORD[word] for word in words if word in ROLE_OF_WORD]
     return 1 << min(roles) if roles else 0
 
 
@@ -199,7 +227,7 @@ class _Reader:
                 role or outer.inner_role,
                 outer.depth + bool(bit),
                 len(self._stack) if bit else outer.block_level,
-                outer.in_link or tag == "a",
+                outer.in_link or (tag == "a" and not JUMP_TARGET.match(attributes)),
                 outer.unread or tag in UNREAD_TAGS or bool(HIDDEN.search(attributes)),
             )
         )

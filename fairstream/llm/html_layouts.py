@@ -10,7 +10,7 @@ import html
 import random
 from collections.abc import Callable, Sequence
 
-from fairstream.llm.html_blocks import ROLES, Block, read_blocks
+from fairstream.llm.html_blocks import ROLES, STOCK_PHRASES, Block, read_blocks
 
 # A private-use character that marks main text until the page has been read back.
 MAIN = "\ue000"
@@ -25,13 +25,11 @@ SEMANTIC_TAGS = {
 }
 
 # How a page marks its parts; a style with several ways picks one for each part.
-STYLES = [
-    ["tag"],
-    ["class"],
-    ["tag", "class"],
-    ["tag", "class", "none", "none"],
-    ["none"],
-]
+MARKED = ["tag", "class"]
+STYLES = [["tag"], ["class"], MARKED, [*MARKED, "none", "none"], ["none"]]
+
+# In a page that is one table, an unmarked part needs no container besides its cell.
+CELL = ""
 
 
 def labelled_layout(words: Sequence[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
@@ -48,7 +46,7 @@ class _Layout:
         self.words, self.rng, self.pick = words, rng, rng.choice
         self.style = self.pick(STYLES)
         self.is_anonymous = self.style == ["none"]
-        self.container = self.pick(["div", "div", "table tr td"])
+        self.container = self.pick(["div", "div", "div", "table tr td", CELL])
         is_obvious = "none" not in self.style and rng.random() < 0.12
         self.marks_article = not (self.is_anonymous or is_obvious)
 
@@ -63,15 +61,23 @@ class _Layout:
         end = [self.maybe(part, 0.25) for part in (self.advert, self.form, self.menu, self.notice)]
         for parts in (top, columns, end):
             self.rng.shuffle(parts)
+        end.append(self.maybe(self.footer, 0.8))
+        if self.container == CELL:
+            return self.grid([*([part] for part in top), columns, *([part] for part in end)])
         middle = "".join(columns)
         if "none" not in self.style and self.rng.random() < 0.3:
             middle = self.part("content", middle)
-        return self.wrap("".join([*top, self.wrap(middle), *end, self.maybe(self.footer, 0.8)]))
+        return self.wrap("".join([*top, self.wrap(middle), *end]))
+
+    def grid(self, rows: Sequence[Sequence[str]]) -> str:
+        """The whole page as one table, with a cell for each part."""
+        cells = ("".join(self.element("td", part) for part in row) for row in rows)
+        return self.element("table", "".join(self.element("tr", row) for row in cells))
 
     def wrap(self, inner: str) -> str:
         """Perhaps add a container for layout only, which may be named after something else."""
         if self.marks_article and self.rng.random() < 0.08:
-            return self.part(self.pick(["form", "sidebar", "header"]), inner, ["class", "tag"])
+            return self.part(self.pick(["form", "sidebar", "header"]), inner, MARKED)
         return self.element(self.pick(["", "", self.container]), inner)
 
     def article(self) -> str:
@@ -80,11 +86,13 @@ class _Layout:
         if self.rng.random() < 0.3:
             body = self.element(self.pick(["div", "section"]), body)
         title = self.element(self.pick(["h1", "h1", "h1", "h2"]), self.main_text(1, 14))
-        if self.style == ["tag"] and self.rng.random() < 0.2:
-            return self.element("article", self.element("header", title) + body)
+        if self.marks_article and self.rng.random() < 0.15:
+            return self.part("content", self.part("header", title, MARKED) + body, MARKED)
+        if self.marks_article and self.rng.random() < 0.12:
+            return self.element("div", title + self.part("content", body, MARKED))
         body = title * (self.rng.random() < 0.8) + body + self.maybe(self.inset, 0.2)
         if self.marks_article:
-            return self.part("content", body, ["tag", "class"])
+            return self.part("content", body, MARKED)
         return self.element(self.pick(["", self.container]), body)
 
     def passage(self) -> str:
@@ -126,30 +134,41 @@ class _Layout:
         return self.part("sidebar", heading + filling() + self.menu() * self.is_anonymous)
 
     def comments(self) -> str:
+        is_announced = self.rng.random() < 0.5
+        reply_chance = 1 if self.is_anonymous and not is_announced else 0.4
+
         def comment() -> str:
-            author = self.maybe(lambda: self.element("div", self.phrase(1, 3)), 0.6)
-            reply = self.maybe(lambda: self.element("div", self.link()), 0.4 + self.is_anonymous)
+            name = self.phrase(1, 3) + self.maybe(lambda: " " + self.stock("comments", 0), 0.3)
+            author = self.maybe(lambda: self.element("div", name), 0.6)
+            reply = self.maybe(lambda: self.element("div", self.link()), reply_chance)
             body = author + self.element("p", self.text(2, 60) + ".") + reply
             unnamed = self.element(self.pick(["div", "ul li", "article"]), body)
             return self.pick([self.part("comments", body)] + [unnamed] * (not self.is_anonymous))
 
-        heading = self.maybe(self.heading, 0.6)
+        announcement = self.element(self.pick(["h2", "h3", "h4"]), self.stock("comments", 2))
+        heading = announcement if is_announced else self.maybe(self.heading, 0.4)
         return self.part("comments", heading + self.several(comment, most=3))
 
     def advert(self) -> str:
-        return self.part("advert", self.link() if self.is_anonymous else self.loose_text())
+        label = self.maybe(lambda: self.element("div", self.stock("advert", 2)), 0.3)
+        return self.part("advert", label + (self.link if self.is_anonymous else self.loose_text)())
 
     def notice(self) -> str:
+        if self.rng.random() < 0.4:
+            return self.part("notice", self.stock_line("notice") + self.maybe(self.button, 0.4))
         button = self.maybe(self.button, 0.4 + self.is_anonymous)
         return self.part("notice", self.loose_text() + button)
 
     def form(self) -> str:
+        if self.rng.random() < 0.3:
+            return self.part("form", self.stock_line("form") + "<input>")
         fields = self.loose_text() + "<input>" + self.button()
         return self.element("form", fields) if self.is_anonymous else self.part("form", fields)
 
     def footer(self) -> str:
-        sign = "© " * (self.is_anonymous or self.rng.random() < 0.5)
+        sign = "© " * (self.is_anonymous or self.rng.random() < 0.3)
         note = self.element(self.pick(["", "p"]), sign + self.text(2, 25) + self.stop())
+        note = self.pick([note, self.stock_line("footer")])
         return self.part("footer", self.maybe(self.menu, 0.3) + note)
 
     def part(self, role: str, inner: str, style: Sequence[str] = ()) -> str:
@@ -185,6 +204,13 @@ class _Layout:
     def line(self) -> str:
         return self.element("p", self.text(3, 12 if self.is_anonymous else 60) + self.stop())
 
+    def stock_line(self, role: str) -> str:
+        return self.element(self.pick(["", "p"]), self.stock(role, 18) + self.stop())
+
+    def stock(self, role: str, most: int) -> str:
+        """One of the stock phrases of a part of the page, with up to ``most`` other words."""
+        return f"{self.pick(STOCK_PHRASES[role])} {self.text(0, most)}".strip()
+
     def phrase(self, least: int, most: int) -> str:
         return self.element(self.pick(["a", ""]), self.text(least, most))
 
@@ -195,7 +221,9 @@ class _Layout:
         return self.pick([".", ".", ""])
 
     def main_text(self, least: int, most: int) -> str:
-        return MAIN + self.text(least, most) + " ©" * (self.rng.random() < 0.02)
+        """Marked text, which now and then has a stock phrase, so that none decides alone."""
+        decoy = self.maybe(lambda: " " + self.stock(self.pick(list(STOCK_PHRASES)), 0), 0.04)
+        return MAIN + self.text(least, most) + decoy
 
     def text(self, least: int, most: int) -> str:
         return html.escape(" ".join(self.rng.choices(self.words, k=self.rng.randint(least, most))))

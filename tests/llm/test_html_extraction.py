@@ -57,6 +57,18 @@ PAGES = {
     "unmarked comments": f"<nav>{LINKS}</nav><article>{STORY}</article><div><p>{OPINION}</p></div>",
     "misleading wrappers": f"""<form><nav>{LINKS}</nav><div class="content-sidebar-wrap">
         <article>{STORY}</article><aside>{LINKS}</aside></div><footer>Imprint</footer></form>""",
+    "capitals": f"""<DIV CLASS="menu">Home News</DIV><DIV ID="content">{STORY}</DIV>
+        <DIV CLASS="comments"><P>{OPINION}</P></DIV><P STYLE="DISPLAY: NONE">{OPINION}</P>""",
+    "compound names": f"""<div id="topnav">Home News</div><div id="maincontent">{STORY}</div>
+        <div id="rightsidebar"><p>{OPINION}</p></div><div id="pagefooter">Imprint</div>""",
+    "title outside": f"""<nav>{LINKS}</nav><div><h1 id="social-side-of-the-bridge">{TITLE}</h1>
+        <div class="article-body"><p>{FIRST}</p><p><a name="trade">{SECOND}</a></p></div></div>""",
+    "stock phrases": f"""<div><p>We use cookies to improve your visit.</p></div><div>{LINKS}</div>
+        <div>{STORY}</div><div><h3>2 Comments</h3><div>Kim says:<p>{OPINION}</p></div></div>
+        <div>Daily Post. All rights reserved.</div>""",
+    "one table": f"""<table><tr><td><a href=/>Home</a> | <a href=/news>News</a></td></tr>
+        <tr><td><a href=/a>Sport</a><br><a href=/b>Weather</a></td><td>{STORY}</td></tr>
+        <tr><td>Copyright Daily Post</td></tr></table>""",
     "bare": STORY,
 }
 
@@ -135,6 +147,12 @@ def test_designs_that_the_sample_does_not_have(labeller, design):
     assert main_texts([PAGES[design]], labeller) == [f"{TITLE}\n{FIRST}\n{SECOND}"]
 
 
+def test_an_article_may_use_the_stock_phrases_of_other_parts(labeller):
+    lines = [TITLE, FIRST, "The mayor's comments on copyright made it into the newsletter.", SECOND]
+    page = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(lines[1:])}</article>"
+    assert main_texts([page], labeller) == ["\n".join(lines)]
+
+
 def test_held_out_layouts_need_the_context_of_the_page(labeller):
     rng = random.Random(99)
     words = prose(rng, 2000).split()
