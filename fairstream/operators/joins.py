@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairstream.sources.storage import checkpoint, count_rows
+from fairstream.sources.storage import checkpoint, table_size
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-# What a row of a few keys and numbers takes in a broadcast hash table.
+# What a row of a few keys and numbers takes in a broadcast hash table, besides its strings.
 NARROW_ROW_BYTES = 128
 
 # By default, a key with more rows than this is split over several tasks.
@@ -20,8 +20,9 @@ MAX_SPLIT_KEYS = 100_000
 
 
 def fits_broadcast(lookup: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
-    """Count a saved table and say whether it is small enough to send to every executor."""
-    return count_rows(lookup) * row_bytes <= MAX_BROADCAST_BYTES
+    """Measure a saved table and say whether it is small enough to send to every executor."""
+    size = table_size(lookup)
+    return size.n_rows * row_bytes + size.text_bytes <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(
@@ -34,7 +35,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to ``lookup``: inner, left or left_semi.
 
-    ``lookup`` is counted first, so it should be a saved table; ``payload_bytes`` bounds the arrays
+    ``lookup`` is measured first, so it should be a saved table; ``payload_bytes`` bounds the arrays
     in one of its rows. If it is small it is broadcast and ``rows`` is not shuffled. Otherwise both
     sides are shuffled, with each hot key split into pieces of about ``task_rows`` rows.
     """

@@ -3,10 +3,11 @@
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +29,14 @@ CURRENT = "current"
 MARK = "_FAIRSTREAM"
 ARCHIVE = "_editions"
 
-_row_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_sizes: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+
+
+class TableSize(NamedTuple):
+    """A table's number of rows, and the bytes in all its string and binary columns."""
+
+    n_rows: int
+    text_bytes: int
 
 
 def publish(
@@ -94,20 +102,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def save_counted(rows: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply ``save``, which runs the rows and returns them as saved, and count them on the way."""
+    """Apply ``save``, which runs rows and returns them as saved, and measure them on the way."""
     observation = Observation()
-    saved = save(rows.observe(observation, F.count("*").alias("n")))
-    _row_counts[saved] = observation
+    saved = save(rows.observe(observation, *_size_figures(rows)))
+    _sizes[saved] = observation
     return saved
 
 
 def count_rows(rows: DataFrame) -> int:
     """The number of rows; it takes no job if they were counted while being saved."""
-    observation = _row_counts.get(rows)
-    # A busy application may drop the event that delivers the count, so it is not waited for long.
+    size = _observed_size(rows)
+    return size.n_rows if size else rows.count()
+
+
+def table_size(rows: DataFrame) -> TableSize:
+    """The size of a table; it takes no job if the table was measured while being saved."""
+    return _observed_size(rows) or TableSize(*rows.agg(*_size_figures(rows)).first())
+
+
+def _observed_size(rows: DataFrame) -> TableSize | None:
+    observation = _sizes.get(rows)
+    # A busy application may drop the event that delivers the size, so it is not waited for long.
     if observation and observation._jo.getRowOrEmpty().isDefined():
-        return observation.get["n"]
-    return rows.count()
+        return TableSize(**observation.get)
+    return None
+
+
+def _size_figures(rows: DataFrame) -> list[Column]:
+    texts = (name.replace("`", "``") for name, kind in rows.dtypes if kind in ("string", "binary"))
+    totals = (F.coalesce(F.sum(F.octet_length(f"`{name}`")), F.lit(0)) for name in texts)
+    return [F.count("*").alias("n_rows"), sum(totals, F.lit(0)).alias("text_bytes")]
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fairstream.operators import ranking
-from fairstream.operators.joins import lookup_join
+from fairstream.operators import joins, ranking
+from fairstream.operators.joins import fits_broadcast, lookup_join
+from fairstream.sources.storage import materialize
 from tests.support import assert_rows, frame, plan_of
 
 
@@ -16,6 +17,13 @@ def skewed(spark):
     return frame(spark, rows, "key int, id int, score int")
 
 
+@pytest.mark.parametrize(("key", "fits"), [(None, True), ("é" * 100, True), ("é" * 500, False)])
+def test_long_keys_count_towards_the_broadcast_limit(spark, monkeypatch, key, fits):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    lookup = frame(spark, [(key, 1)], "`feed.name` string, n int")
+    assert fits_broadcast(lookup) == fits_broadcast(materialize(lookup, "lookup")) == fits
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, either_join, how):
     rows = skewed.union(skewed).union(frame(spark, [(None, 1, 1)], "key int, id int, score int"))
