@@ -1,10 +1,10 @@
 """A Parquet table that grows by numbered batches, each of which takes effect exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,7 +45,8 @@ class BatchTable:
     time to end. Those of earlier runs stay; ``superseded`` lists them for a retention job.
 
     ``settings`` describes how the rows are made. It is saved in the schema of every file, and a
-    table that was written under other settings cannot be opened.
+    table that was written under other settings cannot be opened. With ``partition_by``, each
+    batch's folder has a subfolder for each value of these columns.
     """
 
     def __init__(
@@ -56,6 +57,7 @@ class BatchTable:
         merge: Merge | None = None,
         settings: str = "",
         bounded: bool = False,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
@@ -63,6 +65,7 @@ class BatchTable:
         self._merge = merge
         self._settings = settings
         self._bounded = bounded
+        self._partition_by = partition_by
         self._parts: list[_Part] = []
         self._written: dict[_Part, DataFrame] = {}
         names = complete_subfolders(spark, folder, PREFIX)
@@ -70,8 +73,8 @@ class BatchTable:
         for part in sorted(found, key=lambda part: (part.first, -part.last)):
             if part.first >= self.next_batch:
                 self._parts.append(part)
-        if self._parts:
-            saved = spark.read.parquet(f"{folder}/{self._parts[-1].name}").schema[0].metadata
+        if self._parts and self.read().inputFiles():
+            saved = self._scan(spark.read, self._parts).schema[0].metadata
             if saved.get(SETTINGS_KEY) != settings:
                 raise ValueError(f"{folder} was written with other settings: {saved}")
 
@@ -125,7 +128,8 @@ class BatchTable:
         part = _Part(first, last, generation, name)
 
         def write(observed: DataFrame) -> DataFrame:
-            marked_writer(observed).parquet(f"{self.folder}/{name}")
+            writer = marked_writer(observed).partitionBy(*self._partition_by)
+            writer.parquet(f"{self.folder}/{name}")
             return self._union([part])
 
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -139,12 +143,16 @@ class BatchTable:
             return self.spark.range(1).select(*nulls).limit(0)
         if len(parts) == 1 and parts[0] in self._written:
             return self._written[parts[0]]
-        paths = [f"{self.folder}/{part.name}" for part in parts]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        rows = self._scan(self.spark.read.schema(self.schema), parts)
         if self._merge and len(parts) > 1:
             return self._merge(rows).select(*self.schema.names)
         return rows
 
+    def _scan(self, reader: DataFrameReader, parts: list[_Part]) -> DataFrame:
+        # Without this option Spark refuses partitions that lie under several roots.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(f"{self.folder}/{part.name}" for part in parts))
+
 
 def sum_by(*keys: str) -> Merge:
     """A merge that adds up all other columns of rows with equal ``keys``."""

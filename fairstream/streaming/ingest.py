@@ -1,7 +1,11 @@
-"""Jobs that turn arriving text lines into typed tables and set malformed lines aside."""
+"""Jobs that turn arriving text lines into typed tables and set malformed lines aside.
+
+A micro-batch is read and parsed once. One write sends its rows to the partitions
+``content=accepted`` and ``content=quarantine``, and only the latter keeps the raw lines.
+"""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairstream.functions.parsing import with_items, with_points
@@ -10,51 +14,62 @@ from fairstream.sources.point_files import accepted
 from fairstream.sources.tables import SCHEMAS
 from fairstream.streaming.job import StreamJob
 
+ACCEPTED, QUARANTINE = "accepted", "quarantine"
+
+
+class _Ingest(StreamJob):
+    """Keeps the ``raw`` columns of all rows, and the ``parsed`` ones in place of a good line."""
+
+    def __init__(self, spark: SparkSession, folder: str, raw: str, parsed: str, **settings: object):
+        super().__init__(spark, folder, **settings)
+        schema = f"{raw}, {parsed}, content string"
+        self._rows = self._table("rows", schema, partition_by=["content"])
+
+    def _save(self, batch_no: int, rows: DataFrame, is_accepted: Column) -> None:
+        content = F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE)
+        line = F.when(~is_accepted, F.col("line"))
+        self._rows.add(batch_no, rows.withColumns({"content": content, "line": line}))
+
+    def _partition(self, content: str) -> DataFrame:
+        return self._read(self._rows).where(F.col("content") == content).drop("content")
+
 
-class ItemIngest(StreamJob):
+class ItemIngest(_Ingest):
     """Splits ``stream_lines`` into a table of items and a quarantine of raw lines."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._items = self._table(
-            "items", "msg_id bigint, feed string, batch_time timestamp_ntz, item bigint"
-        )
-        self._quarantine = self._table("quarantine", SCHEMAS["stream_lines"])
+        super().__init__(spark, folder, SCHEMAS["stream_lines"], "item bigint")
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
-        parsed = with_items(batch)
-        self._items.add(batch_no, parsed.where(F.col("item").isNotNull()))
-        self._quarantine.add(batch_no, parsed.where(F.col("item").isNull()))
+        self._save(batch_no, with_items(batch), F.col("item").isNotNull())
 
     def items(self) -> DataFrame:
         """One row per well-formed line."""
-        return self._read(self._items)
+        return self._partition(ACCEPTED).select("msg_id", "feed", "batch_time", "item")
 
     def quarantine(self) -> DataFrame:
         """All other rows, as they came."""
-        return self._read(self._quarantine)
+        return self._partition(QUARANTINE).drop("item")
 
 
-class PointScoring(StreamJob):
+class PointScoring(_Ingest):
     """Assigns the points in ``point_lines`` to fixed centres."""
 
     def __init__(self, spark: SparkSession, folder: str, centers: np.ndarray):
         self._centers = as_centers(centers)
-        super().__init__(spark, folder, centers=self._centers.tolist())
-        self._assignments = self._table(
-            "assignments", "line_id bigint, grp string, cluster_no int, dist2 double"
-        )
-        self._quarantine = self._table("quarantine", f"{SCHEMAS['point_lines']}, reason string")
+        raw = f"{SCHEMAS['point_lines']}, reason string"
+        parsed = "grp string, cluster_no int, dist2 double"
+        super().__init__(spark, folder, raw, parsed, centers=self._centers.tolist())
 
     def absorb(self, batch: DataFrame, batch_no: int) -> None:
         parsed = with_points(batch, self._centers.shape[1])
-        self._assignments.add(batch_no, assign_nearest(parsed.where(accepted()), self._centers))
-        self._quarantine.add(batch_no, parsed.where(~accepted()))
+        points = parsed.withColumn("features", F.when(accepted(), F.col("features")))
+        self._save(batch_no, assign_nearest(points, self._centers), accepted())
 
     def assignments(self) -> DataFrame:
         """Each point's label, nearest centre and squared distance."""
-        return self._read(self._assignments)
+        return self._partition(ACCEPTED).select("line_id", "grp", "cluster_no", "dist2")
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, with the reason."""
-        return self._read(self._quarantine)
+        return self._partition(QUARANTINE).drop("grp", "cluster_no", "dist2")

@@ -91,11 +91,9 @@ class StreamJob(ABC):
                 self.absorb(batch, batch_no)
             self.finished = self.has_enough()
 
-    def _table(
-        self, name: str, schema: str, merge: Merge | None = None, bounded: bool = False
-    ) -> BatchTable:
+    def _table(self, name: str, schema: str, merge: Merge | None = None, **layout) -> BatchTable:
         folder = f"{self.folder}/{name}"
-        table = BatchTable(self.spark, folder, schema, merge, self._settings, bounded)
+        table = BatchTable(self.spark, folder, schema, merge, self._settings, **layout)
         self._tables.append(table)
         return table
 

@@ -342,6 +342,26 @@ def test_rejected_lines_are_quarantined_as_they_came(spark, tmp_path):
     assert_rows(job.quarantine().select("line"), [(" 7.0",), ("",)])
 
 
+def test_ingest_reads_a_micro_batch_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    inbox.deliver_items(0, [1, "x", 3])
+    query = ItemIngest(spark, f"{tmp_path}/job").start(inbox.stream)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+def test_scoring_sets_bad_lines_aside_and_resumes_after_an_empty_delivery(spark, tmp_path):
+    # The malformed line is made up for the test.
+    inbox, folder = Inbox(spark, tmp_path, "point_lines"), f"{tmp_path}/job"
+    for rows in ([], [(1, "f", "3,4,A"), (2, "f", "3,4,5,A")], []):
+        inbox.deliver(rows)
+        job = PointScoring(spark, folder, [[0, 0]]).run(inbox.stream)
+    assert_rows(job.assignments(), [(1, "A", 0, 25.0)])
+    assert_rows(job.quarantine().drop("reason"), [(2, "f", "3,4,5,A")])
+    with pytest.raises(ValueError, match="other settings"):
+        PointScoring(spark, folder, [[1, 1]])
+
+
 def test_a_replayed_batch_of_bare_lines_keeps_its_time(spark, tmp_path, monkeypatch):
     (tmp_path / "items.txt").write_text("1\n2\n2\n")
     stream = stream_item_files(spark, f"{tmp_path}/items.txt", feed="f")
