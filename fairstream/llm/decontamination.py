@@ -37,8 +37,9 @@ MIN_HIT_PERCENT = 5
 # memory. A larger benchmark is split by item, with one pass over the corpus for each part.
 BROADCAST_TEXT_BYTES = 8 << 20
 
-HITS = "words array<int>, item_ids array<bigint>"
-OVERLAP = f"n_words bigint, n_hit bigint, item_ids array<bigint>, hit_spans {RANGES}"
+# Both take the type of the benchmark's ids.
+HITS = "words array<int>, item_ids array<{}>"
+OVERLAP = "n_words bigint, n_hit bigint, item_ids array<{}>, hit_spans " + RANGES
 
 
 def find_contamination(
@@ -49,10 +50,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids``, ``hit_spans`` and ``contaminated``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of ASCII letters, digits and
-    characters beyond ASCII, with A-Z in lower case. An item's windows are its runs of
-    ``window_words`` words, or all its words if it has fewer. A word of ``text`` is hit if it lies
-    in an occurrence of a window; ``hit_spans`` are the byte ranges of the maximal runs of such
+    ``benchmark`` has ``text`` and an ``item_id``, a number or a string. Words are runs of ASCII
+    letters, digits and characters beyond ASCII, with A-Z in lower case. An item's windows are its
+    runs of ``window_words`` words, or all its words if it has fewer. A word of ``text`` is hit if
+    it lies in an occurrence of a window; ``hit_spans`` are the byte ranges of maximal runs of such
     words, and ``item_ids`` the sorted ids of all items that have an occurring window.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
@@ -95,8 +96,9 @@ def _overlap(
 ) -> tuple[DataFrame, Column, list[str]]:
     """``docs``, perhaps with helper columns; the ``OVERLAP`` of a row; and the helpers' names."""
     require_int("window_words", window_words)
-    items = benchmark.select(F.col("item_id").cast("bigint"), utf8().alias("text")).distinct()
-    size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 1
+    items = benchmark.select("item_id", utf8().alias("text")).distinct()
+    id_bytes = F.greatest(F.octet_length(F.col("item_id").cast("string")), F.lit(8))
+    size = items.agg(F.sum(F.length("text") + id_bytes)).first()[0] or 1
     n_parts = -(-size // BROADCAST_TEXT_BYTES)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
     *others, last = (items.where(part == number) for number in range(n_parts))
@@ -108,12 +110,17 @@ def _overlap(
         spans = _hit_spans(text, is_hit) if is_hit.any() else []
         return len(is_hit), int(is_hit.sum()), sorted(item_ids.union(earlier_ids or ())), spans
 
+    returns = OVERLAP.format(_id_type(items))
     if not others:
-        return docs, per_row(measure, OVERLAP, utf8()), []
+        return docs, per_row(measure, returns, utf8()), []
     spare = spare_name(docs)
     joined = with_findings(docs, _earlier_hits(docs, others, window_words), spare)
     earlier = F.col(spare)["words"], F.col(spare)["item_ids"]
-    return joined, per_row(measure, OVERLAP, utf8(), *earlier), [spare]
+    return joined, per_row(measure, returns, utf8(), *earlier), [spare]
+
+
+def _id_type(items: DataFrame) -> str:
+    return items.schema["item_id"].dataType.simpleString()
 
 
 def _broadcast_windows(items: DataFrame, window_words: int) -> Callable[[], WindowSet]:
@@ -135,7 +142,8 @@ def _earlier_hits(docs: DataFrame, parts: list[DataFrame], window_words: int) ->
             is_hit, item_ids = windows().hits(normal_words(text))
             return np.flatnonzero(is_hit).tolist(), list(item_ids)
 
-        found = docs.select(*document_key(), per_row(locate, HITS, utf8()).alias("hits"))
+        hits = per_row(locate, HITS.format(_id_type(items)), utf8())
+        found = docs.select(*document_key(), hits.alias("hits"))
         return materialize(found.select(*KEY, "hits.*").where(F.size("words") > 0), "hits")
 
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("words", "item_ids"))

@@ -8,6 +8,8 @@ import numpy as np
 
 from fairstream.llm.words import normal_words
 
+ItemId = int | str
+
 
 class WindowSet(NamedTuple):
     """Distinct windows by sorted ``hashes``, over words that ``vocabulary`` numbers from 1.
@@ -25,9 +27,9 @@ class WindowSet(NamedTuple):
     sizes: list[int]
     bounds: np.ndarray
     owners: np.ndarray
-    item_ids: list[int | None]
+    item_ids: list[ItemId | None]
 
-    def hits(self, words: Sequence[bytes]) -> tuple[np.ndarray, set[int]]:
+    def hits(self, words: Sequence[bytes]) -> tuple[np.ndarray, set[ItemId]]:
         """Which of a document's words lie in a window, and the ids of those windows' items."""
         numbers = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
         is_hit, owners = np.zeros(len(words), dtype=bool), set()
@@ -56,7 +58,7 @@ class WindowSet(NamedTuple):
         return places
 
 
-def index_windows(items: Sequence[tuple[int | None, bytes]], window_words: int) -> WindowSet:
+def index_windows(items: Sequence[tuple[ItemId | None, bytes]], window_words: int) -> WindowSet:
     """The set of all runs of ``window_words`` words of the items; a shorter item is one window."""
     vocabulary, numbered = {}, []
     for _, text in items:

@@ -93,6 +93,12 @@ def test_removal_of_documents_and_of_spans(spark, benchmark):
     assert_rows(cut, [rows[0], (3, f"é: «{padding} !{padding} ")])
 
 
+def test_items_may_have_names_for_ids(spark, benchmark):
+    named = benchmark.selectExpr("concat('quiz-', item_id) AS item_id", "text")
+    found = find_contamination(frame(spark, [(1, QUESTION), (2, "nameless item")], TEXTS), named)
+    assert_rows(found.select("doc_id", "item_ids"), [(1, ["quiz-10", "quiz-9"]), (2, [])])
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(frame(spark, [(1, "a b")], TEXTS), frame(spark, [], ITEMS))
     assert_rows(found, [(1, "a b", 2, 0, [], [], False)])
