@@ -98,9 +98,12 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
     Repeats that a task has already ``seen`` among its own spans are scattered instead. However
     common a passage is, its group gets only one row per ``SPANS_IN_MEMORY`` spans or per task.
+
+    What is ``seen`` decides where a span is sent, and depends on the order of the texts. They are
+    sorted so that a task that is rerun after a lost executor sends every span the same way.
     """
     use_small_batches(docs.sparkSession)
-    texts = docs.select(*document_key(), utf8().alias("bytes"))
+    texts = docs.select(*document_key(), utf8().alias("bytes")).sortWithinPartitions(*KEY)
     spans = texts.mapInArrow(partial(_spans_of_task, rule=rule), SPANS)
     lane = F.when(F.col("seen"), F.xxhash64(*KEY, "start"))
     equal = Window.partitionBy("high", "low", "lane").orderBy(*KEY, "start")
