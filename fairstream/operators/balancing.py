@@ -27,6 +27,10 @@ from fairstream.operators.summary import summarize
 SUMMARY_POINTS_PER_CLUSTER = 64
 CENTER_STEPS = 25
 
+# Where the groups lie apart, the best unconstrained centres can be a poor start. So many random
+# starts compete with them.
+RANDOM_STARTS = 4
+
 # Scale of the softening, as a share of the mean cost of an unconstrained clustering.
 SOFTNESS = 0.02
 
@@ -64,8 +68,9 @@ class PricedCenters(NamedTuple):
 def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
     """Find up to ``k`` centres and the prices that balance them, for A and B points.
 
-    Centres and prices are fitted in turn on a weighted summary. Passes over all points then
-    correct the prices, which usually takes one to three. If they fail to, this raises an error.
+    Centres and prices are fitted in turn on a weighted summary, from several starts. Passes over
+    all points then correct the cheapest fit's prices, which usually takes one to three. If they
+    fail to, this raises an error.
     """
     summary = summarize(blocks, SUMMARY_POINTS_PER_CLUSTER * require_int("k", k), seed)
     coords, groups, weights = summary.means.T, summary.groups, summary.weights
@@ -80,7 +85,6 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
     cost = summary.moments(centers).scores()["delta"]
     spread = summary.moments(centers[:1]).scores()["delta"]
     softness = SOFTNESS * max(cost, SOFTNESS * spread) or 1.0
-    model = PricedCenters(centers, np.zeros(len(centers)), charges, softness)
 
     def on_summary(trial: PricedCenters) -> np.ndarray:
         return trial.price_sums(coords, groups, weights) / n
@@ -89,12 +93,22 @@ def fit_balanced(blocks: PointBlocks, k: int, seed: int) -> PricedCenters:
         size = 1 + len(centers) + len(centers) ** 2
         return blocks.total(lambda block: trial.price_sums(block.coords, block.groups), size) / n
 
-    for _ in range(CENTER_STEPS):
-        model, _ = _settle_prices(model, on_summary)
-        members = model.choices(squared_distances(coords, model.centers), groups)[0] * weights
-        means = ratio(members @ summary.means, members.sum(axis=1, keepdims=True))
-        model = model._replace(centers=means)
-    model, _ = _settle_prices(model, on_summary)
+    def fit_from(start: np.ndarray) -> tuple[tuple[bool, float], PricedCenters]:
+        """A fit on the summary, after its rank: whether it is unbalanced, and its cost."""
+        model = PricedCenters(start, np.zeros(len(start)), charges, softness)
+        for _ in range(CENTER_STEPS):
+            model, _ = _settle_prices(model, on_summary)
+            members = model.choices(squared_distances(coords, model.centers), groups)[0] * weights
+            means = ratio(members @ summary.means, members.sum(axis=1, keepdims=True))
+            model = model._replace(centers=means)
+        model, imbalance = _settle_prices(model, on_summary)
+        distances = squared_distances(coords, model.centers)
+        total = (model.choices(distances, groups)[0] * weights * distances).sum()
+        return (imbalance > SHARE_TOLERANCE, total), model
+
+    rng = np.random.default_rng(seed)
+    drawn = (rng.permutation(summary.means)[: len(centers)] for _ in range(RANDOM_STARTS))
+    _, model = min(map(fit_from, [centers, *drawn]), key=lambda fit: fit[0])
     model, imbalance = _settle_prices(model, on_all_points)
     if imbalance > SHARE_TOLERANCE:
         raise RuntimeError(f"no balance found: a cluster's shares of A and B differ by {imbalance}")
