@@ -1,15 +1,21 @@
-"""Removing passages that occurred earlier in the corpus, by hashing sliding runs of sentences."""
+"""Removing passages that occurred earlier in the corpus, by hashing sliding runs of sentences.
+
+A passage can also start or end inside a sentence, so texts are compared by sliding windows of words
+as well. That is done only around the anchors that they share, which loses no repeated window.
+"""
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from fairstream.arguments import require_int
 from fairstream.functions.batches import gather
@@ -31,7 +37,18 @@ SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
 # A task compares this many spans among themselves before any of them is shuffled.
 SPANS_IN_MEMORY = 500_000
 
-SPANS = "high bigint, low bigint, id bigint, variant bigint, start int, end int, seen boolean"
+# Anchors are chosen for this many windows at a time.
+WINDOWS_AT_ONCE = 1 << 14
+
+SPANS = (
+    "high bigint, low bigint, id bigint, variant bigint, start int, end int, "
+    "seen boolean, recurs boolean"
+)
+
+IS_WORD_BYTE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
+
+# The joined 128-bit hashes of a text's spans, and where each span starts and ends.
+Hashed = tuple[bytes, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,16 +57,19 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words. So that a passage of one
     or two long sentences is not missed, a run of ``enough_words`` words counts in any case.
+    Any ``passage_words`` words in a row count too, wherever their sentences start and end.
     """
 
     sentences: int = 3
     min_words: int = 30
     enough_words: int = 40
+    passage_words: int = 51
 
     def __post_init__(self):
         require_int("sentences", self.sentences)
         require_int("min_words", self.min_words)
         require_int("enough_words", self.enough_words, minimum=self.min_words)
+        require_int("passage_words", self.passage_words)
 
     def spans(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bounds of the shortest runs that count, from and up to each sentence of these lengths.
@@ -73,8 +93,10 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     """Add ``removed_spans``, the byte ranges of repeated passages, and the remaining ``kept_text``.
 
     A sentence goes if it lies in a run that counts under ``rule`` and also occurs earlier: in a
-    document with a smaller id, or further up in the same one. Runs are compared by 128-bit hashes
-    that ignore ASCII case and the kind and amount of white space. All else stays byte for byte.
+    document with a smaller id, or further up in the same one. A word goes, with the white space
+    after it, if it lies in ``rule.passage_words`` words that occur earlier. Both are compared by
+    128-bit hashes that ignore ASCII case and the kind and amount of white space. All else stays
+    byte for byte.
 
     A null text stays null, and texts of any length are read whole. Null ids come last. Different
     texts under one id are ordered by their hash, and rows equal in id and text are one document
@@ -94,7 +116,27 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
 
 @saved
 def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """Bring equal spans together in one shuffle, and merge all but the first into ranges.
+    """The merged byte ranges of all sentence runs and word windows that occur earlier."""
+    use_small_batches(docs.sparkSession)
+    docs, size = docs.select("doc_id", "text"), rule.passage_words
+    runs = _compared(docs, partial(_runs_of_text, rule=rule))
+    suspects = with_spans(docs, _suspect_windows(docs, size), "windows").where("size(windows) > 0")
+    bounds = F.col("windows.start"), F.col("windows.end")
+    windows = _compared(suspects, partial(_windows_of_text, size=size), *bounds)
+    return merge_ranges(runs.unionByName(windows).where("is_later").select(*KEY, "start", "end"))
+
+
+@saved
+def _suspect_windows(docs: DataFrame, size: int) -> DataFrame:
+    """Ranges of the windows, numbered by their first word, whose anchor also occurs elsewhere."""
+    anchors = _compared(docs, partial(_anchors_of_text, size=size))
+    return merge_ranges(anchors.where("is_shared").select(*KEY, "start", "end"))
+
+
+def _compared(docs: DataFrame, spans_of: Callable[..., Hashed], *arguments: Column) -> DataFrame:
+    """The spans from ``spans_of(text, *arguments)``, with equal ones brought together in a shuffle.
+
+    Of equal spans, all have ``is_shared`` set, and all but the first ``is_later``.
 
     Repeats that a task has already ``seen`` among its own spans are scattered instead. However
     common a passage is, its group gets only one row per ``SPANS_IN_MEMORY`` spans or per task.
@@ -102,24 +144,29 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     What is ``seen`` decides where a span is sent, and depends on the order of the texts. They are
     sorted so that a task that is rerun after a lost executor sends every span the same way.
     """
-    use_small_batches(docs.sparkSession)
-    texts = docs.select(*document_key(), utf8().alias("bytes")).sortWithinPartitions(*KEY)
-    spans = texts.mapInArrow(partial(_spans_of_task, rule=rule), SPANS)
+    texts = docs.select(*document_key(), utf8().alias("bytes"), *arguments)
+    texts = texts.sortWithinPartitions(*KEY)
+    spans = texts.mapInArrow(partial(_spans_of_task, spans_of=spans_of), SPANS)
     lane = F.when(F.col("seen"), F.xxhash64(*KEY, "start"))
     equal = Window.partitionBy("high", "low", "lane").orderBy(*KEY, "start")
     first = F.first(F.struct(*KEY, "start")).over(equal.rowsBetween(Window.unboundedPreceding, 0))
     is_later = F.col("seen") | (F.struct(*KEY, "start") != first)
-    ranked = spans.withColumn("lane", lane).withColumn("is_later", is_later)
-    return merge_ranges(ranked.where("is_later").select(*KEY, "start", "end"))
+    is_shared = is_later | F.col("recurs") | F.lead("start").over(equal).isNotNull()
+    marks = {"is_later": is_later, "is_shared": is_shared}
+    return spans.withColumn("lane", lane).withColumns(marks)
 
 
-def _spans_of_task(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+def _spans_of_task(
+    batches: Iterator[pa.RecordBatch], spans_of: Callable[..., Hashed]
+) -> Iterator[pa.RecordBatch]:
     slices = (values for batch in batches for values in python_slices(batch.columns))
-    for spans in gather((_spans_of_slice(*values, rule) for values in slices), SPANS_IN_MEMORY):
+    hashed = (_spans_of_slice(spans_of, *values) for values in slices)
+    for spans in gather(hashed, SPANS_IN_MEMORY):
         spans = spans.sort_by([(name, "ascending") for name in ("high", "low", *KEY, "start")])
+        spans = spans.filter(~_same_as_previous(spans, "high", "low", *KEY, "start"))
         seen = _same_as_previous(spans, "high", "low")
-        repeated_row = seen & _same_as_previous(spans, *KEY, "start")
-        yield spans.append_column("seen", pa.array(seen)).filter(~repeated_row)
+        spans = spans.append_column("seen", pa.array(seen))
+        yield spans.append_column("recurs", pa.array(np.roll(seen, -1)))
     pa.default_memory_pool().release_unused()
 
 
@@ -132,9 +179,9 @@ def _same_as_previous(rows: pa.RecordBatch, *names: str) -> np.ndarray:
 
 
 def _spans_of_slice(
-    ids: list[int], variants: list[int], texts: list[bytes], rule: SpanRule
+    spans_of: Callable[..., Hashed], ids: list[int], variants: list[int], *arguments: list
 ) -> pa.RecordBatch:
-    digests, starts, ends = zip(*(_spans_of_text(text, rule) for text in texts))
+    digests, starts, ends = zip(*map(spans_of, *arguments))
     counts = list(map(len, starts))
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     owners = np.repeat(ids, counts), np.repeat(variants, counts)
@@ -142,8 +189,8 @@ def _spans_of_slice(
     return pa.record_batch(columns, names=["high", "low", *KEY, "start", "end"])
 
 
-def _spans_of_text(text: bytes, rule: SpanRule) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """The joined hashes of a text's spans, and where each span starts and ends."""
+def _runs_of_text(text: bytes, rule: SpanRule) -> Hashed:
+    """The runs of sentences that count, with their byte ranges."""
     bounds = [len(text) - len(text.lstrip())]
     bounds += [match.end() for match in SENTENCE_END.finditer(text, bounds[0])]
     if bounds[-1] < len(text):
@@ -154,3 +201,39 @@ def _spans_of_text(text: bytes, rule: SpanRule) -> tuple[bytes, np.ndarray, np.n
     runs = (b" ".join(sentences[a:b]) for a, b in zip(first.tolist(), stop.tolist()))
     offsets = np.array(bounds, dtype=np.int32)
     return b"".join(map(xxh3_128_digest, runs)), offsets[first], offsets[stop]
+
+
+def _anchors_of_text(text: bytes, size: int) -> Hashed:
+    """The anchors of all windows of ``size`` words, each with the range of windows that have it.
+
+    A window's anchor is its stretch of a third of its words whose hashes have the least sum, the
+    leftmost on ties. Equal windows thus have equal anchors, and most neighbours have the same one.
+    """
+    words, length = _words(text), max(1, size // 3)
+    if len(words) < size:
+        return b"", np.empty(0, np.int32), np.empty(0, np.int32)
+    through = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)), out=through[1:])
+    choices = sliding_window_view(through[length:] - through[:-length], size - length + 1)
+    blocks = np.array_split(choices, 1 + len(choices) // WINDOWS_AT_ONCE)
+    chosen = np.concatenate([block.argmin(axis=1) for block in blocks]) + np.arange(len(choices))
+    places, first = np.unique(chosen, return_index=True)
+    anchors = (b" ".join(words[place : place + length]) for place in places.tolist())
+    bounds = np.append(first, len(choices)).astype(np.int32)
+    return b"".join(map(xxh3_128_digest, anchors)), bounds[:-1], bounds[1:]
+
+
+def _windows_of_text(text: bytes, starts: list[int], ends: list[int], size: int) -> Hashed:
+    """The windows of ``size`` words whose numbers lie in the given ranges, with byte ranges."""
+    words = _words(text)
+    before = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
+    first = np.concatenate(list(map(np.arange, starts, ends)))
+    joined, places = b" ".join(words) + b" ", before + np.arange(len(before))
+    windows = (joined[a:b] for a, b in zip(places[first].tolist(), places[first + size].tolist()))
+    word_bytes = np.flatnonzero(IS_WORD_BYTE[np.frombuffer(text, np.uint8)])
+    offsets = np.append(word_bytes[before[:-1]], len(text)).astype(np.int32)
+    return b"".join(map(xxh3_128_digest, windows)), offsets[first], offsets[first + size]
+
+
+def _words(text: bytes) -> list[bytes]:
+    return text.lower().split()

@@ -1,4 +1,4 @@
-"""Sentence-span deduplication against a scan of every run of sentences."""
+"""Sentence-span deduplication against a scan of every run of sentences and window of words."""
 
 import random
 import re
@@ -20,11 +20,23 @@ from tests.llm.support import (
 from tests.support import data_dir, frame
 
 SENTENCE = re.compile(r"""\S.*?(?:[.!?]["')\]]*\s|\n|\Z)\s*""", re.ASCII | re.DOTALL)
+WORD = re.compile(r"\S+\s*", re.ASCII)
+
+
+def repeated_characters(text: str, size: int, seen: set) -> set[int]:
+    """The places under windows of ``size`` words that are in ``seen``, which gains the others."""
+    matches, places = list(WORD.finditer(text)), set()
+    words = tuple(match[0].encode().lower().strip() for match in matches)
+    for first in range(len(words) - size + 1):
+        if (window := words[first : first + size]) in seen:
+            places.update(range(matches[first].start(), matches[first + size - 1].end()))
+        seen.add(window)
+    return places
 
 
 def plain_dedup(texts, rule: SpanRule) -> list[str]:
     """Try all runs that count, also those that are up to three sentences longer than needed."""
-    seen, results = set(), []
+    seen, windows, results = set(), set(), []
     for text in texts:
         sentences, removed = SENTENCE.findall(text), set()
         for first in range(len(sentences)):
@@ -37,7 +49,10 @@ def plain_dedup(texts, rule: SpanRule) -> list[str]:
                     seen.add(words)
                     if (tries := tries + 1) > 3:
                         break
-        results.append("".join(s for place, s in enumerate(sentences) if place not in removed))
+        gone = repeated_characters(text, rule.passage_words, windows)
+        for place, sentence in enumerate(SENTENCE.finditer(text)):
+            gone.update(range(*sentence.span()) if place in removed else ())
+        results.append("".join(char for place, char in enumerate(text) if place not in gone))
     return results
 
 
@@ -58,7 +73,7 @@ def test_the_query_matches_brute_force(spark):
     assert 0 < sum(row.n_spans > 0 for row in found.values()) < len(docs) / 2
 
 
-@pytest.mark.parametrize("rule", [SpanRule(3, 1, 99), SpanRule(2, 6, 7)])
+@pytest.mark.parametrize("rule", [SpanRule(3, 1, 99), SpanRule(2, 6, 7), SpanRule(passage_words=9)])
 def test_texts_full_of_chance_repeats(spark, monkeypatch, rule):
     monkeypatch.setattr(span_dedup, "SPANS_IN_MEMORY", 20)
     rng = random.Random(0)
@@ -82,6 +97,20 @@ def test_the_first_occurrence_stays_and_short_repeats_are_left_alone(spark):
     assert kept_texts(spark, texts) == [texts[0], banner + b, f"{c} {d}\n", f"{long} ", "Again. "]
 
 
+@pytest.mark.parametrize("stops", [(), (14, 21, 28, 36)], ids=["no sentence", "short sentences"])
+def test_a_passage_that_starts_and_ends_inside_sentences(spark, either_join, stops):
+    words = [f"wörd{i}" + "." * (i in stops) for i in range(51)]
+    passage, shorter = " ".join(words), " ".join(words[:50])
+    texts = [
+        f"One has {passage} in it.",
+        f"Two quotes {passage.replace(' w', '  W')} too.",
+        f"Three shares just {shorter} here.",
+        passage,
+        "la " * 52,
+    ]
+    assert kept_texts(spark, texts) == [texts[0], "Two quotes too.", texts[2], "", "la "]
+
+
 def test_odd_rows_and_clashing_columns(spark, either_join):
     a, b = prose(random.Random(2), 50), prose(random.Random(3), 50)
     rows = [(4, a), (4, a), (None, a), (9, a), (None, b), (1, None), (2, ""), (3, " \n ")]
