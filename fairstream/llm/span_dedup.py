@@ -34,6 +34,14 @@ from fairstream.llm.steps import saved
 # any closing quotes and brackets and the white space that follows.
 SENTENCE_END = re.compile(r"""(?:[.!?]["')\]]*\s|\n|。|！|？)\s*""".encode())
 
+# A letter of a script that is written without spaces. Each of them starts a word.
+UNSPACED_LETTER = re.compile(
+    r"[\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Han
+    r"\u3041-\u3096\u30a1-\u30fa\uff66-\uff9d"  # kana
+    r"\u0e01-\u0e2e\u0e81-\u0eae\u1780-\u17b3"  # Thai, Lao, Khmer
+    r"\u0f40-\u0f6c\u1000-\u102a]"  # Tibetan, Burmese
+)
+
 # A task compares this many spans among themselves before any of them is shuffled.
 SPANS_IN_MEMORY = 500_000
 
@@ -58,6 +66,7 @@ class SpanRule:
     A run counts if it has ``sentences`` sentences and ``min_words`` words. So that a passage of one
     or two long sentences is not missed, a run of ``enough_words`` words counts in any case.
     Any ``passage_words`` words in a row count too, wherever their sentences start and end.
+    In scripts without spaces, such as Chinese and Japanese, each letter counts as a word.
     """
 
     sentences: int = 3
@@ -195,8 +204,7 @@ def _runs_of_text(text: bytes, rule: SpanRule) -> Hashed:
     bounds += [match.end() for match in SENTENCE_END.finditer(text, bounds[0])]
     if bounds[-1] < len(text):
         bounds.append(len(text))
-    lowered = text.lower()
-    sentences = [b" ".join(lowered[start:end].split()) for start, end in zip(bounds, bounds[1:])]
+    sentences = [b" ".join(_words(text[start:end])) for start, end in zip(bounds, bounds[1:])]
     first, stop = rule.spans(np.array([s.count(b" ") + 1 for s in sentences], dtype=np.int64))
     runs = (b" ".join(sentences[a:b]) for a, b in zip(first.tolist(), stop.tolist()))
     offsets = np.array(bounds, dtype=np.int32)
@@ -236,4 +244,8 @@ def _windows_of_text(text: bytes, starts: list[int], ends: list[int], size: int)
 
 
 def _words(text: bytes) -> list[bytes]:
+    """A text's words with A-Z in lower case. Together they hold all but its white space."""
+    if not text.isascii():
+        spaced = UNSPACED_LETTER.sub(r" \g<0>", text.decode(errors="surrogateescape"))
+        text = spaced.encode(errors="surrogateescape")
     return text.lower().split()

@@ -111,6 +111,20 @@ def test_a_passage_that_starts_and_ends_inside_sentences(spark, either_join, sto
     assert kept_texts(spark, texts) == [texts[0], "Two quotes too.", texts[2], "", "la "]
 
 
+def test_letters_of_scripts_without_spaces_count_as_words(spark):
+    # These texts are made up for the test.
+    chinese = "清晨的河边有许多白鹭。老船夫慢慢地划着小船。远处的山上还留着积雪。"
+    japanese = "あさの川には白い鳥がいます。ふねはゆっくり進みます。山には雪が残っています。"
+    unbroken, banner = "".join(map(chr, range(0x4E00, 0x4E00 + 51))), "首页。新闻。联系我们。"
+    texts = [
+        f"{banner}甲。{chinese}乙。{japanese}丙{unbroken}丁。",
+        f"{banner}戊。{chinese}己。",
+        japanese,
+        f"庚{unbroken}辛。",
+    ]
+    assert kept_texts(spark, texts) == [texts[0], f"{banner}戊。己。", "", "庚辛。"]
+
+
 def test_odd_rows_and_clashing_columns(spark, either_join):
     a, b = prose(random.Random(2), 50), prose(random.Random(3), 50)
     rows = [(4, a), (4, a), (None, a), (9, a), (None, b), (1, None), (2, ""), (3, " \n ")]
