@@ -55,8 +55,8 @@ SHARES = [
     ("n_symbols", "word_chars", 0.04),
     ("n_punctuation", "word_chars", 0.04),
     ("n_capitals", "word_chars", 0.06),
-    ("n_digits", "word_chars", 0.10),
-    ("n_dup_lines", "n_lines", 0.20),
+    ("n_digits", "word_chars", 0.08),
+    ("n_dup_lines", "n_lines", 0.16),
     ("n_repeat_words", "n_words", 0.15),
 ]
 

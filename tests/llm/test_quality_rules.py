@@ -99,6 +99,27 @@ def test_each_source_is_judged_by_its_own_norm(spark, monkeypatch, either_join):
     assert verdicts(spark, accepted + rejected) == [True] * len(accepted) + [False] * len(rejected)
 
 
+def test_many_digits_or_repeated_lines_are_rejected_and_a_few_are_not(spark):
+    rng = random.Random(4)
+
+    # Prose that is deliberately corrupted, made up for the test.
+    def with_digits(percent: int) -> str:
+        chars = list(prose(rng, 400))
+        letters = [place for place, char in enumerate(chars) if char.islower()]
+        for place in rng.sample(letters, (len(chars) - chars.count(" ")) * percent // 100):
+            chars[place] = str(rng.randrange(10))
+        return "".join(chars)
+
+    def with_repeated_lines(percent: int) -> str:
+        repeats = percent // 10
+        return "\n".join([prose(rng, 200) for _ in range(9 - repeats)] + ["More"] * (repeats + 1))
+
+    accepted = [prose(rng, 400) for _ in range(100)] + [with_digits(12), with_repeated_lines(30)]
+    rejected = [with_digits(22), with_repeated_lines(70)]
+    rows = [(text, "en", "stories") for text in accepted + rejected]
+    assert verdicts(spark, rows) == [True] * len(accepted) + [False] * len(rejected)
+
+
 def test_a_corpus_too_small_for_an_estimate_is_judged_by_the_fixed_rules(spark):
     fifty, long = " ".join(map(str, range(50))), prose(random.Random(3), 200_000)
     half_repeated = "a " * 25 + " ".join(map(str, range(25)))
