@@ -1,7 +1,7 @@
 """Removing passages that occurred earlier in the corpus, by hashing sliding runs of sentences.
 
 A passage can also start or end inside a sentence, so texts are compared by sliding windows of words
-as well. That is done only around the anchors that they share, which loses no repeated window.
+as well: in whole fragments first, and one by one only where different fragments share an anchor.
 """
 
 import re
@@ -15,7 +15,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest, xxh3_128_digest
 
 from fairstream.arguments import require_int
 from fairstream.functions.batches import gather
@@ -29,6 +29,7 @@ from fairstream.llm.rows import (
     utf8,
 )
 from fairstream.llm.steps import saved
+from fairstream.sources.storage import materialize
 
 # A sentence ends with its line, at . ! or ? before white space, or at a full-width stop. It owns
 # any closing quotes and brackets and the white space that follows.
@@ -48,10 +49,8 @@ SPANS_IN_MEMORY = 500_000
 # Anchors are chosen for this many windows at a time.
 WINDOWS_AT_ONCE = 1 << 14
 
-SPANS = (
-    "high bigint, low bigint, id bigint, variant bigint, start int, end int, "
-    "seen boolean, recurs boolean"
-)
+SPANS = "high bigint, low bigint, id bigint, variant bigint, start int, end int, seen boolean"
+RANGE = [*KEY, "start", "end"]
 
 IS_WORD_BYTE = ~np.isin(np.arange(256), list(string.whitespace.encode()))
 
@@ -128,24 +127,35 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """The merged byte ranges of all sentence runs and word windows that occur earlier."""
     use_small_batches(docs.sparkSession)
     docs, size = docs.select("doc_id", "text"), rule.passage_words
-    runs = _compared(docs, partial(_runs_of_text, rule=rule))
-    suspects = with_spans(docs, _suspect_windows(docs, size), "windows").where("size(windows) > 0")
-    bounds = F.col("windows.start"), F.col("windows.end")
-    windows = _compared(suspects, partial(_windows_of_text, size=size), *bounds)
-    return merge_ranges(runs.unionByName(windows).where("is_later").select(*KEY, "start", "end"))
+    runs = _later_ranges(docs, partial(_runs_of_text, rule=rule))
+    fragments = _fragments(docs, size)
+    suspects = with_spans(docs, _partly_shared(fragments), "parts").where("size(parts) > 0")
+    bounds = F.col("parts.start"), F.col("parts.end")
+    windows = _later_ranges(suspects, partial(_windows_of_text, size=size), *bounds)
+    return merge_ranges(runs.union(windows).union(fragments.where("is_later").select(*RANGE)))
 
 
 @saved
-def _suspect_windows(docs: DataFrame, size: int) -> DataFrame:
-    """Ranges of the windows, numbered by their first word, whose anchor also occurs elsewhere."""
-    anchors = _compared(docs, partial(_anchors_of_text, size=size))
-    return merge_ranges(anchors.where("is_shared").select(*KEY, "start", "end"))
+def _later_ranges(docs: DataFrame, spans_of: Callable[..., Hashed], *bounds: Column) -> DataFrame:
+    return _compared(docs, spans_of, *bounds).where("is_later").select(*RANGE)
 
 
-def _compared(docs: DataFrame, spans_of: Callable[..., Hashed], *arguments: Column) -> DataFrame:
-    """The spans from ``spans_of(text, *arguments)``, with equal ones brought together in a shuffle.
+@saved
+def _fragments(docs: DataFrame, size: int) -> DataFrame:
+    fragments = _compared(docs, partial(_fragments_of_text, size=size))
+    return fragments.select(F.col("high").alias("anchor"), *RANGE, "is_later")
+
+
+@saved
+def _partly_shared(fragments: DataFrame) -> DataFrame:
+    """The ranges of the fragments that repeat no other, but may have windows in common with one."""
+    firsts = fragments.where(~F.col("is_later"))
+    shared = firsts.groupBy("anchor").count().where(F.col("count") > 1)
+    return merge_ranges(firsts.join(materialize(shared, "anchors"), "anchor", "left_semi"))
 
-    Of equal spans, all have ``is_shared`` set, and all but the first ``is_later``.
+
+def _compared(docs: DataFrame, spans_of: Callable[..., Hashed], *arguments: Column) -> DataFrame:
+    """Bring equal spans together in one shuffle, and mark all but the first as ``is_later``.
 
     Repeats that a task has already ``seen`` among its own spans are scattered instead. However
     common a passage is, its group gets only one row per ``SPANS_IN_MEMORY`` spans or per task.
@@ -160,9 +170,7 @@ def _compared(docs: DataFrame, spans_of: Callable[..., Hashed], *arguments: Colu
     equal = Window.partitionBy("high", "low", "lane").orderBy(*KEY, "start")
     first = F.first(F.struct(*KEY, "start")).over(equal.rowsBetween(Window.unboundedPreceding, 0))
     is_later = F.col("seen") | (F.struct(*KEY, "start") != first)
-    is_shared = is_later | F.col("recurs") | F.lead("start").over(equal).isNotNull()
-    marks = {"is_later": is_later, "is_shared": is_shared}
-    return spans.withColumn("lane", lane).withColumns(marks)
+    return spans.withColumn("lane", lane).withColumn("is_later", is_later)
 
 
 def _spans_of_task(
@@ -172,10 +180,9 @@ def _spans_of_task(
     hashed = (_spans_of_slice(spans_of, *values) for values in slices)
     for spans in gather(hashed, SPANS_IN_MEMORY):
         spans = spans.sort_by([(name, "ascending") for name in ("high", "low", *KEY, "start")])
-        spans = spans.filter(~_same_as_previous(spans, "high", "low", *KEY, "start"))
         seen = _same_as_previous(spans, "high", "low")
-        spans = spans.append_column("seen", pa.array(seen))
-        yield spans.append_column("recurs", pa.array(np.roll(seen, -1)))
+        repeated_row = seen & _same_as_previous(spans, *KEY, "start")
+        yield spans.append_column("seen", pa.array(seen)).filter(~repeated_row)
     pa.default_memory_pool().release_unused()
 
 
@@ -211,8 +218,8 @@ def _runs_of_text(text: bytes, rule: SpanRule) -> Hashed:
     return b"".join(map(xxh3_128_digest, runs)), offsets[first], offsets[stop]
 
 
-def _anchors_of_text(text: bytes, size: int) -> Hashed:
-    """The anchors of all windows of ``size`` words, each with the range of windows that have it.
+def _fragments_of_text(text: bytes, size: int) -> Hashed:
+    """The text under each run of windows with one anchor. The anchor's hash is the ``high`` half.
 
     A window's anchor is its stretch of a third of its words whose hashes have the least sum, the
     leftmost on ties. Equal windows thus have equal anchors, and most neighbours have the same one.
@@ -226,23 +233,33 @@ def _anchors_of_text(text: bytes, size: int) -> Hashed:
     blocks = np.array_split(choices, 1 + len(choices) // WINDOWS_AT_ONCE)
     chosen = np.concatenate([block.argmin(axis=1) for block in blocks]) + np.arange(len(choices))
     places, first = np.unique(chosen, return_index=True)
-    anchors = (b" ".join(words[place : place + length]) for place in places.tolist())
-    bounds = np.append(first, len(choices)).astype(np.int32)
-    return b"".join(map(xxh3_128_digest, anchors)), bounds[:-1], bounds[1:]
+    stop = np.append(first[1:], len(choices)) + size - 1
+    digests = (
+        xxh3_64_digest(b" ".join(part))
+        for place, a, b in zip(places.tolist(), first.tolist(), stop.tolist())
+        for part in (words[place : place + length], words[a:b])
+    )
+    offsets = _word_offsets(text, words)
+    return b"".join(digests), offsets[first], offsets[stop]
 
 
 def _windows_of_text(text: bytes, starts: list[int], ends: list[int], size: int) -> Hashed:
-    """The windows of ``size`` words whose numbers lie in the given ranges, with byte ranges."""
+    """The windows of ``size`` words that lie within the given byte ranges."""
     words = _words(text)
-    before = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words))))
-    first = np.concatenate(list(map(np.arange, starts, ends)))
-    joined, places = b" ".join(words) + b" ", before + np.arange(len(before))
-    windows = (joined[a:b] for a, b in zip(places[first].tolist(), places[first + size].tolist()))
-    word_bytes = np.flatnonzero(IS_WORD_BYTE[np.frombuffer(text, np.uint8)])
-    offsets = np.append(word_bytes[before[:-1]], len(text)).astype(np.int32)
+    offsets = _word_offsets(text, words)
+    lows, highs = np.searchsorted(offsets, [starts, ends])
+    first = np.concatenate(list(map(np.arange, lows, highs - size + 1)))
+    windows = (b" ".join(words[place : place + size]) for place in first.tolist())
     return b"".join(map(xxh3_128_digest, windows)), offsets[first], offsets[first + size]
 
 
+def _word_offsets(text: bytes, words: list[bytes]) -> np.ndarray:
+    """Where each word starts, and then where the text ends."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    word_bytes = np.flatnonzero(IS_WORD_BYTE[np.frombuffer(text, np.uint8)])
+    return np.append(word_bytes[np.cumsum(lengths) - lengths], len(text)).astype(np.int32)
+
+
 def _words(text: bytes) -> list[bytes]:
     """A text's words with A-Z in lower case. Together they hold all but its white space."""
     if not text.isascii():
