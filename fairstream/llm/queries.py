@@ -12,7 +12,7 @@ from fairstream.llm.quality_classifier import fit_grade_model, grade_documents
 from fairstream.llm.quality_rules import judge_quality
 from fairstream.llm.simhash import near_duplicate_groups
 from fairstream.llm.span_dedup import remove_repeated_spans
-from fairstream.llm.suffix_dedup import remove_repeated_bytes
+from fairstream.llm.suffix_dedup import PASSAGE_WORDS, remove_repeated_bytes
 from fairstream.llm.tables import read_table
 from fairstream.session import on_all_cores
 
@@ -53,15 +53,21 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a hash of the rest."""
-    cut = remove_repeated_bytes(_documents(spark, data_dir))
+    """How much of each document lies in repeated 400-byte strings, and a hash of the rest.
+
+    The last two columns count its repeated passages of over 50 words, however few bytes they have.
+    """
+    cut = remove_repeated_bytes(_documents(spark, data_dir), passage_words=PASSAGE_WORDS)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
+    covered = F.aggregate("passage_spans", F.lit(0), lambda n, span: n + (span.end - span.start))
     return cut.select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        covered.cast("bigint").alias("n_passage_bytes"),
+        F.size("passage_spans").cast("bigint").alias("n_passages"),
     )
 
 

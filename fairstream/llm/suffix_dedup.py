@@ -4,20 +4,26 @@ No machine could hold one suffix array of the corpus, and none is needed. Texts
 fragments whose keys bring equal windows together. A fragment with a key of its own holds no repeat
 and goes no further. The others are packed by key into collections of bounded size, and each
 collection's BWT, LCP and suffix array show which windows repeat.
+
+Passages of a number of words are found the same way, in texts spelled with one code for each word.
 """
 
-from collections.abc import Iterator
+import string
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from fairstream.arguments import require_int
 from fairstream.llm.bwt import Piles, build_index
 from fairstream.llm.fragments import FRAGMENT, Fragmenter
-from fairstream.llm.ranges import bytes_outside, merge_ranges, with_spans
+from fairstream.llm.ranges import RANGES, bytes_outside, merge_ranges, with_spans
 from fairstream.llm.rows import KEY, document_key, per_row, per_slice, utf8
 from fairstream.llm.steps import saved
 from fairstream.operators.joins import lookup_join
@@ -25,6 +31,13 @@ from fairstream.sources.filesystem import full_uri, scratch_folder
 from fairstream.sources.storage import materialize
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
+
+# Turns the bytes of words into 1 and white space into 0.
+IN_WORD = bytes(chr(byte) not in string.whitespace for byte in range(256))
+
+# A word's code is its 48-bit hash, so a number of words is a fixed number of bytes.
+CODE_BYTES = 6
 
 # Fragments are shorter than two windows, and the index counts their bytes in 16 bits.
 LONGEST_WINDOW = 1 << 15
@@ -41,9 +54,15 @@ SPLIT_FACTOR = 8
 # The bytes from ``first`` up to ``last``, exclusive, of a fragment are covered by repeated windows.
 REPEATS = "digest binary, first int, last int"
 
+# Turns a text into the bytes that are searched for repeats.
+Spelling = Callable[[bytes], bytes]
+
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, work_dir: str | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    work_dir: str | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed_spans``, the maximal removed byte ranges of ``text``, and ``kept_bytes``.
 
@@ -53,34 +72,64 @@ def remove_repeated_bytes(
     result. Null texts count as empty, null and repeated ids make no difference, texts of any length
     are read whole, and an empty table stays empty.
 
+    A passage of many short words can stay under ``min_bytes``. With ``passage_words``, a second
+    search adds ``passage_spans``: the byte ranges of the maximal runs of words that lie in so many
+    consecutive words that also start anywhere else. Words are parted by any ASCII white space and
+    compared by 48-bit hashes. These spans are only reported; ``ranges.text_outside`` can cut them.
+
     Tasks keep their index files in folders of their own under ``work_dir``, by default the shared
     checkpoint folder. It must be on a file system that PyArrow can open, best one of low latency.
     """
     if require_int("min_bytes", min_bytes) > LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be at most {LONGEST_WINDOW}, got {min_bytes}")
+    most_words = LONGEST_WINDOW // CODE_BYTES
+    if passage_words is not None and require_int("passage_words", passage_words) > most_words:
+        raise ValueError(f"passage_words must be at most {most_words}, got {passage_words}")
     texts = docs.select(*document_key(), utf8().alias("bytes"))
-    marked = with_spans(docs, _repeated_ranges(texts, min_bytes, work_dir), "removed_spans")
+    marked = with_spans(docs, _repeated_ranges(texts, bytes, min_bytes, work_dir), "removed_spans")
+    if passage_words is not None:
+        in_codes = _repeated_ranges(texts, _word_codes, passage_words * CODE_BYTES, work_dir)
+        bounds = F.col("passage_spans.start"), F.col("passage_spans.end")
+        in_text = per_row(_word_ranges, RANGES, utf8(), *bounds)
+        marked = with_spans(marked, in_codes, "passage_spans").withColumn("passage_spans", in_text)
     return marked.withColumn("kept_bytes", bytes_outside(F.col("removed_spans")))
 
 
+def _word_codes(text: bytes) -> bytes:
+    hashes = np.frombuffer(b"".join(map(xxh3_64_digest, text.split())), "V8")
+    return hashes.astype(f"V{CODE_BYTES}").tobytes()
+
+
+def _word_ranges(text: bytes, starts: list[int], ends: list[int]) -> list[tuple[int, int]]:
+    """Ranges of a text's codes as ranges of its bytes, less any word whose code matches in part."""
+    if not starts:
+        return []
+    in_word = np.frombuffer(b"\0" + text.translate(IN_WORD) + b"\0", bool)
+    words = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2)
+    first, last = (np.array(starts) - 1) // CODE_BYTES + 1, np.array(ends) // CODE_BYTES - 1
+    return list(zip(words[first, 0].tolist(), words[last, 1].tolist()))
+
+
 @saved
-def _repeated_ranges(texts: DataFrame, window: int, work_dir: str | None) -> DataFrame:
+def _repeated_ranges(
+    texts: DataFrame, spell: Spelling, window: int, work_dir: str | None
+) -> DataFrame:
     spark = texts.sparkSession
     work_uri = full_uri(spark, work_dir or scratch_folder(spark, "indexes"))
-    candidates = _candidates(texts, window)
-    repeats = _repeats(_distinct_fragments(candidates, texts), window, window, work_uri)
+    candidates = _candidates(texts, spell, window)
+    repeats = _repeats(_distinct_fragments(candidates, texts, spell), window, window, work_uri)
     start = (F.col("start") + F.col("first")).alias("start")
     end = (F.col("start") + F.col("last") + F.col("stretch")).alias("end")
     return merge_ranges(lookup_join(candidates, repeats, ["digest"]).select(*KEY, start, end))
 
 
 @saved
-def _candidates(texts: DataFrame, window: int) -> DataFrame:
+def _candidates(texts: DataFrame, spell: Spelling, window: int) -> DataFrame:
     """Where the fragments lie whose key occurs more than once. Their bytes stay behind."""
 
     def cut(batch: list[bytes]) -> list[list[tuple]]:
         fragmenter = Fragmenter(window)
-        return [list(fragmenter.fragments(text)) for text in batch]
+        return [list(fragmenter.fragments(spell(text))) for text in batch]
 
     found = per_slice(cut, f"array<struct<{FRAGMENT}>>", F.col("bytes")).alias("found")
     placed = materialize(texts.select(*KEY, found).select(*KEY, F.inline("found")), "fragments")
@@ -90,23 +139,25 @@ def _candidates(texts: DataFrame, window: int) -> DataFrame:
 
 
 @saved
-def _distinct_fragments(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _distinct_fragments(candidates: DataFrame, texts: DataFrame, spell: Spelling) -> DataFrame:
     """Each different fragment once, with its ``body`` and its number of ``copies``."""
     example = F.min(F.struct(*KEY, "start", "size", "key", "indent")).alias("example")
     distinct = candidates.groupBy("digest").agg(example, F.sum("copies").alias("copies"))
     wanted = F.collect_list(F.struct("digest", "key", "indent", "copies", "start", "size"))
     orders = distinct.select("digest", "copies", "example.*").groupBy(*KEY)
     places = F.col("bytes"), F.col("wanted.start"), F.col("wanted.size")
+    bodies = per_row(partial(_excerpts, spell=spell), "array<binary>", *places)
     return (
         texts.join(orders.agg(wanted.alias("wanted")), KEY)
-        .select("wanted", per_row(_excerpts, "array<binary>", *places).alias("body"))
+        .select("wanted", bodies.alias("body"))
         .select(F.inline(F.arrays_zip("wanted", "body")))
         .select("wanted.digest", "wanted.key", "wanted.indent", "wanted.copies", "body")
     )
 
 
-def _excerpts(text: bytes, starts: list[int], sizes: list[int]) -> list[bytes]:
-    return [text[start : start + size] for start, size in zip(starts, sizes)]
+def _excerpts(text: bytes, starts: list[int], sizes: list[int], spell: Spelling) -> list[bytes]:
+    spelled = spell(text)
+    return [spelled[start : start + size] for start, size in zip(starts, sizes)]
 
 
 @saved
@@ -161,14 +212,45 @@ def _search(fragments: DataFrame, window: int, work_uri: str) -> DataFrame:
 def _search_task(
     batches: Iterator[pa.RecordBatch], window: int, work_uri: str
 ) -> Iterator[pa.RecordBatch]:
+    waiting = []
     for collection in _collections(batches):
-        with Piles(work_uri, PILES) as piles:
-            repeated = _repeated_windows(collection, window, piles)
-        owner, column = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
-        place = (column - collection["indent"].to_numpy()[owner]).astype(np.int32)
-        digest = collection["digest"].take(owner[::2])
-        last = place[1::2] + (window - 1)
-        yield pa.record_batch({"digest": digest, "first": place[::2], "last": last})
+        needs_index = _needs_index(collection, window)
+        copied = collection.filter(~needs_index & (collection["copies"].to_numpy() > 1))
+        first, last = np.zeros(len(copied), np.int32), pc.binary_length(copied["body"])
+        yield pa.record_batch({"digest": copied["digest"], "first": first, "last": last.cast("i4")})
+        if any(waiting) and sum(map(len, waiting)) + needs_index.sum() > COLLECTION_FRAGMENTS:
+            yield _search_collection(pa.concat_batches(waiting), window, work_uri)
+            waiting = []
+        waiting.append(collection.filter(needs_index))
+    if any(waiting):
+        yield _search_collection(pa.concat_batches(waiting), window, work_uri)
+
+
+def _needs_index(collection: pa.RecordBatch, window: int) -> np.ndarray:
+    """Which fragments may share a window with a different one, unless both have copies anyway.
+
+    Equal windows start in the same band of columns, so their fragments agree in that band's core.
+    """
+    stride, holders = max(1, window // SPLIT_FACTOR), defaultdict(list)
+    bodies, indents, copies = collection.select(["body", "indent", "copies"]).to_pydict().values()
+    for row, (body, indent) in enumerate(zip(bodies, indents)):
+        for start in range(-(indent % stride), len(body) - window + 1, stride):
+            holders[indent + start, body[start + stride - 1 : start + window]].append(row)
+    needed = np.zeros(len(collection), dtype=bool)
+    for rows in holders.values():
+        if len(rows) > 1 and any(copies[row] == 1 for row in rows):
+            needed[rows] = True
+    return needed
+
+
+def _search_collection(collection: pa.RecordBatch, window: int, work_uri: str) -> pa.RecordBatch:
+    with Piles(work_uri, PILES) as piles:
+        repeated = _repeated_windows(collection, window, piles)
+    owner, column = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
+    place = (column - collection["indent"].to_numpy()[owner]).astype(np.int32)
+    digest = collection["digest"].take(owner[::2])
+    last = place[1::2] + (window - 1)
+    return pa.record_batch({"digest": digest, "first": place[::2], "last": last})
 
 
 def _collections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -23,7 +24,7 @@ from tests.llm.support import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_rows, data_dir, frame
+from tests.support import assert_rows, data_dir, frame, write_parquet
 
 
 def plain_removal(texts, window: int) -> list[tuple[list, bytes]]:
@@ -42,6 +43,22 @@ def plain_removal(texts, window: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def plain_passages(texts, window: int) -> list[list[tuple]]:
+    matches = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    words = [tuple(match[0] for match in of_text) for of_text in matches]
+    windows = [[text[i : i + window] for i in range(len(text) - window + 1)] for text in words]
+    counts = Counter(found for of_text in windows for found in of_text)
+    results = []
+    for text, of_text in zip(matches, windows):
+        covered = np.zeros(len(text), dtype=bool)
+        for start, found in enumerate(of_text):
+            if counts[found] > 1:
+                covered[start : start + window] = True
+        runs = [list(run) for hit, run in groupby(range(len(text)), covered.__getitem__) if hit]
+        results.append([(text[run[0]].start(), text[run[-1]].end()) for run in runs])
+    return results
+
+
 def assert_like_plain_removal(spark, texts, window: int) -> None:
     found = by_id(remove_repeated_bytes(texts_frame(spark, texts), window))
     actual = [
@@ -92,14 +109,49 @@ def test_equal_windows_get_equal_keys_and_columns(texts, window):
 
 def test_the_query_matches_brute_force(spark):
     docs = sample_table("documents")
-    expected = []
-    for doc, (spans, kept) in zip(docs, plain_removal([doc["text"] for doc in docs], 400)):
+    texts, expected = [doc["text"] for doc in docs], []
+    for doc, (spans, kept), runs in zip(docs, plain_removal(texts, 400), plain_passages(texts, 51)):
         size = len(doc["text"].encode())
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest))
+        passages = sum(end - start for start, end in runs), len(runs)
+        expected.append((doc["doc_id"], size, size - len(kept), len(spans), digest, *passages))
     assert_rows(queries.suffix_array_dedup(spark, data_dir("sf0.001")), expected)
 
 
+def test_the_query_reports_passages_of_over_50_words_in_under_400_bytes(spark, tmp_path):
+    over, under = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {over} two", f"three {over}", f"one {under} two", f"three {under}"]
+    write_parquet(tmp_path / "documents.parquet", enumerate(texts), TEXTS)
+    found = queries.suffix_array_dedup(spark, str(tmp_path))
+    assert_rows(
+        found.select("doc_id", "n_removed", "n_passage_bytes", "n_passages"),
+        [(0, 0, len(over), 1), (1, 0, len(over), 1), (2, 0, 0, 0), (3, 0, 0, 0)],
+    )
+
+
+@pytest.mark.parametrize("window", [1, 9])
+def test_passages_with_odd_rows_spacing_and_crowded_keys(spark, monkeypatch, window):
+    monkeypatch.setattr(suffix_dedup, "COLLECTION_FRAGMENTS", 12)
+    rng = random.Random(window)
+    spaced = [word + space for word in ("a", "bé") for space in (" ", "\n", "\t ")]
+    texts = ["".join(rng.choices(spaced, k=rng.randrange(40))) for _ in range(25)]
+    texts += [None, "", " \n", "z", " c" * 9, " d" * 10, "ef " * 20_000]
+    rows = [(n % 3 or None, text) for n, text in enumerate(texts)] + [(1, prose(rng, 12))] * 2
+    texts = [text for _, text in rows]
+    found = remove_repeated_bytes(frame(spark, rows, TEXTS), passage_words=window)
+    expected = zip(rows, plain_removal(texts, 400), plain_passages(texts, window))
+    assert_rows(
+        found.select("doc_id", "text", "removed_spans", "kept_bytes", "passage_spans"),
+        [(*row, *removal, passages) for row, removal, passages in expected],
+    )
+
+
+@pytest.mark.parametrize("words", [0, 5462])
+def test_passage_lengths_that_the_index_cannot_hold_are_refused(spark, words):
+    with pytest.raises(ValueError, match="passage_words"):
+        remove_repeated_bytes(frame(spark, [], TEXTS), passage_words=words)
+
+
 def test_the_threshold_overlaps_and_very_long_texts(spark):
     rng = random.Random(0)
     exact, short, long = prose(rng, 200)[:400], prose(rng, 200)[:399], prose(rng, 30_000, "ru")
