@@ -2,21 +2,23 @@
 
 No machine could hold one suffix array of the corpus, and none is needed. Texts are cut into short
 fragments whose keys bring equal windows together. A fragment with a key of its own holds no repeat
-and goes no further. The others are packed by key into collections of bounded size, and each
-collection's BWT, LCP and suffix array show which windows repeat.
+and goes no further, and if all fragments of a key have copies, they repeat in full. The others are
+packed by key into collections of bounded size, and each collection's BWT, LCP and suffix array show
+which windows repeat.
 
 Passages of a number of words are found the same way, in texts spelled with one code for each word.
 """
 
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -26,7 +28,7 @@ from fairstream.llm.fragments import FRAGMENT, Fragmenter
 from fairstream.llm.ranges import RANGES, bytes_outside, merge_ranges, with_spans
 from fairstream.llm.rows import KEY, document_key, per_row, per_slice, utf8
 from fairstream.llm.steps import saved
-from fairstream.operators.joins import lookup_join
+from fairstream.operators.joins import MAX_SPLIT_KEYS, lookup_join
 from fairstream.sources.filesystem import full_uri, scratch_folder
 from fairstream.sources.storage import materialize
 
@@ -42,6 +44,9 @@ CODE_BYTES = 6
 # Fragments are shorter than two windows, and the index counts their bytes in 16 bits.
 LONGEST_WINDOW = 1 << 15
 
+# A key with more rows than this is dealt over several lanes, which different tasks look at.
+LANE_ROWS = 2048
+
 # A collection holds about this many fragments. A key with more distinct ones is split.
 COLLECTION_FRAGMENTS = 8192
 
@@ -58,6 +63,14 @@ REPEATS = "digest binary, first int, last int"
 Spelling = Callable[[bytes], bytes]
 
 
+class Search(NamedTuple):
+    """A search for repeats of ``window`` bytes in spelled texts, which fills column ``name``."""
+
+    name: str
+    spell: Spelling
+    window: int
+
+
 def remove_repeated_bytes(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
@@ -86,12 +99,15 @@ def remove_repeated_bytes(
     if passage_words is not None and require_int("passage_words", passage_words) > most_words:
         raise ValueError(f"passage_words must be at most {most_words}, got {passage_words}")
     texts = docs.select(*document_key(), utf8().alias("bytes"))
-    marked = with_spans(docs, _repeated_ranges(texts, bytes, min_bytes, work_dir), "removed_spans")
+    searches = [Search("removed_spans", bytes, min_bytes)]
+    if passage_words is not None:
+        searches.append(Search("passage_spans", _word_codes, passage_words * CODE_BYTES))
+    marked, ranges = docs, _repeated_ranges(texts, searches, work_dir)
+    for search in searches:
+        marked = with_spans(marked, _rows_of(search, ranges), search.name)
     if passage_words is not None:
-        in_codes = _repeated_ranges(texts, _word_codes, passage_words * CODE_BYTES, work_dir)
         bounds = F.col("passage_spans.start"), F.col("passage_spans.end")
-        in_text = per_row(_word_ranges, RANGES, utf8(), *bounds)
-        marked = with_spans(marked, in_codes, "passage_spans").withColumn("passage_spans", in_text)
+        marked = marked.withColumn("passage_spans", per_row(_word_ranges, RANGES, utf8(), *bounds))
     return marked.withColumn("kept_bytes", bytes_outside(F.col("removed_spans")))
 
 
@@ -110,22 +126,53 @@ def _word_ranges(text: bytes, starts: list[int], ends: list[int]) -> list[tuple[
     return list(zip(words[first, 0].tolist(), words[last, 1].tolist()))
 
 
+def _for_all(searches: Sequence[Search], step: Callable[[Search], DataFrame]) -> DataFrame:
+    """The rows that ``step`` gives for each search, with that search's name in ``search``."""
+    tables = (step(search).withColumn("search", F.lit(search.name)) for search in searches)
+    return reduce(DataFrame.union, tables)
+
+
+def _rows_of(search: Search, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("search") == search.name).drop("search")
+
+
 @saved
 def _repeated_ranges(
-    texts: DataFrame, spell: Spelling, window: int, work_dir: str | None
+    texts: DataFrame, searches: Sequence[Search], work_dir: str | None
 ) -> DataFrame:
+    """Each document's ``spans`` by ``search``. All searches share one shuffle of the texts."""
     spark = texts.sparkSession
     work_uri = full_uri(spark, work_dir or scratch_folder(spark, "indexes"))
-    candidates = _candidates(texts, spell, window)
-    repeats = _repeats(_distinct_fragments(candidates, texts, spell), window, window, work_uri)
+    candidates = _for_all(searches, lambda search: _candidates(texts, search.spell, search.window))
+    fragments = _distinct_fragments(candidates.where(~F.col("settled")), texts, searches)
+
+    def ranges(search: Search) -> DataFrame:
+        repeats = _repeats(_rows_of(search, fragments), search.window, search.window, work_uri)
+        return _covered(_rows_of(search, candidates), repeats)
+
+    return _for_all(searches, ranges)
+
+
+@saved
+def _covered(candidates: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The merged ranges under the copied candidates, and under the ``REPEATS`` of the others.
+
+    The others have a digest once per lane at most, so their join has no hot key.
+    """
+    whole = candidates.where("copied").withColumns({"first": F.lit(0), "last": F.col("size")})
+    searched = candidates.where(~F.col("copied")).join(repeats, "digest")
     start = (F.col("start") + F.col("first")).alias("start")
     end = (F.col("start") + F.col("last") + F.col("stretch")).alias("end")
-    return merge_ranges(lookup_join(candidates, repeats, ["digest"]).select(*KEY, start, end))
+    return merge_ranges(whole.unionByName(searched).select(*KEY, start, end))
 
 
 @saved
 def _candidates(texts: DataFrame, spell: Spelling, window: int) -> DataFrame:
-    """Where the fragments lie whose key occurs more than once. Their bytes stay behind."""
+    """Where the fragments lie whose key occurs more than once. Their bytes stay behind.
+
+    The same shuffle by key shows which are ``copied``, and which are ``settled`` because all of
+    their key's fragments are. A lane sees only a part of its key, and so settles nothing.
+    """
 
     def cut(batch: list[bytes]) -> list[list[tuple]]:
         fragmenter = Fragmenter(window)
@@ -133,31 +180,59 @@ def _candidates(texts: DataFrame, spell: Spelling, window: int) -> DataFrame:
 
     found = per_slice(cut, f"array<struct<{FRAGMENT}>>", F.col("bytes")).alias("found")
     placed = materialize(texts.select(*KEY, found).select(*KEY, F.inline("found")), "fragments")
-    uses = placed.groupBy("key").agg(F.sum("copies").alias("uses"))
-    shared = materialize(uses.where(F.col("uses") > 1).select("key"), "keys")
-    return lookup_join(placed, shared, ["key"], "left_semi")
+    # Ordering a key's rows by digest lets all windows share one sort.
+    by_digest = Window.partitionBy("key", "lane").orderBy("digest")
+    same_key = by_digest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    equal = Window.partitionBy("key", "lane", "digest")
+    is_dealt = F.col("lane").isNotNull()
+    return (
+        _with_lanes(placed)
+        .withColumn("uses", F.sum("copies").over(same_key))
+        .where(is_dealt | (F.col("uses") > 1))
+        .withColumn("copied", F.sum("copies").over(equal) > 1)
+        .withColumn("settled", ~is_dealt & F.every("copied").over(same_key))
+        .drop("lane", "uses")
+    )
+
+
+def _with_lanes(placed: DataFrame) -> DataFrame:
+    """Add ``lane``, which spreads the rows of the commonest keys and is null for all others."""
+    sizes = placed.groupBy("key").agg(F.ceil(F.count("*") / LANE_ROWS).alias("lanes"))
+    common = sizes.where(F.col("lanes") > 1).orderBy(F.desc("lanes")).limit(MAX_SPLIT_KEYS)
+    counted = lookup_join(placed, materialize(common, "keys"), ["key"], "left")
+    return counted.withColumn("lane", F.spark_partition_id() % F.col("lanes")).drop("lanes")
 
 
 @saved
-def _distinct_fragments(candidates: DataFrame, texts: DataFrame, spell: Spelling) -> DataFrame:
-    """Each different fragment once, with its ``body`` and its number of ``copies``."""
+def _distinct_fragments(
+    candidates: DataFrame, texts: DataFrame, searches: Sequence[Search]
+) -> DataFrame:
+    """Each different fragment of a search once, with its ``body`` and its number of ``copies``."""
     example = F.min(F.struct(*KEY, "start", "size", "key", "indent")).alias("example")
-    distinct = candidates.groupBy("digest").agg(example, F.sum("copies").alias("copies"))
-    wanted = F.collect_list(F.struct("digest", "key", "indent", "copies", "start", "size"))
-    orders = distinct.select("digest", "copies", "example.*").groupBy(*KEY)
-    places = F.col("bytes"), F.col("wanted.start"), F.col("wanted.size")
-    bodies = per_row(partial(_excerpts, spell=spell), "array<binary>", *places)
+    distinct = candidates.groupBy("digest", "search").agg(example, F.sum("copies").alias("copies"))
+    fields = "search", "digest", "key", "indent", "copies"
+    wanted = F.collect_list(F.struct(*fields, "start", "size"))
+    orders = distinct.select("search", "digest", "copies", "example.*").groupBy(*KEY)
+    places = F.col("bytes"), F.col("wanted.search"), F.col("wanted.start"), F.col("wanted.size")
+    spellings = {search.name: search.spell for search in searches}
+    bodies = per_row(partial(_excerpts, spellings=spellings), "array<binary>", *places)
     return (
         texts.join(orders.agg(wanted.alias("wanted")), KEY)
         .select("wanted", bodies.alias("body"))
         .select(F.inline(F.arrays_zip("wanted", "body")))
-        .select("wanted.digest", "wanted.key", "wanted.indent", "wanted.copies", "body")
+        .select(*(f"wanted.{field}" for field in fields), "body")
     )
 
 
-def _excerpts(text: bytes, starts: list[int], sizes: list[int], spell: Spelling) -> list[bytes]:
-    spelled = spell(text)
-    return [spelled[start : start + size] for start, size in zip(starts, sizes)]
+def _excerpts(
+    text: bytes,
+    searches: list[str],
+    starts: list[int],
+    sizes: list[int],
+    spellings: dict[str, Spelling],
+) -> list[bytes]:
+    spelled = {name: spellings[name](text) for name in set(searches)}
+    return [spelled[name][at : at + size] for name, at, size in zip(searches, starts, sizes)]
 
 
 @saved

@@ -11,10 +11,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
 from fairstream.llm import fragments, queries, suffix_dedup
 from fairstream.llm.bwt import Piles, build_index
 from fairstream.llm.suffix_dedup import remove_repeated_bytes
+from fairstream.operators import joins
+from fairstream.session import temporary_setting
 from tests.llm.support import (
     TEXTS,
     assert_clashing_columns_kept,
@@ -67,6 +70,22 @@ def assert_like_plain_removal(spark, texts, window: int) -> None:
     assert actual == plain_removal(texts, window)
 
 
+def shuffle_keys(monkeypatch, docs) -> Counter:
+    """How often the steps of a search by bytes and words shuffle, by the first key column."""
+    keys, write = Counter(), DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+        write(writer, path)
+
+    no_broadcasts = temporary_setting(docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1)
+    with no_broadcasts, monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        remove_repeated_bytes(docs, passage_words=51)
+    return keys
+
+
 @settings(deadline=None)
 @given(
     st.lists(st.tuples(st.lists(st.sampled_from(b"\0ab\xff")), st.integers(0, 4)), min_size=1),
@@ -175,6 +194,44 @@ def test_crowded_keys_are_split_without_loss(spark, monkeypatch):
     assert_like_plain_removal(spark, texts + texts[:3], 40)
 
 
+def test_common_keys_are_dealt_over_lanes_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "LANE_ROWS", 2)
+    rng = random.Random(4)
+    passage = prose(rng, 20)
+    texts = [prose(rng, 6) + passage + prose(rng, 6) for _ in range(12)]
+    texts += [*texts[:5], None, "", "ab " * 90, *[prose(rng, 15)] * 3]
+    rows = [(n % 3 or None, text) for n, text in enumerate(texts)] + [(1, prose(rng, 12))] * 2
+    texts = [text for _, text in rows]
+    found = remove_repeated_bytes(frame(spark, rows, TEXTS).repartition(8), 40, passage_words=6)
+    expected = zip(rows, plain_removal(texts, 40), plain_passages(texts, 6))
+    assert_rows(
+        found.select("doc_id", "text", "removed_spans", "kept_bytes", "passage_spans"),
+        [(*row, *removal, passages) for row, removal, passages in expected],
+    )
+
+
+def test_many_repeats_add_no_shuffle_and_both_searches_share_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", joins.NARROW_ROW_BYTES)
+    rng = random.Random(5)
+    passage = prose(rng, 300)
+    docs = texts_frame(spark, [prose(rng, 80) + passage + prose(rng, 80) for _ in range(3)])
+    # By id go the texts, the fragments wanted from them, and the ranges of each search.
+    assert shuffle_keys(monkeypatch, docs) == {"key": 8, "digest": 5, "id": 4}
+
+
+def test_fragments_that_only_have_exact_copies_are_not_fetched(spark, monkeypatch):
+    fetched, repeats = [], suffix_dedup._repeats
+
+    def counting_repeats(rows, *arguments):
+        fetched.append(rows.count())
+        return repeats(rows, *arguments)
+
+    monkeypatch.setattr(suffix_dedup, "_repeats", counting_repeats)
+    rng = random.Random(6)
+    assert_like_plain_removal(spark, [prose(rng, 300)] * 3 + [prose(rng, 300)], 400)
+    assert fetched == [0]
+
+
 def test_odd_ids_repeated_rows_and_clashing_columns(spark, either_join):
     rows = [
         (1, "abcdef"), (1, "abcdef"), (1, "uvwxyz"), (None, "-uvwx-"), (None, "unique"), (2, None)
