language_id: predict without dense n-gram matrices

Symptom: Identifying languages took 204 CPU seconds per GB on 0.51 GB, 175 of them in Python, nearly all in the prediction stage.
Evidence: A profile puts half of the prediction in the kernel product: a binary search per n-gram, then dense 0/1 matrices of texts and landmarks, rebuilt and multiplied for every slice only to be reduced to one number per language.
Fix: Take the same product from the right on the sparse factors: add the landmarks' weights per n-gram, then add those per text. N-grams are deduplicated with fewer copies and looked up in a pandas index. The model is unchanged; scores can differ by rounding only.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 348 -> 242 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1733 -> 1039 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 258 -> 210 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,17 +46,15 @@ class LandmarkKernel:
 
     def __init__(self, landmarks: Sequence[str], longest: int):
         self.longest, self.size = longest, len(landmarks)
-        grams, self._landmark, self._norms = self._spectra(landmarks)
-        self._vocabulary, self._gram = np.unique(grams, return_inverse=True)
+        grams, sizes = self._spectra(landmarks)
+        self._landmark, self._norms = np.repeat(np.arange(self.size), sizes), np.sqrt(sizes)
+        vocabulary, self._gram = np.unique(grams, return_inverse=True)
+        self._vocabulary = pd.Index(vocabulary)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         """The kernel matrix, with a row for each text and a column for each landmark."""
-        grams, text, norms = self._spectra(texts)
-        gram = np.searchsorted(self._vocabulary, grams)
-        known = self._vocabulary.take(gram, mode="clip") == grams
-        gram, text = gram[known], text[known]
-        in_use = np.zeros(len(self._vocabulary), dtype=bool)
-        in_use[gram] = True
+        gram, sizes, in_use = self._look_up(texts)
+        text = np.repeat(np.arange(len(texts)), sizes)
         column = np.where(in_use, np.cumsum(in_use) - 1, -1)
         text_columns, landmark_columns = column[gram], column[self._gram]
 
@@ -65,25 +64,52 @@ class LandmarkKernel:
             of_texts = _presence(text, text_columns - start, len(texts), width)
             of_landmarks = _presence(self._landmark, landmark_columns - start, self.size, width)
             shared += of_texts @ of_landmarks.T
-        return shared / np.outer(norms, self._norms)
-
-    def _spectra(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct n-grams of one text after another, their texts' numbers, and the norms."""
+        return shared / np.outer(np.sqrt(sizes), self._norms)
+
+    def times(self, texts: Sequence[str], weights: np.ndarray) -> np.ndarray:
+        """The kernel matrix of ``texts`` times ``weights``, which has a row for each landmark.
+
+        That matrix is (texts by n-grams) times (n-grams by landmarks), and both are sparse. Taken
+        from the right, the product needs one addition for each n-gram and column of ``weights``.
+        """
+        gram, sizes, in_use = self._look_up(texts)
+        starts = np.cumsum(sizes) - sizes
+        needed = in_use[self._gram]
+        landmark_gram, landmark = self._gram[needed], self._landmark[needed]
+        sums = []
+        for of_landmarks in weights.T / self._norms:
+            of_grams = np.bincount(landmark_gram, of_landmarks[landmark], len(in_use))
+            sums.append(np.add.reduceat(of_grams[gram], starts))
+        return np.column_stack(sums) / np.sqrt(sizes)[:, None]
+
+    def _look_up(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The spectra as places in the vocabulary, their sizes, and which places occur in them.
+
+        The n-grams that no landmark has get -1, which stands for a spare place after the last.
+        """
+        grams, sizes = self._spectra(texts)
+        places = self._vocabulary.get_indexer(grams)
+        in_use = np.zeros(len(self._vocabulary) + 1, dtype=bool)
+        in_use[places] = True
+        return places, sizes, in_use
+
+    def _spectra(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams of one text after another, and how many each text has."""
         spectra = [self._spectrum(text) for text in texts]
-        sizes = np.array([len(spectrum) for spectrum in spectra])
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        return np.concatenate(spectra), owners, np.sqrt(sizes)
+        return np.concatenate(spectra), np.array([len(spectrum) for spectrum in spectra])
 
     def _spectrum(self, text: str) -> np.ndarray:
         """The hashed n-grams of a text's words. A lone space says nothing, and is left out."""
         words = b" ".join(normal_words(text.lower().encode())).decode()
         chars = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
-        hashes, by_length = chars, [chars[chars != ord(" ")]]
+        hashes, by_length = chars, [chars.compress(chars != ord(" "))]
         for length in range(1, self.longest):
             hashes = hashes[:-1] * GRAM_MULTIPLIER ^ chars[length:]
             by_length.append(hashes)
-        grams = np.sort(np.concatenate(by_length))
-        return grams[np.append(True, grams[1:] != grams[:-1])]
+        grams = np.concatenate(by_length)
+        grams.sort()
+        # On an irregular mask, compress is faster than indexing.
+        return grams.compress(np.concatenate([[True], grams[1:] != grams[:-1]]))
 
 
 @dataclass(frozen=True)
@@ -98,7 +124,7 @@ class LanguageModel:
         """Each text's best language, and that language's share of all positive outputs."""
         if not self.languages:
             return [(UNDETERMINED, 0.0)] * len(texts)
-        outputs = self.kernel(texts) @ self.weights
+        outputs = self.kernel.times(texts, self.weights)
         support = outputs.clip(min=0)
         scores = support.max(axis=1) / (support.sum(axis=1) + DOUBT)
         return [

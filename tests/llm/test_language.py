@@ -53,6 +53,26 @@ def test_the_kernel_counts_shared_ngrams(monkeypatch):
     np.testing.assert_allclose(LandmarkKernel(texts[:4], 3)(texts), expected)
 
 
+@pytest.mark.parametrize("columns", [1, 40])
+def test_the_sparse_product_equals_that_of_the_kernel_matrix(columns):
+    rng = random.Random(5)
+    landmarks = [prose(rng, 30, lang) for lang in [*SYLLABLES] * 3]
+    kernel = LandmarkKernel(landmarks + landmarks[:1], 4)
+    weights = np.random.default_rng(5).normal(size=(kernel.size, columns))
+    odd = ["", " \n", "?!", "a", "\0", "天气很好", "İß 😀", "ab " * 9000, *landmarks[:1] * 2]
+    texts = odd + [prose(rng, 60, lang) + " 天气" for lang in SYLLABLES]
+    product = kernel.times(texts, weights)
+    np.testing.assert_allclose(product, kernel(texts) @ weights, rtol=0, atol=1e-13)
+    assert not product[texts.index("天气很好")].any()
+    np.testing.assert_array_equal(product, [kernel.times([text], weights)[0] for text in texts])
+
+
+def test_predicting_builds_no_dense_ngram_matrix(model, monkeypatch):
+    monkeypatch.delattr(language, "_presence")
+    texts = [prose(random.Random(6), 20, lang) for lang in SYLLABLES]
+    assert [lang for lang, _ in model.predict([*texts, ""])] == [*SYLLABLES, "und"]
+
+
 def test_with_all_examples_as_landmarks_it_is_exact_kernel_ridge_regression(spark):
     rng = random.Random(2)
     rows = sorted((prose(rng, 20, lang), lang) for lang in [*SYLLABLES] * 4)
