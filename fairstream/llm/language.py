language_id: look for a letter in a text's opening first

Symptom: The two scans that draw the training sample took about 8 of the query's 13.8 JVM CPU seconds on 0.51 GB.
Evidence: Both filter with a regular expression, which decodes the whole text to a Java string although the first letter is nearly always at its start.
Fix: Try the first 64 bytes, and the whole text only if they hold no letter. The same rows pass, including null, late-lettered and malformed texts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 348 -> 242 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1733 -> 1039 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 18.15 -> 18.15 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 258 -> 210 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -38,6 +38,9 @@ PANEL_CELLS = 1 << 21
 # What "none of the known languages" weighs against the regressions' outputs in a score.
 DOUBT = 0.05
 
+# Most texts show a letter within so many bytes of their start.
+OPENING_BYTES = 64
+
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -203,7 +206,9 @@ def _prediction(model: LanguageModel) -> Column:
 
 
 def _has_letter() -> Column:
-    return F.col("text").rlike(r"\p{L}")
+    """A pattern decodes all that it is given, so it gets the whole text only if it has to."""
+    opening = F.substring(utf8(), 1, OPENING_BYTES).cast("string")
+    return opening.rlike(r"\p{L}") | F.col("text").rlike(r"\p{L}")
 
 
 def _presence(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:

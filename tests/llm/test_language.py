@@ -9,10 +9,12 @@ import pytest
 from fairstream.llm import language, queries
 from fairstream.llm.language import (
     LandmarkKernel,
+    LanguageModel,
     fit_language_model,
     identify_languages,
     keep_identified,
 )
+from fairstream.sources.storage import materialize
 from tests.llm.support import (
     SYLLABLES,
     TEXTS,
@@ -23,7 +25,7 @@ from tests.llm.support import (
     texts_frame,
     with_clashing_columns,
 )
-from tests.support import assert_rows, data_dir, frame
+from tests.support import assert_rows, data_dir, frame, plan_of
 
 LABELLED = "text string, lang string"
 
@@ -122,6 +124,18 @@ def test_the_filter_keeps_known_languages_unchanged(spark, model):
     assert_rows(keep_identified(docs, model, ["ru"]).select("text"), [(ru,)])
 
 
+def test_a_letter_is_sought_in_the_opening_first_and_found_anywhere(spark):
+    # These texts are made up, and some are broken UTF-8 on purpose.
+    digits = b"1" * (language.OPENING_BYTES - 1)
+    lettered = [b"a", digits + "é".encode(), digits + "𠀀".encode(), digits * 99 + b"z", b"\xffa"]
+    others = [None, b"", digits * 99, digits + "€".encode(), b"1\xc3", b"\xa9"]
+    rows = frame(spark, enumerate(lettered + others), "doc_id bigint, text binary")
+    docs = rows.repartition(2).selectExpr("doc_id", "CAST(text AS string) AS text")
+    kept = keep_identified(materialize(docs, "docs"), LanguageModel()).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(len(lettered))])
+    assert "RLIKE(cast(substring(" in plan_of(kept)
+
+
 def test_without_examples_nothing_is_determined_and_nothing_with_letters_is_lost(spark):
     untrained = fit_language_model(frame(spark, [], LABELLED))
     docs = texts_frame(spark, ["words", "1"])
